@@ -1,0 +1,146 @@
+"""What a cleaning run reports about itself: its counters and the lineage of its nine steps."""
+
+from dataclasses import asdict, dataclass
+from datetime import datetime, timedelta
+from typing import NamedTuple
+
+from pyspark.sql import SparkSession
+
+from assaylake.cleaning.labels import MATCH_THRESHOLD
+from assaylake.sources import files
+from assaylake.sources.run_logs import LINEAGE_PREFIX, REPORT_PREFIX
+
+
+@dataclass(frozen=True)
+class RunCounters:
+    """Rows in, ten counters of what was done to them, and rows out."""
+
+    lignes_entree: int
+    valeurs_textuelles_tracees: int
+    age_impute_par_mediane: int
+    lignes_invalides_supprimees: int
+    score_qualite_moyen: float | None
+    dates_futures_detectees: int
+    doublons_supprimes: int
+    libelles_normalises: int
+    services_manquants: int
+    patients_pseudonymises: int
+    nouveaux_patients_ce_run: int
+    lignes_sortie: int
+
+
+class Step(NamedTuple):
+    """A cleaning step: `counter` holds the rows it touches, and `details` is a format string."""
+
+    name: str
+    rule: str
+    counter: str | None
+    details: str
+    removes_rows: bool = False
+
+
+# The step names are fixed: the lineage page of the dashboard sorts and filters by them.
+STEPS = (
+    Step(
+        "01_renommage_colonnes",
+        "Les sept champs de l'export prennent leur nom métier",
+        None,
+        "{lignes_entree} lignes lues",
+    ),
+    Step(
+        "02_conversion_types",
+        "Âges, résultats et dates sont typés ; un texte illisible devient nul",
+        "valeurs_textuelles_tracees",
+        "{valeurs_textuelles_tracees} résultats écrits ne sont pas des nombres",
+    ),
+    Step(
+        "03_imputation_age",
+        "Un âge inconnu reçoit la médiane de son sexe, à défaut celle de tous",
+        "age_impute_par_mediane",
+        "{age_impute_par_mediane} âges étaient inconnus",
+    ),
+    Step(
+        "04_suppression_invalides",
+        "Une ligne doit avoir un patient, un test, un résultat chiffré et une date",
+        "lignes_invalides_supprimees",
+        "{lignes_invalides_supprimees} lignes écartées",
+        removes_rows=True,
+    ),
+    Step(
+        "05_score_qualite",
+        "Vingt points par champ rempli, vingt de moins pour une date à venir",
+        "dates_futures_detectees",
+        "{dates_futures_detectees} dates à venir ; note moyenne de {score_qualite_moyen}",
+    ),
+    Step(
+        "06_deduplication",
+        "À patient, libellé, date et valeur égaux, la première ligne reste seule",
+        "doublons_supprimes",
+        "{doublons_supprimes} répétitions écartées",
+        removes_rows=True,
+    ),
+    Step(
+        "07_normalisation_libelles",
+        f"Un libellé prend le nom du catalogue dès une similarité de {MATCH_THRESHOLD}",
+        "libelles_normalises",
+        "{libelles_normalises} lignes ont changé de nom, casse mise à part",
+    ),
+    Step(
+        "08_uniformisation_services",
+        "Les services passent en majuscules ; un service absent reçoit un nom par défaut",
+        "services_manquants",
+        "{services_manquants} lignes restent sans service connu",
+    ),
+    Step(
+        "09_pseudonymisation_rgpd",
+        "Chaque numéro de patient cède la place à un pseudonyme unique et durable",
+        "patients_pseudonymises",
+        "{patients_pseudonymises} patients, dont {nouveaux_patients_ce_run} inconnus jusqu'ici",
+    ),
+)
+
+
+def step_lineage(counters: RunCounters, started: datetime) -> list[dict]:
+    """One record per step; each step receives the rows that the one before left."""
+    figures, rows, records = asdict(counters), counters.lignes_entree, []
+    for step in STEPS:
+        touched = figures.get(step.counter, 0)
+        received, rows = rows, rows - touched if step.removes_rows else rows
+        records.append(
+            {
+                "etape": step.name,
+                "regle": step.rule,
+                "lignes_entree": received,
+                "lignes_sortie": rows,
+                "lignes_impactees": touched,
+                "details": step.details.format(**figures),
+                "timestamp": started.isoformat(timespec="microseconds"),
+            }
+        )
+    return records
+
+
+def _free_run_id(spark: SparkSession, folder: str, moment: datetime) -> str:
+    """The start of the run to the second, or the next second that no earlier run has taken."""
+    while files.exists(spark, f"{folder}/{REPORT_PREFIX}{moment:%Y%m%d_%H%M%S}.json"):
+        moment += timedelta(seconds=1)
+    return f"{moment:%Y%m%d_%H%M%S}"
+
+
+def write_run_logs(
+    spark: SparkSession, folder: str, counters: RunCounters, started: datetime
+) -> str:
+    """Add the run's report and lineage to the log folder and return its run id."""
+    run_id, steps = _free_run_id(spark, folder, started), step_lineage(counters, started)
+    actions = asdict(counters)
+    report = {
+        "timestamp": started.isoformat(timespec="microseconds"),
+        "lignes_entree": actions.pop("lignes_entree"),
+        "lignes_sortie": actions.pop("lignes_sortie"),
+        "actions": actions,
+        "lineage": steps,
+    }
+    files.write_json(spark, f"{folder}/{REPORT_PREFIX}{run_id}.json", report)
+    lineage = {"run_id": run_id, "etapes": steps}
+    files.write_json(spark, f"{folder}/{LINEAGE_PREFIX}{run_id}.json", lineage)
+    return run_id
