@@ -8,6 +8,7 @@ from assaylake.operators.distributions import tally
 from assaylake.operators.ordering import number_rows
 from assaylake.operators.sizing import pin
 from assaylake.session import concurrently
+from assaylake.sources import files
 from assaylake.sources.stores import BatchedTable
 from assaylake.sources.tables import SCHEMAS
 
@@ -37,6 +38,16 @@ def check_one_to_one(entries: DataFrame) -> None:
         )
 
 
+def read_earlier_map(spark: SparkSession, path: str) -> DataFrame:
+    """A map to start from: Parquet, or a `.json` file with an object from number to pseudonym."""
+    files.require(spark, path, "the earlier pseudonym map")
+    if not path.endswith(".json"):
+        return spark.read.schema(SCHEMAS["patient_map"]).parquet(path)
+    pairs = F.from_json("value", "map<string, string>", {"mode": "FAILFAST"})
+    document = spark.read.text(path, wholetext=True)
+    return document.select(F.explode(pairs).alias("id_source", "id_patient"))
+
+
 class PseudonymMap:
     """The one table that links pseudonyms to people: keep its folder apart and restricted.
 

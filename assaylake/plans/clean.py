@@ -18,12 +18,14 @@ from assaylake.cleaning.labels import label_dictionary, rename_tests
 from assaylake.cleaning.pseudonyms import PseudonymMap
 from assaylake.cleaning.scoring import score_rows
 from assaylake.cleaning.services import NO_SERVICE, service_name
+from assaylake.functions.calendar import local_time
 from assaylake.operators.joins import lookup
 from assaylake.operators.sizing import Sized, measure, pin, spread
 from assaylake.plans.run_log import RunCounters, write_run_logs
 from assaylake.session import concurrently
 from assaylake.sources.csv_exports import write_csv
-from assaylake.sources.stores import overwriting, read_complete
+from assaylake.sources.stores import BatchedTable, overwriting, read_complete
+from assaylake.sources.tables import SCHEMAS
 
 CLEANED_TYPES = {
     "ligne_id": "bigint",
@@ -58,6 +60,13 @@ def read_cleaned(spark: SparkSession, out_dir: str) -> DataFrame:
     return read_complete(spark, f"{out_dir}/results", schema, "the cleaned results")
 
 
+def archive(cleaned: DataFrame, data_dir: str, loaded_at: datetime) -> None:
+    """Add cleaned results to the `lab_history` of a data folder, once for each `loaded_at`."""
+    spark, path = cleaned.sparkSession, f"{data_dir}/lab_history.parquet"
+    rows = cleaned.drop("ligne_id").withColumn("charge_le", local_time(loaded_at))
+    BatchedTable(spark, path, SCHEMAS["lab_history"]).write(f"{loaded_at:%Y%m%d_%H%M%S}", rows)
+
+
 def quarantine(raw: DataFrame, path: str) -> int:
     """Replace the table of invalid rows' ids and flags; returns how many there are."""
     dropped = Observation()

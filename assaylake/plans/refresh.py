@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from assaylake.cleaning.pseudonyms import PseudonymMap
 from assaylake.plans.catalogue import build_dashboard
 from assaylake.plans.clean import clean_results, log_folder, read_cleaned
-from assaylake.plans.export import export_views
+from assaylake.plans.export import export_warehouse
 from assaylake.plans.ingest import ingest, read_as_one_export
 from assaylake.plans.star import build_star, load_lineage
 from assaylake.session import concurrently
@@ -74,6 +74,4 @@ class Refresh:
         build_dashboard(self.warehouse, self.catalogue)
 
     def _export(self) -> None:
-        warehouse = self.warehouse
-        views = warehouse.dashboard_view(), warehouse.quality_view(), warehouse.lineage_view()
-        export_views(*views, f"{self.folder}/exports")
+        export_warehouse(self.warehouse, f"{self.folder}/exports")

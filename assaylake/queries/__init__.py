@@ -4,3 +4,24 @@ Further arguments are optional. A query that stores something takes an `out_dir`
 folder under `spark.checkpoint.dir`. Where plain SQL can state a query's result, that SQL stands
 beside it in DuckDB's dialect, as a second definition against which the tests check it.
 """
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame
+
+TOPICS = (
+    "intake", "runs", "star", "activity", "anomalies", "patients", "catalogue", "overview",
+    "learning", "streams",
+)
+
+
+def by_name() -> dict[str, Callable[..., DataFrame]]:
+    """All queries, topic by topic."""
+    return {
+        name: member
+        for module in (import_module(f"{__name__}.{topic}") for topic in TOPICS)
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and name[0] != "_"
+    }

@@ -87,8 +87,10 @@ def guided_search_execute(spark: SparkSession, data_dir: str, out_dir: str = "")
 
 def question_to_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read-only SQL for each French question, which may name any test or service of the history."""
+    results = read_history(spark, data_dir)
     return translate_questions(
         read_table(spark, data_dir, "guided_replies"),
-        read_history(spark, data_dir),
-        read_table(spark, data_dir, "test_catalogue"),
+        tests=results,
+        services=results,
+        catalogue=read_table(spark, data_dir, "test_catalogue"),
     )

@@ -75,7 +75,7 @@ def answer_questions(replies: DataFrame, dashboard: DataFrame, out_dir: str) ->
     """
     spark = replies.sparkSession
     overwriting(dashboard).parquet(f"{out_dir}/dashboard")
-    guarded = ReadOnlyDashboard(spark, f"{out_dir}/dashboard")
+    guarded = ReadOnlyDashboard(spark, lambda session: session.read.parquet(f"{out_dir}/dashboard"))
 
     proposals, mode = read_proposals(replies).toLocalIterator(), "overwrite"
     while (page := list(islice(proposals, _QUESTIONS_AT_ONCE))) or mode == "overwrite":

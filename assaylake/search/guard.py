@@ -6,7 +6,7 @@ its syntax tree is on a list of harmless ones.
 """
 
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 from pyspark.errors import ParseException
@@ -105,14 +105,14 @@ def _tables_read(node: _Node, local: frozenset[str], selected: bool) -> Iterator
 
 
 class ReadOnlyDashboard:
-    """A session of its own, which knows the stored dashboard rows as its only view."""
+    """A session of its own, whose only view holds the rows that `dashboard` reads in it."""
 
-    def __init__(self, spark: SparkSession, dashboard_path: str):
+    def __init__(self, spark: SparkSession, dashboard: Callable[[SparkSession], DataFrame]):
         self._session = spark.newSession()
         partitions = "spark.sql.shuffle.partitions"
         for key, value in {partitions: spark.conf.get(partitions), **_SESSION_SETTINGS}.items():
             self._session.conf.set(key, value)
-        self._session.read.parquet(dashboard_path).createOrReplaceTempView(VIEW)
+        dashboard(self._session).createOrReplaceTempView(VIEW)
 
     def query(self, statement: str | None) -> DataFrame:
         """The rows of a statement; raises RefusedStatementError if it breaks a rule."""

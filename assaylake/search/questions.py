@@ -75,7 +75,7 @@ def _name_filters(rows: DataFrame, column: str) -> DataFrame:
     return names.select(F.col(column).alias("phrase"), F.lit("filter").alias("role"), condition)
 
 
-def _vocabulary(results: DataFrame, catalogue: DataFrame) -> DataFrame:
+def _vocabulary(tests: DataFrame, services: DataFrame, catalogue: DataFrame) -> DataFrame:
     roles = {"measure": MEASURES, "group": GROUPINGS, "filter": FILTERS, "veto": {"": FORBIDDEN}}
     lexicon = [
         (phrase, role, sql)
@@ -84,9 +84,9 @@ def _vocabulary(results: DataFrame, catalogue: DataFrame) -> DataFrame:
         for phrase in phrases.split(", ")
     ]
     return (
-        results.sparkSession.createDataFrame(lexicon, "phrase string, role string, sql string")
-        .union(_name_filters(results, "nom_test"))
-        .union(_name_filters(results, "service"))
+        tests.sparkSession.createDataFrame(lexicon, "phrase string, role string, sql string")
+        .union(_name_filters(tests, "nom_test"))
+        .union(_name_filters(services, "service"))
         .union(_name_filters(catalogue, "categorie"))
         .withColumn("phrase", _tokens("phrase"))
         .withColumn("token", F.get("phrase", 0))
@@ -139,16 +139,19 @@ def _clause(opening: str, content: Column) -> Column:
     return F.concat(F.lit(opening), F.nullif(content, F.lit("")))
 
 
-def translate_questions(questions: DataFrame, results: DataFrame, catalogue: DataFrame) -> DataFrame:
+def translate_questions(
+    questions: DataFrame, tests: DataFrame, services: DataFrame, catalogue: DataFrame
+) -> DataFrame:
     """Each `question_id` and `question` with an `interpretation` and a `requete_finale`.
 
+    A question may name any `nom_test` of `tests`, `service` of `services` and catalogue category.
     The statement is null where nothing was understood, or where the question asks for a change
     or for identities.
     """
     asked = questions.select("question_id", "question", _tokens("question").alias("tokens"))
-    parts = asked.join(_pieces(asked, _vocabulary(results, catalogue)), "question_id", "left")
+    pieces = _pieces(asked, _vocabulary(tests, services, catalogue))
     measures = F.nullif(F.array_join(_of_role("measure"), ", "), F.lit(""))
-    parts = parts.withColumns(
+    parts = asked.join(pieces, "question_id", "left").withColumns(
         {
             "measures": F.coalesce(measures, F.lit(_VOLUME)),
             "groups": _of_role("group"),

@@ -28,8 +28,9 @@ def _path(spark: SparkSession, data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(_path(spark, data_dir, name))
+    """Read an input table with its declared schema, and without any partition columns."""
+    columns = [field.split()[0] for field in SCHEMAS[name].split(",")]
+    return spark.read.schema(SCHEMAS[name]).parquet(_path(spark, data_dir, name)).select(*columns)
 
 
 def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
