@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from assaylake.functions.parsing import parse_number, parse_time
 from assaylake.functions.text import null_if_missing
-from assaylake.operators.sizing import computed_once
+from assaylake.operators.sizing import computed_once, spread
 from assaylake.sources.deliveries import EXPORT_COLUMNS
 
 # A result is useless without these fields; each has a flag in the quarantine.
@@ -28,9 +28,9 @@ def name_fields(raw: DataFrame) -> DataFrame:
     )
 
 
-def type_fields(named: DataFrame) -> DataFrame:
-    """Read age, value and sampling time, keeping the result as it was written."""
-    typed = named.withColumns(
+def type_fields(raw: DataFrame) -> DataFrame:
+    """Name the fields and read age, value and time, keeping the result as it was written."""
+    typed = name_fields(spread(raw, "ligne_id")).withColumns(
         {
             "age": parse_number("age"),
             "valeur": parse_number("valeur"),
@@ -59,8 +59,9 @@ def invalid_rows(typed: DataFrame) -> DataFrame:
 
 def textual_values(named: DataFrame) -> DataFrame:
     """Each result that is no number, with its rows, its number of labels and its first row."""
-    textual = named.where(F.isnotnull("valeur") & parse_number("valeur").isNull())
-    return textual.groupBy(F.col("valeur").alias("valeur_originale")).agg(
+    read = named.withColumns({"valeur_originale": F.col("valeur"), "valeur": parse_number("valeur")})
+    textual = computed_once(read, "valeur").where(is_textual())
+    return textual.groupBy("valeur_originale").agg(
         F.count("*").alias("nb_lignes"),
         F.count_distinct("nom_test").alias("nb_libelles"),
         F.min("ligne_id").alias("premiere_ligne"),

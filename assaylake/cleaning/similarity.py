@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 from assaylake.errors import AssayLakeError
 from assaylake.functions.subsequence import subsequence_ratio
 from assaylake.functions.text import words
-from assaylake.operators.sizing import computed_once
-from assaylake.session import shuffle_partitions
+from assaylake.operators.sizing import computed_once, fan_out
 
 # Length ratios from which texts count as unlike and far apart, and the discounts.
 UNLIKE_LENGTHS = 1.5
@@ -40,8 +39,7 @@ def _pairs(labels: DataFrame, catalogue: DataFrame) -> DataFrame:
     names = F.lit(_catalogue_names(catalogue)).cast("array<string>")
     lengths = F.length("libelle"), F.length("nom_test")
     pairs = (
-        # Labels are light but costly to score, so adaptive execution must not merge partitions.
-        labels.repartition(shuffle_partitions(labels.sparkSession), "libelle")
+        fan_out(labels, "libelle")
         .withColumn("label_words", F.sort_array(words("libelle")))
         .select("*", F.posexplode(names).alias("rang", "nom_test"))
         .withColumn("name_words", F.sort_array(words("nom_test")))

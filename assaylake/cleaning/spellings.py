@@ -30,9 +30,10 @@ def _links(spellings: DataFrame) -> DataFrame:
     # One such list holds a spelling per character of the alphabet at most.
     alike = filed.groupBy("digest", "at").agg(F.collect_list("id").alias("ids"))
     members = F.array_compact(F.array_append("ids", F.col("shorter")))
-    return alike.join(whole, "digest", "left").select(
+    links = alike.join(whole, "digest", "left").select(
         F.array_min("ids").alias("first"), F.explode(members).alias("other")
     )
+    return links.where("first != other")
 
 
 def spelling_families(named: DataFrame) -> DataFrame:

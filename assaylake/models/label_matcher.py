@@ -1,6 +1,6 @@
 """Assigning written labels to catalogue tests the way technicians have."""
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -13,6 +13,7 @@ from assaylake.operators.sizing import pin
 
 _FEATURES = 1 << 13
 _GRAM_LENGTHS = (2, 3)
+_SMOOTHING = 0.1
 
 
 def _with_spelling(rows: DataFrame) -> DataFrame:
@@ -33,22 +34,16 @@ def _with_features(spellings: DataFrame) -> DataFrame:
 def match_labels(judged: DataFrame, labels: DataFrame) -> DataFrame:
     """Learn `verdict` from `libelle` in `judged`; add `prediction` and `confiance` to `labels`.
 
-    A multinomial logistic regression is trained on distinct spellings, weighted by how often each
-    verdict was given, and applied to distinct spellings. Without training rows both are null.
+    Naive Bayes is fitted in one pass over the distinct spellings, weighted by how often each
+    verdict was given. `confiance` is its posterior, which ranks doubtful cases but runs high.
+    Without training rows both columns are null.
     """
     examples = pin(tally(_with_spelling(judged), "spelling", "verdict"))
     if not examples.rows:
         return labels.selectExpr("*", "string(NULL) AS prediction", "double(NULL) AS confiance")
 
     classes = StringIndexer(inputCol="verdict", outputCol="label").fit(examples.frame)
-    learner = LogisticRegression(
-        family="multinomial",
-        weightCol="n",
-        predictionCol="class",
-        regParam=1e-4,
-        standardization=False,
-        maxIter=30,
-    )
+    learner = NaiveBayes(weightCol="n", predictionCol="class", smoothing=_SMOOTHING)
     model = learner.fit(_with_features(classes.transform(examples.frame)))
 
     unseen = _with_spelling(labels)

@@ -4,6 +4,7 @@ After Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The
 grows with the logarithm of the longest chain, and no pass adds edges.
 """
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,14 +17,34 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     The result has the columns `node` and `root`. Roots themselves are left out.
     """
-    ends = links.columns
-    edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
-    edges = pin(edges.where("node != root").distinct()).frame
+    edges = pin(_local_stars(links)).frame
     while not _only_stars(edges):
         edges = pin(_small_stars(_large_stars(edges))).frame
     return edges
 
 
+def _local_stars(links: DataFrame) -> DataFrame:
+    """Replace each Arrow batch of links by stars, which shortens chains before any shuffle."""
+
+    def contract(batch: pa.RecordBatch) -> pa.RecordBatch:
+        parents: dict[int, int] = {}
+
+        def root_of(node: int) -> int:
+            while node in parents:
+                parents[node] = parents.get(parents[node], parents[node])
+                node = parents[node]
+            return node
+
+        for ends in zip(*batch.to_pydict().values(), strict=True):
+            low, high = sorted(map(root_of, ends))
+            if low != high:
+                parents[high] = low
+        stars = {"node": list(parents), "root": [root_of(node) for node in parents]}
+        return pa.record_batch({name: pa.array(ids, pa.int64()) for name, ids in stars.items()})
+
+    return links.mapInArrow(lambda batches: map(contract, batches), "node bigint, root bigint")
+
+
 def _lowest_neighbours(edges: DataFrame, name: str) -> DataFrame:
     return edges.groupBy(F.col("node").alias(name)).agg(F.min("root").alias("lowest"))
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from assaylake.session import rows_per_task, shared_folder
+from assaylake.session import rows_per_task, shared_folder, shuffle_partitions
 
 _FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
 _FIELD_BYTES = 8
@@ -66,10 +66,22 @@ def measure(stored: DataFrame) -> Sized:
 def spread(scan: DataFrame, key: str) -> DataFrame:
     """Give every core a share of a scan that has too few splits, ahead of costly work per row.
 
-    A large table has enough splits of its own and is not shuffled.
+    A large table has enough splits of its own and is not shuffled. Neither is a stream, whose
+    splits are not known in advance.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if 2 * scan.rdd.getNumPartitions() > cores else scan.repartition(cores, key)
+    if scan.isStreaming or 2 * scan.rdd.getNumPartitions() > cores:
+        return scan
+    return scan.repartition(cores, key)
+
+
+def fan_out(rows: DataFrame, key: str) -> DataFrame:
+    """Deal rows that are light but costly to process over all shuffle partitions.
+
+    Adaptive execution would merge them by their bytes. It keeps a stated number of partitions,
+    provided that the key differs from that of the shuffle before, hence the hash.
+    """
+    return rows.repartition(shuffle_partitions(rows.sparkSession), F.xxhash64(key))
 
 
 def computed_once(frame: DataFrame, *columns: str) -> DataFrame:

@@ -20,7 +20,7 @@ from assaylake.cleaning.scoring import score_rows
 from assaylake.cleaning.services import NO_SERVICE, service_name
 from assaylake.functions.calendar import local_time
 from assaylake.operators.joins import lookup
-from assaylake.operators.sizing import Sized, measure, pin, spread
+from assaylake.operators.sizing import Sized, measure, pin
 from assaylake.plans.run_log import RunCounters, write_run_logs
 from assaylake.session import concurrently
 from assaylake.sources.csv_exports import write_csv
@@ -70,7 +70,7 @@ def archive(cleaned: DataFrame, data_dir: str, loaded_at: datetime) -> None:
 def quarantine(raw: DataFrame, path: str) -> int:
     """Replace the table of invalid rows' ids and flags; returns how many there are."""
     dropped = Observation()
-    invalid = invalid_rows(type_fields(name_fields(spread(raw, "ligne_id"))))
+    invalid = invalid_rows(type_fields(raw))
     overwriting(invalid.observe(dropped, F.count("*").alias("rows"))).parquet(path)
     return dropped.get["rows"]
 
@@ -127,8 +127,7 @@ def clean_results(
     is checked and stored before any result is, so a rerun gives the same rows and pseudonyms.
     """
     spark, started = raw.sparkSession, datetime.now()
-    named = name_fields(raw)
-    typed = type_fields(spread(named, "ligne_id"))
+    named, typed = name_fields(raw), type_fields(raw)
     (patient_map, intake), ages, labels = concurrently(
         spark,
         lambda: _admit_patients(typed, pseudonyms),

@@ -7,6 +7,7 @@ from assaylake.reports.catalogue import documentation_figures
 from assaylake.reports.overview import executive_figures
 from assaylake.session import concurrently
 from assaylake.sources import files
+from assaylake.sources.tables import literal_table
 
 
 def store_figures(figures: DataFrame, path: str) -> DataFrame:
@@ -34,4 +35,4 @@ def write_reports(results: DataFrame, catalogue: DataFrame, out_dir: str) -> Dat
         body = "".join(f"\n## {title}\n\n{text}\n" for _, _, title, text in numbered)
         files.write_text(spark, f"{out_dir}/{name}.md", f"# {heading}\n{body}")
         rows += numbered
-    return spark.createDataFrame(rows, "document string, rang int, titre string, texte string")
+    return literal_table(spark, "document string, rang int, titre string, texte string", rows)

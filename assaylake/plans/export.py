@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from assaylake.errors import ExportMismatchError
 from assaylake.session import concurrently
 from assaylake.sources.csv_exports import read_csv, read_header, write_csv
+from assaylake.sources.tables import literal_table
 from assaylake.warehouse.store import Warehouse
 
 # For each export, the column whose distinct values are counted and the one that is summed.
@@ -53,7 +54,7 @@ def export_views(
     spark = dashboard.sparkSession
     views = zip(CONTROL_COLUMNS, (dashboard, quality, lineage), strict=True)
     summary = concurrently(spark, *[partial(_export, name, view, folder) for name, view in views])
-    return spark.createDataFrame(summary, _SUMMARY_SCHEMA)
+    return literal_table(spark, _SUMMARY_SCHEMA, summary)
 
 
 def export_warehouse(warehouse: Warehouse, folder: str) -> DataFrame:

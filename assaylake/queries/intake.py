@@ -16,7 +16,6 @@ from assaylake.cleaning.spellings import spelling_families
 from assaylake.cleaning.units import convert_units
 from assaylake.functions.parsing import parse_number
 from assaylake.functions.text import stripped
-from assaylake.operators.sizing import spread
 from assaylake.plans.clean import quarantine
 from assaylake.plans.ingest import ingest, read_records
 from assaylake.queries.sql_parts import PARSED
@@ -35,8 +34,8 @@ def _named(spark: SparkSession, data_dir: str) -> DataFrame:
     return fields.name_fields(read_table(spark, data_dir, "lab_raw"))
 
 
-def _typed(named: DataFrame) -> DataFrame:
-    return fields.type_fields(spread(named, "ligne_id"))
+def _typed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fields.type_fields(read_table(spark, data_dir, "lab_raw"))
 
 
 def ingest_export_files(spark: SparkSession, data_dir: str, out_dir: str = "") -> DataFrame:
@@ -54,7 +53,7 @@ def export_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_raw_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw row with business names and types; what cannot be read becomes null."""
-    return _typed(_named(spark, data_dir)).select(
+    return _typed(spark, data_dir).select(
         "ligne_id",
         "id_source",
         "sexe",
@@ -108,9 +107,9 @@ FROM checked WHERE NOT is_valid"""
 
 def score_row_quality(spark: SparkSession, data_dir: str, as_of: date = EXPORT_DAY) -> DataFrame:
     """Each valid row's score for completeness, less a penalty if it was sampled after `as_of`."""
-    named = _named(spark, data_dir)
-    valid = impute_ages(_typed(named).where(fields.is_valid()), age_medians(named), census=named)
-    return score_rows(valid, as_of).select("ligne_id", "nb_champs", "date_future", "score_qualite")
+    named, valid = _named(spark, data_dir), _typed(spark, data_dir).where(fields.is_valid())
+    scored = score_rows(impute_ages(valid, age_medians(named), census=named), as_of)
+    return scored.select("ligne_id", "nb_champs", "date_future", "score_qualite")
 
 
 SCORE_ROW_QUALITY_SQL = f"""WITH {_IMPUTED}
@@ -123,7 +122,7 @@ FROM imputed WHERE is_valid"""
 
 def deduplicate_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first of the valid rows that report the same patient, label, time and value."""
-    valid = _typed(_named(spark, data_dir)).where(fields.is_valid())
+    valid = _typed(spark, data_dir).where(fields.is_valid())
     shown = "ligne_id", "id_source", "nom_test", "date_prelevement", "valeur", "sexe", "service"
     return keep_first(valid).select(*shown, "nb_doublons")
 

@@ -6,9 +6,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assaylake.cleaning.fields import is_valid, name_fields, type_fields
+from assaylake.cleaning.fields import is_valid, type_fields
 from assaylake.cleaning.pseudonyms import PseudonymMap, audit_map, last_serial, serial_number
-from assaylake.operators.sizing import pin, spread
+from assaylake.operators.sizing import pin
 from assaylake.plans.clean import CleaningRun, clean_results, log_folder, read_cleaned
 from assaylake.queries.intake import EXPORT_DAY
 from assaylake.queries.sql_parts import PARSED
@@ -79,7 +79,7 @@ def pseudonym_map_upsert(spark: SparkSession, data_dir: str, out_dir: str = "")
     """Add the raw export's new patients to the stored map, and return the whole map."""
     pseudonyms = _pseudonyms(spark, data_dir, out_dir or new_workspace(spark, "pseudonyms"))
     given_before = last_serial(pseudonyms.entries())
-    typed = type_fields(name_fields(spread(read_table(spark, data_dir, "lab_raw"), "ligne_id")))
+    typed = type_fields(read_table(spark, data_dir, "lab_raw"))
     pseudonyms.admit(typed.where(is_valid()).select("id_source").distinct())
     return pseudonyms.entries().withColumn("est_nouveau", serial_number() > given_before)
 

@@ -17,6 +17,7 @@ from assaylake.search.guard import VIEW, ReadOnlyDashboard
 from assaylake.session import concurrently
 from assaylake.sources.csv_exports import write_csv
 from assaylake.sources.stores import overwriting
+from assaylake.sources.tables import literal_table
 
 # What a question gets when its reply cannot be read: the ten most requested tests.
 FALLBACK_STATEMENT = f"""
@@ -80,6 +81,6 @@ def answer_questions(replies: DataFrame, dashboard: DataFrame, out_dir: str) ->
     proposals, mode = read_proposals(replies).toLocalIterator(), "overwrite"
     while (page := list(islice(proposals, _QUESTIONS_AT_ONCE))) or mode == "overwrite":
         lines = concurrently(spark, *[partial(_answer, guarded, row, out_dir) for row in page])
-        spark.createDataFrame(lines, _LOG_SCHEMA).repartition(1).write.json(f"{out_dir}/log", mode)
+        literal_table(spark, _LOG_SCHEMA, lines).coalesce(1).write.json(f"{out_dir}/log", mode)
         mode = "append"
     return spark.read.schema(_LOG_SCHEMA).json(f"{out_dir}/log")

@@ -5,103 +5,103 @@ it names. A statement is therefore only parsed, by Spark's parser, and passed on
 its syntax tree is on a list of harmless ones.
 """
 
-import json
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
 
+from py4j.java_gateway import JavaObject
 from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession
 
 from assaylake.errors import RefusedStatementError
 
 VIEW = "V_DASHBOARD"
-FUNCTIONS = frozenset({"count", "sum", "avg", "min", "max", "round", "abs"})
+FUNCTIONS = {"count", "sum", "avg", "min", "max", "round", "abs"}
+
+# The kinds of node that a statement may consist of.
+_SELECT_LISTS = {"Project", "Aggregate"}
+_CLAUSES = _SELECT_LISTS | {
+    "UnresolvedRelation", "OneRowRelation", "SubqueryAlias", "UnresolvedSubqueryColumnAliases",
+    "UnresolvedWith", "Join", "Filter", "UnresolvedHaving", "WithWindowDefinition", "Distinct",
+    "Union", "Intersect", "Except", "Sort", "GlobalLimit", "LocalLimit", "Offset",
+}
+_SUBQUERIES = {"ScalarSubquery", "Exists", "ListQuery"}
+_EXPRESSIONS = _SUBQUERIES | {
+    "UnresolvedAttribute", "UnresolvedOrdinal", "UnresolvedAlias", "Alias", "Literal", "SortOrder",
+    "UnresolvedFunction", "Cast", "CaseWhen", "CreateNamedStruct", "Concat",
+    "Add", "Subtract", "Multiply", "Divide", "IntegralDivide", "Remainder", "UnaryMinus",
+    "UnaryPositive", "BitwiseAnd", "BitwiseOr", "BitwiseXor", "BitwiseNot", "And", "Or", "Not",
+    "EqualTo", "EqualNullSafe", "LessThan", "LessThanOrEqual", "GreaterThan", "GreaterThanOrEqual",
+    "IsNull", "IsNotNull", "In", "InSubquery",
+    "Like", "ILike", "RLike", "LikeAny", "LikeAll", "NotLikeAny", "NotLikeAll",
+    "UnresolvedWindowExpression", "WindowExpression", "WindowSpecDefinition", "UnspecifiedFrame",
+    "SpecifiedWindowFrame", "UnboundedPreceding", "UnboundedFollowing", "CurrentRow",
+}
 
 # Operators that the parser represents as calls, and calls that it represents as columns.
-_OPERATOR_CALLS = frozenset({"between"})
-_BARE_CALLS = frozenset(
-    "current_date current_time current_timestamp current_user session_user user".split()
-)
-_SELECT_LISTS = frozenset({"Project", "Aggregate"})
-_HARMLESS_NODES = _SELECT_LISTS | frozenset(
-    """
-    UnresolvedRelation OneRowRelation SubqueryAlias UnresolvedSubqueryColumnAliases UnresolvedWith
-    Filter UnresolvedHaving Distinct Sort GlobalLimit LocalLimit Offset Join Union Intersect Except
-    UnresolvedAttribute UnresolvedOrdinal UnresolvedAlias Alias Literal SortOrder UnresolvedFunction
-    Add Subtract Multiply Divide IntegralDivide Remainder UnaryMinus UnaryPositive Concat Cast
-    BitwiseAnd BitwiseOr BitwiseXor BitwiseNot And Or Not CaseWhen IsNull IsNotNull In CreateNamedStruct
-    EqualTo EqualNullSafe LessThan LessThanOrEqual GreaterThan GreaterThanOrEqual
-    Like ILike RLike LikeAny LikeAll NotLikeAny NotLikeAll ScalarSubquery Exists InSubquery ListQuery
-    WithWindowDefinition UnresolvedWindowExpression WindowExpression WindowSpecDefinition
-    SpecifiedWindowFrame UnspecifiedFrame UnboundedPreceding UnboundedFollowing CurrentRow
-    """.split()
-)
+_OPERATOR_CALLS = {"between"}
+_BARE_CALLS = {
+    "current_date", "current_time", "current_timestamp", "current_user", "session_user", "user",
+}
 
 _SESSION_SETTINGS = {
     "spark.sql.variable.substitute": "false",
     "spark.sql.runSQLOnFiles": "false",
+    "spark.sql.caseSensitive": "false",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.ansi.doubleQuotedIdentifiers": "true",
 }
 
 
-@dataclass(frozen=True)
-class _Node:
-    """A node of the syntax tree, which Spark serialises as a list in prefix order."""
-
-    kind: str
-    fields: dict
-    children: list["_Node"]
-
-    @classmethod
-    def take(cls, serialised: Iterator[dict]) -> "_Node":
-        fields = next(serialised)
-        kind = fields["class"].rpartition(".")[2].rstrip("$")
-        return cls(kind, fields, [cls.take(serialised) for _ in range(fields["num-children"])])
+def _items(collection: JavaObject) -> Iterator:
+    iterator = collection.iterator()
+    while iterator.hasNext():
+        yield iterator.next()
 
-    def name(self, field: str) -> str:
-        return self.fields[field][1:-1].replace(", ", ".").lower()
 
+def _dotted(name_parts: JavaObject) -> str:
+    return ".".join(_items(name_parts)).lower()
 
-def _trees_in(value: object) -> Iterator[_Node]:
-    """The expressions and subqueries held anywhere in the fields of a node."""
-    if isinstance(value, list) and value and isinstance(value[0], dict) and "class" in value[0]:
-        yield _Node.take(iter(value))
-    elif isinstance(value, list | dict):
-        for item in value.values() if isinstance(value, dict) else value:
-            yield from _trees_in(item)
 
-
-def _check_node(node: _Node) -> None:
-    if "Star" in node.kind:
+def _allowed_kind(node: JavaObject) -> str:
+    kind = node.nodeName().rstrip("$")
+    if "Star" in kind:
         raise RefusedStatementError("Columns must be named; a star is not allowed.")
-    if node.kind not in _HARMLESS_NODES or node.fields.get("allowRecursion"):
-        raise RefusedStatementError(f"Only a plain SELECT may run, and this has {node.kind}.")
-    if node.kind == "UnresolvedFunction":
-        forbidden = node.name("nameParts") not in FUNCTIONS | _OPERATOR_CALLS
-    else:
-        forbidden = node.kind == "UnresolvedAttribute" and node.name("nameParts") in _BARE_CALLS
-    if forbidden:
-        raise RefusedStatementError(f"The function {node.name('nameParts')} is not allowed.")
-
-
-def _tables_read(node: _Node, local: frozenset[str], selected: bool) -> Iterator[str]:
+    if kind not in _CLAUSES | _EXPRESSIONS or (kind == "UnresolvedWith" and node.allowRecursion()):
+        raise RefusedStatementError(f"Only a plain SELECT may run, and this has {kind}.")
+    if kind in ("UnresolvedFunction", "UnresolvedAttribute"):
+        name = _dotted(node.nameParts())
+        is_call = kind == "UnresolvedFunction" or name in _BARE_CALLS
+        if is_call and name not in FUNCTIONS | _OPERATOR_CALLS:
+            raise RefusedStatementError(f"The function {name} is not allowed.")
+    return kind
+
+
+def _embedded(node: JavaObject, kind: str) -> Iterator[JavaObject]:
+    """The trees that a node holds besides its children."""
+    if kind in _CLAUSES:
+        yield from _items(node.expressions())
+    if kind in _SUBQUERIES:
+        yield node.plan()
+    if kind == "WithWindowDefinition":
+        yield from _items(node.windowDefinitions().values())
+
+
+def _tables_read(node: JavaObject, local: frozenset[str], selected: bool = False) -> Iterator[str]:
     """Check a tree and yield the tables it reads, without the `local` ones that WITH defined."""
-    _check_node(node)
-    fields = dict(node.fields)
-    if node.kind == "UnresolvedRelation":
+    kind = _allowed_kind(node)
+    if kind == "UnresolvedRelation":
         if not selected:
             raise RefusedStatementError("Columns must be named in a SELECT list.")
-        table = node.name("multipartIdentifier")
+        table = _dotted(node.multipartIdentifier())
         if "." in table or table not in local:
             yield table
-    for definition in fields.pop("cteRelations", []):
-        yield from _tables_read(_Node.take(iter(definition["_2"])), local, selected=False)
-        local |= {definition["_1"].lower()}
-    for tree in _trees_in(fields):
-        yield from _tables_read(tree, local, selected=False)
-    for child in node.children:
-        yield from _tables_read(child, local, selected or node.kind in _SELECT_LISTS)
+    if kind == "UnresolvedWith":
+        for definition in _items(node.cteRelations()):
+            yield from _tables_read(definition._2(), local)
+            local |= {definition._1().lower()}
+    for tree in _embedded(node, kind):
+        yield from _tables_read(tree, local)
+    for child in _items(node.children()):
+        yield from _tables_read(child, local, selected or kind in _SELECT_LISTS)
 
 
 class ReadOnlyDashboard:
@@ -118,21 +118,21 @@ class ReadOnlyDashboard:
         """The rows of a statement; raises RefusedStatementError if it breaks a rule."""
         if not statement or statement.isspace():
             raise RefusedStatementError("There is no statement.")
-        tables = set(_tables_read(self._parse(statement), frozenset(), selected=False))
+        try:
+            tables = set(_tables_read(self._parse(statement), frozenset()))
+        except (ParseException, RecursionError) as error:
+            raise RefusedStatementError("The text cannot be read as one statement.") from error
         if tables != {VIEW.lower()}:
             found = ", ".join(sorted(tables)) or "nothing"
             raise RefusedStatementError(f"A statement must read {VIEW} alone; this reads {found}.")
         return self._session.sql(statement)
 
-    def _parse(self, statement: str) -> _Node:
+    def _parse(self, statement: str) -> JavaObject:
         """The parser takes its settings from the active session, so this one stands in briefly."""
         sessions = self._session._jvm.org.apache.spark.sql.SparkSession
         own, previous = self._session._jsparkSession, sessions.active()
         sessions.setActiveSession(own)
         try:
-            tree = own.sessionState().sqlParser().parsePlan(statement).toJSON()
-        except ParseException as error:
-            raise RefusedStatementError("The text is not one valid SQL statement.") from error
+            return own.sessionState().sqlParser().parsePlan(statement)
         finally:
             sessions.setActiveSession(previous)
-        return _Node.take(iter(json.loads(tree)))

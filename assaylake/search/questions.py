@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from assaylake.functions import clinical
 from assaylake.functions.calendar import MONTH_NAMES
 from assaylake.functions.text import folded
+from assaylake.operators.sizing import computed_once
 from assaylake.search.guard import VIEW
+from assaylake.sources.tables import literal_table
 from assaylake.warehouse.views import UNCATALOGUED
 
 _VOLUME = "COUNT(*) AS volume"
@@ -83,14 +85,14 @@ def _vocabulary(tests: DataFrame, services: DataFrame, catalogue: DataFrame) ->
         for sql, phrases in entries.items()
         for phrase in phrases.split(", ")
     ]
-    return (
-        tests.sparkSession.createDataFrame(lexicon, "phrase string, role string, sql string")
+    vocabulary = (
+        literal_table(tests.sparkSession, "phrase string, role string, sql string", lexicon)
         .union(_name_filters(tests, "nom_test"))
         .union(_name_filters(services, "service"))
         .union(_name_filters(catalogue, "categorie"))
         .withColumn("phrase", _tokens("phrase"))
-        .withColumn("token", F.get("phrase", 0))
     )
+    return computed_once(vocabulary, "phrase").withColumn("token", F.get("phrase", 0))
 
 
 def _pieces(questions: DataFrame, vocabulary: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from assaylake.sources import files
-from assaylake.sources.tables import SCHEMAS
+from assaylake.sources.tables import SCHEMAS, literal_table
 
 ARBITRARY_UNIT = "u.a."
 
@@ -33,4 +33,4 @@ def read_catalogue(spark: SparkSession, path: str | None = None) -> DataFrame:
         return spark.read.schema(schema).parquet(files.require(spark, path, "the catalogue"))
     panel = enumerate(STANDARD_PANEL.items(), start=1)
     rows = [(name, category, ARBITRARY_UNIT, rank) for rank, (name, category) in panel]
-    return spark.createDataFrame(rows, schema)
+    return literal_table(spark, schema, rows)

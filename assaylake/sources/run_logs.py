@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from assaylake.functions.parsing import parse_json_object
 from assaylake.operators.sizing import computed_once
 from assaylake.sources import files
-from assaylake.sources.tables import SCHEMAS, empty_table
+from assaylake.sources.tables import SCHEMAS, literal_table
 
 REPORT_PREFIX = "etl_log_"
 LINEAGE_PREFIX = "lineage_"
@@ -31,7 +31,7 @@ _REPORT_SCHEMA = """
 def read_log_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The files of a log folder in the shape of `run_logs`; no rows before the first run."""
     if not files.exists(spark, folder):
-        return empty_table(spark, SCHEMAS["run_logs"])
+        return literal_table(spark, SCHEMAS["run_logs"])
     texts = spark.read.text(folder, wholetext=True, pathGlobFilter="*.json")
     return texts.selectExpr("_metadata.file_name AS nom_fichier", "value AS contenu")
 

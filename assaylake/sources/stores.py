@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from assaylake.operators.sizing import pin
 from assaylake.sources import files
-from assaylake.sources.tables import empty_table
+from assaylake.sources.tables import literal_table
 
 
 def overwriting(rows: DataFrame, partitions: str = "static") -> DataFrameWriter:
@@ -61,7 +61,7 @@ class BatchedTable:
         """The rows of the named batches, by default of all complete ones."""
         batches = self.batches() if batches is None else batches
         if not batches:
-            return empty_table(self.spark, self.schema)
+            return literal_table(self.spark, self.schema)
         stored = self.spark.read.schema(f"{self.schema}, lot string").parquet(self.path)
         return stored.where(F.col("lot").isin(*batches)).drop("lot")
 
@@ -115,7 +115,7 @@ class UpsertedTable:
     def read(self) -> DataFrame:
         """The current rows."""
         if not files.exists(self.spark, self.path):
-            return empty_table(self.spark, self.schema)
+            return literal_table(self.spark, self.schema)
         return self._scan(self.path).drop("part")
 
     def replace(self, rows: DataFrame) -> None:

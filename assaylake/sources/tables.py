@@ -1,6 +1,11 @@
 """The laboratory's input tables, stored as `<data folder>/<name>.parquet`."""
 
+from collections.abc import Iterable
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from assaylake.sources import files
 
@@ -50,6 +55,12 @@ def stream_table(
     return reader.parquet(path)
 
 
-def empty_table(spark: SparkSession, schema: str) -> DataFrame:
-    """A frame without rows, which the optimizer knows to be empty."""
-    return spark.createDataFrame([], schema).limit(0)
+def literal_table(spark: SparkSession, schema: str, rows: Iterable[tuple] = ()) -> DataFrame:
+    """A frame of a few given rows, or of none.
+
+    Passed as Arrow, they become part of the plan: the optimizer knows their size, and reading them
+    starts no Python workers.
+    """
+    declared = StructType.fromDDL(schema)
+    records = [dict(zip(declared.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(declared)), declared)

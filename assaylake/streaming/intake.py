@@ -14,7 +14,7 @@ from assaylake.cleaning.pseudonyms import PseudonymMap, last_serial, serial_numb
 from assaylake.cleaning.services import service_name
 from assaylake.operators.distributions import tally
 from assaylake.operators.joins import lookup
-from assaylake.operators.sizing import pin, spread
+from assaylake.operators.sizing import pin
 from assaylake.session import concurrently
 from assaylake.sources.deliveries import ACCEPTED, AUDIT_SCHEMA, RECORD_SCHEMA, parse_deliveries
 from assaylake.sources.stores import BatchedTable, RevisedTable
@@ -75,13 +75,12 @@ def stage_results(raw: DataFrame, catalogue: DataFrame, out_dir: str) -> StreamJ
     month = "100 * year(date_prelevement) + month(date_prelevement) AS mois_prelevement"
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        named = fields.name_fields(batch)
-        typed = fields.type_fields(spread(named, "ligne_id"))
+        typed = fields.type_fields(batch)
         valid = typed.where(fields.is_valid()).select("ligne_id", "service", *MEASUREMENT_KEY)
         firsts, labels, _ = concurrently(
             spark,
             lambda: pin(keep_first(valid).selectExpr(*valid.columns, month)).frame,
-            lambda: label_dictionary(named, catalogue),
+            lambda: label_dictionary(fields.name_fields(batch), catalogue),
             lambda: quarantine.write(batch_id, fields.invalid_rows(typed)),
         )
         months = firsts.agg(F.collect_set("mois_prelevement")).first()[0]
@@ -115,8 +114,7 @@ def assign_pseudonyms(raw: DataFrame, earlier: DataFrame, out_dir: str) -> Strea
     seen = BatchedTable(spark, f"{out_dir}/patient_rows", "id_source string, n bigint")
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        typed = fields.type_fields(fields.name_fields(spread(batch, "ligne_id")))
-        seen.write(batch_id, tally(typed.where(fields.is_valid()), "id_source"))
+        seen.write(batch_id, tally(fields.type_fields(batch).where(fields.is_valid()), "id_source"))
         pseudonyms.admit(seen.read([str(batch_id)]))
 
     def table() -> DataFrame:

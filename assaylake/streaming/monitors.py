@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from assaylake.cleaning.fields import is_textual, is_valid, name_fields, type_fields
+from assaylake.cleaning.fields import is_textual, is_valid, type_fields
 from assaylake.cleaning.services import service_name
 from assaylake.functions.arithmetic import percent
 from assaylake.functions.calendar import sampling_day
@@ -25,7 +25,7 @@ def _keep_current(counters: DataFrame, keys: Sequence[str], out_dir: str) -> Str
 
 def daily_service_activity(raw: DataFrame, out_dir: str) -> StreamJob:
     """Count valid results, and the late ones among them, per sampling day and service."""
-    valid = type_fields(name_fields(raw)).where(is_valid())
+    valid = type_fields(raw).where(is_valid())
     late = F.expr(f"recu_le > date_prelevement + INTERVAL {LATE_AFTER_HOURS} HOURS")
     counters = valid.groupBy(sampling_day().alias("jour"), service_name().alias("service")).agg(
         F.count("*").alias("nb_resultats"),
@@ -37,7 +37,7 @@ def daily_service_activity(raw: DataFrame, out_dir: str) -> StreamJob:
 
 def intake_quality(raw: DataFrame, out_dir: str) -> StreamJob:
     """Count, per day of arrival, the defects that cleaning will meet."""
-    days = type_fields(name_fields(raw)).groupBy(F.col("recu_le").cast("date").alias("jour"))
+    days = type_fields(raw).groupBy(F.col("recu_le").cast("date").alias("jour"))
     counters = days.agg(
         F.count("*").alias("nb_lignes"),
         F.count_if(~is_valid()).alias("nb_invalides"),

@@ -87,7 +87,7 @@ def _clip_across_tasks(counts: DataFrame, deviations: float) -> DataFrame:
     state = pin(whole)
     while True:
         inside = lookup(counts, state, "nom_test").where("valeur BETWEEN low AND high")
-        sums = inside.groupBy(*state.frame.columns).agg(
+        sums = inside.groupBy(*whole.columns).agg(
             F.sum("n").alias("kept"),
             F.expr("sum(n * (valeur - moyenne)) AS shift"),
             F.expr("sum(n * pow(valeur - moyenne, 2)) AS squares"),

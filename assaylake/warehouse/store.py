@@ -11,7 +11,7 @@ from assaylake.session import concurrently
 from assaylake.sources import files
 from assaylake.sources.run_logs import STEP_SCHEMA
 from assaylake.sources.stores import BatchedTable, overwriting, read_complete
-from assaylake.sources.tables import SCHEMAS, empty_table
+from assaylake.sources.tables import SCHEMAS, literal_table
 from assaylake.warehouse import views
 from assaylake.warehouse.patients import PatientStore
 from assaylake.warehouse.thresholds import THRESHOLD_SCHEMA
@@ -114,7 +114,7 @@ class Warehouse:
     def lineage_view(self) -> DataFrame:
         """V_LINEAGE; without rows until a lineage was loaded."""
         if not self.has("etl_lineage"):
-            return empty_table(self.spark, DERIVED_SCHEMAS["etl_lineage"])
+            return literal_table(self.spark, DERIVED_SCHEMAS["etl_lineage"])
         return self.read("etl_lineage").orderBy("etape")
 
     def publish(self) -> None:

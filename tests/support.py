@@ -3,6 +3,7 @@
 import io
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -90,3 +91,22 @@ def settings(spark, values: dict):
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+class Interrupted(Exception):
+    """Stands for whatever stops a job in the middle of its work."""
+
+
+def failing_once(owner, name: str, after: bool = False):
+    """Interrupt the next call of a method, before it runs or right `after` it."""
+    original, calls = getattr(owner, name), []
+
+    def interrupted(*args, **kwargs):
+        calls.append(name)
+        if len(calls) > 1:
+            return original(*args, **kwargs)
+        if after:
+            original(*args, **kwargs)
+        raise Interrupted(name)
+
+    return mock.patch.object(owner, name, interrupted)

@@ -104,6 +104,7 @@ def test_components_join_long_chains_stars_and_cycles(spark):
     chain = rng.sample(range(100), 100)
     links = [*zip(chain, chain[1:], strict=False), *[(250, n) for n in range(200, 230)]]
     links += [(300, 301), (301, 302), (302, 300), (301, 300), (400, 400)]
+    rng.shuffle(links)
     families = brute_force.components({node for link in links for node in link}, links)
     expected = [(node, min(family)) for node, family in families.items() if node != min(family)]
     assert_same_rows(connected_components(spark.createDataFrame(links, ["a", "b"])), expected)
