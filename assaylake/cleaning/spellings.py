@@ -42,9 +42,9 @@ def spelling_families(named: DataFrame) -> DataFrame:
     A family is closed under single insertions, deletions and substitutions, however long the chain.
     """
     written = tally(named, "nom_test").select(F.lower(stripped("nom_test")).alias("libelle"), "n")
-    counted = written.where("libelle != ''").groupBy("libelle").agg(F.sum("n").alias("nb_lignes"))
-    # The ids are drawn from a stored copy, whose row order a repeated task finds unchanged.
-    spellings = pin(pin(counted).frame.withColumn("id", F.monotonically_increasing_id())).frame
+    counted = written.groupBy("libelle").agg(F.sum("n").alias("nb_lignes"))
+    identified = pin(counted.withColumn("id", F.monotonically_increasing_id()))
+    spellings = identified.frame.where("libelle != ''")
 
     roots = connected_components(_links(spellings)).withColumnRenamed("node", "id")
     members = spellings.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))

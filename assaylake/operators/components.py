@@ -19,12 +19,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     edges = pin(_local_stars(links)).frame
     while not _only_stars(edges):
-        edges = pin(_small_stars(_large_stars(edges))).frame
+        edges = pin(_local_stars(_small_stars(_large_stars(edges)))).frame
     return edges
 
 
 def _local_stars(links: DataFrame) -> DataFrame:
-    """Replace each Arrow batch of links by stars, which shortens chains before any shuffle."""
+    """Replace each Arrow batch of links by stars, which shortens chains without a shuffle."""
 
     def contract(batch: pa.RecordBatch) -> pa.RecordBatch:
         parents: dict[int, int] = {}

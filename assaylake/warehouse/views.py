@@ -7,7 +7,7 @@ from assaylake.functions.arithmetic import mean_score, percent
 from assaylake.functions.calendar import calendar_columns, sampling_day
 from assaylake.functions.clinical import age_band
 from assaylake.operators.joins import lookup
-from assaylake.operators.sizing import Sized, pin
+from assaylake.operators.sizing import Sized, pin, spread
 from assaylake.session import concurrently
 from assaylake.sources.catalogue import ARBITRARY_UNIT
 from assaylake.warehouse.patients import patient_members
@@ -66,7 +66,7 @@ def with_patient(facts: DataFrame, patients: DataFrame | Sized) -> DataFrame:
 def base_view(results: DataFrame) -> DataFrame:
     """V_DASHBOARD_BASE straight from cleaned results, which spares the joins on surrogate ids."""
     patients = patient_members(results).select("id_patient", "sexe", "age")
-    dated = with_patient(results.drop("sexe", "age"), patients)
+    dated = with_patient(spread(results.drop("sexe", "age"), "date_prelevement"), patients)
     return dated.withColumns(calendar_columns(sampling_day())).select(*BASE_COLUMNS)
 
 

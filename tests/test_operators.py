@@ -107,4 +107,5 @@ def test_components_join_long_chains_stars_and_cycles(spark):
     rng.shuffle(links)
     families = brute_force.components({node for link in links for node in link}, links)
     expected = [(node, min(family)) for node, family in families.items() if node != min(family)]
-    assert_same_rows(connected_components(spark.createDataFrame(links, ["a", "b"])), expected)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 5}):
+        assert_same_rows(connected_components(spark.createDataFrame(links, ["a", "b"])), expected)
