@@ -80,7 +80,8 @@ class PseudonymMap:
             lambda: last_serial(known),
         )
         numbered = number_rows(newcomers, ["digest"], "serial", after=last)
-        added = numbered.select("id_source", F.format_string(_FORMAT, "serial").alias("id_patient"))
+        pseudonym = F.format_string(_FORMAT, "serial").alias("id_patient")
+        added = pin(numbered.select("id_source", pseudonym)).frame
         check_one_to_one(known.union(added))
         if newcomers.rows:
             self._table.write(last + 1, added)

@@ -1,29 +1,87 @@
 """Exact percentiles and moments from value counts.
 
 Laboratory values have few digits, so counting them shrinks a table by orders of magnitude before
-anything is shuffled. Unlike the `percentile` aggregate, which holds a group in one task's memory,
-the rest also copes with a group whose values are all different.
+anything is shuffled. A group that still has too many distinct values for one task, where the
+`percentile` aggregate would run out of memory, is narrowed down to those that decide the result.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from assaylake.operators.ordering import with_running_totals
+from assaylake.operators.joins import lookup, split_large_groups
 from assaylake.operators.sizing import Sized, pin
 
+# Ever finer logarithmic scales, in cells per power of two. In the last, a cell holds only a few
+# hundred different doubles.
+_RESOLUTIONS = (2**8, 2**20, 2**32, 2**44)
+_BELOW_ALL_EXPONENTS = -1100
+
 
 def tally(rows: DataFrame, *columns: Column | str) -> DataFrame:
     """The distinct combinations of the columns, each with its number of rows as `n`."""
     return rows.groupBy(*columns).agg(F.count("*").alias("n"))
 
 
-def _percentile(value: str, level: float) -> Column:
-    position = f"{level}D * (n_total - 1)"
-    below = f"min(`{value}`) FILTER (WHERE n_running > floor({position}))"
-    above = f"min(`{value}`) FILTER (WHERE n_running > ceil({position}))"
-    return F.expr(f"{below} + ({above} - {below}) * ({level}D * (sum(n) - 1) % 1)")
+def _ranked(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add how many values a group has up to and with each row (`n_running`) and in all."""
+    group = Window.partitionBy(*keys)
+    so_far = group.orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    return counts.withColumns(
+        {"n_running": F.sum("n").over(so_far), "n_total": F.sum("n").over(group)}
+    )
+
+
+def _position(level: float) -> str:
+    return f"{level}D * (n_total - 1)"
+
+
+def _percentile(level: float) -> str:
+    below = f"min(value) FILTER (WHERE n_running > floor({_position(level)}))"
+    above = f"min(value) FILTER (WHERE n_running > ceil({_position(level)}))"
+    return f"{below} + ({above} - {below}) * ({level}D * (sum(n) - 1) % 1)"
+
+
+def _merge_cells(
+    counts: DataFrame, keys: Sequence[str], levels: Collection[float], resolution: int
+) -> DataFrame:
+    """Merge the rows of each cell of a scale into one, except in cells that hold a wanted rank.
+
+    A merged row keeps its values' number, `mean` and summed `squares`, so nothing becomes inexact.
+    """
+    magnitude = f"floor(log2(abs(value)) * {resolution}) - {_BELOW_ALL_EXPONENTS * resolution}"
+    step = F.expr(f"if(value = 0, 0, bigint(sign(value)) * ({magnitude})) AS step")
+    placed = counts.withColumn("cell", F.struct(*keys, step))
+    cells = placed.groupBy(*keys, "cell").agg(
+        F.min("value").alias("value"),
+        F.sum("n").alias("n"),
+        F.expr("sum(n * mean) / sum(n) AS mean"),
+    )
+    wanted = " OR ".join(
+        f"n_running > floor({_position(level)}) AND n_running - n <= ceil({_position(level)})"
+        for level in levels
+    )
+    spare = _ranked(cells, keys).where(f"NOT ({wanted})")
+    spare = spare.selectExpr("cell", "value AS cell_value", "mean AS cell_mean")
+    moved = lookup(placed, spare, "cell", scatter=["value"]).selectExpr(
+        *keys,
+        "coalesce(cell_value, value) AS value",
+        "coalesce(cell_mean, mean) AS mean",
+        "n",
+        "squares + n * pow(zeroifnull(mean - cell_mean), 2) AS squares",
+    )
+    sums = [F.sum(name).alias(name) for name in ("n", "squares")]
+    return moved.groupBy(*keys, "value", "mean").agg(*sums)
+
+
+def _narrowed(large: DataFrame, keys: Sequence[str], levels: Collection[float]) -> DataFrame:
+    for resolution in _RESOLUTIONS:
+        merged = pin(_merge_cells(large, keys, levels, resolution))
+        large = merged.frame
+        if merged.large_groups(keys) is None:
+            break
+    return large
 
 
 def describe(
@@ -35,20 +93,23 @@ def describe(
     The deviation is that of a sample, null for a single value. Null values are ignored, and a
     value may stand on several rows of the tally.
     """
-    number, n = F.col(value), F.col("n")
     known = pin(counts).derive(
-        lambda frame: frame.where(number.isNotNull()).select(
-            *keys, value, "n", (number * n).alias("mass")
+        lambda frame: frame.where(F.isnotnull(value)).selectExpr(
+            *keys, f"{value} AS value", f"{value} AS mean", "n", "0D AS squares"
         )
     )
-    ranked = with_running_totals(known, keys, [value], ["n", "mass"])
-    deviation = number - F.col("mass_total") / F.col("n_total")
-    squares = F.when(F.min(value) < F.max(value), F.sum(n * deviation * deviation)).otherwise(0.0)
+    rows, large = split_large_groups(known, keys)
+    if large is not None:
+        rows = rows.unionByName(_narrowed(large, keys, levels.values()))
+
+    overall = F.expr("sum(n * mean)").over(Window.partitionBy(*keys)) / F.col("n_total")
+    ranked = _ranked(rows, keys).withColumn("offset", F.col("mean") - overall)
+    squares = "if(min(value) < max(value), sum(squares + n * offset * offset), 0)"
     return ranked.groupBy(*keys).agg(
-        *[_percentile(value, level).alias(name) for name, level in levels.items()],
-        (F.sum("mass") / F.sum(n)).alias("moyenne"),
-        F.sqrt(F.try_divide(squares, F.sum(n) - 1)).alias("ecart_type"),
-        F.sum(n).alias("nb_mesures"),
+        *[F.expr(f"{_percentile(level)} AS {name}") for name, level in levels.items()],
+        F.expr("sum(n * mean) / sum(n) AS moyenne"),
+        F.expr(f"sqrt(try_divide({squares}, sum(n) - 1)) AS ecart_type"),
+        F.expr("sum(n) AS nb_mesures"),
     )
 
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from assaylake.operators.sizing import Sized, pin
+from assaylake.operators.sizing import Sized, group_hash, pin
 from assaylake.session import broadcast_limit, shuffle_partitions
 
 # Keys beyond the most frequent ones each hold less than 1 / HOT_KEYS of the rows.
@@ -58,3 +58,15 @@ def _hot_keys(rows: DataFrame, key: str) -> DataFrame:
     share = F.col("count") / F.sum("count").over(Window.partitionBy())
     salts = F.ceil(share * budget).cast("int").alias("_salts")
     return pin(frequent.select("_key_hash", salts)).frame
+
+
+def split_large_groups(rows: Sized, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the groups that fit one task, and those of larger groups if there are any."""
+    large = rows.large_groups(keys)
+    if large is None:
+        return rows.frame, None
+    hashed = rows.frame.withColumn("_group", group_hash(keys))
+    return (
+        lookup(hashed, large, "_group", "left_anti").drop("_group"),
+        lookup(hashed, large, "_group", "left_semi").drop("_group"),
+    )

@@ -1,6 +1,5 @@
-"""Running totals and row numbers that never put a large group into one task."""
+"""Running totals and row numbers that never put many rows into one task."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -11,8 +10,6 @@ from assaylake.session import rows_per_task, shuffle_partitions
 
 Order = Sequence[Column | str]
 
-_SLICES_PER_PARTITION = 4
-
 
 def _sums(weights: Sequence[str], suffix: str, window: WindowSpec) -> dict[str, Column]:
     return {f"{weight}_{suffix}": F.sum(weight).over(window) for weight in weights}
@@ -22,26 +19,28 @@ def _so_far(keys: Sequence[str], order: Order) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
 
 
-def with_running_totals(
-    rows: DataFrame | Sized, keys: Sequence[str], order: Order, weights: Sequence[str]
-) -> DataFrame:
+def with_running_totals(rows: DataFrame | Sized, order: Order, weights: Sequence[str]) -> DataFrame:
     """For each weight column `w`, add `w_running` (up to and with the row) and `w_total`.
 
-    Both are sums within the group of equal, non-null `keys`. While every group is small, a plain
-    window does it. Otherwise the rows are first cut into ordered slices of about equal size.
+    If the rows are measured to be few, a plain window does it. Otherwise they are cut into ordered
+    ranges, whose bounds come from a sample and are therefore fixed by a checkpoint.
     """
     rows = pin(rows)
-    if rows.groups_fit_one_task(keys):
-        running = _sums(weights, "running", _so_far(keys, order))
-        return rows.frame.withColumns(running | _sums(weights, "total", Window.partitionBy(*keys)))
-    sliced = _ordered_slices(rows, [*keys, *order])
-    return with_sliced_totals(sliced, keys, "_slice", order, weights).drop("_slice")
+    spark = rows.frame.sparkSession
+    if rows.rows <= rows_per_task(spark):
+        running = _sums(weights, "running", _so_far([], order))
+        return rows.frame.withColumns(running | _sums(weights, "total", Window.partitionBy()))
+    slices = shuffle_partitions(spark)
+    ranged = rows.frame.repartitionByRange(slices, *order)
+    sliced = pin(ranged.withColumn("_slice", F.spark_partition_id())).frame
+    one_per_task = sliced.repartitionById(slices, "_slice")
+    return with_sliced_totals(one_per_task, [], "_slice", order, weights).drop("_slice")
 
 
 def with_sliced_totals(
     rows: DataFrame, keys: Sequence[str], slice_id: str, order: Order, weights: Sequence[str]
 ) -> DataFrame:
-    """`with_running_totals` for rows that already lie in slices, ordered by `slice_id`.
+    """Running totals per group of `keys`, for rows that lie in slices ordered by `slice_id`.
 
     Each slice is summed on its own; only the slices' totals meet, to give each its starting point.
     """
@@ -54,26 +53,14 @@ def with_sliced_totals(
         .withColumns(starts | totals)
         .drop(*weights)
     )
-    inside = _so_far([*keys, slice_id], order)
-    running = {
-        f"{name}_running": F.col(f"{name}_start") + F.sum(name).over(inside) for name in weights
-    }
-    summed = rows.join(offsets, [*keys, slice_id]).withColumns(running)
-    return summed.select(*rows.columns, *running, *totals)
-
-
-def _ordered_slices(rows: Sized, order: Order) -> DataFrame:
-    """Label consecutive ranges of rows. Their bounds come from a sample, hence the checkpoint."""
-    spark = rows.frame.sparkSession
-    wanted = max(math.ceil(rows.rows / rows_per_task(spark)), shuffle_partitions(spark))
-    slices = min(wanted, _SLICES_PER_PARTITION * shuffle_partitions(spark))
-    ranged = rows.frame.repartitionByRange(slices, *order)
-    return pin(ranged.withColumn("_slice", F.spark_partition_id())).frame
+    inside = rows.withColumns(_sums(weights, "inside", _so_far([*keys, slice_id], order)))
+    running = [f"{name}_start + {name}_inside AS {name}_running" for name in weights]
+    return inside.join(offsets, [*keys, slice_id]).selectExpr(*rows.columns, *running, *totals)
 
 
 def number_rows(rows: DataFrame | Sized, order: Order, name: str, after: int = 0) -> DataFrame:
     """Number all rows `after + 1`, `after + 2`, ... in an order that must have no ties."""
     ones = pin(rows).derive(lambda frame: frame.withColumn("_one", F.lit(1)))
-    counted = with_running_totals(ones, [], order, ["_one"])
+    counted = with_running_totals(ones, order, ["_one"])
     numbered = counted.withColumn(name, F.col("_one_running") + after)
     return numbered.drop("_one", "_one_running", "_one_total")

@@ -27,12 +27,19 @@ class Sized:
         """Apply a step that adds no rows and no text, and so keeps the measurements."""
         return replace(self, frame=step(self.frame))
 
-    def groups_fit_one_task(self, keys: Sequence[str]) -> bool:
-        """Whether even the largest group of rows with equal `keys` may go to a single task."""
+    def large_groups(self, keys: Sequence[str]) -> Sized | None:
+        """The `group_hash`, as `_group`, of each group too large for one task; None if none is."""
         limit = rows_per_task(self.frame.sparkSession)
-        if self.rows <= limit or not keys:
-            return self.rows <= limit
-        return self.frame.groupBy(*keys).count().where(F.col("count") > limit).isEmpty()
+        if self.rows <= limit:
+            return None
+        sizes = self.frame.groupBy(group_hash(keys).alias("_group")).count()
+        large = pin(sizes.where(F.col("count") > limit).drop("count"))
+        return large if large.rows else None
+
+
+def group_hash(keys: Sequence[str]) -> Column:
+    """A stand-in of fixed width for any number of keys. A collision only makes groups look larger."""
+    return F.xxhash64(F.lit(0), *keys)
 
 
 def _size_metrics(frame: DataFrame) -> list[Column]:

@@ -43,7 +43,7 @@ def read_as_one_export(spark: SparkSession, out_dir: str) -> DataFrame:
     records = read_records(spark, out_dir)
     accepted = read_complete(spark, f"{out_dir}/accepted_files", AUDIT_SCHEMA, "the list of files")
     sizes = accepted.selectExpr("fichier_id", "nb_enregistrements AS n")
-    offsets = with_running_totals(sizes, [], ["fichier_id"], ["n"])
+    offsets = with_running_totals(sizes, ["fichier_id"], ["n"])
     offsets = offsets.selectExpr("fichier_id", "n_running - n AS before")
     placed = lookup(records, offsets, "fichier_id", scatter=["rang"])
     return placed.selectExpr("before + rang AS ligne_id", "* EXCEPT (fichier_id, rang, before)")

@@ -94,7 +94,7 @@ def candidates(results: DataFrame, catalogue: DataFrame) -> DataFrame:
         F.count_distinct("id_patient").alias("nb_patients"),
         F.count_distinct("service").alias("nb_services"),
     )
-    ranked = with_running_totals(tests, [], [F.desc("volume"), "nom_test"], ["test", "volume"])
+    ranked = with_running_totals(tests, [F.desc("volume"), "nom_test"], ["test", "volume"])
     total = F.lit(results.count())
     covered = total - F.col("volume_total") + F.col("volume_running")
     return ranked.select(

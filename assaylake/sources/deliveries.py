@@ -40,7 +40,7 @@ _RECORDS_PER_RUN = 5_000
 
 _RECORD = r'(?:[^"\r\n]++|"[^"]*+"?+|\r(?!\n|\z))++'
 _FIELD = r'((?:[^",]++|"[^"]*+")*+),'
-_ALL_BUT_SEPARATORS = r'"[^"]*+"|[^",]++'
+_QUOTED = r'"[^"]*+"'
 
 
 @dataclass(frozen=True)
@@ -66,7 +66,8 @@ def _fields(record: Column) -> Column:
 
 
 def _width(record: Column) -> Column:
-    return F.length(F.regexp_replace(record, _ALL_BUT_SEPARATORS, "")) + 1
+    bare = F.when(record.contains('"'), F.regexp_replace(record, _QUOTED, "")).otherwise(record)
+    return F.octet_length(bare) - F.octet_length(F.replace(bare, F.lit(","))) + 1
 
 
 def _status() -> Column:

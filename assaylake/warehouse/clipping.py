@@ -5,9 +5,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from assaylake.operators.joins import lookup
+from assaylake.operators.joins import lookup, split_large_groups
 from assaylake.operators.sizing import pin
-from assaylake.session import rows_per_task, shuffle_partitions
+from assaylake.session import shuffle_partitions
 from assaylake.warehouse.thresholds import value_counts
 
 DEVIATIONS = 3.0
@@ -25,16 +25,11 @@ def clipped_statistics(results: DataFrame, deviations: float = DEVIATIONS) -> Da
     `nb_tours` counts the passes that removed something. A test whose distinct values fit one task
     makes all its passes there; the others make them together, as distributed aggregations.
     """
-    counts = value_counts(results)
-    if counts.groups_fit_one_task(["nom_test"]):
-        return _clip_in_tasks(counts.frame, deviations)
-    sizes = counts.frame.groupBy("nom_test").count()
-    large = pin(sizes.where(F.col("count") > rows_per_task(results.sparkSession)).drop("count"))
-    few_values = lookup(counts.frame, large, "nom_test", "left_anti")
-    many_values = pin(lookup(counts.frame, large, "nom_test", "left_semi")).frame
-    return _clip_in_tasks(few_values, deviations).unionByName(
-        _clip_across_tasks(many_values, deviations)
-    )
+    small, large = split_large_groups(value_counts(results), ["nom_test"])
+    clipped = _clip_in_tasks(small, deviations)
+    if large is None:
+        return clipped
+    return clipped.unionByName(_clip_across_tasks(pin(large).frame, deviations))
 
 
 def _clip_in_tasks(counts: DataFrame, deviations: float) -> DataFrame:

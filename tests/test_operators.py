@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from assaylake.operators.components import connected_components
 from assaylake.operators.distributions import describe, tally
 from assaylake.operators.joins import lookup
-from assaylake.operators.ordering import number_rows, with_running_totals
+from assaylake.operators.ordering import number_rows, with_running_totals, with_sliced_totals
 from assaylake.operators.sizing import measure, pin
 from assaylake.session import BROADCAST_LIMIT, broadcast_limit
 from tests import brute_force
@@ -55,17 +55,25 @@ def test_lookup_deals_a_hot_key_over_many_tasks(spark, as_if_large):
     assert sum(sizes) == 30_000 and max(sizes) < 30_000 / 8
 
 
-def test_running_totals_restart_in_each_group(spark, either_size):
+def test_running_totals_follow_the_order(spark, either_size):
+    weights = random.Random(0).sample(range(100), 40)
+    found = with_running_totals(spark.createDataFrame([(w,) for w in weights], ["w"]), ["w"], ["w"])
+    running = zip(sorted(weights), accumulate(sorted(weights)), strict=True)
+    assert_same_rows(found, [(*pair, sum(weights)) for pair in running])
+
+
+def test_sliced_totals_restart_in_each_group(spark, either_size):
     groups = {"hot": list(range(40)), "small": [5, 7], "lone": [3]}
-    rows = [(key, weight) for key, weights in groups.items() for weight in weights]
+    rows = [(key, weight // 6, weight) for key, weights in groups.items() for weight in weights]
     random.Random(0).shuffle(rows)
-    found = with_running_totals(spark.createDataFrame(rows, ["key", "w"]), ["key"], ["w"], ["w"])
+    sliced = spark.createDataFrame(rows, ["key", "slice", "w"])
     expected = [
         (key, weight, running, sum(weights))
         for key, weights in groups.items()
         for weight, running in zip(weights, accumulate(weights), strict=True)
     ]
-    assert_same_rows(found, expected)
+    found = with_sliced_totals(sliced, ["key"], "slice", ["w"], ["w"])
+    assert_same_rows(found.drop("slice"), expected)
 
 
 def test_rows_are_numbered_without_gaps(spark, either_size):
@@ -80,6 +88,8 @@ def test_describe_is_exact(spark, either_size):
         "distinct": [rng.gauss(0, 5) for _ in range(200)],
         "tied": [float(rng.randrange(3)) for _ in range(101)],
         "far from zero": [1e9 + n / 4 for n in range(9)],
+        "crowded": [7 + rng.random() / 1000 for _ in range(150)],
+        "all magnitudes": [0.0, -0.0, 5e-324, *[(-10.0) ** n for n in range(-20, 20)]],
         "constant": [0.1] * 7,
         "lone": [-2.0],
     }
