@@ -14,8 +14,10 @@ def keep_first(valid: DataFrame, *over_copies: Column) -> DataFrame:
     As an aggregation it merges copies before the shuffle, however many there are of one row.
     """
     others = [name for name in valid.columns if name not in MEASUREMENT_KEY]
-    return valid.groupBy(*MEASUREMENT_KEY).agg(
-        *[F.min_by(name, "ligne_id").alias(name) for name in others],
+    # Spark sorts for this aggregation; a leading hash settles most comparisons on one integer.
+    groups = valid.groupBy(F.xxhash64(*MEASUREMENT_KEY).alias("digest"), *MEASUREMENT_KEY).agg(
+        F.min_by(F.struct(*others), "ligne_id").alias("first"),
         (F.count("*") - 1).alias("nb_doublons"),
         *over_copies,
     )
+    return groups.select("*", "first.*").drop("digest", "first")

@@ -34,7 +34,7 @@ def type_fields(raw: DataFrame) -> DataFrame:
         {
             "age": parse_number("age"),
             "valeur": parse_number("valeur"),
-            "date_prelevement": parse_time(F.col("date_texte")),
+            "date_prelevement": parse_time("date_texte"),
             "valeur_originale": F.col("valeur"),
         }
     )

@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import json
 import logging
 import sys
 from collections.abc import Callable, Sequence
@@ -139,7 +140,7 @@ def _ask(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _parameters(query: Callable, assignments: Sequence[str]) -> dict[str, object]:
     optional = dict(list(inspect.signature(query).parameters.items())[2:])
-    readers = {str: str, int: int, int | None: int, date: date.fromisoformat}
+    readers = {str: str, int: int, int | None: int, bool: json.loads, date: date.fromisoformat}
     values = {}
     for name, _, text in (assignment.partition("=") for assignment in assignments):
         if name not in optional:

@@ -11,8 +11,9 @@ def _padded(pattern: str) -> str:
 # Spark's casts take more than the export's notation ("1d", "inf", "2025-1"), so the shape of
 # the text is checked first.
 _NUMBER = _padded(r"([+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+)")
-_DAY_FIRST = _padded(r"(\d\d)/(\d\d)/(?!0000)(\d{4})( \d\d:\d\d(?::\d\d)?)?")
-_YEAR_FIRST = _padded(r"(?!0000)(\d{4}-\d\d-\d\d(?: \d\d:\d\d:\d\d)?)")
+_DAY_FIRST = r"\d\d/\d\d/(?!0000)\d{4}(?: \d\d:\d\d(?::\d\d)?)?"
+_YEAR_FIRST = r"(?!0000)\d{4}-\d\d-\d\d(?: \d\d:\d\d:\d\d)?"
+_TIME = _padded(f"({_DAY_FIRST}|{_YEAR_FIRST})")
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -23,14 +24,15 @@ def parse_number(text: Column | str) -> Column:
     return F.nullif(F.nullif(number, F.lit(float("inf"))), F.lit(float("-inf")))
 
 
-def parse_time(text: Column) -> Column:
+def parse_time(text: Column | str) -> Column:
     """A local time written `dd/MM/yyyy[ HH:mm[:ss]]` or `yyyy-MM-dd[ HH:mm:ss]`.
 
     It never passes through the session's zone, so an hour skipped by summer time stays as written.
     """
-    iso = F.when(text.rlike(_DAY_FIRST), F.regexp_replace(text, _DAY_FIRST, "$3-$2-$1$4"))
-    iso = iso.when(text.rlike(_YEAR_FIRST), F.regexp_extract(text, _YEAR_FIRST, 1))
-    return iso.try_cast("timestamp_ntz")
+    written = F.regexp_extract(text, _TIME, 1)
+    day = F.concat_ws("-", written.substr(7, 4), written.substr(4, 2), written.substr(1, 2))
+    reordered = F.concat(day, written.substr(11, 9))
+    return F.when(written.contains("/"), reordered).otherwise(written).try_cast("timestamp_ntz")
 
 
 def is_json(text: Column) -> Column:

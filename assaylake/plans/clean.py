@@ -136,7 +136,11 @@ def clean_results(
     )
 
     scored = score_rows(impute_ages(typed.where(is_valid()), ages, census=named), as_of)
-    unique = keep_first(scored, F.sum("score_qualite").alias("score_of_copies"))
+    carried = [name for name in CLEANED_TYPES if name != "id_patient"]
+    unique = keep_first(
+        scored.select(*carried, "id_source", "date_future"),
+        F.sum("score_qualite").alias("score_of_copies"),
+    )
     normalised = rename_tests(unique, labels, census=named).withColumn("service", service_name())
     cleaned = lookup(normalised, patient_map, "id_source", scatter=["ligne_id"], census=named)
 

@@ -48,6 +48,15 @@ SELECT service, count(*) AS volume FROM lab_history WHERE year(date_prelevement)
 GROUP BY ALL ORDER BY 2 DESC, 1"""
 
 
+def top_services_by_volume(spark: SparkSession, data_dir: str, limit: int = 5) -> DataFrame:
+    """The services that requested the most analyses over all years."""
+    return activity.service_volume(read_history(spark, data_dir)).limit(limit)
+
+
+TOP_SERVICES_BY_VOLUME_SQL = """
+SELECT service, count(*) AS volume FROM lab_history GROUP BY ALL ORDER BY 2 DESC, 1 LIMIT 5"""
+
+
 def service_quality_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """All services, ranked by volume and by mean quality score."""
     return activity.service_ranking(read_history(spark, data_dir))

@@ -124,7 +124,7 @@ def deduplicate_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first of the valid rows that report the same patient, label, time and value."""
     valid = _typed(spark, data_dir).where(fields.is_valid())
     shown = "ligne_id", "id_source", "nom_test", "date_prelevement", "valeur", "sexe", "service"
-    return keep_first(valid).select(*shown, "nb_doublons")
+    return keep_first(valid.select(*shown)).select(*shown, "nb_doublons")
 
 
 DEDUPLICATE_RESULTS_SQL = f"""WITH {PARSED}

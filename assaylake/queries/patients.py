@@ -19,6 +19,16 @@ SELECT sexe, {_PATIENT_COUNT}, count(*) AS nb_analyses FROM results
 GROUP BY ALL ORDER BY 2 DESC, 1"""
 
 
+def age_band_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Patients and analyses by the patient's age band."""
+    return demographics.by_age_band(read_history(spark, data_dir))
+
+
+AGE_BAND_SPLIT_SQL = f"""WITH {RESULTS}
+SELECT tranche_age, {_PATIENT_COUNT}, count(*) AS nb_analyses FROM results
+GROUP BY ALL ORDER BY 2 DESC, 1"""
+
+
 def age_band_activity_in_month(
     spark: SparkSession, data_dir: str, month: str = "Mars"
 ) -> DataFrame:

@@ -24,17 +24,24 @@ def _pseudonyms(spark: SparkSession, data_dir: str, out_dir: str) -> PseudonymMa
     return PseudonymMap(spark, f"{out_dir}/restricted/patient_map", earlier)
 
 
-def _clean(spark: SparkSession, data_dir: str, out_dir: str, as_of: date) -> CleaningRun:
+def _clean(
+    spark: SparkSession, data_dir: str, out_dir: str, as_of: date, with_csv: bool = False
+) -> CleaningRun:
     raw, catalogue = (read_table(spark, data_dir, name) for name in ("lab_raw", "test_catalogue"))
-    return clean_results(raw, catalogue, _pseudonyms(spark, data_dir, out_dir), out_dir, as_of)
+    pseudonyms = _pseudonyms(spark, data_dir, out_dir)
+    return clean_results(raw, catalogue, pseudonyms, out_dir, as_of, with_csv)
 
 
 def etl_clean_results(
-    spark: SparkSession, data_dir: str, out_dir: str = "", as_of: date = EXPORT_DAY
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str = "",
+    as_of: date = EXPORT_DAY,
+    with_csv: bool = False,
 ) -> DataFrame:
     """Run the nine cleaning steps on the raw export and return the stored results."""
     out_dir = out_dir or new_workspace(spark, "cleaned")
-    _clean(spark, data_dir, out_dir, as_of)
+    _clean(spark, data_dir, out_dir, as_of, with_csv)
     return read_cleaned(spark, out_dir)
 
 

@@ -95,6 +95,23 @@ SELECT id_patient, id_test, id_service,
 FROM facts"""
 
 
+def warehouse_build_report(spark: SparkSession, data_dir: str, out_dir: str = "") -> DataFrame:
+    """Build the warehouse and return its sizes, dropped orphans and conflicts, to sign it off."""
+    warehouse = _warehouse(spark, out_dir)
+    build_star(warehouse, read_history(spark, data_dir))
+    return operations.warehouse_summary(warehouse)
+
+
+WAREHOUSE_BUILD_REPORT_SQL = f"""WITH {PATIENTS}, {_DIMENSIONS}
+SELECT count(*) AS nb_faits, max(id_test)::BIGINT AS nb_tests,
+    max(id_service)::BIGINT AS nb_services, count(DISTINCT date_prelevement::DATE) AS nb_jours,
+    count(DISTINCT id_patient) AS nb_patients,
+    (SELECT count(*) FROM patients WHERE conflit_sexe) AS nb_conflits_sexe,
+    (SELECT count(*) FROM lab_history) - count(*) AS nb_orphelins,
+    {rounded("100 * count(*) / (SELECT count(*) FROM lab_history)", 1)} AS couverture_pct
+FROM facts"""
+
+
 def warehouse_incremental_merge(spark: SparkSession, data_dir: str, out_dir: str = "") -> DataFrame:
     """Merge the history into a warehouse, one year of loading at a time, and sum up its facts."""
     warehouse, results = _warehouse(spark, out_dir), read_history(spark, data_dir)

@@ -8,7 +8,7 @@ from assaylake.operators.distributions import tally
 from assaylake.operators.joins import lookup
 from assaylake.operators.sizing import measure, pin
 from assaylake.plans.run_log import STEPS
-from assaylake.plans.star import MIN_COVERAGE_PCT
+from assaylake.plans.star import MIN_COVERAGE_PCT, LoadReport
 from assaylake.sources.run_logs import lineage_documents, report_documents
 from assaylake.warehouse.store import FACTS, Warehouse
 
@@ -75,6 +75,25 @@ def lookup_coverage(results: DataFrame) -> DataFrame:
     return months.withColumns({"couverture_pct": covered, "alerte": covered < MIN_COVERAGE_PCT})
 
 
+def warehouse_summary(warehouse: Warehouse) -> DataFrame:
+    """One row with the sizes of a stored warehouse, and what its loads had to drop."""
+    loads = [LoadReport(**report) for report in warehouse.loads().values()]
+    total = LoadReport(sum(load.results for load in loads), sum(load.orphans for load in loads))
+    tables = {
+        "nb_faits": warehouse.read(FACTS),
+        "nb_tests": warehouse.read("dim_test"),
+        "nb_services": warehouse.read("dim_service"),
+        "nb_jours": warehouse.read("dim_date"),
+        "nb_patients": warehouse.read("dim_patient"),
+        "nb_conflits_sexe": warehouse.read("dim_patient").where("conflit_sexe"),
+    }
+    return warehouse.spark.range(1, numPartitions=1).select(
+        *[table.agg(F.count("*")).scalar().alias(name) for name, table in tables.items()],
+        F.lit(total.orphans).cast("bigint").alias("nb_orphelins"),
+        F.lit(total.coverage_pct).alias("couverture_pct"),
+    )
+
+
 def facts_by_test_and_service(warehouse: Warehouse) -> DataFrame:
     """What a stored warehouse holds for each pair of test and service."""
     facts = warehouse.read(FACTS)
