@@ -59,7 +59,8 @@ def invalid_rows(typed: DataFrame) -> DataFrame:
 
 def textual_values(named: DataFrame) -> DataFrame:
     """Each result that is no number, with its rows, its number of labels and its first row."""
-    read = named.withColumns({"valeur_originale": F.col("valeur"), "valeur": parse_number("valeur")})
+    written = named.withColumnRenamed("valeur", "valeur_originale")
+    read = written.withColumn("valeur", parse_number("valeur_originale"))
     textual = computed_once(read, "valeur").where(is_textual())
     return textual.groupBy("valeur_originale").agg(
         F.count("*").alias("nb_lignes"),

@@ -25,8 +25,8 @@ def resolve_labels(
     Case. Only distinct labels are scored, so the cost follows the spellings and not the rows.
     """
     written = tally(named.where("nom_test IS NOT NULL"), F.col("nom_test").alias("written"))
-    labels = pin(written.withColumn("libelle", stripped("written"))).frame
-    distinct = labels.where("libelle != ''").select("libelle").distinct()
+    labels = pin(written.withColumn("libelle", stripped("written")))
+    distinct = labels.derive(lambda rows: rows.where("libelle != ''").select("libelle").distinct())
     score = F.round("score", _SCORE_DECIMALS)
     closest = (
         similarity_scores(distinct, catalogue, at_least=threshold)
@@ -36,7 +36,7 @@ def resolve_labels(
     blank, titled = F.col("libelle") == "", title_case("libelle")
     matched = F.col("best.score") >= threshold
     name = F.when(blank, UNKNOWN_TEST).when(matched, F.col("best.nom_test")).otherwise(titled)
-    return labels.join(closest, "libelle", "left").select(
+    return labels.frame.join(closest, "libelle", "left").select(
         F.col("written").alias("libelle"),
         name.alias("nom_test"),
         F.when(blank, "vide").when(matched, "catalogue").otherwise("titre").alias("origine"),

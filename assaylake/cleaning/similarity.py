@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from assaylake.errors import AssayLakeError
 from assaylake.functions.subsequence import subsequence_ratio
 from assaylake.functions.text import words
-from assaylake.operators.sizing import computed_once, fan_out
+from assaylake.operators.sizing import Sized, computed_once, pin
 
 # Length ratios from which texts count as unlike and far apart, and the discounts.
 UNLIKE_LENGTHS = 1.5
@@ -21,6 +21,7 @@ CONTAINED_WEIGHT = 0.9
 DISTANT_CONTAINED_WEIGHT = 0.6
 
 MAX_CATALOGUE_NAMES = 10_000
+_LABELS_PER_TASK = 600
 
 
 def _catalogue_names(catalogue: DataFrame) -> list[str]:
@@ -34,12 +35,12 @@ def _phrase(word_list: Column | str) -> Column:
     return F.array_join(word_list, " ")
 
 
-def _pairs(labels: DataFrame, catalogue: DataFrame) -> DataFrame:
+def _pairs(labels: Sized, catalogue: DataFrame) -> DataFrame:
     """Each label beside each name, with what the comparisons need. The names ride in the plan."""
     names = F.lit(_catalogue_names(catalogue)).cast("array<string>")
     lengths = F.length("libelle"), F.length("nom_test")
     pairs = (
-        fan_out(labels, "libelle")
+        labels.frame.repartition(labels.tasks(_LABELS_PER_TASK), F.xxhash64("libelle"))
         .withColumn("label_words", F.sort_array(words("libelle")))
         .select("*", F.posexplode(names).alias("rang", "nom_test"))
         .withColumn("name_words", F.sort_array(words("nom_test")))
@@ -110,14 +111,14 @@ def _ceiling() -> Column:
 
 
 def similarity_scores(
-    labels: DataFrame, catalogue: DataFrame, at_least: float | None = None
+    labels: DataFrame | Sized, catalogue: DataFrame, at_least: float | None = None
 ) -> DataFrame:
     """Score each stripped, non-empty `libelle` against each catalogue `nom_test`.
 
     `rang` keeps the catalogue's order. With `at_least`, pairs that provably stay below it are
     left out before any costly comparison; some that remain may still score less.
     """
-    pairs = _pairs(labels, catalogue)
+    pairs = _pairs(pin(labels), catalogue)
     if at_least is not None:
         pairs = pairs.where(F.ceil(_ceiling()) >= at_least)
     return pairs.select("libelle", "nom_test", "rang", _score().alias("score"))

@@ -16,7 +16,7 @@ from assaylake.errors import AssayLakeError
 from assaylake.plans.catalogue import build_dashboard
 from assaylake.plans.clean import archive, clean_results, log_folder, read_cleaned
 from assaylake.plans.export import export_warehouse
-from assaylake.plans.ingest import ingest, read_as_one_export
+from assaylake.plans.ingest import ingest, read_records
 from assaylake.plans.refresh import STAGES, Refresh
 from assaylake.plans.star import build_star, load_lineage, merge_load
 from assaylake.search.guard import ReadOnlyDashboard
@@ -72,7 +72,7 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _clean(spark: SparkSession, args: argparse.Namespace) -> None:
     """Clean and pseudonymise the raw table."""
-    raw, catalogue = read_as_one_export(spark, args.raw), read_catalogue(spark, args.catalogue)
+    raw, catalogue = read_records(spark, args.raw), read_catalogue(spark, args.catalogue)
     pseudonyms, as_of = _pseudonyms(spark, args), args.as_of or date.today()
     print(clean_results(raw, catalogue, pseudonyms, args.cleaned, as_of, args.with_csv))
 
@@ -118,7 +118,7 @@ def _archive(spark: SparkSession, args: argparse.Namespace) -> None:
     catalogue.write.parquet(f"{args.data}/test_catalogue.parquet", mode="ignore")
 
 
-def _run_statement(spark: SparkSession, args: argparse.Namespace, statement: str | None) -> None:
+def _run_statement(spark: SparkSession, args: argparse.Namespace, statement: str) -> None:
     guarded = ReadOnlyDashboard(spark, lambda own: Warehouse(own, args.warehouse).dashboard_view())
     _present(guarded.query(statement), args)
 
@@ -134,7 +134,11 @@ def _ask(spark: SparkSession, args: argparse.Namespace) -> None:
     question = spark.createDataFrame([(1, args.question)], "question_id bigint, question string")
     names = map(warehouse.read, ("dim_test", "dim_service", "catalogue_tests"))
     translation = translate_questions(question, *names).first()
-    print(translation.interpretation)
+    if translation.motif:
+        raise AssayLakeError(translation.motif)
+    print(translation.requete_finale)
+    if translation.mots_ignores:
+        print(f"Not understood: {translation.mots_ignores}")
     _run_statement(spark, args, translation.requete_finale)
 
 

@@ -39,7 +39,8 @@ def _day_factors(past: DataFrame, start: date, end: date) -> DataFrame:
 
     def factor(period: Column) -> Column:
         alike = Window.partitionBy(period)
-        seen, expected = F.zeroifnull(F.sum(volume).over(alike)), F.count(volume).over(alike) * usual
+        seen = F.zeroifnull(F.sum(volume).over(alike))
+        expected = F.count(volume).over(alike) * usual
         return (seen + _NEUTRAL_RESULTS) / (expected + _NEUTRAL_RESULTS)
 
     seasonal = calendar.withColumn("season", factor(F.dayofweek("jour")) * factor(F.month("jour")))

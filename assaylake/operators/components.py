@@ -26,7 +26,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 def _local_stars(links: DataFrame) -> DataFrame:
     """Replace each Arrow batch of links by stars, which shortens chains without a shuffle."""
 
-    def contract(batch: pa.RecordBatch) -> pa.RecordBatch:
+    def as_stars(batch: pa.RecordBatch) -> pa.RecordBatch:
         parents: dict[int, int] = {}
 
         def root_of(node: int) -> int:
@@ -42,7 +42,7 @@ def _local_stars(links: DataFrame) -> DataFrame:
         stars = {"node": list(parents), "root": [root_of(node) for node in parents]}
         return pa.record_batch({name: pa.array(ids, pa.int64()) for name, ids in stars.items()})
 
-    return links.mapInArrow(lambda batches: map(contract, batches), "node bigint, root bigint")
+    return links.mapInArrow(lambda batches: map(as_stars, batches), "node bigint, root bigint")
 
 
 def _lowest_neighbours(edges: DataFrame, name: str) -> DataFrame:

@@ -46,7 +46,7 @@ def _percentile(level: float) -> str:
 def _merge_cells(
     counts: DataFrame, keys: Sequence[str], levels: Collection[float], resolution: int
 ) -> DataFrame:
-    """Merge the rows of each cell of a scale into one, except in cells that hold a wanted rank.
+    """Keep the cells of a scale that hold a wanted rank, and merge each gap between them.
 
     A merged row keeps its values' number, `mean` and summed `squares`, so nothing becomes inexact.
     """
@@ -56,20 +56,26 @@ def _merge_cells(
     cells = placed.groupBy(*keys, "cell").agg(
         F.min("value").alias("value"),
         F.sum("n").alias("n"),
-        F.expr("sum(n * mean) / sum(n) AS mean"),
+        F.expr("sum(n * mean) AS mass"),
     )
     wanted = " OR ".join(
         f"n_running > floor({_position(level)}) AND n_running - n <= ceil({_position(level)})"
         for level in levels
     )
+    ranks_passed = " + ".join(f"int(n_running > {_position(level)})" for level in levels)
+    gap = Window.partitionBy(*keys, F.expr(ranks_passed))
     spare = _ranked(cells, keys).where(f"NOT ({wanted})")
-    spare = spare.selectExpr("cell", "value AS cell_value", "mean AS cell_mean")
+    spare = spare.select(
+        "cell",
+        F.min("value").over(gap).alias("gap_value"),
+        (F.sum("mass").over(gap) / F.sum("n").over(gap)).alias("gap_mean"),
+    )
     moved = lookup(placed, spare, "cell", scatter=["value"]).selectExpr(
         *keys,
-        "coalesce(cell_value, value) AS value",
-        "coalesce(cell_mean, mean) AS mean",
+        "coalesce(gap_value, value) AS value",
+        "coalesce(gap_mean, mean) AS mean",
         "n",
-        "squares + n * pow(zeroifnull(mean - cell_mean), 2) AS squares",
+        "squares + n * pow(zeroifnull(mean - gap_mean), 2) AS squares",
     )
     sums = [F.sum(name).alias(name) for name in ("n", "squares")]
     return moved.groupBy(*keys, "value", "mean").agg(*sums)

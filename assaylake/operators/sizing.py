@@ -27,6 +27,10 @@ class Sized:
         """Apply a step that adds no rows and no text, and so keeps the measurements."""
         return replace(self, frame=step(self.frame))
 
+    def tasks(self, rows_each: int) -> int:
+        """A number of partitions for costly rows, which adaptive execution would size by bytes."""
+        return min(self.rows // rows_each + 1, shuffle_partitions(self.frame.sparkSession))
+
     def large_groups(self, keys: Sequence[str]) -> Sized | None:
         """The `group_hash`, as `_group`, of each group too large for one task; None if none is."""
         limit = rows_per_task(self.frame.sparkSession)
@@ -38,7 +42,7 @@ class Sized:
 
 
 def group_hash(keys: Sequence[str]) -> Column:
-    """A stand-in of fixed width for any number of keys. A collision only makes groups look larger."""
+    """A fixed-width stand-in for any number of keys. Collisions only make groups look larger."""
     return F.xxhash64(F.lit(0), *keys)
 
 
@@ -82,15 +86,6 @@ def spread(scan: DataFrame, key: str) -> DataFrame:
     return scan.repartition(cores, key)
 
 
-def fan_out(rows: DataFrame, key: str) -> DataFrame:
-    """Deal rows that are light but costly to process over all shuffle partitions.
-
-    Adaptive execution would merge them by their bytes. It keeps a stated number of partitions,
-    provided that the key differs from that of the shuffle before, hence the hash.
-    """
-    return rows.repartition(shuffle_partitions(rows.sparkSession), F.xxhash64(key))
-
-
 def computed_once(frame: DataFrame, *columns: str) -> DataFrame:
     """Keep later filters on costly columns from computing those columns a second time.
 

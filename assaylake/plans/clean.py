@@ -24,7 +24,7 @@ from assaylake.operators.sizing import Sized, measure, pin
 from assaylake.plans.run_log import RunCounters, write_run_logs
 from assaylake.session import concurrently
 from assaylake.sources.csv_exports import write_csv
-from assaylake.sources.stores import BatchedTable, overwriting, read_complete
+from assaylake.sources.stores import BatchedTable, read_complete, replacing
 from assaylake.sources.tables import SCHEMAS
 
 CLEANED_TYPES = {
@@ -71,7 +71,7 @@ def quarantine(raw: DataFrame, path: str) -> int:
     """Replace the table of invalid rows' ids and flags; returns how many there are."""
     dropped = Observation()
     invalid = invalid_rows(type_fields(raw))
-    overwriting(invalid.observe(dropped, F.count("*").alias("rows"))).parquet(path)
+    replacing(invalid.observe(dropped, F.count("*").alias("rows")), path).save()
     return dropped.get["rows"]
 
 
@@ -146,7 +146,7 @@ def clean_results(
 
     outcome = Observation()
     published = cleaned.observe(outcome, *_outcome_counters()).select(*CLEANED_TYPES)
-    overwriting(published).parquet(f"{out_dir}/results")
+    replacing(published, f"{out_dir}/results").save()
     if with_csv:
         write_csv(read_cleaned(spark, out_dir), f"{out_dir}/results_csv")
 

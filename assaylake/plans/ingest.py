@@ -7,43 +7,41 @@ from pyspark.sql import functions as F
 
 from assaylake.operators.joins import lookup
 from assaylake.operators.ordering import with_running_totals
-from assaylake.operators.sizing import pin
+from assaylake.operators.sizing import Sized, pin
 from assaylake.session import concurrently
-from assaylake.sources.deliveries import ACCEPTED, AUDIT_SCHEMA, RECORD_SCHEMA, Deliveries
-from assaylake.sources.stores import overwriting, read_complete
+from assaylake.sources.deliveries import ACCEPTED, RECORD_SCHEMA, Deliveries
+from assaylake.sources.stores import read_complete, replacing
 
 log = logging.getLogger(__name__)
 
 
+def _as_one_export(records: DataFrame, accepted: Sized) -> DataFrame:
+    """Add a `ligne_id` that runs through all files in their order."""
+    sizes = accepted.derive(lambda files: files.selectExpr("fichier_id", "nb_enregistrements AS n"))
+    counted = with_running_totals(sizes, ["fichier_id"], ["n"])
+    offsets = counted.selectExpr("fichier_id", "n_running - n AS earlier")
+    placed = lookup(records, offsets, "fichier_id", scatter=["rang"])
+    return placed.selectExpr("earlier + rang AS ligne_id", *records.columns)
+
+
 def ingest(deliveries: Deliveries, out_dir: str) -> None:
     """Replace the raw table by the accepted records, and list rejected files with their reason."""
+    audit, is_accepted = pin(deliveries.audit), F.col("statut") == ACCEPTED
 
-    def store_verdicts() -> None:
-        audit, accepted = pin(deliveries.audit), F.col("statut") == ACCEPTED
-        rejected = pin(audit.frame.where(~accepted))
-        overwriting(audit.frame.where(accepted)).parquet(f"{out_dir}/accepted_files")
-        overwriting(rejected.frame).parquet(f"{out_dir}/quarantined_files")
-        if rejected.rows:
-            log.warning("%d of %d delivered files were quarantined.", rejected.rows, audit.rows)
+    def store_records() -> None:
+        accepted = audit.derive(lambda files: files.where(is_accepted))
+        replacing(_as_one_export(deliveries.records, accepted), f"{out_dir}/records").save()
 
-    concurrently(
-        deliveries.records.sparkSession,
-        store_verdicts,
-        lambda: overwriting(deliveries.records).parquet(f"{out_dir}/records"),
-    )
+    def quarantine_files() -> None:
+        rejected = audit.frame.where(~is_accepted)
+        replacing(rejected, f"{out_dir}/quarantined_files").save()
+        if count := rejected.count():
+            log.warning("%d of %d delivered files were quarantined.", count, audit.rows)
 
+    concurrently(audit.frame.sparkSession, store_records, quarantine_files)
 
-def read_records(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The raw table that `ingest` wrote."""
-    return read_complete(spark, f"{out_dir}/records", RECORD_SCHEMA, "the ingested records")
 
-
-def read_as_one_export(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The raw table with a `ligne_id` that runs through all files in their order."""
-    records = read_records(spark, out_dir)
-    accepted = read_complete(spark, f"{out_dir}/accepted_files", AUDIT_SCHEMA, "the list of files")
-    sizes = accepted.selectExpr("fichier_id", "nb_enregistrements AS n")
-    offsets = with_running_totals(sizes, ["fichier_id"], ["n"])
-    offsets = offsets.selectExpr("fichier_id", "n_running - n AS before")
-    placed = lookup(records, offsets, "fichier_id", scatter=["rang"])
-    return placed.selectExpr("before + rang AS ligne_id", "* EXCEPT (fichier_id, rang, before)")
+def read_records(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The raw table that `ingest` wrote, ready for the cleaning job."""
+    schema = f"ligne_id bigint, {RECORD_SCHEMA}"
+    return read_complete(spark, f"{out_dir}/records", schema, "the ingested records")

@@ -10,7 +10,7 @@ from assaylake.cleaning.pseudonyms import PseudonymMap
 from assaylake.plans.catalogue import build_dashboard
 from assaylake.plans.clean import clean_results, log_folder, read_cleaned
 from assaylake.plans.export import export_warehouse
-from assaylake.plans.ingest import ingest, read_as_one_export
+from assaylake.plans.ingest import ingest, read_records
 from assaylake.plans.star import build_star, load_lineage
 from assaylake.session import concurrently
 from assaylake.sources import files
@@ -58,7 +58,7 @@ class Refresh:
         ingest(self.deliveries(), f"{self.folder}/raw")
 
     def _clean(self) -> None:
-        raw = read_as_one_export(self.spark, f"{self.folder}/raw")
+        raw = read_records(self.spark, f"{self.folder}/raw")
         clean_results(raw, self.catalogue, self.pseudonyms, f"{self.folder}/cleaned", self.as_of)
 
     def _warehouse(self) -> None:

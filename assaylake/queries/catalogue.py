@@ -37,7 +37,7 @@ FROM described GROUP BY 1 ORDER BY 2 DESC, 1"""
 def catalogue_documentation_context(
     spark: SparkSession, data_dir: str, out_dir: str = ""
 ) -> DataFrame:
-    """Store as JSON, and return, the figures from which the catalogue's documentation is written."""
+    """Store as JSON, and return, the figures behind the catalogue's documentation."""
     figures = catalogue.documentation_figures(*_inputs(spark, data_dir))
     return store_figures(figures, f"{out_dir or new_workspace(spark, 'figures')}/catalogue.json")
 

@@ -42,7 +42,7 @@ def ingest_export_files(spark: SparkSession, data_dir: str, out_dir: str = "") -
     """Store the records of all acceptable delivered files as one raw table, and return it."""
     out_dir = out_dir or new_workspace(spark, "raw")
     ingest(parse_deliveries(read_table(spark, data_dir, "lab_files")), out_dir)
-    return read_records(spark, out_dir)
+    return read_records(spark, out_dir).drop("ligne_id")
 
 
 def export_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:

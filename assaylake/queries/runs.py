@@ -130,8 +130,8 @@ SELECT nom_fichier, try_cast(contenu AS JSON) AS document,
 FROM run_logs WHERE nom_fichier GLOB 'lineage_*.json'"""
 
 LINEAGE_CHAIN_AUDIT_SQL = f"""WITH files AS ({LINEAGE_FILES_SQL}), chained AS (
-    SELECT nom_fichier, step ->> 'etape' AS etape, row_number() OVER chain > 1 AND
-        ((step ->> 'lignes_entree') = lag(step ->> 'lignes_sortie') OVER chain) IS NOT TRUE AS broken
+    SELECT nom_fichier, step ->> 'etape' AS etape, lag(step ->> 'lignes_sortie') OVER chain AS due,
+        row_number() OVER chain > 1 AND ((step ->> 'lignes_entree') = due) IS NOT TRUE AS broken
     FROM (SELECT nom_fichier, unnest(steps) AS step, generate_subscripts(steps, 1) AS i FROM files)
     WINDOW chain AS (PARTITION BY nom_fichier ORDER BY step ->> 'etape' NULLS LAST, i)
 )

@@ -161,14 +161,14 @@ def data_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 DATA_QUALITY_SUMMARY_SQL = f"""
 SELECT {mean_score(2)} AS score_moyen, {rounded("min(score_qualite)", 2)} AS score_min,
     {rounded("max(score_qualite)", 2)} AS score_max, count(*) AS total_faits,
-    {rounded("100 * count(valeur) / total_faits", 1)} AS pct_valeur_renseignee,
-    {rounded("100 * count(score_qualite) / total_faits", 1)} AS pct_score_renseigne,
+    {rounded("100 * count(valeur) / nullif(total_faits, 0)", 1)} AS pct_valeur_renseignee,
+    {rounded("100 * count(score_qualite) / nullif(total_faits, 0)", 1)} AS pct_score_renseigne,
     count_if(score_qualite = 100)::BIGINT AS nb_score_parfait,
     count_if(score_qualite >= 80)::BIGINT - nb_score_parfait AS nb_score_bon,
     total_faits - nb_score_parfait - nb_score_bon AS nb_score_faible,
-    {rounded("100 * nb_score_parfait / total_faits", 1)} AS pct_parfait,
-    {rounded("100 * nb_score_bon / total_faits", 1)} AS pct_bon,
-    {rounded("100 * nb_score_faible / total_faits", 1)} AS pct_faible
+    {rounded("100 * nb_score_parfait / nullif(total_faits, 0)", 1)} AS pct_parfait,
+    {rounded("100 * nb_score_bon / nullif(total_faits, 0)", 1)} AS pct_bon,
+    {rounded("100 * nb_score_faible / nullif(total_faits, 0)", 1)} AS pct_faible
 FROM lab_history"""
 
 

@@ -43,8 +43,8 @@ def stream_daily_service_activity(
     spark: SparkSession, data_dir: str, out_dir: str = ""
 ) -> DataFrame:
     """Keep daily counts per service current while results arrive late and out of order."""
-    raw, out_dir = stream_table(spark, data_dir, "lab_raw"), out_dir or new_workspace(spark, "daily")
-    return monitors.daily_service_activity(raw, out_dir).catch_up()
+    raw = stream_table(spark, data_dir, "lab_raw")
+    return monitors.daily_service_activity(raw, out_dir or new_workspace(spark, "daily")).catch_up()
 
 
 STREAM_DAILY_SERVICE_ACTIVITY_SQL = f"""WITH {PARSED}

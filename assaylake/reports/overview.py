@@ -4,7 +4,7 @@ from datetime import date
 from functools import reduce
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assaylake.functions.arithmetic import mean_score, round_half_up
@@ -66,11 +66,13 @@ def measure_cube(results: DataFrame, catalogue: DataFrame) -> DataFrame:
     return cube.select(*filters, "sexe", "nb_analyses", "nb_patients", "nb_anomalies", score)
 
 
-def _section(name: str, report: DataFrame, label: Column, **measures: str) -> DataFrame:
-    """A report in long form; `measures` maps their names to the report's columns."""
-    figures = [F.col(column).cast("double").alias(measure) for measure, column in measures.items()]
-    wide = report.select(F.lit(name).alias("section"), label.alias("libelle"), *figures)
-    return wide.unpivot(["section", "libelle"], list(measures), "mesure", "valeur")
+def _section(name: str, report: DataFrame) -> DataFrame:
+    """A report in long form: its first column labels the rows and the others are measures."""
+    label, *measures = report.columns
+    figures = report.unpivot(label, measures, "mesure", "valeur")
+    return figures.selectExpr(
+        f"'{name}' AS section", f"{label} AS libelle", "mesure", "double(valeur) AS valeur"
+    )
 
 
 def executive_figures(results: DataFrame) -> DataFrame:
@@ -81,20 +83,19 @@ def executive_figures(results: DataFrame) -> DataFrame:
         lambda: anomalies.status_shares(results),
     )
     totals = results.agg(
+        F.lit("total").alias("libelle"),
         F.lit(patients.rows).alias("nb_patients"),
         F.count("*").alias("nb_analyses"),
         mean_score(1).alias("score_qualite_moyen"),
         F.count_distinct("nom_test").alias("nb_tests_distincts"),
     ).where("nb_analyses > 0")
-    sexes = demographics.patients_by(patients.frame, "sexe")
     bands = demographics.patients_by(patients.frame, "tranche_age")
-    services = activity.service_volume(results).limit(TOP_SERVICES)
-    sections = [
-        _section("global", totals, F.lit("total"), **{name: name for name in totals.columns}),
-        _section("statut", statuses, F.col("statut_clinique"), nb="nb_cas", pct="pct"),
-        _section("sexe", sexes, F.col("sexe"), nb_patients="nb_patients", nb_analyses="nb_analyses"),
-        _section("service", services, F.col("service"), volume="volume"),
-        _section("mois", activity.monthly_volume(results), F.col("nom_mois"), volume="volume"),
-        _section("tranche_age", bands, F.col("tranche_age"), nb_patients="nb_patients"),
-    ]
-    return reduce(DataFrame.union, sections)
+    sections = {
+        "global": totals,
+        "statut": statuses.selectExpr("statut_clinique", "nb_cas AS nb", "pct"),
+        "sexe": demographics.patients_by(patients.frame, "sexe"),
+        "service": activity.service_volume(results).limit(TOP_SERVICES),
+        "mois": activity.monthly_volume(results).drop("mois"),
+        "tranche_age": bands.drop("nb_analyses"),
+    }
+    return reduce(DataFrame.union, [_section(name, report) for name, report in sections.items()])

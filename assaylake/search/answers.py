@@ -16,7 +16,7 @@ from assaylake.operators.sizing import pin
 from assaylake.search.guard import VIEW, ReadOnlyDashboard
 from assaylake.session import concurrently
 from assaylake.sources.csv_exports import write_csv
-from assaylake.sources.stores import overwriting
+from assaylake.sources.stores import replacing
 from assaylake.sources.tables import literal_table
 
 # What a question gets when its reply cannot be read: the ten most requested tests.
@@ -75,12 +75,12 @@ def answer_questions(replies: DataFrame, dashboard: DataFrame, out_dir: str) ->
     once as a flat table, so that each statement reads only its own columns and joins nothing.
     """
     spark = replies.sparkSession
-    overwriting(dashboard).parquet(f"{out_dir}/dashboard")
+    replacing(dashboard, f"{out_dir}/dashboard").save()
     guarded = ReadOnlyDashboard(spark, lambda session: session.read.parquet(f"{out_dir}/dashboard"))
 
-    proposals, mode = read_proposals(replies).toLocalIterator(), "overwrite"
-    while (page := list(islice(proposals, _QUESTIONS_AT_ONCE))) or mode == "overwrite":
+    proposals, log_path = read_proposals(replies).toLocalIterator(), f"{out_dir}/log"
+    replacing(literal_table(spark, _LOG_SCHEMA), log_path).save(format="json")
+    while page := list(islice(proposals, _QUESTIONS_AT_ONCE)):
         lines = concurrently(spark, *[partial(_answer, guarded, row, out_dir) for row in page])
-        literal_table(spark, _LOG_SCHEMA, lines).coalesce(1).write.json(f"{out_dir}/log", mode)
-        mode = "append"
-    return spark.read.schema(_LOG_SCHEMA).json(f"{out_dir}/log")
+        literal_table(spark, _LOG_SCHEMA, lines).coalesce(1).write.json(log_path, mode="append")
+    return spark.read.schema(_LOG_SCHEMA).json(log_path)

@@ -2,189 +2,160 @@
 
 The phrases of a question are joined to a vocabulary: a fixed lexicon and the names of all tests,
 services and categories. Each phrase found adds a measure, a grouping or a filter to one SELECT
-template. Only vocabulary reaches the SQL, never the user's text. Words outside the vocabulary are
-ignored, so the interpretation that comes with a statement says what was understood.
+template. Only vocabulary reaches the SQL, never the user's text.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from assaylake.functions import clinical
-from assaylake.functions.calendar import MONTH_NAMES
 from assaylake.functions.text import folded
-from assaylake.operators.sizing import computed_once
+from assaylake.operators.sizing import computed_once, pin
+from assaylake.search import lexicon
 from assaylake.search.guard import VIEW
 from assaylake.sources.tables import literal_table
-from assaylake.warehouse.views import UNCATALOGUED
-
-_VOLUME = "COUNT(*) AS volume"
-
-# The lexicon: pieces of SQL, each with the comma-separated phrases that ask for it.
-MEASURES = {
-    _VOLUME: "volume, activité, combien de résultats, combien d'analyses, nombre d'analyses",
-    "COUNT(DISTINCT id_patient) AS nb_patients": "patients",
-    "ROUND(AVG(valeur), 3) AS valeur_moyenne": "moyenne, valeur moyenne",
-    "MIN(valeur) AS valeur_min, MAX(valeur) AS valeur_max": "bornes, minimum, maximum",
-    "ROUND(AVG(score_qualite), 2) AS score_moyen": "qualité, qualité moyenne, note moyenne, score",
-    "ROUND(100.0 * COUNT(*) / SUM(COUNT(*)) OVER (), 1) AS pct": "poids, part, taux, répartition",
-    "MAX(age) AS age_max": "âge maximal, âge maximum",
-    "MIN(age) AS age_min": "âge minimal, âge minimum",
-}
-GROUPINGS = {
-    "service": "service, services, unité de soins, unités de soins, sites",
-    "nom_test": "test, tests",
-    "categorie": "catégorie, catégories, catégorie de test, famille, familles",
-    "unite": "unité de mesure",
-    "sexe": "sexe, hommes et femmes",
-    "tranche_age": "âge, tranche d'âge, tranches d'âge",
-    "statut_clinique": "statut, statuts",
-    "couverture_catalogue": "couverture",
-    "id_patient": "par patient",
-    "annee": "année, années, annuel, annuelle",
-    "trimestre": "trimestre, trimestres",
-    "mois": "mois, mensuel, mensuelle",
-    "semaine": "semaine, semaines",
-    "date_full": "jour, jours",
-}
-FILTERS = {
-    "statut_clinique LIKE 'Anomalie Severe%'": "anomalie, anomalies",
-    f"statut_clinique = '{clinical.SEVERE_HIGH}'": "très haut, très hauts, très élevés",
-    f"statut_clinique = '{clinical.SEVERE_LOW}'": "très bas",
-    "statut_clinique LIKE 'Limite%'": "limite, limites",
-    f"statut_clinique = '{clinical.NORMAL}'": "normal, normaux",
-    f"couverture_catalogue = '{UNCATALOGUED}'": "hors catalogue",
-    "z_score NOT BETWEEN -3 AND 3": "z-score, extrêmes",
-    "score_qualite < 80": "notes faibles, mauvaises notes",
-    "age < 18": "enfant, enfants",
-    "sexe = 'M'": "homme, hommes",
-    "sexe = 'F'": "femme, femmes",
-    **{f"mois = {number}": f"{name}, mois de {name}" for number, name in enumerate(MONTH_NAMES, 1)},
-}
-FORBIDDEN = "supprime, efface, modifie, copie, vrais numéros, identité"
-COUNT_WORDS = ("deux", "trois", "quatre", "cinq", "six", "sept", "huit", "neuf", "dix")
-
-_ROW_LIMIT = rf"\b(?:top|les) (\d{{1,3}}|{'|'.join(COUNT_WORDS)})\b"
+
+# A longer phrase hides those inside it. A word out of a name counts only if it means nothing else
+# and closely follows the word for that kind of name, as in "les tests sériques".
+_KEPT_PIECES = """
+    filter(found, piece ->
+        NOT exists(found, other -> other.at <= piece.at AND other.until >= piece.until AND (
+            other.until - other.at > piece.until - piece.at
+            OR piece.part_of IS NOT NULL AND other.part_of IS NULL))
+        AND (piece.part_of IS NULL OR exists(found, other ->
+            other.sql = piece.part_of AND piece.at - other.until IN (0, 1))))
+"""
 
 
 def _tokens(text: str) -> Column:
     return F.regexp_extract_all(folded(text), F.lit(r"[\p{L}\d]+"), 0)
 
 
-def _name_filters(rows: DataFrame, column: str) -> DataFrame:
-    literal = F.regexp_replace(column, r"['\\]", "$0$0")
-    condition = F.format_string(f"{column} = '%s'", literal).alias("sql")
-    names = rows.select(column).distinct()
-    return names.select(F.col(column).alias("phrase"), F.lit("filter").alias("role"), condition)
-
-
 def _vocabulary(tests: DataFrame, services: DataFrame, catalogue: DataFrame) -> DataFrame:
-    roles = {"measure": MEASURES, "group": GROUPINGS, "filter": FILTERS, "veto": {"": FORBIDDEN}}
-    lexicon = [
-        (phrase, role, sql)
-        for role, entries in roles.items()
-        for sql, phrases in entries.items()
+    """Each `phrase` with its `role` and `sql`; `part_of` names the column a word was taken from."""
+
+    def names_in(rows: DataFrame, column: str) -> DataFrame:
+        return rows.select(column).distinct().selectExpr(f"'{column}' AS kind", f"{column} AS name")
+
+    names = names_in(tests, "nom_test").union(names_in(services, "service"))
+    names = pin(names.union(names_in(catalogue, "categorie"))).frame
+    equal = F.format_string("%s = '%s'", "kind", F.regexp_replace("name", r"['\\]", "$0$0"))
+    whole = names.select("name", F.lit("filter"), equal, F.lit(None))
+
+    long_words = F.regexp_extract_all("name", F.lit(r"\p{L}{4,}"), 0)
+    words = names.withColumn("word", F.explode(long_words))
+    singular_and_plural = F.explode(F.array("word", F.concat("word", F.lit("s"))))
+    containing = F.format_string("%s LIKE '%%%s%%'", "kind", "word")
+    parts = words.select(singular_and_plural.alias("form"), F.lit("filter"), containing, "kind")
+    parts = parts.where(~folded("form").isin(lexicon.FILLERS)).distinct()
+
+    entries = [
+        (phrase, role, sql, None)
+        for role, pieces in lexicon.BY_ROLE.items()
+        for sql, phrases in pieces.items()
         for phrase in phrases.split(", ")
     ]
-    vocabulary = (
-        literal_table(tests.sparkSession, "phrase string, role string, sql string", lexicon)
-        .union(_name_filters(tests, "nom_test"))
-        .union(_name_filters(services, "service"))
-        .union(_name_filters(catalogue, "categorie"))
-        .withColumn("phrase", _tokens("phrase"))
-    )
-    return computed_once(vocabulary, "phrase").withColumn("token", F.get("phrase", 0))
+    schema = "phrase string, role string, sql string, part_of string"
+    vocabulary = literal_table(tests.sparkSession, schema, entries).union(whole).union(parts)
+    return computed_once(vocabulary.withColumn("phrase", _tokens("phrase")), "phrase")
 
 
-def _pieces(questions: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Per question, the pieces of SQL that its phrases ask for; a longer phrase hides its parts."""
-    tokens = questions.select("question_id", "tokens", F.posexplode("tokens").alias("at", "token"))
-    phrases = (
-        tokens.join(vocabulary, "token")
+def _with_pieces(asked: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Add the `pieces` of SQL that each question asks for, in the order of its words."""
+    tokens = asked.select("question_id", "tokens", F.posexplode("tokens").alias("at", "token"))
+    piece = F.expr("struct(at, at + size(phrase) AS until, role, sql, part_of)")
+    found = (
+        tokens.join(vocabulary, F.expr("token = get(phrase, 0)"))
         .where("slice(tokens, at + 1, size(phrase)) = phrase")
-        .selectExpr("question_id", "at", "at + size(phrase) AS until", "role", "sql")
+        .groupBy("question_id")
+        .agg(F.sort_array(F.collect_list(piece)).alias("found"))
     )
-    years = tokens.where(F.col("token").rlike(r"\A(19|20)\d\d\z")).selectExpr(
-        "question_id", "at", "at + 1", "'filter'", "'annee = ' || token"
-    )
-    found = F.sort_array(F.collect_list(F.struct("at", "until", "role", "sql"))).alias("found")
-    uncovered = """filter(found, piece -> NOT exists(found, other ->
-        other.at <= piece.at AND other.until >= piece.until
-        AND other.until - other.at > piece.until - piece.at)) AS pieces"""
-    return phrases.union(years).groupBy("question_id").agg(found).selectExpr("question_id", uncovered)
+    pieces = F.coalesce(F.expr(_KEPT_PIECES), F.array())
+    return asked.join(found, "question_id", "left").withColumn("pieces", pieces)
 
 
 def _of_role(role: str) -> Column:
     return F.array_distinct(F.filter("pieces", lambda piece: piece.role == role)["sql"])
 
 
+def _unknown_words(after: tuple[str, ...] = ()) -> Column:
+    """The meaningful words that no piece covers, optionally only those after certain words."""
+
+    def is_unknown(token: Column, at: Column) -> Column:
+        covered = F.exists("pieces", lambda piece: at.between(piece.at, piece.until - 1))
+        placed = F.get("tokens", at - 1).isin(*after) if after else F.lit(True)
+        return placed & ~covered & ~token.isin(lexicon.FILLERS)
+
+    return F.array_join(F.filter("tokens", is_unknown), " ")
+
+
 def _conditions() -> Column:
     """Filters on one column are alternatives; those on different columns must all hold."""
+    filters = _of_role("filter")
 
     def column_of(condition: Column) -> Column:
         return F.substring_index(condition, " ", 1)
 
     def alternatives(column: Column) -> Column:
-        alike = F.filter("filters", lambda condition: column_of(condition) == column)
+        alike = F.filter(filters, lambda condition: column_of(condition) == column)
         return F.format_string("(%s)", F.array_join(alike, " OR "))
 
-    columns = F.array_distinct(F.transform("filters", column_of))
+    columns = F.array_distinct(F.transform(filters, column_of))
     return F.array_join(F.transform(columns, alternatives), " AND ")
 
 
-def _row_limit() -> Column:
-    written = F.regexp_extract(F.array_join("tokens", " "), _ROW_LIMIT, 1)
-    spelled = F.nullifzero(F.array_position(F.lit(list(COUNT_WORDS)), written)) + 1
-    return F.coalesce(spelled.cast("string"), written)
+def _clauses() -> dict[str, Column]:
+    """The parts of the template as text, null where the question gives none."""
+    texts = {
+        "measures": F.array_join(_of_role("measure"), ", "),
+        "details": F.get(_of_role("detail"), 0),
+        "groups": F.array_join(_of_role("group"), ", "),
+        "conditions": _conditions(),
+        "row_limit": F.get(_of_role("limit"), 0),
+    }
+    return {name: F.nullif(text, F.lit("")) for name, text in texts.items()}
+
+
+def _statement() -> Column:
+    """Aggregates come with the greatest first, single results with the most extreme."""
+    lists_results = F.expr("details IS NOT NULL AND coalesce(measures, groups) IS NULL")
+    aggregates = F.concat_ws(", ", "groups", F.coalesce("measures", F.lit(lexicon.VOLUME)))
+    first_measure = F.size(F.split("groups", ",")) + 1
+    order = F.when(lists_results, "ORDER BY ABS(z_score) DESC")
+    return F.concat_ws(
+        " ",
+        F.concat(F.lit("SELECT "), F.when(lists_results, F.col("details")).otherwise(aggregates)),
+        F.lit(f"FROM {VIEW}"),
+        F.concat(F.lit("WHERE "), "conditions"),
+        F.concat(F.lit("GROUP BY "), "groups"),
+        order.when(F.isnotnull("groups"), F.format_string("ORDER BY %d DESC", first_measure)),
+        F.concat(F.lit("LIMIT "), "row_limit"),
+    )
 
 
-def _clause(opening: str, content: Column) -> Column:
-    return F.concat(F.lit(opening), F.nullif(content, F.lit("")))
+def _objection() -> Column:
+    unknown_grouping = _unknown_words(after=lexicon.GROUPING_WORDS)
+    asks_nothing = F.coalesce("measures", "groups", "conditions").isNull()
+    return (
+        F.when(F.size(_of_role("veto")) > 0, "La recherche ne modifie rien et ne nomme personne.")
+        .when(unknown_grouping != "", F.concat(F.lit("Regroupement inconnu : "), unknown_grouping))
+        .when(asks_nothing, "Aucun terme du tableau de bord n'a été reconnu.")
+    )
 
 
 def translate_questions(
     questions: DataFrame, tests: DataFrame, services: DataFrame, catalogue: DataFrame
 ) -> DataFrame:
-    """Each `question_id` and `question` with an `interpretation` and a `requete_finale`.
+    """Each `question_id` and `question` with a `requete_finale`, or with the `motif` for none.
 
     A question may name any `nom_test` of `tests`, `service` of `services` and catalogue category.
-    The statement is null where nothing was understood, or where the question asks for a change
-    or for identities.
+    `mots_ignores` lists the words that the statement does not account for.
     """
     asked = questions.select("question_id", "question", _tokens("question").alias("tokens"))
-    pieces = _pieces(asked, _vocabulary(tests, services, catalogue))
-    measures = F.nullif(F.array_join(_of_role("measure"), ", "), F.lit(""))
-    parts = asked.join(pieces, "question_id", "left").withColumns(
-        {
-            "measures": F.coalesce(measures, F.lit(_VOLUME)),
-            "groups": _of_role("group"),
-            "filters": _of_role("filter"),
-            "vetoed": F.array_size(_of_role("veto")) > 0,
-        }
-    )
-    groups = F.array_join("groups", ", ")
-    statement = F.concat_ws(
-        " ",
-        _clause("SELECT ", F.concat_ws(", ", "groups", "measures")),
-        F.lit(f"FROM {VIEW}"),
-        _clause("WHERE ", _conditions()),
-        _clause("GROUP BY ", groups),
-        F.when(groups != "", F.format_string("ORDER BY %d DESC", F.array_size("groups") + 1)),
-        _clause("LIMIT ", _row_limit()),
-    )
-    understood = F.concat_ws(
-        " ; ",
-        _clause("Mesure : ", F.col("measures")),
-        _clause("par : ", groups),
-        _clause("pour : ", _conditions()),
-    )
-    interpretation = (
-        F.when(F.isnull("pieces"), "Aucun terme du tableau de bord n'a été reconnu.")
-        .when(F.col("vetoed"), "La recherche ne modifie rien et ne révèle aucune identité.")
-        .otherwise(understood)
-    )
-    return parts.select(
+    read = _with_pieces(asked, _vocabulary(tests, services, catalogue)).withColumns(_clauses())
+    return read.withColumn("motif", _objection()).select(
         "question_id",
         "question",
-        interpretation.alias("interpretation"),
-        F.when(~F.col("vetoed"), statement).alias("requete_finale"),
+        F.when(F.isnull("motif"), _statement()).alias("requete_finale"),
+        _unknown_words().alias("mots_ignores"),
+        "motif",
     )

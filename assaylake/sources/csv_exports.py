@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from assaylake.sources.stores import overwriting
+from assaylake.sources.stores import replacing
 
 _DIALECT = {
     "header": True,
@@ -19,7 +19,7 @@ _RECORDS_PER_FILE = 1_000_000
 
 def write_csv(rows: DataFrame, folder: str) -> None:
     """Replace a folder of CSV files. Null is written as nothing, the empty text as two quotes."""
-    overwriting(rows).options(**_DIALECT, maxRecordsPerFile=_RECORDS_PER_FILE).csv(folder)
+    replacing(rows, folder).save(format="csv", maxRecordsPerFile=_RECORDS_PER_FILE, **_DIALECT)
 
 
 def read_csv(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:

@@ -180,7 +180,7 @@ def _parse_lines(lines: DataFrame, listing: DataFrame) -> Deliveries:
         F.sum("n").alias("nb_enregistrements"),
         F.collect_list(F.struct("width", "n")).alias("widths"),
     )
-    short = "aggregate(widths, 0L, (sum, shape) -> sum + if(shape.width < size(header), shape.n, 0))"
+    short = "aggregate(widths, 0L, (n, shape) -> n + if(shape.width < size(header), shape.n, 0))"
     judged = pin(
         listing.join(per_file, "fichier_id", "left")
         .join(records.where(~in_body), "fichier_id", "left")

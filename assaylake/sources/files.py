@@ -2,19 +2,22 @@
 
 import json
 import uuid
+from contextlib import closing
 from typing import Any
 
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 from assaylake.errors import MissingInputError
 
 
-def _hadoop(spark: SparkSession):
-    return spark.sparkContext._jvm.org.apache.hadoop.fs
+def _java(spark: SparkSession, class_name: str) -> JavaClass:
+    return getattr(spark.sparkContext._jvm, class_name)
 
 
-def _locate(spark: SparkSession, path: str):
-    location = _hadoop(spark).Path(path)
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system for a path, and the path in its terms."""
+    location = _java(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), location
 
 
@@ -43,19 +46,24 @@ def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in system.globStatus(location) or []]
 
 
+def names_in(spark: SparkSession, path: str) -> list[str]:
+    """The names of a folder's entries, a file's own name, or none if nothing is there."""
+    system, location = _locate(spark, path)
+    statuses = system.listStatus(location) if system.exists(location) else []
+    return [status.getPath().getName() for status in statuses]
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small UTF-8 file. Readers see the old content or the new, never a part."""
-    hadoop = _hadoop(spark)
     system, target = _locate(spark, path)
-    draft = hadoop.Path(target.getParent(), f".draft-{uuid.uuid4().hex}")
-    stream = system.create(draft)
-    try:
+    _, draft = _locate(spark, f"{target.getParent().toString()}/.draft-{uuid.uuid4().hex}")
+    with closing(system.create(draft)) as stream:
         stream.write(text.encode("utf-8"))
-    finally:
-        stream.close()
-    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
-    options[0] = hadoop.Options.Rename.OVERWRITE
-    context = hadoop.FileContext.getFileContext(system.getUri(), system.getConf())
+    rename = _java(spark, "org.apache.hadoop.fs.Options$Rename")
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    contexts = _java(spark, "org.apache.hadoop.fs.FileContext")
+    context = contexts.getFileContext(system.getUri(), system.getConf())
     context.rename(system.makeQualified(draft), system.makeQualified(target), options)
 
 
@@ -69,8 +77,5 @@ def read_json(spark: SparkSession, path: str, default: Any) -> Any:
     system, location = _locate(spark, path)
     if not system.exists(location):
         return default
-    stream = system.open(location)
-    try:
+    with closing(system.open(location)) as stream:
         return json.loads(bytes(stream.readAllBytes()))
-    finally:
-        stream.close()

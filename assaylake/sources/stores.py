@@ -12,22 +12,32 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from assaylake.errors import AssayLakeError
 from assaylake.operators.sizing import pin
 from assaylake.sources import files
 from assaylake.sources.tables import literal_table
 
+_TABLE_ENTRY = re.compile(r"([._]|part-|\w+=).*")
 
-def overwriting(rows: DataFrame, partitions: str = "static") -> DataFrameWriter:
-    """A writer that replaces its target and marks it complete, whatever the session's defaults."""
+
+def replacing(rows: DataFrame, path: str, partitions: str = "static") -> DataFrameWriter:
+    """A Parquet writer that replaces a table and marks it complete, whatever the session says.
+
+    A folder that holds anything but the files and partitions of a table is never replaced.
+    """
+    for name in files.names_in(rows.sparkSession, path):
+        if not _TABLE_ENTRY.fullmatch(name):
+            raise AssayLakeError(f"Not replacing {path}: {name} in it is no part of a table.")
     options = {
+        "path": path,
         "partitionOverwriteMode": partitions,
         "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
     }
-    return rows.write.mode("overwrite").options(**options)
+    return rows.write.format("parquet").mode("overwrite").options(**options)
 
 
 def read_complete(spark: SparkSession, path: str, schema: str, what: str) -> DataFrame:
-    """Read a table that `overwriting` finished; stop if it is absent or was left half written."""
+    """Read a table that `replacing` finished; stop if it is absent or was left half written."""
     files.require(spark, f"{path}/_SUCCESS", what)
     return spark.read.schema(schema).parquet(path)
 
@@ -45,12 +55,12 @@ class BatchedTable:
         """Store the rows of one batch."""
         if not re.fullmatch(r"[\w-]+", str(batch), re.ASCII):
             raise ValueError(f"A batch name takes letters, digits, '_' and '-', not {batch!r}.")
-        overwriting(rows).partitionBy(*self.partition_by).parquet(f"{self.path}/lot={batch}")
+        replacing(rows, f"{self.path}/lot={batch}").partitionBy(*self.partition_by).save()
 
     def restart(self, batch: str, rows: DataFrame) -> None:
         """Replace the whole table by one batch, to be read by its name."""
         labelled = rows.withColumn("lot", F.lit(batch))
-        overwriting(labelled).partitionBy("lot", *self.partition_by).parquet(self.path)
+        replacing(labelled, self.path).partitionBy("lot", *self.partition_by).save()
 
     def batches(self) -> set[str]:
         """The names of the batches that `write` completed."""
@@ -135,7 +145,7 @@ class UpsertedTable:
         touched = changes.agg(F.collect_set("part")).first()[0]
         stored = self._scan(self.path).where(F.col("part").isin(touched))
         kept = stored.join(changes, list(self.keys), "left_anti")
-        overwriting(kept.unionByName(changes)).parquet(f"{self.path}_pending/rows")
+        replacing(kept.unionByName(changes), f"{self.path}_pending/rows").save()
         self._mark(pending=True)
         self._publish_pending()
 
@@ -147,7 +157,7 @@ class UpsertedTable:
 
     def _publish(self, placed: DataFrame, partitions: str) -> None:
         balanced = placed.hint("rebalance", "part")
-        overwriting(balanced, partitions).partitionBy("part").parquet(self.path)
+        replacing(balanced, self.path, partitions).partitionBy("part").save()
 
     def _publish_pending(self) -> None:
         self._publish(self._scan(f"{self.path}_pending/rows"), "dynamic")

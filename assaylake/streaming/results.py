@@ -16,9 +16,8 @@ def severe_alerts(arriving: DataFrame, history: DataFrame, out_dir: str) -> Stre
     """
     graded = grade(arriving, exact_thresholds(history), census=history)
     crossed = F.when(has_status(SEVERE_LOW), F.col("p5")).otherwise(F.col("p95")).alias("seuil")
-    alerts = graded.where(is_severe()).select(
-        "id_patient", "nom_test", "service", "date_prelevement", "valeur", "statut_clinique", crossed
-    )
+    shown = "id_patient", "nom_test", "service", "date_prelevement", "valeur", "statut_clinique"
+    alerts = graded.where(is_severe()).select(*shown, crossed)
     path = f"{out_dir}/alerts"
     return StreamJob(
         alerts.writeStream.format("parquet").option("path", path),

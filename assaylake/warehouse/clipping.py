@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from assaylake.operators.joins import lookup, split_large_groups
 from assaylake.operators.sizing import pin
-from assaylake.session import shuffle_partitions
 from assaylake.warehouse.thresholds import value_counts
 
 DEVIATIONS = 3.0
 _TOLERANCE = 1e-9
+_VALUES_PER_TASK = 20_000
 
 _SCHEMA = (
     "nom_test string, nb_mesures bigint, nb_retenues bigint, nb_tours int, moyenne double, "
@@ -25,8 +25,10 @@ def clipped_statistics(results: DataFrame, deviations: float = DEVIATIONS) -> Da
     `nb_tours` counts the passes that removed something. A test whose distinct values fit one task
     makes all its passes there; the others make them together, as distributed aggregations.
     """
-    small, large = split_large_groups(value_counts(results), ["nom_test"])
-    clipped = _clip_in_tasks(small, deviations)
+    counts = value_counts(results)
+    small, large = split_large_groups(counts, ["nom_test"])
+    by_test = small.repartition(counts.tasks(_VALUES_PER_TASK), "nom_test")
+    clipped = _clip_in_tasks(by_test, deviations)
     if large is None:
         return clipped
     return clipped.unionByName(_clip_across_tasks(pin(large).frame, deviations))
@@ -57,8 +59,7 @@ def _clip_in_tasks(counts: DataFrame, deviations: float) -> DataFrame:
             }
         )
 
-    by_test = counts.repartition(shuffle_partitions(counts.sparkSession), "nom_test")
-    return by_test.groupBy("nom_test").applyInArrow(clip, _SCHEMA)
+    return counts.groupBy("nom_test").applyInArrow(clip, _SCHEMA)
 
 
 def _clip_across_tasks(counts: DataFrame, deviations: float) -> DataFrame:

@@ -10,7 +10,7 @@ from assaylake.operators.sizing import measure
 from assaylake.session import concurrently
 from assaylake.sources import files
 from assaylake.sources.run_logs import STEP_SCHEMA
-from assaylake.sources.stores import BatchedTable, overwriting, read_complete
+from assaylake.sources.stores import BatchedTable, read_complete, replacing
 from assaylake.sources.tables import SCHEMAS, literal_table
 from assaylake.warehouse import views
 from assaylake.warehouse.patients import PatientStore
@@ -80,7 +80,7 @@ class Warehouse:
 
     def replace(self, name: str, rows: DataFrame) -> None:
         """Replace the catalogue, the thresholds or the lineage."""
-        overwriting(rows).parquet(f"{self.folder}/{name}")
+        replacing(rows, f"{self.folder}/{name}").save()
 
     def base_view(self) -> DataFrame:
         """V_DASHBOARD_BASE. Its `annee` is the facts' own, so a filter on it skips partitions."""
@@ -99,13 +99,11 @@ class Warehouse:
 
     def dashboard_view(self) -> DataFrame:
         """V_DASHBOARD, graded against the stored thresholds."""
-        parts = concurrently(
-            self.spark,
-            self.base_view,
-            lambda: measure(self.read("catalogue_tests")),
-            lambda: measure(self.read("seuils_statistiques")),
+        catalogue, thresholds = self.read("catalogue_tests"), self.read("seuils_statistiques")
+        base, tests = concurrently(
+            self.spark, self.base_view, lambda: views.describe_tests(catalogue, thresholds)
         )
-        return views.enrich(*parts, census=self.read(FACTS).join(self.read("dim_test"), "id_test"))
+        return views.enrich(base, tests, self.read(FACTS).join(self.read("dim_test"), "id_test"))
 
     def quality_view(self) -> DataFrame:
         """V_DATA_QUALITY."""

@@ -16,7 +16,11 @@ from assaylake.warehouse.thresholds import exact_thresholds, grade
 # How the dashboard labels tests inside and outside the catalogue.
 CATALOGUED = "Dans catalogue"
 UNCATALOGUED = "Hors catalogue"
-OTHER_CATEGORY = "Autres analyses"
+_UNLISTED = {
+    "categorie": "Autres analyses",
+    "unite": ARBITRARY_UNIT,
+    "couverture_catalogue": UNCATALOGUED,
+}
 
 # The dashboard's names for the thresholds of a test.
 THRESHOLD_NAMES = {
@@ -45,16 +49,14 @@ SCORE_CLASSES = {
 }
 
 
-def with_catalogue(rows: DataFrame, catalogue: DataFrame | Sized, **skew) -> DataFrame:
+def _listed(catalogue: DataFrame) -> DataFrame:
+    coverage = F.lit(CATALOGUED).alias("couverture_catalogue")
+    return catalogue.select("nom_test", "categorie", "unite", coverage)
+
+
+def with_catalogue(rows: DataFrame, catalogue: DataFrame, **skew) -> DataFrame:
     """Add `categorie`, `unite` and `couverture_catalogue`; `skew` is passed on to `lookup`."""
-    listed = pin(catalogue).derive(
-        lambda frame: frame.select(
-            "nom_test", "categorie", "unite", F.lit(CATALOGUED).alias("couverture_catalogue")
-        )
-    )
-    return lookup(rows, listed, "nom_test", **skew).fillna(
-        {"categorie": OTHER_CATEGORY, "unite": ARBITRARY_UNIT, "couverture_catalogue": UNCATALOGUED}
-    )
+    return lookup(rows, _listed(catalogue), "nom_test", **skew).fillna(_UNLISTED)
 
 
 def with_patient(facts: DataFrame, patients: DataFrame | Sized) -> DataFrame:
@@ -70,24 +72,25 @@ def base_view(results: DataFrame) -> DataFrame:
     return dated.withColumns(calendar_columns(sampling_day())).select(*BASE_COLUMNS)
 
 
-def enrich(
-    base: DataFrame, catalogue: DataFrame | Sized, thresholds: DataFrame | Sized, census: DataFrame
-) -> DataFrame:
+def describe_tests(catalogue: DataFrame, thresholds: DataFrame) -> Sized:
+    """All that the dashboard shows about a test, so that one join brings it to the results."""
+    return pin(thresholds.join(_listed(catalogue), "nom_test", "full"))
+
+
+def enrich(base: DataFrame, tests: Sized, census: DataFrame) -> DataFrame:
     """V_DASHBOARD from the base view; `census` is a cheap frame with the same `nom_test` values."""
-    described = with_catalogue(base, catalogue, scatter=["valeur"], census=census)
-    graded = grade(described, thresholds, census)
+    graded = grade(base, tests, census).fillna(_UNLISTED)
     return graded.withColumnsRenamed(THRESHOLD_NAMES).select(*DASHBOARD_COLUMNS)
 
 
 def dashboard_view(results: DataFrame, catalogue: DataFrame) -> DataFrame:
     """V_DASHBOARD straight from cleaned results, without a stored star schema."""
-    parts = concurrently(
+    base, tests = concurrently(
         results.sparkSession,
         lambda: base_view(results),
-        lambda: pin(catalogue),
-        lambda: pin(exact_thresholds(results)),
+        lambda: describe_tests(catalogue, exact_thresholds(results)),
     )
-    return enrich(*parts, census=results)
+    return enrich(base, tests, census=results)
 
 
 def quality_view(facts: DataFrame) -> DataFrame:

@@ -23,8 +23,8 @@ LABELS = [
     "Sérique", "Gluc🧪se", "glucose " * 12, " \t", "NA", " NA", None, 'a "b",\nc',
 ]
 NUMBERS = [
-    "1", "1.0", "+1.", "10e-1", " 2.5\xa0", "-0", "0", ".5", "07", "3", "1e999", "1,5", "<0.5", "1d",
-    "inf", "NaN", " ", "١٢", "0x1p3", "1\n2", None,
+    "1", "1.0", "+1.", "10e-1", " 2.5\xa0", "-0", "0", ".5", "07", "3", "1e999", "1,5", "<0.5",
+    "1d", "inf", "NaN", " ", "١٢", "0x1p3", "1\n2", None,
 ]
 DATES = [
     "30/03/2025 02:30", "2025-03-30 02:30:00", "04/03/2025", "2025-03-04", "\t04/03/2025\u2003",
@@ -36,6 +36,7 @@ SERVICES = [
 ]
 HEADER = "numorden,sexo,edad,nombre,textores,nombre2,Date"
 RECORD = "07,F,30,Glucose,1.5,UNITÉ B,04/03/2025"
+TWO_LINE_RECORDS = [f'{n % 7},F,{n},"Ozat",{n},"a\nb",01/04/2025' for n in range(60)]
 FILES = [
     f"{HEADER}\n{RECORD}\n08,M,,Okat,3,,2025-03-05".encode(),
     f"{HEADER}\r\n{RECORD}\r\n\r\n09,F,41,Glucse,0.9,bloc,05/03/2025\r\n".encode("latin-1"),
@@ -47,7 +48,7 @@ FILES = [
     f"{HEADER}\n{RECORD}\n{RECORD},\n".encode(),
     f'{HEADER}\n11,M\n \n""\n,,,,,,\n"NA"," a ","""","b,""c""\r\n\r\nd",\\,#,"\n"\n'.encode(),
     f'"Date",extra,sexo,{HEADER}\n06/03/2025,"x,y",M,{RECORD}\n'.encode(),
-    "\n".join([HEADER, *[f'{n % 7},F,{n},"Ozat",{n},"a\nb",01/04/2025' for n in range(60)]]).encode(),
+    "\n".join([HEADER, *TWO_LINE_RECORDS]).encode(),
     f"{HEADER}\n12,F,30,Ã©,1,,04/03/2025\n13,F,30,é,1,,04/03/2025\n".encode("latin-1"),
 ]
 REPLIES = [
@@ -106,7 +107,7 @@ def history_rows() -> list[tuple]:
             rng.choice(["PAT_00001"] * 10 + [f"PAT_{n:05d}" for n in range(99990, 100010)]),
             rng.choice(["M", "F", "m", "I", None]),
             rng.choice([rng.randrange(100), rng.randrange(20) / 2, -1, 999, None]),
-            rng.choice(["Glucose", "Glucose", "Glucose", "Ozat", "% Vlx", "glucose", "", ' a,"b"\r\n']),
+            rng.choice(["Glucose"] * 3 + ["Ozat", "% Vlx", "glucose", "", ' a,"b"\r\n']),
             round(rng.lognormvariate(0, 1.2) - 0.3, rng.choice([1, 2])),
         )
         for _ in range(700)
@@ -138,7 +139,11 @@ def log_rows() -> list[tuple]:
             "timestamp": "2025-03-30T02:30:00.000001",
             "lignes_entree": 8,
             "lignes_sortie": 5,
-            "actions": {"score_qualite": "texte", "doublons_supprimes": 0, "score_qualite_moyen": 90},
+            "actions": {
+                "score_qualite": "texte",
+                "doublons_supprimes": 0,
+                "score_qualite_moyen": 90,
+            },
         },
         "etl_log_2.json": {
             "timestamp": None,

@@ -13,6 +13,11 @@ def spark():
         "spark.sql.shuffle.partitions": "3",
         "spark.sql.session.timeZone": "Europe/Paris",
         "spark.ui.showConsoleProgress": "false",
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": (
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+        ),
     }
     session = build_session("local[4]", settings)
     session.sparkContext.setLogLevel("OFF")
@@ -21,16 +26,17 @@ def spark():
 
 @pytest.fixture
 def as_if_large(spark):
-    """Make small tables take the plans meant for large ones: no broadcasts, and sliced groups."""
-    with support.settings(spark, {BROADCAST_LIMIT: -1, ROWS_PER_TASK: 4}):
+    """Make small tables take the plans meant for large ones: no broadcasts, and split groups."""
+    with support.settings(spark, {BROADCAST_LIMIT: -1, ROWS_PER_TASK: 24}):
         yield
 
 
 @pytest.fixture(params=["small", "large"])
-def either_size(request):
-    """Run a test with both families of plans."""
-    if request.param == "large":
-        request.getfixturevalue("as_if_large")
+def either_size(request, spark):
+    """Run a test with the plans for small tables, and with every group but the tiniest split."""
+    limits = {BROADCAST_LIMIT: -1, ROWS_PER_TASK: 4} if request.param == "large" else {}
+    with support.settings(spark, limits):
+        yield
 
 
 @pytest.fixture(scope="session")

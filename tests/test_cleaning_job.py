@@ -1,3 +1,4 @@
+import hashlib
 import json
 from dataclasses import asdict
 from datetime import date
@@ -118,6 +119,14 @@ def test_pseudonyms_survive_additions_and_an_interrupted_write(spark, tmp_path):
     assert sorted(row.id_patient for row in entries) == [f"PAT_0000{n}" for n in range(1, 5)]
 
 
+def test_newcomers_are_numbered_in_the_order_of_their_digests(spark, either_size, tmp_path):
+    numbers = sorted(map(str, range(60)), key=lambda text: hashlib.sha256(text.encode()).digest())
+    pseudonyms = PseudonymMap(spark, str(tmp_path))
+    pseudonyms.admit(patients(spark, *sorted(numbers)))
+    expected = [(number, f"PAT_{serial:05d}") for serial, number in enumerate(numbers, start=1)]
+    assert_same_rows(pseudonyms.entries(), expected)
+
+
 def test_numbering_continues_from_a_json_map(spark, tmp_path):
     (tmp_path / "map.json").write_text(json.dumps({"007": "PAT_99999"}, indent=2))
     earlier = read_earlier_map(spark, f"{tmp_path}/map.json")

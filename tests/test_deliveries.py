@@ -1,7 +1,7 @@
 import pytest
 
 from assaylake.errors import MissingInputError
-from assaylake.plans.ingest import ingest, read_as_one_export
+from assaylake.plans.ingest import ingest, read_records
 from assaylake.queries import intake
 from assaylake.sources.deliveries import read_delivery_folder
 from tests import awkward, brute_force
@@ -26,8 +26,8 @@ def test_accepted_records_are_stored_and_rejected_files_quarantined(spark, data_
     rejected = [(row[0], row[2]) for row in expected_audit(files) if row[2] != "accepte"]
     assert_same_rows(quarantined, rejected)
 
-    numbered = [(line, *record[2:]) for line, record in enumerate(records, start=1)]
-    assert_same_rows(read_as_one_export(spark, str(tmp_path)), numbered)
+    numbered = [(line, *record) for line, record in enumerate(records, start=1)]
+    assert_same_rows(read_records(spark, str(tmp_path)), numbered)
 
 
 @pytest.mark.parametrize("whole_file_bytes", [0, 120, 10_000])
@@ -50,7 +50,7 @@ def test_a_field_with_many_quotes_and_lines_stays_whole(spark, tmp_path):
     quoted = remark.replace('"', '""')
     (tmp_path / "long.csv").write_bytes(f'{awkward.HEADER}\n1,F,2,x,"{quoted}",s,d'.encode())
     ingest(read_delivery_folder(spark, f"{tmp_path}/long.csv"), f"{tmp_path}/raw")
-    assert read_as_one_export(spark, f"{tmp_path}/raw").first().valeur == remark
+    assert read_records(spark, f"{tmp_path}/raw").first().valeur == remark
 
 
 def test_a_missing_folder_is_named(spark, tmp_path):

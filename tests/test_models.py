@@ -17,7 +17,8 @@ UNKNOWN = ("NON RENSEIGNE", "")
 
 def test_label_matcher_agrees_with_later_verdicts(spark, medium_dir):
     rows = learning.learned_label_matcher(spark, medium_dir).collect()
-    later = [r for r in read_rows(medium_dir, "label_reviews") if r["revu_le"] >= datetime(2025, 10, 1)]
+    verdicts = read_rows(medium_dir, "label_reviews")
+    later = [row for row in verdicts if row["revu_le"] >= datetime(2025, 10, 1)]
     assert_same_rows([row[:3] for row in rows], [list(row.values())[:3] for row in later])
     assert sum(row.prediction == row.verdict for row in rows) >= 0.9 * len(rows)
     assert all(0 <= row.confiance <= 1 for row in rows)
@@ -30,8 +31,8 @@ def test_label_matcher_with_odd_labels_and_little_training(spark):
     upper, padded, *others = match_labels(judged, labels).collect()
     assert upper[1:] == padded[1:] and upper.prediction == "Glucose"
     assert all(row.prediction for row in others)
-    assert {row[1:] for row in match_labels(judged.limit(1), labels).collect()} == {("Glucose", 1.0)}
-    assert {row[1:] for row in match_labels(judged.limit(0), labels).collect()} == {(None, None)}
+    for rows, answer in ((1, ("Glucose", 1.0)), (0, (None, None))):
+        assert {row[1:] for row in match_labels(judged.limit(rows), labels).collect()} == {answer}
 
 
 def test_suggested_services_beat_the_largest_service(spark, medium_dir):
@@ -55,7 +56,8 @@ def test_suggestions_ignore_the_true_service_and_need_little_training(spark, awk
     results = read_history(spark, awkward_dir)
 
     def suggested(known, service):
-        return suggest_services(known, results.withColumn("service", F.lit(service))).drop("service")
+        relabelled = results.withColumn("service", F.lit(service))
+        return suggest_services(known, relabelled).drop("service")
 
     known = results.where("id_patient > 'PAT_1'")
     assert_same_rows(suggested(known, "URGENCE"), suggested(known, "PEDIATRIE"))

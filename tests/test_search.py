@@ -19,7 +19,8 @@ ALLOWED = [
     "SELECT mois FROM V_DASHBOARD WHERE valeur > (SELECT avg(valeur) FROM V_DASHBOARD)",
     "SELECT mois FROM V_DASHBOARD v WHERE EXISTS (SELECT 1 FROM V_DASHBOARD WHERE age = v.mois)",
     "WITH a AS (SELECT mois FROM V_DASHBOARD), b AS (SELECT mois FROM a) SELECT min(mois) FROM b",
-    "SELECT -mois % 2, sexe || 'x' FROM V_DASHBOARD WHERE mois BETWEEN 2 AND 3 AND sexe NOT IN ('M')",
+    "SELECT -mois % 2, sexe || 'x' FROM V_DASHBOARD"
+    " WHERE mois BETWEEN 2 AND 3 AND sexe NOT IN ('M')",
     "SELECT CASE WHEN abs(z_score) > 1 THEN 1 END FROM V_DASHBOARD WHERE service ILIKE 'urg%'",
     "SELECT service FROM V_DASHBOARD GROUP BY ALL HAVING count(*) FILTER (WHERE age > 1) > 0",
     """SELECT DISTINCT "mois", 'DROP x; -- ${env:HOME} *' FROM "V_DASHBOARD" """,
@@ -101,7 +102,7 @@ def test_replies_run_fall_back_or_are_refused(spark, awkward_dir):
 
 def test_executed_questions_leave_their_rows_and_a_preview(spark, sample_dir, tmp_path):
     overview.guided_search_execute(spark, sample_dir, str(tmp_path))
-    lines = [line for path in tmp_path.glob("log/*.json") for line in path.read_bytes().splitlines()]
+    lines = b"".join(path.read_bytes() for path in tmp_path.glob("log/*.json")).splitlines()
     executed = [entry for entry in map(json.loads, lines) if entry["issue"] != "refused"]
     assert 0 < len(executed) == len(list(tmp_path.glob("results/*"))) < len(lines)
     for entry in executed:
@@ -111,29 +112,48 @@ def test_executed_questions_leave_their_rows_and_a_preview(spark, sample_dir, tm
         assert (entry["nb_resultats"], len(entry["apercu"])) == (rows, min(rows, 5))
 
 
-def test_questions_become_the_sql_that_they_mean(spark, awkward_dir, dashboard):
+@pytest.fixture
+def translate(spark, awkward_dir):
+    results = read_history(spark, awkward_dir)
+    catalogue = read_table(spark, awkward_dir, "test_catalogue")
+
+    def run(*texts):
+        questions = spark.createDataFrame(enumerate(texts), ["question_id", "question"])
+        return sorted(translate_questions(questions, results, results, catalogue).collect())
+
+    return run
+
+
+def test_questions_may_ask_for_single_results_or_a_top(awkward_dir, dashboard, translate):
+    listing, top = translate("Montre-moi les anomalies sévères de Glucose", "Les trois tests chers")
+    severe = """SELECT date_full, nom_test, valeur, statut_clinique, z_score FROM V_DASHBOARD
+        WHERE lower(nom_test) = 'glucose' AND contains(statut_clinique, 'Severe')"""
+    assert_same_rows(dashboard.query(listing.requete_finale), on_dashboard(awkward_dir, severe))
+    assert top.requete_finale.endswith("GROUP BY nom_test ORDER BY 2 DESC LIMIT 3")
+    assert (listing.mots_ignores, top.mots_ignores) == ("", "chers")
+
+
+def test_questions_become_the_sql_that_they_mean(awkward_dir, dashboard, translate):
     meanings = {
         "Volume d'analyses par service en 2024 ?": "service, count(*) FROM v WHERE annee = 2024",
         "Combien d'anomalies d'OZAT au mois de fevrier": (
             "count(*) FROM v WHERE nom_test = 'Ozat' AND mois = 2 AND statut_clinique LIKE 'Ano%'"
         ),
         "Patients par tranche d'âge en pédiatrie ou urgence": (
-            "tranche_age, count(DISTINCT id_patient) FROM v WHERE service IN ('PEDIATRIE', 'URGENCE')"
+            "tranche_age, count(DISTINCT id_patient) FROM v"
+            " WHERE service IN ('PEDIATRIE', 'URGENCE')"
         ),
         "Bornes des enzymes, par test'; DROP VIEW x; --": (
             "nom_test, min(valeur), max(valeur) FROM v WHERE categorie = 'Enzymes'"
         ),
+        "Évolution mensuelle de l'activité": "mois, count(*) FROM v",
+        "Âge maximal des services renseignés": "service, max(age) FROM v WHERE service LIKE 'NON%'",
+        "Services dont le sexe est renseigné": "service, sexe, count(*) FROM v",
+        "Volume par prescripteur": None,
         "Quel temps fera-t-il ?": None,
         "Supprime les anomalies": None,
     }
-    top = "Les trois tests les plus demandés"
-    questions = spark.createDataFrame(enumerate([*meanings, top]), ["question_id", "question"])
-    results = read_history(spark, awkward_dir)
-    catalogue = read_table(spark, awkward_dir, "test_catalogue")
-    translated = translate_questions(questions, results, results, catalogue)
-    statements = dict(translated.select("question", "requete_finale").collect())
-
-    assert statements[top].endswith("ORDER BY 2 DESC LIMIT 3")
+    statements = {row.question: row.requete_finale for row in translate(*meanings)}
     for question, meaning in meanings.items():
         if meaning is None:
             assert statements[question] is None

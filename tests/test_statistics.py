@@ -62,11 +62,12 @@ def test_clipped_statistics(spark, data_dir):
 
 def test_clipping_goes_on_for_as_long_as_it_removes_something(spark, either_size):
     rng = random.Random(0)
+    usual = [rng.random() for _ in range(30)]
     tests = {
-        "one outlier behind the other": [rng.random() for _ in range(30)] + [9.0**n for n in range(9)],
+        "one outlier behind the other": usual + [9.0**n for n in range(9)],
         "exactly three deviations": [0.0] * 17 + [-3.0, 3.0],
     }
     rows = [(name, value) for name, values in tests.items() for value in values]
     found = clipped_statistics(spark.createDataFrame(rows, ["nom_test", "valeur"])).collect()
-    assert_same_rows(found, [(name, *brute_force.clipped(values)) for name, values in tests.items()])
+    assert_same_rows(found, [(name, *brute_force.clipped(tests[name])) for name in tests])
     assert sorted(row.nb_tours for row in found) == [0, 8]

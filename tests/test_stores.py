@@ -1,6 +1,6 @@
 import pytest
 
-from assaylake.errors import MissingInputError
+from assaylake.errors import AssayLakeError, MissingInputError
 from assaylake.sources import files
 from assaylake.sources.csv_exports import read_csv, read_header, write_csv
 from assaylake.sources.stores import BatchedTable, RevisedTable, UpsertedTable, read_complete
@@ -27,6 +27,14 @@ def test_a_half_written_table_counts_as_missing(spark, tmp_path):
         read_complete(spark, str(tmp_path), SCHEMA, "the results")
 
 
+@pytest.mark.parametrize("target", [".", "notes.txt"])
+def test_other_files_are_never_replaced(tmp_path, frame, target):
+    (tmp_path / "notes.txt").write_text("keep me")
+    with pytest.raises(AssayLakeError, match="notes.txt"):
+        write_csv(frame((1, "a")), str(tmp_path / target))
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
 def test_a_batch_written_twice_counts_once(spark, tmp_path, frame):
     table = BatchedTable(spark, str(tmp_path), SCHEMA)
     assert table.read().isEmpty()

@@ -107,7 +107,8 @@ def test_the_direct_dashboard_equals_the_stored_one(awkward_dir, either_size, re
 
 def test_exports_are_plain_csv_and_replace_earlier_ones(spark, awkward_dir, tmp_path):
     write_csv(spark.range(5), f"{tmp_path}/v_dashboard")
-    summary = {row.vue: row for row in star.bi_csv_export(spark, awkward_dir, str(tmp_path)).collect()}
+    exported = star.bi_csv_export(spark, awkward_dir, str(tmp_path))
+    summary = {row.vue: row for row in exported.collect()}
     for name, sql in {
         "v_dashboard": star.CATALOGUE_DASHBOARD_BUILD_SQL,
         "v_data_quality": star.DATA_QUALITY_SUMMARY_SQL,
