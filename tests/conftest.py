@@ -15,9 +15,7 @@ def spark():
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": (
-            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-        ),
+        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     }
     session = build_session("local[4]", settings)
     session.sparkContext.setLogLevel("OFF")
@@ -26,8 +24,7 @@ def spark():
 
 @pytest.fixture
 def as_if_large(spark):
-    """Make small tables take the plans meant for large ones: no broadcasts, and split groups."""
-    with support.settings(spark, {BROADCAST_LIMIT: -1, ROWS_PER_TASK: 24}):
+    with support.settings(spark, support.AS_IF_LARGE):
         yield
 
 

@@ -1,25 +1,46 @@
-"""Every query that has a second definition in SQL returns what that SQL does."""
+"""Every query that has a second definition in SQL returns what that SQL does.
+
+The sample runs with the plans for small tables, the awkward tables with those for large ones.
+"""
 
 import inspect
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from assaylake import queries
-from tests.support import assert_same_rows, run_sql
+from tests.support import AS_IF_LARGE, assert_same_rows, run_sql, settings
 
-DEFINED_TWICE = [
-    pytest.param(query, sql, id=name)
-    for name, query in queries.by_name().items()
+QUERIES = queries.by_name()
+SQL = {
+    name: sql
+    for name, query in QUERIES.items()
     if (sql := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None))
-]
+}
 ENDS_SORTED = re.compile(r"ORDER BY (?:[^()]|\(\w+\))*\Z")
 
 
-@pytest.mark.parametrize(("query", "sql"), DEFINED_TWICE)
-def test_query_matches_its_sql(spark, data_dir, query, sql):
-    actual, expected = query(spark, data_dir).toArrow(), run_sql(data_dir, sql)
+@pytest.fixture(scope="module", params=["sample_dir", "awkward_dir"])
+def outcomes(request, spark):
+    """A folder and the selected queries' results on it. Being tiny jobs, they run side by side."""
+    folder = request.getfixturevalue(request.param)
+    tests = [item for item in request.session.items if item.module is request.module]
+
+    def run(name):
+        return QUERIES[name](spark, folder).toArrow()
+
+    with settings(spark, AS_IF_LARGE if request.param == "awkward_dir" else {}):
+        with ThreadPoolExecutor(5) as pool:
+            names = dict.fromkeys(test.callspec.params["name"] for test in tests)
+            return folder, {name: pool.submit(run, name) for name in names}
+
+
+@pytest.mark.parametrize("name", SQL)
+def test_query_matches_its_sql(outcomes, name):
+    folder, results = outcomes
+    actual, expected = results[name].result(), run_sql(folder, SQL[name])
     assert actual.column_names == expected.column_names
     assert actual.schema.types == expected.schema.types
     assert expected.num_rows > 0
-    assert_same_rows(actual, expected, ordered=bool(ENDS_SORTED.search(sql)))
+    assert_same_rows(actual, expected, ordered=bool(ENDS_SORTED.search(SQL[name])))
