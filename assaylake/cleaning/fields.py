@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from assaylake.functions.parsing import parse_number, parse_time
 from assaylake.functions.text import null_if_missing
 from assaylake.operators.sizing import computed_once, spread
-from assaylake.sources.deliveries import EXPORT_COLUMNS
+from assaylake.sources.export_format import EXPORT_COLUMNS
 
 # A result is useless without these fields; each has a flag in the quarantine.
 REQUIRED_FIELDS = {

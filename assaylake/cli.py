@@ -24,7 +24,7 @@ from assaylake.search.questions import translate_questions
 from assaylake.session import build_session
 from assaylake.sources.catalogue import read_catalogue
 from assaylake.sources.csv_exports import write_csv
-from assaylake.sources.deliveries import read_delivery_folder
+from assaylake.sources.delivery_folder import read_delivery_folder
 from assaylake.sources.run_logs import read_log_folder
 from assaylake.warehouse.store import Warehouse
 

@@ -18,7 +18,7 @@ WHITE_SPACE = (
 
 def null_if_missing(text: Column) -> Column:
     """Null for a missing marker; any other text unchanged."""
-    return F.when(~text.isin(*MISSING_MARKERS), text)
+    return F.when(~F.array_contains(F.expr(f"array{MISSING_MARKERS}"), text), text)
 
 
 def stripped(text: Column | str) -> Column:

@@ -16,12 +16,12 @@ from assaylake.cleaning.duplicates import keep_first
 from assaylake.cleaning.fields import invalid_rows, is_textual, is_valid, name_fields, type_fields
 from assaylake.cleaning.labels import label_dictionary, rename_tests
 from assaylake.cleaning.pseudonyms import PseudonymMap
+from assaylake.cleaning.run_log import RunCounters, write_run_logs
 from assaylake.cleaning.scoring import score_rows
 from assaylake.cleaning.services import NO_SERVICE, service_name
 from assaylake.functions.calendar import local_time
 from assaylake.operators.joins import lookup
 from assaylake.operators.sizing import Sized, measure, pin
-from assaylake.plans.run_log import RunCounters, write_run_logs
 from assaylake.session import concurrently
 from assaylake.sources.csv_exports import write_csv
 from assaylake.sources.stores import BatchedTable, read_complete, replacing

@@ -3,13 +3,12 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from assaylake.operators.joins import lookup
 from assaylake.operators.ordering import with_running_totals
 from assaylake.operators.sizing import Sized, pin
 from assaylake.session import concurrently
-from assaylake.sources.deliveries import ACCEPTED, RECORD_SCHEMA, Deliveries
+from assaylake.sources.export_format import RECORD_SCHEMA, Deliveries, is_accepted
 from assaylake.sources.stores import read_complete, replacing
 
 log = logging.getLogger(__name__)
@@ -26,14 +25,14 @@ def _as_one_export(records: DataFrame, accepted: Sized) -> DataFrame:
 
 def ingest(deliveries: Deliveries, out_dir: str) -> None:
     """Replace the raw table by the accepted records, and list rejected files with their reason."""
-    audit, is_accepted = pin(deliveries.audit), F.col("statut") == ACCEPTED
+    audit = pin(deliveries.audit)
 
     def store_records() -> None:
-        accepted = audit.derive(lambda files: files.where(is_accepted))
+        accepted = audit.derive(lambda files: files.where(is_accepted()))
         replacing(_as_one_export(deliveries.records, accepted), f"{out_dir}/records").save()
 
     def quarantine_files() -> None:
-        rejected = audit.frame.where(~is_accepted)
+        rejected = audit.frame.where(~is_accepted())
         replacing(rejected, f"{out_dir}/quarantined_files").save()
         if count := rejected.count():
             log.warning("%d of %d delivered files were quarantined.", count, audit.rows)

@@ -14,7 +14,7 @@ from assaylake.plans.ingest import ingest, read_records
 from assaylake.plans.star import build_star, load_lineage
 from assaylake.session import concurrently
 from assaylake.sources import files
-from assaylake.sources.deliveries import Deliveries
+from assaylake.sources.export_format import Deliveries
 from assaylake.sources.run_logs import read_log_folder
 from assaylake.warehouse.store import Warehouse
 

@@ -1,7 +1,7 @@
 """Loading cleaned results into the star schema, all at once or load by load."""
 
 import logging
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -13,31 +13,16 @@ from assaylake.operators.sizing import Sized, measure
 from assaylake.session import concurrently
 from assaylake.sources.run_logs import latest_lineage
 from assaylake.warehouse.dimensions import date_members, label_members
-from assaylake.warehouse.store import FACTS, Warehouse
+from assaylake.warehouse.patients import report_conflicts
+from assaylake.warehouse.store import FACTS, MIN_COVERAGE_PCT, LoadReport, Warehouse
 
 log = logging.getLogger(__name__)
 
-# Below this share of results that find all their dimensions, a load warns.
-MIN_COVERAGE_PCT = 95
-
 FULL_LOAD = "initial"
 _NATURAL_KEYS = ("id_patient", "nom_test", "service", "date_prelevement")
 _FACT_KEYS = ("id_patient", "id_test", "id_service", "id_date")
 
 
-@dataclass(frozen=True)
-class LoadReport:
-    """How many results a load was given, and how many lacked a dimension key and were dropped."""
-
-    results: int
-    orphans: int
-
-    @property
-    def coverage_pct(self) -> float:
-        """The share of the results that became facts."""
-        return round(100 * (1 - self.orphans / max(self.results, 1)), 1)
-
-
 @dataclass(frozen=True)
 class _Load:
     """Writes one load on top of the `earlier` ones; with none, it replaces every table."""
@@ -46,11 +31,11 @@ class _Load:
     name: str
     results: DataFrame
     appearance: str
-    earlier: dict[str, dict]
+    earlier: dict[str, LoadReport]
 
     def run(self) -> LoadReport:
         report, _ = concurrently(self.warehouse.spark, self._store_facts, self._store_patients)
-        self.warehouse.record_loads(self.earlier | {self.name: asdict(report)})
+        self.warehouse.record_loads(self.earlier | {self.name: report})
         if report.coverage_pct < MIN_COVERAGE_PCT:
             log.warning("Only %.1f%% of load %s became facts.", report.coverage_pct, self.name)
         return report
@@ -109,14 +94,11 @@ def build_star(
         raise EmptyWarehouseError("No result has a patient, a test, a service and a date.")
     warehouse.record_loads({})
     report = _Load(warehouse, FULL_LOAD, results, appearance, earlier={}).run()
-    base, conflicts = concurrently(
-        warehouse.spark,
-        warehouse.base_view,
-        lambda: warehouse.read("dim_patient").where("conflit_sexe").count(),
-    )
+    patients = warehouse.read("dim_patient")
+    base, _ = concurrently(warehouse.spark, warehouse.base_view, lambda: report_conflicts(patients))
     base.createOrReplaceTempView("V_DASHBOARD_BASE")
     warehouse.quality_view().createOrReplaceTempView("V_DATA_QUALITY")
-    log.info("Built the warehouse: %s, %d patients with conflicting sexes.", report, conflicts)
+    log.info("Warehouse built from %d results, less %d orphans.", report.results, report.orphans)
     return report
 
 
@@ -129,7 +111,7 @@ def merge_load(
     """
     earlier = warehouse.loads()
     if name in earlier:
-        return LoadReport(**earlier[name])
+        return earlier[name]
     return _Load(warehouse, name, results, appearance, earlier).run()
 
 

@@ -21,6 +21,8 @@ from assaylake.plans.ingest import ingest, read_records
 from assaylake.queries.sql_parts import PARSED
 from assaylake.session import new_workspace
 from assaylake.sources.deliveries import parse_deliveries
+from assaylake.sources.delivery_folder import read_delivery_folder
+from assaylake.sources.export_format import Deliveries
 from assaylake.sources.stores import read_complete
 from assaylake.sources.tables import read_history, read_table
 
@@ -38,17 +40,27 @@ def _typed(spark: SparkSession, data_dir: str) -> DataFrame:
     return fields.type_fields(read_table(spark, data_dir, "lab_raw"))
 
 
-def ingest_export_files(spark: SparkSession, data_dir: str, out_dir: str = "") -> DataFrame:
-    """Store the records of all acceptable delivered files as one raw table, and return it."""
+def _deliveries(spark: SparkSession, data_dir: str, csv_dir: str) -> Deliveries:
+    if csv_dir:
+        return read_delivery_folder(spark, csv_dir)
+    return parse_deliveries(read_table(spark, data_dir, "lab_files"))
+
+
+def ingest_export_files(
+    spark: SparkSession, data_dir: str, out_dir: str = "", csv_dir: str = ""
+) -> DataFrame:
+    """Store the records of all acceptable delivered files as one raw table, and return it.
+
+    The files are those of `lab_files`, or those under `csv_dir` if it is given.
+    """
     out_dir = out_dir or new_workspace(spark, "raw")
-    ingest(parse_deliveries(read_table(spark, data_dir, "lab_files")), out_dir)
+    ingest(_deliveries(spark, data_dir, csv_dir), out_dir)
     return read_records(spark, out_dir).drop("ligne_id")
 
 
-def export_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_file_audit(spark: SparkSession, data_dir: str, csv_dir: str = "") -> DataFrame:
     """Each delivered file's encoding, whether it can be loaded, and its number of records."""
-    audit = parse_deliveries(read_table(spark, data_dir, "lab_files")).audit
-    return audit.drop("nom_fichier", "recu_le")
+    return _deliveries(spark, data_dir, csv_dir).audit.drop("nom_fichier", "recu_le")
 
 
 def parse_raw_fields(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,5 @@
 """The star schema, its thresholds and views, and the jobs that store and export them."""
 
-import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,11 +23,9 @@ from assaylake.sources.tables import read_history, read_table
 from assaylake.warehouse import thresholds, views
 from assaylake.warehouse.clipping import clipped_statistics
 from assaylake.warehouse.dimensions import date_members, label_members
-from assaylake.warehouse.patients import patient_members
+from assaylake.warehouse.patients import patient_members, report_conflicts
 from assaylake.warehouse.store import FACTS, Warehouse
 
-log = logging.getLogger(__name__)
-
 
 def _warehouse(spark: SparkSession, out_dir: str) -> Warehouse:
     return Warehouse(spark, out_dir or new_workspace(spark, "warehouse"))
@@ -73,10 +70,9 @@ FROM results"""
 def patient_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """One sex and one age per patient; logs how many patients had conflicting sexes."""
     members = patient_members(read_history(spark, data_dir))
-    patients = pin(members.select("id_patient", "sexe", "age", "conflit_sexe"))
-    conflicts = patients.frame.where("conflit_sexe").count()
-    log.info("%d of %d patients had conflicting sexes.", conflicts, patients.rows)
-    return patients.frame
+    patients = pin(members.select("id_patient", "sexe", "age", "conflit_sexe")).frame
+    report_conflicts(patients)
+    return patients
 
 
 PATIENT_DIMENSION_SQL = f"WITH {PATIENTS} SELECT id_patient, sexe, age, conflit_sexe FROM patients"

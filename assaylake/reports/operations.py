@@ -3,14 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from assaylake.cleaning.run_log import STEPS
 from assaylake.functions.arithmetic import percent
 from assaylake.operators.distributions import tally
 from assaylake.operators.joins import lookup
 from assaylake.operators.sizing import measure, pin
-from assaylake.plans.run_log import STEPS
-from assaylake.plans.star import MIN_COVERAGE_PCT, LoadReport
 from assaylake.sources.run_logs import lineage_documents, report_documents
-from assaylake.warehouse.store import FACTS, Warehouse
+from assaylake.warehouse.store import FACTS, MIN_COVERAGE_PCT, LoadReport, Warehouse
 
 # A file's steps by name, nameless ones last and repeated ones in their order in the file.
 _ORDERED_STEPS = """
@@ -77,7 +76,7 @@ def lookup_coverage(results: DataFrame) -> DataFrame:
 
 def warehouse_summary(warehouse: Warehouse) -> DataFrame:
     """One row with the sizes of a stored warehouse, and what its loads had to drop."""
-    loads = [LoadReport(**report) for report in warehouse.loads().values()]
+    loads = warehouse.loads().values()
     total = LoadReport(sum(load.results for load in loads), sum(load.orphans for load in loads))
     tables = {
         "nb_faits": warehouse.read(FACTS),

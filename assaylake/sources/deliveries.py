@@ -1,234 +1,45 @@
-"""CSV exports as the laboratory delivers them: each with its own encoding and column order.
+"""Delivered files that lie whole in a binary column, as in `lab_files`."""
 
-Spark's CSV reader takes one encoding and one header for all files and cannot reject a file as a
-whole, so records and fields are cut with expressions. A quote may only stand around a field or
-doubled inside a quoted one.
-"""
-
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from assaylake.functions.text import null_if_missing
-from assaylake.operators.joins import lookup
-from assaylake.operators.ordering import number_rows, with_sliced_totals
-from assaylake.operators.sizing import computed_once, pin, spread
-from assaylake.sources import files
-
-# The export's header names and the business names they take.
-EXPORT_COLUMNS = {
-    "numorden": "id_source",
-    "sexo": "sexe",
-    "edad": "age",
-    "nombre": "nom_test",
-    "textores": "valeur",
-    "nombre2": "service",
-    "Date": "date_texte",
-}
-RECORD_SCHEMA = "fichier_id bigint, rang bigint, " + ", ".join(
-    f"{name} string" for name in EXPORT_COLUMNS.values()
-)
-AUDIT_SCHEMA = (
-    "fichier_id bigint, nom_fichier string, recu_le timestamp_ntz, encodage string, "
-    "statut string, nb_enregistrements bigint, nb_courts bigint"
-)
-ACCEPTED = "accepte"
+from assaylake.operators.sizing import computed_once, spread
+from assaylake.sources import export_format
+from assaylake.sources.export_format import Deliveries
 
-WHOLE_FILE_BYTES = 8 * 1024 * 1024
 _RECORDS_PER_RUN = 5_000
 
-_RECORD = r'(?:[^"\r\n]++|"[^"]*+"?+|\r(?!\n|\z))++'
-_FIELD = r'((?:[^",]++|"[^"]*+")*+),'
-_QUOTED = r'"[^"]*+"'
-
-
-@dataclass(frozen=True)
-class Deliveries:
-    """`audit` has a row for every file, `records` one for every record of an accepted file."""
-
-    audit: DataFrame
-    records: DataFrame
-
-
-def _decoded(content: Column, is_utf8: Column) -> Column:
-    return F.when(is_utf8, content.cast("string")).otherwise(F.decode(content, "ISO-8859-1"))
-
-
-def _fields(record: Column) -> Column:
-    def unquoted(field: Column) -> Column:
-        inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-        return F.when(field.startswith('"'), inner).otherwise(field)
-
-    written = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD), 1)
-    with_quotes = F.when(record.contains('"'), F.transform(written, unquoted))
-    return with_quotes.otherwise(F.split(record, ","))
-
-
-def _width(record: Column) -> Column:
-    bare = F.when(record.contains('"'), F.regexp_replace(record, _QUOTED, "")).otherwise(record)
-    return F.octet_length(bare) - F.octet_length(F.replace(bare, F.lit(","))) + 1
-
-
-def _status() -> Column:
-    """The verdict on a file, from its `header` and the number of fields of its `widest` record."""
-    absent = F.array_except(F.lit(list(EXPORT_COLUMNS)), "header")
-    return (
-        F.when(F.isnull("header"), "vide")
-        .when(F.size(absent) > 0, "colonne_absente")
-        .when(F.col("widest") > F.size("header"), "champs_en_trop")
-        .otherwise(ACCEPTED)
-    )
-
-
-def _audit(judged: DataFrame) -> DataFrame:
-    return judged.selectExpr(
-        "fichier_id",
-        "nom_fichier",
-        "recu_le",
-        "if(is_utf8, 'utf-8', 'latin-1') AS encodage",
-        "statut",
-        "bigint(nb_enregistrements) AS nb_enregistrements",
-        "bigint(nb_courts) AS nb_courts",
-    )
-
-
-def _column_positions() -> Column:
-    return F.transform(F.lit(list(EXPORT_COLUMNS)), lambda name: F.array_position("header", name))
-
-
-def _named_fields(records: DataFrame) -> DataFrame:
-    """Pick the seven fields out of each `record`, by the `positions` that its header gave them."""
-    split = records.withColumn("fields", _fields(F.col("record")))
-    picked = [
-        null_if_missing(F.expr(f"try_element_at(fields, int(positions[{index}]))")).alias(name)
-        for index, name in enumerate(EXPORT_COLUMNS.values())
-    ]
-    return split.select("fichier_id", "rang", *picked)
-
 
 def parse_deliveries(deliveries: DataFrame) -> Deliveries:
-    """Parse files that lie whole in the binary column `contenu`, as in `lab_files`.
+    """Parse the `contenu` of each `fichier_id`.
 
-    A file is judged within its own row. Its records are then dealt out in runs, so that the
-    fields of one long file are not all parsed and written by the same task.
+    A file is cut into records and checked within its own row. The records are then dealt out in
+    runs, so that the fields of one long file are not all parsed and written by the same task.
     """
-    content, is_utf8, lines = F.col("contenu"), F.col("is_utf8"), F.col("lines")
-    text = F.regexp_replace(_decoded(content, is_utf8), r"\A\x{FEFF}", "")
-    judged = (
+    content, lines = F.col("contenu"), F.col("lines")
+    text = export_format.decoded(content, F.col("is_utf8"))
+    files = (
         spread(deliveries, "fichier_id")
         .withColumn("is_utf8", F.is_valid_utf8(content.cast("string")))
-        .withColumn("lines", F.regexp_extract_all(text, F.lit(_RECORD), 0))
-        .withColumns({"header": _fields(F.get(lines, 0)), "body": F.slice(lines, 2, F.size(lines))})
-        .withColumn("widths", F.transform("body", _width))
+        .withColumn("lines", export_format.split_records(text))
+        .withColumn("header", export_format.split_fields(F.get(lines, 0)))
+        .withColumn("body", F.slice(lines, 2, F.size(lines)))
+        .withColumn("widths", F.transform("body", export_format.count_fields))
         .selectExpr(
             "* EXCEPT (contenu, lines, widths)",
             "size(body) AS nb_enregistrements",
             "size(filter(widths, width -> width < size(header))) AS nb_courts",
             "array_max(widths) AS widest",
         )
-        .withColumns({"statut": _status(), "positions": _column_positions()})
+        .transform(export_format.with_verdict)
     )
     records = (
-        computed_once(judged, "statut")
-        .where(F.col("statut") == ACCEPTED)
+        computed_once(files, "statut")
+        .where(export_format.is_accepted())
+        # A plain explode would get a filter for empty bodies, which cuts every file once more.
         .select("fichier_id", "positions", F.posexplode_outer("body").alias("index", "record"))
         .where("record IS NOT NULL")
         .withColumn("rang", F.col("index").cast("bigint") + 1)
         .repartition("fichier_id", F.expr(f"rang DIV {_RECORDS_PER_RUN}"))
     )
-    return Deliveries(_audit(judged), _named_fields(records))
-
-
-def _assemble_records(lines: DataFrame) -> DataFrame:
-    """Join the lines of large files into numbered records, of which the header is number 0.
-
-    A line continues a record exactly if an odd number of quotes precedes it in its file.
-    """
-
-    def accumulate(rows: DataFrame, weight: str) -> DataFrame:
-        return with_sliced_totals(rows, ["fichier_id"], "split", ["line"], [weight])
-
-    quotes = F.regexp_count(F.decode(F.col("value").cast("binary"), "ISO-8859-1"), F.lit('"'))
-    opening = (
-        accumulate(lines.withColumn("quotes", quotes), "quotes")
-        .withColumn("opens", F.expr("1 - (quotes_running - quotes) % 2"))
-        .where(r"opens = 0 OR value NOT IN ('', '\r')")
-    )
-    joined = r"array_join(array_sort(collect_list(struct(split, line, value))).value, '\n')"
-    return (
-        accumulate(opening, "opens")
-        .groupBy("fichier_id", (F.col("opens_running") - 1).alias("rang"))
-        .agg(F.expr(joined).cast("binary").alias("content"))
-    )
-
-
-def _parse_lines(lines: DataFrame, listing: DataFrame) -> Deliveries:
-    """Parse files of any size from their lines, with no file ever in a single task."""
-    records = pin(_assemble_records(lines)).frame
-    content, in_body = F.col("content"), F.col("rang") > 0
-    text = F.regexp_replace(_decoded(content, F.col("is_utf8")), r"\r\z", "")
-
-    shapes = records.groupBy("fichier_id", _width(F.decode(content, "ISO-8859-1")).alias("width"))
-    shapes = shapes.agg(
-        F.count_if(in_body).alias("n"),
-        F.bool_and(F.is_valid_utf8(content.cast("string"))).alias("is_utf8"),
-    )
-    per_file = shapes.groupBy("fichier_id").agg(
-        F.bool_and("is_utf8").alias("is_utf8"),
-        F.max("width").alias("widest"),
-        F.sum("n").alias("nb_enregistrements"),
-        F.collect_list(F.struct("width", "n")).alias("widths"),
-    )
-    short = "aggregate(widths, 0L, (n, shape) -> n + if(shape.width < size(header), shape.n, 0))"
-    judged = pin(
-        listing.join(per_file, "fichier_id", "left")
-        .join(records.where(~in_body), "fichier_id", "left")
-        .withColumn("header", _fields(text))
-        .withColumns({"statut": _status(), "nb_courts": F.expr(short)})
-        .fillna({"is_utf8": True, "nb_enregistrements": 0, "nb_courts": 0})
-    ).frame
-
-    accepted = judged.where(F.col("statut") == ACCEPTED)
-    layouts = accepted.select("fichier_id", "is_utf8", _column_positions().alias("positions"))
-    body = lookup(records.where(in_body), layouts, "fichier_id", "inner", scatter=["rang"])
-    return Deliveries(_audit(judged), _named_fields(body.withColumn("record", text)))
-
-
-def read_delivery_folder(
-    spark: SparkSession, folder: str, whole_file_bytes: int = WHOLE_FILE_BYTES
-) -> Deliveries:
-    """Parse the CSV files under a folder, or a single file, numbered in the order of their paths.
-
-    Files up to `whole_file_bytes` are read whole. Larger ones are read in splits, like any text
-    file. Spark's file sources pass over files of zero bytes, so these get no row in the audit.
-    """
-    files.require(spark, folder, "the delivered exports")
-
-    def scan(source: str) -> DataFrame:
-        options = {"recursiveFileLookup": True, "pathGlobFilter": "*.[cC][sS][vV]", "lineSep": "\n"}
-        return spark.read.format(source).load(folder, **options).selectExpr("*", "_metadata.*")
-
-    def identified(rows: DataFrame, scatter: str) -> DataFrame:
-        return lookup(rows, listing, "file_path", "inner", scatter=[scatter])
-
-    small = F.col("file_size") <= whole_file_bytes
-    binary = scan("binaryFile")
-    found = binary.selectExpr(
-        "file_path",
-        "file_size",
-        "substring_index(path, '/', -1) AS nom_fichier",
-        "cast(modificationTime AS timestamp_ntz) AS recu_le",
-    )
-    listing = pin(number_rows(found, ["file_path"], "fichier_id"))
-    contents = binary.where(small).selectExpr("file_path", "content AS contenu")
-    whole = parse_deliveries(identified(contents, "file_path"))
-    large = listing.frame.where(~small)
-    if large.isEmpty():
-        return whole
-
-    lines = scan("text").where(~small).selectExpr(
-        "file_path", "file_block_start AS split", "monotonically_increasing_id() AS line", "value"
-    )
-    split = _parse_lines(identified(lines, "split"), large)
-    return Deliveries(whole.audit.union(split.audit), whole.records.union(split.records))
+    return export_format.as_deliveries(files, records)

@@ -16,7 +16,8 @@ from assaylake.operators.distributions import tally
 from assaylake.operators.joins import lookup
 from assaylake.operators.sizing import pin
 from assaylake.session import concurrently
-from assaylake.sources.deliveries import ACCEPTED, AUDIT_SCHEMA, RECORD_SCHEMA, parse_deliveries
+from assaylake.sources.deliveries import parse_deliveries
+from assaylake.sources.export_format import AUDIT_SCHEMA, RECORD_SCHEMA, is_accepted
 from assaylake.sources.stores import BatchedTable, RevisedTable
 from assaylake.streaming.job import StreamJob
 
@@ -39,14 +40,15 @@ def ingest_files(deliveries: DataFrame, out_dir: str) -> StreamJob:
     quarantined = BatchedTable(spark, f"{out_dir}/quarantined_files", AUDIT_SCHEMA)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        parsed, good = parse_deliveries(batch), F.col("statut") == ACCEPTED
+        parsed = parse_deliveries(batch)
         audit = pin(parsed.audit).frame
         concurrently(
             spark,
-            lambda: accepted.write(batch_id, audit.where(good)),
-            lambda: quarantined.write(batch_id, audit.where(~good)),
+            lambda: accepted.write(batch_id, audit.where(is_accepted())),
+            lambda: quarantined.write(batch_id, audit.where(~is_accepted())),
         )
-        rivals = accepted.read().join(audit.where(good), "nom_fichier", "left_semi")
+        names = audit.where(is_accepted()).select("nom_fichier").distinct()
+        rivals = accepted.read().join(names, "nom_fichier", "left_semi")
         newest = F.max(F.struct("recu_le", "fichier_id"))["fichier_id"].alias("fichier_id")
         winners = pin(rivals.groupBy("nom_fichier").agg(newest))
         records.write(

@@ -4,6 +4,7 @@ Everything starts from counts per patient, sex and age. They are merged before t
 pseudonym of unidentified samples, which holds a large share of all rows, weighs little.
 """
 
+import logging
 from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,6 +16,8 @@ from assaylake.operators.sizing import Sized, pin
 from assaylake.session import concurrently
 from assaylake.sources.stores import BatchedTable, UpsertedTable
 
+log = logging.getLogger(__name__)
+
 UNKNOWN_SEX = "Inconnu"
 
 PATIENT_SCHEMA = (
@@ -80,6 +83,14 @@ def patient_members(results: DataFrame) -> DataFrame:
     return resolve_patients(demographic_counts(results))
 
 
+def report_conflicts(patients: DataFrame) -> int:
+    """Count, and warn about, the patients of a dimension who were recorded with several sexes."""
+    conflicts = patients.where("conflit_sexe").count()
+    if conflicts:
+        log.warning("%d patients had conflicting sexes; each got their most frequent.", conflicts)
+    return conflicts
+
+
 class PatientStore:
     """The stored dimension, with the counts that let a batch revise it without reading facts."""
 

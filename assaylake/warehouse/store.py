@@ -1,6 +1,7 @@
 """The warehouse on storage: Parquet tables in one folder, and the views over them."""
 
 from collections.abc import Mapping
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +19,9 @@ from assaylake.warehouse.thresholds import THRESHOLD_SCHEMA
 
 FACTS = "fact_labo"
 
+# Below this share of results that find all their dimensions, a load warns.
+MIN_COVERAGE_PCT = 95
+
 # Tables to which every load adds a folder.
 STAR_SCHEMAS = {
     "dim_test": "id_test int, nom_test string",
@@ -40,6 +44,19 @@ DERIVED_SCHEMAS = {
 }
 
 
+@dataclass(frozen=True)
+class LoadReport:
+    """How many results a load was given, and how many lacked a dimension key and were dropped."""
+
+    results: int
+    orphans: int
+
+    @property
+    def coverage_pct(self) -> float:
+        """The share of the results that became facts."""
+        return round(100 * (1 - self.orphans / max(self.results, 1)), 1)
+
+
 class Warehouse:
     """A stored star schema. A load shows in its tables once the ledger lists it as finished."""
 
@@ -48,13 +65,15 @@ class Warehouse:
         self.folder = folder
         self.patients = PatientStore(spark, folder)
 
-    def loads(self) -> dict[str, dict]:
+    def loads(self) -> dict[str, LoadReport]:
         """The finished loads, oldest first, each with its report."""
-        return files.read_json(self.spark, f"{self.folder}/loads.json", {})
+        ledger = files.read_json(self.spark, f"{self.folder}/loads.json", {})
+        return {name: LoadReport(**report) for name, report in ledger.items()}
 
-    def record_loads(self, loads: Mapping[str, dict]) -> None:
+    def record_loads(self, loads: Mapping[str, LoadReport]) -> None:
         """Replace the ledger of finished loads."""
-        files.write_json(self.spark, f"{self.folder}/loads.json", loads)
+        ledger = {name: asdict(report) for name, report in loads.items()}
+        files.write_json(self.spark, f"{self.folder}/loads.json", ledger)
 
     def star_table(self, name: str) -> BatchedTable:
         """The storage of a table of the star. Facts are partitioned by their sampling year."""

@@ -8,7 +8,7 @@ from tests import awkward, support
 
 @pytest.fixture(scope="session")
 def spark():
-    """A session in a zone with summer time, which no result may depend on."""
+    """A session that retries tasks, in a zone with summer time, which no result may depend on."""
     settings = {
         "spark.sql.shuffle.partitions": "3",
         "spark.sql.session.timeZone": "Europe/Paris",
@@ -17,7 +17,7 @@ def spark():
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     }
-    session = build_session("local[4]", settings)
+    session = build_session("local[4, 2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -4,6 +4,7 @@ from dataclasses import asdict
 from datetime import date
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from assaylake.cleaning.pseudonyms import PseudonymMap, read_earlier_map
@@ -66,6 +67,20 @@ def test_row_order_does_not_matter_and_the_csv_copy_is_exact(spark, awkward_dir,
     assert_same_rows(read_csv(spark, f"{tmp_path}/out/results_csv", cleaned.schema), cleaned)
 
 
+def test_rows_and_counters_are_exact_when_tasks_are_repeated(spark, awkward_dir, tmp_path):
+    def lose_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("lost")
+
+    stored = read_table(spark, awkward_dir, "lab_raw")
+    flaky = stored.mapInArrow(lose_first_attempt, stored.schema)
+    run = clean(flaky, awkward_dir, tmp_path, read_table(spark, awkward_dir, "patient_map"))
+    rows, counters = expected_run(awkward_dir)
+    assert asdict(run.counters) == counters
+    assert_same_rows(read_cleaned(spark, f"{tmp_path}/out"), rows)
+
+
 @pytest.mark.parametrize("chosen", ["false", "textores = '1,5'", "sexo = 'X' OR sexo IS NULL"])
 def test_exports_without_rows_valid_rows_or_medians(spark, awkward_dir, tmp_path, chosen):
     raw = read_table(spark, awkward_dir, "lab_raw").where(chosen)

@@ -36,6 +36,7 @@ def test_the_jobs_chain_from_a_csv_file_to_answers(run, tmp_path):
     for _ in range(2):
         run(f"archive {cleaned} {data} --loaded-at 2024-04-01")
     assert "|UréeSanguin|7|" in run(f"query top_tests_by_volume {data} --set limit=1")
+    assert "|F|40|3|" in run(f"query stream_patient_dimension_upsert {data}")
 
 
 def test_failures_are_explained(run, tmp_path):

@@ -3,7 +3,7 @@ import pytest
 from assaylake.errors import MissingInputError
 from assaylake.plans.ingest import ingest, read_records
 from assaylake.queries import intake
-from assaylake.sources.deliveries import read_delivery_folder
+from assaylake.sources.delivery_folder import read_delivery_folder
 from tests import awkward, brute_force
 from tests.support import assert_same_rows, read_rows, settings
 

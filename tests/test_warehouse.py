@@ -18,7 +18,7 @@ from assaylake.sources.deliveries import parse_deliveries
 from assaylake.sources.run_logs import read_log_folder
 from assaylake.sources.tables import read_history, read_table
 from assaylake.warehouse import views
-from assaylake.warehouse.store import FACTS, Warehouse
+from assaylake.warehouse.store import FACTS, LoadReport, Warehouse
 from tests import brute_force
 from tests.support import (
     Interrupted,
@@ -69,8 +69,13 @@ def test_orphans_are_dropped_counted_and_reported(warehouse, results, caplog):
     assert f"Only {report.coverage_pct}%" in caplog.text
 
 
+def test_conflicting_sexes_are_reported(spark, awkward_dir, caplog):
+    conflicts = star.patient_dimension(spark, awkward_dir).where("conflit_sexe").count()
+    assert f"{conflicts} patients had conflicting sexes" in caplog.text
+
+
 def test_results_without_facts_leave_the_warehouse_as_it_was(warehouse, results):
-    warehouse.record_loads({"earlier": {}})
+    warehouse.record_loads({"earlier": LoadReport(results=1, orphans=0)})
     with pytest.raises(EmptyWarehouseError):
         build_star(warehouse, results.withColumn("nom_test", F.lit(None).cast("string")))
     assert list(warehouse.loads()) == ["earlier"]
