@@ -10,7 +10,7 @@ from assaylake.session import broadcast_limit, shuffle_partitions
 
 # Keys beyond the most frequent ones each hold less than 1 / HOT_KEYS of the rows.
 HOT_KEYS = 20_000
-_SALTS_PER_PARTITION = 4
+_SALTS_PER_PARTITION = 16
 
 
 def lookup(
@@ -23,9 +23,9 @@ def lookup(
 ) -> DataFrame:
     """Join `rows` to `table`, whose `key` is unique. `how` is left, inner, left_semi or left_anti.
 
-    The table is measured first. Within the session's broadcast threshold it is broadcast and the
-    rows stay where they are. Beyond it both sides are shuffled, and each frequent key is dealt out
-    over a number of tasks in proportion to its rows.
+    The table is measured first. Within the `broadcast_limit` it is broadcast and the rows stay
+    where they are. Beyond it both sides are shuffled, and each frequent key is dealt out over a
+    number of tasks in proportion to its rows.
 
     `scatter` names the columns whose hash does the dealing, by default all. It is no random draw,
     so a repeated task deals the same way; rows equal in all of them are left to adaptive

@@ -15,10 +15,12 @@ from pyspark.sql import SparkSession
 from assaylake.errors import AssayLakeError
 
 SHARED_FOLDER = "spark.checkpoint.dir"
-BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
+AUTO_BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
+BROADCAST_LIMIT = "spark.assaylake.broadcastLimit"
 ROWS_PER_TASK = "spark.assaylake.rowsPerTask"
 
 DEFAULT_ROWS_PER_TASK = 250_000
+TINY_TABLE_BYTES = 256 * 1024
 CONCURRENT_JOBS = 6
 
 DEFAULT_SETTINGS = {
@@ -65,13 +67,22 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK, str(DEFAULT_ROWS_PER_TASK)))
 
 
-def broadcast_limit(spark: SparkSession) -> int:
-    """The session's broadcast threshold in bytes; negative when broadcasts are turned off."""
-    setting = spark.conf.get(BROADCAST_LIMIT).strip().lower()
-    amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+def _byte_count(size: str) -> int:
+    amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", size.strip().lower()).groups()
     return int(amount) * 1024 ** "bkmgtp".index(unit or "b")
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The measured bytes up to which a table is broadcast.
+
+    By default this follows Spark's own threshold. Where that is turned off, out of distrust of
+    estimates, a table measured to be tiny is still broadcast.
+    """
+    if stated := spark.conf.get(BROADCAST_LIMIT, None):
+        return _byte_count(stated)
+    return max(_byte_count(spark.conf.get(AUTO_BROADCAST_LIMIT)), TINY_TABLE_BYTES)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that a shuffle starts with."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -2,7 +2,7 @@ import os
 
 import pytest
 
-from assaylake.session import BROADCAST_LIMIT, ROWS_PER_TASK, build_session
+from assaylake.session import ROWS_PER_TASK, build_session
 from tests import awkward, support
 
 
@@ -31,7 +31,7 @@ def as_if_large(spark):
 @pytest.fixture(params=["small", "large"])
 def either_size(request, spark):
     """Run a test with the plans for small tables, and with every group but the tiniest split."""
-    limits = {BROADCAST_LIMIT: -1, ROWS_PER_TASK: 4} if request.param == "large" else {}
+    limits = support.AS_IF_LARGE | {ROWS_PER_TASK: 4} if request.param == "large" else {}
     with support.settings(spark, limits):
         yield
 

@@ -11,11 +11,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
-from assaylake.session import BROADCAST_LIMIT, ROWS_PER_TASK
+from assaylake.session import AUTO_BROADCAST_LIMIT, BROADCAST_LIMIT, ROWS_PER_TASK
 from assaylake.sources.tables import SCHEMAS
 
 # Settings under which small tables take the plans meant for large ones.
-AS_IF_LARGE = {BROADCAST_LIMIT: -1, ROWS_PER_TASK: 24}
+AS_IF_LARGE = {AUTO_BROADCAST_LIMIT: -1, BROADCAST_LIMIT: -1, ROWS_PER_TASK: 24}
 
 ARROW_TYPES = {
     "bigint": pa.int64(),

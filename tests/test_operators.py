@@ -11,7 +11,12 @@ from assaylake.operators.distributions import describe, tally
 from assaylake.operators.joins import lookup
 from assaylake.operators.ordering import number_rows, with_running_totals, with_sliced_totals
 from assaylake.operators.sizing import measure, pin
-from assaylake.session import BROADCAST_LIMIT, broadcast_limit
+from assaylake.session import (
+    AUTO_BROADCAST_LIMIT,
+    BROADCAST_LIMIT,
+    TINY_TABLE_BYTES,
+    broadcast_limit,
+)
 from tests import brute_force
 from tests.support import assert_same_rows, plan_of, settings
 
@@ -24,9 +29,17 @@ def test_pin_and_measure_agree(spark):
     assert pin(frame.where("id > 2")).rows == 0
 
 
-@pytest.mark.parametrize(("setting", "limit"), [("-1", -1), ("10MB", 10 << 20), ("2048b", 2048)])
-def test_broadcast_limit_reads_sizes(spark, setting, limit):
-    with settings(spark, {BROADCAST_LIMIT: setting}):
+@pytest.mark.parametrize(
+    ("given", "limit"),
+    [
+        ({AUTO_BROADCAST_LIMIT: "20MB"}, 20 << 20),
+        ({AUTO_BROADCAST_LIMIT: -1}, TINY_TABLE_BYTES),
+        ({BROADCAST_LIMIT: "2048b"}, 2048),
+        ({BROADCAST_LIMIT: -1}, -1),
+    ],
+)
+def test_broadcast_limit_follows_the_settings(spark, given, limit):
+    with settings(spark, given):
         assert broadcast_limit(spark) == limit
 
 
