@@ -33,29 +33,41 @@ def with_running_totals(rows: DataFrame | Sized, order: Order, weights: Sequence
     slices = shuffle_partitions(spark)
     ranged = rows.frame.repartitionByRange(slices, *order)
     sliced = pin(ranged.withColumn("_slice", F.spark_partition_id())).frame
-    one_per_task = sliced.repartitionById(slices, "_slice")
-    return with_sliced_totals(one_per_task, [], "_slice", order, weights).drop("_slice")
+    one_row_per_slice = F.broadcast(_slice_offsets(sliced, [], "_slice", weights))
+    one_slice_per_task = sliced.repartitionById(slices, "_slice")
+    summed = _continue_from(one_row_per_slice, one_slice_per_task, ["_slice"], order, weights)
+    return summed.drop("_slice")
 
 
 def with_sliced_totals(
     rows: DataFrame, keys: Sequence[str], slice_id: str, order: Order, weights: Sequence[str]
 ) -> DataFrame:
-    """Running totals per group of `keys`, for rows that lie in slices ordered by `slice_id`.
+    """Running totals per group of `keys`, for rows that already lie in ordered slices."""
+    offsets = _slice_offsets(rows, keys, slice_id, weights)
+    return _continue_from(offsets, rows, [*keys, slice_id], order, weights)
 
-    Each slice is summed on its own; only the slices' totals meet, to give each its starting point.
-    """
+
+def _slice_offsets(
+    rows: DataFrame, keys: Sequence[str], slice_id: str, weights: Sequence[str]
+) -> DataFrame:
+    """Each slice's starting point and its group's total. Only the sums of slices meet here."""
     through = _so_far(keys, [slice_id])
     starts = {f"{name}_start": F.sum(name).over(through) - F.col(name) for name in weights}
-    totals = _sums(weights, "total", Window.partitionBy(*keys))
-    offsets = (
+    return (
         rows.groupBy(*keys, slice_id)
         .agg(*[F.sum(name).alias(name) for name in weights])
-        .withColumns(starts | totals)
+        .withColumns(starts | _sums(weights, "total", Window.partitionBy(*keys)))
         .drop(*weights)
     )
-    inside = rows.withColumns(_sums(weights, "inside", _so_far([*keys, slice_id], order)))
+
+
+def _continue_from(
+    offsets: DataFrame, rows: DataFrame, slice_key: list[str], order: Order, weights: Sequence[str]
+) -> DataFrame:
+    inside = rows.withColumns(_sums(weights, "inside", _so_far(slice_key, order)))
     running = [f"{name}_start + {name}_inside AS {name}_running" for name in weights]
-    return inside.join(offsets, [*keys, slice_id]).selectExpr(*rows.columns, *running, *totals)
+    totals = [f"{name}_total" for name in weights]
+    return inside.join(offsets, slice_key).selectExpr(*rows.columns, *running, *totals)
 
 
 def number_rows(rows: DataFrame | Sized, order: Order, name: str, after: int = 0) -> DataFrame:

@@ -78,8 +78,11 @@ def answer_questions(replies: DataFrame, dashboard: DataFrame, out_dir: str) ->
     replacing(dashboard, f"{out_dir}/dashboard").save()
     guarded = ReadOnlyDashboard(spark, lambda session: session.read.parquet(f"{out_dir}/dashboard"))
 
-    proposals, log_path = read_proposals(replies).toLocalIterator(), f"{out_dir}/log"
-    replacing(literal_table(spark, _LOG_SCHEMA), log_path).save(format="json")
+    nothing, log_path = literal_table(spark, _LOG_SCHEMA), f"{out_dir}/log"
+    replacing(nothing, log_path).save(format="json")
+    replacing(nothing, f"{out_dir}/results").partitionBy("question_id").save()
+
+    proposals = read_proposals(replies).toLocalIterator()
     while page := list(islice(proposals, _QUESTIONS_AT_ONCE)):
         lines = concurrently(spark, *[partial(_answer, guarded, row, out_dir) for row in page])
         literal_table(spark, _LOG_SCHEMA, lines).coalesce(1).write.json(log_path, mode="append")

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from assaylake.errors import AssayLakeError
+from assaylake.errors import AssayLakeError, MissingInputError
 from assaylake.operators.sizing import pin
 from assaylake.sources import files
 from assaylake.sources.tables import literal_table
@@ -36,9 +36,15 @@ def replacing(rows: DataFrame, path: str, partitions: str = "static") -> DataFra
     return rows.write.format("parquet").mode("overwrite").options(**options)
 
 
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether `replacing` has finished writing a table."""
+    return files.exists(spark, f"{path}/_SUCCESS")
+
+
 def read_complete(spark: SparkSession, path: str, schema: str, what: str) -> DataFrame:
-    """Read a table that `replacing` finished; stop if it is absent or was left half written."""
-    files.require(spark, f"{path}/_SUCCESS", what)
+    """Read a table; stop if it is absent or was left half written."""
+    if not is_complete(spark, path):
+        raise MissingInputError(f"Cannot find {what}, completely written, at {path}.")
     return spark.read.schema(schema).parquet(path)
 
 

@@ -4,17 +4,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assaylake.functions.clinical import SEVERE_LOW, has_status, is_severe
+from assaylake.operators.sizing import measure
+from assaylake.sources.stores import is_complete, read_complete, replacing
 from assaylake.streaming.job import StreamJob
 from assaylake.warehouse.patients import PatientStore
-from assaylake.warehouse.thresholds import exact_thresholds, grade
+from assaylake.warehouse.thresholds import THRESHOLD_SCHEMA, exact_thresholds, grade
 
 
 def severe_alerts(arriving: DataFrame, history: DataFrame, out_dir: str) -> StreamJob:
-    """Append an alert for each result beyond the severe thresholds of a fixed `history`.
+    """Append an alert for each result beyond the severe thresholds of the `history`.
 
-    The job has no state, and Spark's file sink writes each alert exactly once.
+    The thresholds are stored at the first start, so a restart grades by the same ones. The stream
+    has no state, and Spark's file sink writes each alert exactly once.
     """
-    graded = grade(arriving, exact_thresholds(history), census=history)
+    spark, learned = arriving.sparkSession, f"{out_dir}/thresholds"
+    if not is_complete(spark, learned):
+        replacing(exact_thresholds(history), learned).save()
+    thresholds = read_complete(spark, learned, THRESHOLD_SCHEMA, "the alert thresholds")
+    graded = grade(arriving, measure(thresholds), census=history)
     crossed = F.when(has_status(SEVERE_LOW), F.col("p5")).otherwise(F.col("p95")).alias("seuil")
     shown = "id_patient", "nom_test", "service", "date_prelevement", "valeur", "statut_clinique"
     alerts = graded.where(is_severe()).select(*shown, crossed)
@@ -22,7 +29,7 @@ def severe_alerts(arriving: DataFrame, history: DataFrame, out_dir: str) -> Stre
     return StreamJob(
         alerts.writeStream.format("parquet").option("path", path),
         out_dir,
-        lambda: arriving.sparkSession.read.schema(alerts.schema).parquet(path),
+        lambda: spark.read.schema(alerts.schema).parquet(path),
     )
 
 

@@ -11,7 +11,7 @@ from assaylake.operators.sizing import measure
 from assaylake.session import concurrently
 from assaylake.sources import files
 from assaylake.sources.run_logs import STEP_SCHEMA
-from assaylake.sources.stores import BatchedTable, read_complete, replacing
+from assaylake.sources.stores import BatchedTable, is_complete, read_complete, replacing
 from assaylake.sources.tables import SCHEMAS, literal_table
 from assaylake.warehouse import views
 from assaylake.warehouse.patients import PatientStore
@@ -83,7 +83,7 @@ class Warehouse:
     def has(self, name: str) -> bool:
         """Whether a table was built."""
         if name in DERIVED_SCHEMAS:
-            return files.exists(self.spark, f"{self.folder}/{name}/_SUCCESS")
+            return is_complete(self.spark, f"{self.folder}/{name}")
         return bool(self.loads()) and files.exists(self.spark, f"{self.folder}/{name}")
 
     def read(self, name: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from assaylake.cleaning.duplicates import keep_first
 from assaylake.cleaning.fields import is_valid, type_fields
+from assaylake.operators.ordering import number_rows
 from assaylake.operators.sizing import spread
 from assaylake.queries import activity, anomalies, intake
 from assaylake.sources.tables import read_history, read_table
@@ -57,6 +58,12 @@ def test_filters_pass_through_salted_joins(spark, awkward_dir, as_if_large):
     assert "EqualTo(service,URGENCE)" in plan_of(dashboard.where(F.col("service") == "URGENCE"))
 
 
+def test_numbering_many_rows_shuffles_their_slices_once(spark, as_if_large):
+    plan = plan_of(number_rows(spark.range(100), ["id"], "number"))
+    assert plan.count("shufflepartitionidpassthrough") == 1
+    assert "SortMergeJoin" not in plan
+
+
 def test_labels_are_scored_in_one_python_step_and_without_a_join(spark, sample_dir):
     scores = intake.label_similarity_scores(spark, sample_dir)
     assert operators(scores, "ArrowEvalPython") == 1

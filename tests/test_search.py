@@ -6,6 +6,7 @@ from assaylake.errors import RefusedStatementError
 from assaylake.queries import overview, star
 from assaylake.search.guard import ReadOnlyDashboard
 from assaylake.search.questions import translate_questions
+from assaylake.sources.csv_exports import write_csv
 from assaylake.sources.tables import read_history, read_table
 from tests.support import assert_same_rows, run_sql
 
@@ -101,10 +102,11 @@ def test_replies_run_fall_back_or_are_refused(spark, awkward_dir):
 
 
 def test_executed_questions_leave_their_rows_and_a_preview(spark, sample_dir, tmp_path):
+    write_csv(spark.range(1), f"{tmp_path}/results/question_id=-1")
     overview.guided_search_execute(spark, sample_dir, str(tmp_path))
     lines = b"".join(path.read_bytes() for path in tmp_path.glob("log/*.json")).splitlines()
     executed = [entry for entry in map(json.loads, lines) if entry["issue"] != "refused"]
-    assert 0 < len(executed) == len(list(tmp_path.glob("results/*"))) < len(lines)
+    assert 0 < len(executed) == len(list(tmp_path.glob("results/question_id=*"))) < len(lines)
     for entry in executed:
         rows = on_dashboard(sample_dir, entry["requete"]).num_rows
         parts = tmp_path.glob(f"results/question_id={entry['question_id']}/*.csv")

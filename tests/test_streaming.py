@@ -114,7 +114,7 @@ def test_upserted_tables_do_not_depend_on_the_batches(awkward_dir, feed, name, t
     assert_same_rows(states[-1], run_sql(awkward_dir, getattr(streams, f"{name.upper()}_SQL")))
 
 
-def test_alerts_are_appended_once(awkward_dir, feed):
+def test_alerts_are_appended_once_by_fixed_thresholds(spark, awkward_dir, feed, tmp_path):
     states = feed(
         streams.stream_severe_alerts,
         "lab_history",
@@ -122,3 +122,10 @@ def test_alerts_are_appended_once(awkward_dir, feed):
     )
     assert len(states[0]) < len(states[-1])
     assert_same_rows(states[-1], run_sql(awkward_dir, streams.STREAM_SEVERE_ALERTS_SQL))
+
+    extreme = read_rows(awkward_dir, "lab_history")[0] | {"nom_test": "Glucose", "valeur": 1e6}
+    backdated = [extreme | {"charge_le": datetime(2023, 1, 1)}] * 500
+    arrivals = [*backdated, extreme | {"charge_le": datetime(2025, 1, 1)}]
+    write_rows(tmp_path / "lab_history.parquet/last.parquet", "lab_history", arrivals)
+    alerts = streams.stream_severe_alerts(spark, str(tmp_path), f"{tmp_path}/out")
+    assert alerts.count() == len(states[-1]) + 1
