@@ -7,6 +7,7 @@ from assaylake.functions.arithmetic import mean_score, percent, round_half_up
 from assaylake.functions.calendar import in_year, month_name, sampling_periods
 from assaylake.operators.distributions import describe, tally
 from assaylake.operators.ordering import number_rows
+from assaylake.operators.sizing import pin
 from assaylake.warehouse.views import with_catalogue
 
 # 2^14 registers give a standard error of 0.8%.
@@ -98,12 +99,17 @@ def estimated_patients(results: DataFrame) -> DataFrame:
     """Estimated distinct patients per service and year, with totals in which null means all.
 
     One HyperLogLog sketch is built per service and year; the totals are unions of the sketches.
+    The overall total is there even without results, for which a cube has no rows.
     """
-    cells = results.groupBy("service", *sampling_periods("annee")).agg(
+    sketches = results.groupBy("service", *sampling_periods("annee")).agg(
         F.count("*").alias("n"),
         F.hll_sketch_agg(F.xxhash64("id_patient"), _SKETCH_BITS).alias("sketch"),
     )
-    return cells.cube("service", "annee").agg(
-        F.sum("n").alias("nb_analyses"),
+    figures = (
+        F.zeroifnull(F.sum("n")).alias("nb_analyses"),
         F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("nb_patients"),
     )
+    cells = pin(sketches)
+    if not cells.rows:
+        return cells.frame.agg(*figures).selectExpr("string(NULL) service", "int(NULL) annee", "*")
+    return cells.frame.cube("service", "annee").agg(*figures)

@@ -1,5 +1,7 @@
 """The views that the dashboard reads."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -54,9 +56,15 @@ def _listed(catalogue: DataFrame) -> DataFrame:
     return catalogue.select("nom_test", "categorie", "unite", coverage)
 
 
-def with_catalogue(rows: DataFrame, catalogue: DataFrame, **skew) -> DataFrame:
-    """Add `categorie`, `unite` and `couverture_catalogue`; `skew` is passed on to `lookup`."""
-    return lookup(rows, _listed(catalogue), "nom_test", **skew).fillna(_UNLISTED)
+def with_catalogue(
+    rows: DataFrame,
+    catalogue: DataFrame,
+    scatter: Sequence[str] | None = None,
+    census: DataFrame | None = None,
+) -> DataFrame:
+    """Add `categorie`, `unite` and `couverture_catalogue`; the options are those of `lookup`."""
+    joined = lookup(rows, _listed(catalogue), "nom_test", scatter=scatter, census=census)
+    return joined.fillna(_UNLISTED)
 
 
 def with_patient(facts: DataFrame, patients: DataFrame | Sized) -> DataFrame:

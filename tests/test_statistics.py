@@ -7,6 +7,8 @@ from collections import defaultdict
 import pytest
 
 from assaylake.queries import activity, star
+from assaylake.reports.activity import estimated_patients
+from assaylake.sources.tables import read_history
 from assaylake.warehouse.clipping import clipped_statistics
 from assaylake.warehouse.thresholds import LEVELS, approximate_thresholds
 from tests import brute_force
@@ -54,6 +56,11 @@ def test_estimated_patients(spark, request, folder):
     assert found == pytest.approx(expected, rel=0.05, abs=2)
 
 
+def test_an_empty_history_has_an_overall_total(spark, awkward_dir):
+    nothing = read_history(spark, awkward_dir).where("valeur IS NULL")
+    assert_same_rows(estimated_patients(nothing), [(None, None, 0, 0)])
+
+
 def test_clipped_statistics(spark, data_dir):
     tests = values_by_test(data_dir)
     expected = [(name, *brute_force.clipped(values)) for name, values in tests.items()]
