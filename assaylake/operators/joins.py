@@ -20,6 +20,7 @@ def lookup(
     how: str = "left",
     scatter: Sequence[str] | None = None,
     census: DataFrame | None = None,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Join `rows` to `table`, whose `key` is unique. `how` is left, inner, left_semi or left_anti.
 
@@ -30,13 +31,16 @@ def lookup(
     `scatter` names the columns whose hash does the dealing, by default all. It is no random draw,
     so a repeated task deals the same way; rows equal in all of them are left to adaptive
     execution, which splits their partition. `census` is a cheaper frame with the same frequent
-    keys, for when `rows` is costly to compute or is a stream.
+    keys, for when `rows` is costly to compute or is a stream. `counts` spares the counting: it
+    holds the key and its number of rows as `count`.
     """
     table = pin(table)
     if table.bytes <= broadcast_limit(rows.sparkSession):
         return rows.join(F.broadcast(table.frame), key, how)
 
-    hot = F.broadcast(_hot_keys(rows if census is None else census, key))
+    if counts is None:
+        counts = (rows if census is None else census).groupBy(key).count()
+    hot = F.broadcast(_hot_keys(counts, key))
 
     def with_salt_count(side: DataFrame) -> DataFrame:
         hashed = side.withColumn("_key_hash", F.xxhash64(key))
@@ -47,17 +51,17 @@ def lookup(
     every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
     dealt = with_salt_count(rows).withColumn("_salt", salt).drop("_salts")
     copied = with_salt_count(table.frame).withColumn("_salt", every_salt).drop("_salts")
-    return dealt.join(copied.hint("merge"), [key, "_salt"], how).drop("_salt")
+    return dealt.join(copied, [key, "_salt"], how).drop("_salt")
 
 
-def _hot_keys(rows: DataFrame, key: str) -> DataFrame:
+def _hot_keys(counts: DataFrame, key: str) -> DataFrame:
     """Hashes of the most frequent keys with their number of salts: HOT_KEYS short rows at most."""
-    budget = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    counts = rows.groupBy(F.xxhash64(key).alias("_key_hash")).count()
-    frequent = counts.orderBy(F.desc("count"), "_key_hash").limit(HOT_KEYS)
+    budget = _SALTS_PER_PARTITION * shuffle_partitions(counts.sparkSession)
+    hashed = counts.select(F.xxhash64(key).alias("_key_hash"), "count")
+    frequent = hashed.orderBy(F.desc("count"), "_key_hash").limit(HOT_KEYS)
     share = F.col("count") / F.sum("count").over(Window.partitionBy())
-    salts = F.ceil(share * budget).cast("int").alias("_salts")
-    return pin(frequent.select("_key_hash", salts)).frame
+    salted = frequent.withColumn("_salts", F.least(F.ceil(share * budget), "count").cast("int"))
+    return pin(salted.groupBy("_key_hash").agg(F.max("_salts").alias("_salts"))).frame
 
 
 def split_large_groups(rows: Sized, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:

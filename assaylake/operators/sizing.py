@@ -46,13 +46,24 @@ def group_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(F.lit(0), *keys)
 
 
+def _struct_bytes(prefix: str, fields: T.StructType) -> str:
+    parts = [_extra_bytes(f"{prefix}`{field.name}`", field.dataType) for field in fields]
+    return " + ".join([f"{_FIELD_BYTES * (len(fields) + 1)}L", *filter(None, parts)])
+
+
+def _extra_bytes(value: str, kind: T.DataType) -> str | None:
+    """SQL for the bytes that a value takes besides its field in the row."""
+    if isinstance(kind, _FIXED_WIDTH):
+        return None
+    if isinstance(kind, T.StructType):
+        return _struct_bytes(f"{value}.", kind)
+    if isinstance(kind, T.ArrayType) and isinstance(kind.elementType, _FIXED_WIDTH):
+        return f"{_FIELD_BYTES}L * (coalesce(array_size({value}), 0) + 2)"
+    return f"coalesce(octet_length(string({value})), 0)"
+
+
 def _size_metrics(frame: DataFrame) -> list[Column]:
-    lengths = [
-        f"coalesce(octet_length(string(`{field.name}`)), 0)"
-        for field in frame.schema
-        if not isinstance(field.dataType, _FIXED_WIDTH)
-    ]
-    row_bytes = " + ".join([f"{_FIELD_BYTES * (len(frame.columns) + 1)}L", *lengths])
+    row_bytes = _struct_bytes("", frame.schema)
     return [F.expr("count(*) AS rows"), F.expr(f"coalesce(sum({row_bytes}), 0) AS bytes")]
 
 

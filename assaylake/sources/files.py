@@ -33,6 +33,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.getFileStatus(location).isFile()
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The full URI of a path, which means the same on every machine."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
 def require(spark: SparkSession, path: str, what: str) -> str:
     """Return the path, or stop with a message that says what should have been there."""
     if not exists(spark, path):
