@@ -84,8 +84,8 @@ def train_toxicity_model(
     labels: DataFrame,
     label: str = "toxic",
     max_terms: int = 4_096,
-    lasso: float = 0.3,
-    ridge: float = 0.03,
+    lasso: float = 0.1,
+    ridge: float = 0.003,
     max_rows: int = SAMPLE_ROWS,
     max_bytes: int = SAMPLE_BYTES,
     seed: int = 0,
