@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from assaylake.operators.sizing import Sized, group_hash, pin
+from assaylake.operators.sizing import Sized, group_hash, pin, row_bytes
 from assaylake.session import broadcast_limit, shuffle_partitions
 
 # Keys beyond the most frequent ones each hold less than 1 / HOT_KEYS of the rows.
@@ -28,11 +28,12 @@ def lookup(
     where they are. Beyond it both sides are shuffled, and each frequent key is dealt out over a
     number of tasks in proportion to its rows.
 
-    `scatter` names the columns whose hash does the dealing, by default all. It is no random draw,
-    so a repeated task deals the same way; rows equal in all of them are left to adaptive
-    execution, which splits their partition. `census` is a cheaper frame with the same frequent
-    keys, for when `rows` is costly to compute or is a stream. `counts` spares the counting: it
-    holds the key and its number of rows as `count`.
+    `scatter` names the columns whose hash does the dealing, as far as the rows have them; by
+    default all. It is no random draw, so a repeated task deals the same way; rows equal in all of
+    them are left to adaptive execution, which splits their partition.
+
+    The frequent keys are taken from `counts`, which holds keys and their rows as `count`. Failing
+    that they are counted in `census`, a cheaper frame with the same keys, or else in the rows.
     """
     table = pin(table)
     if table.bytes <= broadcast_limit(rows.sparkSession):
@@ -47,13 +48,34 @@ def lookup(
         return hashed.join(hot, "_key_hash", "left").drop("_key_hash").fillna({"_salts": 1})
 
     salts = F.col("_salts")
-    salt = F.pmod(F.hash(*(scatter or rows.columns)), salts)
+    dealers = [name for name in scatter or () if name in rows.columns] or rows.columns
+    salt = F.pmod(F.hash(*dealers), salts)
     every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
     dealt = with_salt_count(rows).withColumn("_salt", salt).drop("_salts")
     copied = with_salt_count(table.frame).withColumn("_salt", every_salt).drop("_salts")
     return dealt.join(copied, [key, "_salt"], how).drop("_salt")
 
 
+def lookup_frequent_first(rows: DataFrame, table: Sized, key: str) -> DataFrame:
+    """A left join to a table in which few keys, going by its column `count`, cover most rows.
+
+    If the table is too large to broadcast, as many of its most frequent keys as fit still are, and
+    only the rows of the others are shuffled. The rows are read twice, so they should be stored or
+    come from a shuffle.
+    """
+    limit = broadcast_limit(rows.sparkSession)
+    if table.bytes <= limit:
+        return lookup(rows, table, key).drop("count")
+    order = F.desc("count"), key
+    so_far = F.sum(row_bytes(table.frame)).over(Window.orderBy(*order))
+    leading = table.frame.orderBy(*order).limit(HOT_KEYS).withColumn("_bytes", so_far)
+    frequent = F.broadcast(pin(leading.where(F.col("_bytes") <= limit).drop("_bytes")).frame)
+    rare = table.derive(lambda entries: entries.join(frequent, key, "left_anti"))
+    tried = rows.join(frequent, key, "left")
+    tail = lookup(tried.where("count IS NULL").select(*rows.columns), rare, key, counts=rare.frame)
+    return tried.where("count IS NOT NULL").unionByName(tail).drop("count")
+
+
 def _hot_keys(counts: DataFrame, key: str) -> DataFrame:
     """Hashes of the most frequent keys with their number of salts: HOT_KEYS short rows at most."""
     budget = _SALTS_PER_PARTITION * shuffle_partitions(counts.sparkSession)

@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import uuid
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from assaylake.session import rows_per_task, shared_folder, shuffle_partitions
+from assaylake.sources.files import scratch_folder
 
 _FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
 _FIELD_BYTES = 8
 
+_scratch: ContextVar[str | None] = ContextVar("scratch", default=None)
+
 
 @dataclass(frozen=True)
 class Sized:
@@ -62,9 +68,16 @@ def _extra_bytes(value: str, kind: T.DataType) -> str | None:
     return f"coalesce(octet_length(string({value})), 0)"
 
 
-def _size_metrics(frame: DataFrame) -> list[Column]:
-    row_bytes = _struct_bytes("", frame.schema)
-    return [F.expr("count(*) AS rows"), F.expr(f"coalesce(sum({row_bytes}), 0) AS bytes")]
+def row_bytes(frame: DataFrame) -> Column:
+    """The size of each of the frame's rows in memory."""
+    return F.expr(_struct_bytes("", frame.schema))
+
+
+def size_metrics(frame: DataFrame) -> list[Column]:
+    """Aggregates that give a frame's `rows` and `bytes`."""
+    return [
+        F.count("*").alias("rows"), F.coalesce(F.sum(row_bytes(frame)), F.lit(0)).alias("bytes")
+    ]
 
 
 def pin(frame: DataFrame | Sized) -> Sized:
@@ -74,15 +87,33 @@ def pin(frame: DataFrame | Sized) -> Sized:
     """
     if isinstance(frame, Sized):
         return frame
-    shared_folder(frame.sparkSession)
-    size = Observation()
-    pinned = frame.observe(size, *_size_metrics(frame)).checkpoint()
-    return Sized(pinned, **size.get)
+    spark, size = frame.sparkSession, Observation()
+    observed = frame.observe(size, *size_metrics(frame))
+    if folder := _scratch.get():
+        path = f"{folder}/{uuid.uuid4().hex}"
+        observed.write.parquet(path)
+        return Sized(spark.read.schema(frame.schema).parquet(path), **size.get)
+    shared_folder(spark)
+    return Sized(observed.checkpoint(), **size.get)
+
+
+@contextmanager
+def temporary_pins(spark: SparkSession) -> Iterator[None]:
+    """Keep what is pinned within the block only until the block ends, well or badly.
+
+    This is for rows that identify patients: checkpoints stay until garbage happens to be collected.
+    """
+    with scratch_folder(spark) as folder:
+        outer = _scratch.set(folder)
+        try:
+            yield
+        finally:
+            _scratch.reset(outer)
 
 
 def measure(stored: DataFrame) -> Sized:
     """Measure a frame that is already stored, without copying it."""
-    return Sized(stored, **stored.agg(*_size_metrics(stored)).first().asDict())
+    return Sized(stored, **stored.agg(*size_metrics(stored)).first().asDict())
 
 
 def spread(scan: DataFrame, key: str) -> DataFrame:

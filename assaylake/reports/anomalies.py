@@ -8,7 +8,8 @@ from assaylake.functions.arithmetic import mean_score, percent, share_of_all
 from assaylake.functions.calendar import sampling_day
 from assaylake.functions.clinical import has_status, is_severe
 from assaylake.operators.joins import lookup
-from assaylake.operators.sizing import pin
+from assaylake.operators.sizing import measure
+from assaylake.sources.tables import RESULT_SCATTER
 from assaylake.warehouse.thresholds import graded_results, graded_values
 from assaylake.warehouse.views import with_catalogue
 
@@ -27,7 +28,7 @@ def status_shares(
 ) -> DataFrame:
     """Results per clinical status in business order; with a catalogue, of its tests alone."""
     if catalogue is not None:
-        results = lookup(results, catalogue, "nom_test", "left_semi", scatter=["valeur"])
+        results = lookup(results, measure(catalogue), "nom_test", "left_semi", RESULT_SCATTER)
     statuses = graded_values(results).groupBy("statut_clinique").agg(F.sum("n").alias("nb_cas"))
     return statuses.select(
         "statut_clinique",
@@ -39,12 +40,12 @@ def status_shares(
 
 def rates_by_category(results: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Severe, borderline and normal results of each catalogue category, worst rate first."""
-    categories = pin(catalogue.select("nom_test", "categorie"))
-    listed = lookup(results, categories, "nom_test", "left_semi", scatter=["valeur"])
+    categories = measure(catalogue.select("nom_test", "categorie"))
+    listed = lookup(results, categories, "nom_test", "left_semi", scatter=RESULT_SCATTER)
     severe = _results_where(is_severe())
     borderline = has_status(clinical.BORDERLINE_LOW, clinical.BORDERLINE_HIGH)
     return (
-        lookup(graded_values(listed), categories, "nom_test", scatter=["valeur"])
+        lookup(graded_values(listed), categories, "nom_test", scatter=RESULT_SCATTER)
         .groupBy("categorie")
         .agg(
             severe.alias("anomalies_severes"),
@@ -59,7 +60,7 @@ def rates_by_category(results: DataFrame, catalogue: DataFrame) -> DataFrame:
 def quality_by_category(results: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Volume, mean quality score and severe results of every category, best score first."""
     return (
-        with_catalogue(graded_results(results), catalogue, scatter=["valeur"], census=results)
+        with_catalogue(graded_results(results), catalogue, scatter=RESULT_SCATTER, census=results)
         .groupBy("categorie")
         .agg(
             F.count("*").alias("nb_analyses"),

@@ -9,7 +9,8 @@ from assaylake.functions.clinical import is_severe
 from assaylake.operators.distributions import describe, tally
 from assaylake.operators.joins import lookup
 from assaylake.operators.ordering import with_running_totals
-from assaylake.operators.sizing import pin
+from assaylake.operators.sizing import measure, pin
+from assaylake.sources.tables import RESULT_SCATTER
 from assaylake.warehouse.thresholds import LEVELS, exact_thresholds, grade, thresholds_from_counts
 from assaylake.warehouse.views import CATALOGUED, UNCATALOGUED, with_catalogue
 
@@ -18,8 +19,8 @@ _SUMMARY_LEVELS = {name: LEVELS[name] for name in ("p5", "mediane", "p95")}
 
 def _described_tests(results: DataFrame, catalogue: DataFrame) -> DataFrame:
     """The catalogue's entries that have results, with their thresholds."""
-    listed = pin(catalogue)
-    measured = lookup(results, listed, "nom_test", "left_semi", scatter=["valeur"])
+    listed = measure(catalogue)
+    measured = lookup(results, listed, "nom_test", "left_semi", scatter=RESULT_SCATTER)
     return exact_thresholds(measured).join(listed.frame, "nom_test")
 
 
@@ -87,7 +88,7 @@ def quarterly_audit(results: DataFrame, catalogue: DataFrame) -> DataFrame:
 
 def candidates(results: DataFrame, catalogue: DataFrame) -> DataFrame:
     """The uncatalogued tests by volume, with the coverage reached by adding them in that order."""
-    outside = lookup(results, catalogue, "nom_test", "left_anti", scatter=["id_patient", "service"])
+    outside = lookup(results, measure(catalogue), "nom_test", "left_anti", RESULT_SCATTER)
     tests = outside.groupBy("nom_test").agg(
         F.lit(1).alias("test"),
         F.count("*").alias("volume"),

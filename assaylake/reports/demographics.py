@@ -48,7 +48,7 @@ def largest_service_bands(results: DataFrame, limit: int = 20) -> DataFrame:
 
 def men_and_women_by_category(results: DataFrame, catalogue: DataFrame) -> DataFrame:
     """The analyses of men and of women in each test category."""
-    categorised = with_catalogue(results, catalogue, scatter=["id_patient"])
+    categorised = with_catalogue(results, catalogue)
     sexes = patient_sexes(results).where("sexe IN ('M', 'F')")
     return (
         tally(categorised, "id_patient", "categorie")

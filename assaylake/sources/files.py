@@ -2,13 +2,15 @@
 
 import json
 import uuid
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from typing import Any
 
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 from assaylake.errors import MissingInputError
+from assaylake.session import new_workspace
 
 
 def _java(spark: SparkSession, class_name: str) -> JavaClass:
@@ -59,6 +61,33 @@ def names_in(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in statuses]
 
 
+def walk(spark: SparkSession, path: str) -> Iterator[tuple[str, str, int, int]]:
+    """The path, URI, size and modification time in milliseconds of every file under a path.
+
+    Unlike Spark's file sources, this also finds empty files and names that start with '_' or '.'.
+    """
+    system, location = _locate(spark, path)
+    for status in system.listStatus(location):
+        entry = status.getPath()
+        if status.isDirectory():
+            yield from walk(spark, entry.toString())
+        else:
+            uri = entry.toUri().toASCIIString()
+            yield entry.toString(), uri, status.getLen(), status.getModificationTime()
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """Make a new folder that all executors reach, and remove it when the block ends."""
+    folder = new_workspace(spark, "scratch")
+    system, location = _locate(spark, folder)
+    system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        system.delete(location, True)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small UTF-8 file. Readers see the old content or the new, never a part."""
     system, target = _locate(spark, path)

@@ -9,33 +9,43 @@ from pyspark.sql.types import StructType
 
 from assaylake.sources import files
 
+_RESULT_FIELDS = (
+    "id_patient string, sexe string, age double, nom_test string, valeur double, "
+    "service string, date_prelevement timestamp_ntz, valeur_originale string, "
+    "score_qualite double, charge_le timestamp_ntz"
+)
 SCHEMAS = {
     "lab_raw": (
         "ligne_id bigint, numorden string, sexo string, edad string, nombre string, "
         "textores string, nombre2 string, date_texte string, recu_le timestamp_ntz"
     ),
     "lab_files": "fichier_id bigint, nom_fichier string, recu_le timestamp_ntz, contenu binary",
-    "lab_history": (
-        "id_patient string, sexe string, age double, nom_test string, valeur double, "
-        "service string, date_prelevement timestamp_ntz, valeur_originale string, "
-        "score_qualite double, charge_le timestamp_ntz"
-    ),
+    "lab_history": _RESULT_FIELDS,
+    "lab_archive": f"resultat_id bigint, {_RESULT_FIELDS}, unite_saisie string",
     "patient_map": "id_source string, id_patient string",
     "test_catalogue": "nom_test string, categorie string, unite string, rang bigint",
     "run_logs": "nom_fichier string, contenu string",
     "guided_replies": "question_id bigint, question string, reponse string",
+    "user_questions": "question_id bigint, question string",
     "label_reviews": "revue_id bigint, libelle string, verdict string, revu_le timestamp_ntz",
 }
 
+# What tells the results of one test or one patient apart, in any of their forms. Joins salt on it.
+RESULT_SCATTER = ("id_patient", "date_prelevement", "date_full", "id_date", "valeur")
+
 
 def _path(spark: SparkSession, data_dir: str, name: str) -> str:
     return files.require(spark, f"{data_dir}/{name}.parquet", f"the table {name}")
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table with its declared schema, and without any partition columns."""
-    columns = [field.split()[0] for field in SCHEMAS[name].split(",")]
-    return spark.read.schema(SCHEMAS[name]).parquet(_path(spark, data_dir, name)).select(*columns)
+def read_table(spark: SparkSession, data_dir: str, name: str, *optional_fields: str) -> DataFrame:
+    """Read an input table with its declared schema, and without any partition columns.
+
+    An optional field, such as "note string", is null in the files that lack it.
+    """
+    schema = ", ".join([SCHEMAS[name], *optional_fields])
+    columns = [field.split()[0] for field in schema.split(",")]
+    return spark.read.schema(schema).parquet(_path(spark, data_dir, name)).select(*columns)
 
 
 def read_history(spark: SparkSession, data_dir: str) -> DataFrame:

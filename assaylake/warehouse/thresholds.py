@@ -11,6 +11,7 @@ from assaylake.functions.clinical import clinical_status, z_score
 from assaylake.operators.distributions import describe, tally
 from assaylake.operators.joins import lookup
 from assaylake.operators.sizing import Sized, pin
+from assaylake.sources.tables import RESULT_SCATTER
 
 # The percentiles kept for every test, and the decimals to which thresholds are rounded.
 LEVELS = {"p5": 0.05, "p10": 0.10, "q1": 0.25, "mediane": 0.5, "q3": 0.75, "p90": 0.90, "p95": 0.95}
@@ -49,11 +50,11 @@ def approximate_thresholds(results: DataFrame, rank_error: float = 0.0005) -> Da
     return per_test.select("nom_test", *estimates, "nb_mesures")
 
 
-def grade(
-    rows: DataFrame, thresholds: DataFrame | Sized, census: DataFrame | None = None
-) -> DataFrame:
+def grade(rows: DataFrame, thresholds: DataFrame | Sized) -> DataFrame:
     """Add the thresholds of each row's test, its `statut_clinique` and its `z_score`."""
-    joined = lookup(rows, thresholds, "nom_test", scatter=["valeur"], census=census)
+    thresholds = pin(thresholds)
+    counts = thresholds.frame.selectExpr("nom_test", "nb_mesures AS count").dropna()
+    joined = lookup(rows, thresholds, "nom_test", scatter=RESULT_SCATTER, counts=counts)
     return joined.withColumns({"statut_clinique": clinical_status(), "z_score": z_score()})
 
 

@@ -1,7 +1,5 @@
 """The views that the dashboard reads."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,9 +7,10 @@ from assaylake.functions.arithmetic import mean_score, percent
 from assaylake.functions.calendar import calendar_columns, sampling_day
 from assaylake.functions.clinical import age_band
 from assaylake.operators.joins import lookup
-from assaylake.operators.sizing import Sized, pin, spread
+from assaylake.operators.sizing import Sized, measure, pin, spread
 from assaylake.session import concurrently
 from assaylake.sources.catalogue import ARBITRARY_UNIT
+from assaylake.sources.tables import RESULT_SCATTER
 from assaylake.warehouse.patients import patient_members
 from assaylake.warehouse.thresholds import exact_thresholds, grade
 
@@ -57,37 +56,37 @@ def _listed(catalogue: DataFrame) -> DataFrame:
 
 
 def with_catalogue(
-    rows: DataFrame,
-    catalogue: DataFrame,
-    scatter: Sequence[str] | None = None,
-    census: DataFrame | None = None,
+    rows: DataFrame, catalogue: DataFrame, census: DataFrame | None = None
 ) -> DataFrame:
-    """Add `categorie`, `unite` and `couverture_catalogue`; the options are those of `lookup`."""
-    joined = lookup(rows, _listed(catalogue), "nom_test", scatter=scatter, census=census)
-    return joined.fillna(_UNLISTED)
+    """Add `categorie`, `unite` and `couverture_catalogue`; `census` is that of `lookup`."""
+    listed = measure(_listed(catalogue))
+    return lookup(rows, listed, "nom_test", scatter=RESULT_SCATTER, census=census).fillna(_UNLISTED)
 
 
 def with_patient(facts: DataFrame, patients: DataFrame | Sized) -> DataFrame:
-    """Add the patient's `sexe`, `age` and `tranche_age`."""
-    joined = lookup(facts, patients, "id_patient", scatter=["valeur"])
-    return joined.withColumn("tranche_age", age_band())
+    """Add `sexe`, `age` and `tranche_age` from the patient dimension."""
+    shown = pin(patients).derive(
+        lambda rows: rows.selectExpr("id_patient", "sexe", "age", "nb_analyses AS count")
+    )
+    joined = lookup(facts, shown, "id_patient", scatter=RESULT_SCATTER, counts=shown.frame)
+    return joined.drop("count").withColumn("tranche_age", age_band())
 
 
 def base_view(results: DataFrame) -> DataFrame:
     """V_DASHBOARD_BASE straight from cleaned results, which spares the joins on surrogate ids."""
-    patients = patient_members(results).select("id_patient", "sexe", "age")
+    patients = patient_members(results).select("id_patient", "sexe", "age", "nb_analyses")
     dated = with_patient(spread(results.drop("sexe", "age"), "date_prelevement"), patients)
     return dated.withColumns(calendar_columns(sampling_day())).select(*BASE_COLUMNS)
 
 
 def describe_tests(catalogue: DataFrame, thresholds: DataFrame) -> Sized:
     """All that the dashboard shows about a test, so that one join brings it to the results."""
-    return pin(thresholds.join(_listed(catalogue), "nom_test", "full"))
+    return pin(thresholds.join(_listed(catalogue), "nom_test", "left"))
 
 
-def enrich(base: DataFrame, tests: Sized, census: DataFrame) -> DataFrame:
-    """V_DASHBOARD from the base view; `census` is a cheap frame with the same `nom_test` values."""
-    graded = grade(base, tests, census).fillna(_UNLISTED)
+def enrich(base: DataFrame, tests: Sized) -> DataFrame:
+    """V_DASHBOARD from the base view and the result of `describe_tests`."""
+    graded = grade(base, tests).fillna(_UNLISTED)
     return graded.withColumnsRenamed(THRESHOLD_NAMES).select(*DASHBOARD_COLUMNS)
 
 
@@ -98,7 +97,7 @@ def dashboard_view(results: DataFrame, catalogue: DataFrame) -> DataFrame:
         lambda: base_view(results),
         lambda: describe_tests(catalogue, exact_thresholds(results)),
     )
-    return enrich(base, tests, census=results)
+    return enrich(base, tests)
 
 
 def quality_view(facts: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from assaylake.operators.components import connected_components
 from assaylake.operators.distributions import describe, tally
-from assaylake.operators.joins import lookup
+from assaylake.operators.joins import lookup, lookup_frequent_first
 from assaylake.operators.ordering import number_rows, with_running_totals, with_sliced_totals
 from assaylake.operators.sizing import measure, pin
 from assaylake.session import (
@@ -54,7 +54,7 @@ def test_lookup_is_a_plain_join(spark, either_size, how):
 def test_lookup_broadcasts_by_bytes_not_rows(spark):
     rows = spark.range(10)
     heavy = spark.range(3).withColumn("text", F.repeat(F.lit("x"), 50_000))
-    with settings(spark, {BROADCAST_LIMIT: "100kb"}):
+    with settings(spark, {BROADCAST_LIMIT: "100kb", AUTO_BROADCAST_LIMIT: -1}):
         assert "SortMergeJoin" not in plan_of(lookup(rows, spark.range(1000), "id"))
         assert "SortMergeJoin" in plan_of(lookup(rows, heavy, "id"))
 
@@ -68,6 +68,17 @@ def test_lookup_deals_a_hot_key_over_many_tasks(spark, as_if_large):
     assert sum(sizes) == 30_000 and max(sizes) < 30_000 / 8
 
 
+def test_only_the_rows_of_rare_keys_are_shuffled(spark):
+    rows = spark.range(1_000, numPartitions=1).selectExpr(
+        "if(id % 10 = 0, id, id % 3) AS key", "id"
+    )
+    table = pin(rows.groupBy("key").count().where("key != 990").selectExpr("*", "-key AS value"))
+    with settings(spark, {BROADCAST_LIMIT: 200, AUTO_BROADCAST_LIMIT: -1}):
+        joined = lookup_frequent_first(rows, table, "key")
+        assert_same_rows(joined, rows.join(table.frame.drop("count"), "key", "left"))
+        assert joined.where(F.spark_partition_id() == 0).count() > 900
+
+
 def test_running_totals_follow_the_order(spark, either_size):
     weights = random.Random(0).sample(range(100), 40)
     found = with_running_totals(spark.createDataFrame([(w,) for w in weights], ["w"]), ["w"], ["w"])

@@ -11,6 +11,7 @@ from assaylake.operators.ordering import number_rows
 from assaylake.operators.sizing import spread
 from assaylake.queries import activity, anomalies, intake
 from assaylake.sources.tables import read_history, read_table
+from assaylake.warehouse.thresholds import graded_results
 from assaylake.warehouse.views import dashboard_view
 from tests.support import plan_of, settings
 
@@ -64,7 +65,16 @@ def test_numbering_many_rows_shuffles_their_slices_once(spark, as_if_large):
     assert "SortMergeJoin" not in plan
 
 
-def test_labels_are_scored_in_one_python_step_and_without_a_join(spark, sample_dir):
+def test_labels_are_scored_in_one_python_step_and_without_a_cross_join(spark, sample_dir):
     scores = intake.label_similarity_scores(spark, sample_dir)
     assert operators(scores, "ArrowEvalPython") == 1
-    assert "Join" not in plan_of(scores)
+    assert not re.search("Cartesian|NestedLoop|SortMergeJoin", plan_of(scores))
+
+
+def test_a_constant_test_is_graded_by_many_tasks(spark, as_if_large):
+    results = spark.range(8_000).selectExpr(
+        "'Okat' AS nom_test", "1D AS valeur", "id % 500 AS id_patient"
+    )
+    with settings(spark, {"spark.sql.shuffle.partitions": 8, "spark.sql.adaptive.enabled": False}):
+        tasks = graded_results(results).groupBy(F.spark_partition_id()).count().collect()
+    assert max(task["count"] for task in tasks) < 8_000 / 3
