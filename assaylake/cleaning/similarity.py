@@ -8,10 +8,10 @@ best comparison counts. Case and accents matter.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from assaylake.errors import AssayLakeError
 from assaylake.functions.subsequence import subsequence_ratio
 from assaylake.functions.text import words
-from assaylake.operators.sizing import Sized, computed_once, pin
+from assaylake.operators.joins import lookup
+from assaylake.operators.sizing import Sized, computed_once, measure, pin
 
 # Length ratios from which texts count as unlike and far apart, and the discounts.
 UNLIKE_LENGTHS = 1.5
@@ -20,29 +20,34 @@ REORDERED_WEIGHT = 0.95
 CONTAINED_WEIGHT = 0.9
 DISTANT_CONTAINED_WEIGHT = 0.6
 
-MAX_CATALOGUE_NAMES = 10_000
-_LABELS_PER_TASK = 600
-
-
-def _catalogue_names(catalogue: DataFrame) -> list[str]:
-    first = catalogue.orderBy("rang").limit(MAX_CATALOGUE_NAMES + 1).select("nom_test").collect()
-    if len(first) > MAX_CATALOGUE_NAMES:
-        raise AssayLakeError(f"Label matching takes a catalogue of {MAX_CATALOGUE_NAMES} at most.")
-    return [row.nom_test for row in first]
+_LABELS_PER_TASK = 2_000
+_NAMES_PER_BLOCK = 256
 
 
 def _phrase(word_list: Column | str) -> Column:
     return F.array_join(word_list, " ")
 
 
+def _with_names(labels: Sized, catalogue: DataFrame) -> DataFrame:
+    """Each label once for every block of the catalogue, with the `names` of that block."""
+    listed = measure(catalogue.select("rang", "nom_test"))
+    blocks = listed.rows // _NAMES_PER_BLOCK + 1
+    block = F.pmod(F.hash("nom_test"), F.lit(blocks)).alias("block")
+    names = F.collect_list(F.struct("rang", "nom_test")).alias("names")
+    packed = listed.derive(lambda tests: tests.groupBy(block).agg(names))
+    copies = labels.frame.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    tasks = labels.tasks(_LABELS_PER_TASK // blocks + 1)
+    dealt = copies.repartition(tasks, F.xxhash64("libelle", "block"))
+    return lookup(dealt, packed, "block", "inner", census=listed.frame.select(block))
+
+
 def _pairs(labels: Sized, catalogue: DataFrame) -> DataFrame:
-    """Each label beside each name, with what the comparisons need. The names ride in the plan."""
-    names = F.lit(_catalogue_names(catalogue)).cast("array<string>")
+    """Each label beside each name, with what the comparisons need."""
     lengths = F.length("libelle"), F.length("nom_test")
     pairs = (
-        labels.frame.repartition(labels.tasks(_LABELS_PER_TASK), F.xxhash64("libelle"))
+        _with_names(labels, catalogue)
         .withColumn("label_words", F.sort_array(words("libelle")))
-        .select("*", F.posexplode(names).alias("rang", "nom_test"))
+        .select("libelle", "label_words", F.inline("names"))
         .withColumn("name_words", F.sort_array(words("nom_test")))
         .withColumn("shared_words", F.array_intersect("label_words", "name_words"))
         .withColumn("length_ratio", F.try_divide(F.greatest(*lengths), F.least(*lengths)))

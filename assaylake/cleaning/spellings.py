@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from assaylake.functions.subsequence import deletion_hashes
 from assaylake.functions.text import stripped
 from assaylake.operators.components import connected_components
 from assaylake.operators.distributions import tally
@@ -19,21 +20,26 @@ def _links(spellings: DataFrame) -> DataFrame:
     Each spelling is filed under what remains of it when one character is taken out. Spellings
     with the same remainder at the same position differ by a substitution and are tied to the
     first of them, not to each other. A remainder that is itself a spelling is a deletion.
-    Remainders travel as digests, so long labels add no weight to the shuffle.
+    Remainders are never built: they travel as hashes, and each link is verified on its spellings.
     """
     linked = spread(spellings, "id").where(F.length("libelle") >= SHORTEST_LINKED)
-    positions = linked.selectExpr("id", "libelle", "explode(sequence(1, length(libelle))) AS at")
-    remainder = "unhex(sha2(overlay(libelle PLACING '' FROM at FOR 1), 256)) AS digest"
-    filed = positions.selectExpr("id", "at", remainder)
-    whole = linked.selectExpr("id AS shorter", "unhex(sha2(libelle, 256)) AS digest")
+    hashes = F.posexplode_outer(deletion_hashes(F.col("libelle"))).alias("at", "digest")
+    filed = pin(linked.select("id", hashes)).frame
+    whole = filed.where("at = 0").selectExpr("id AS shorter", "digest")
 
     # One such list holds a spelling per character of the alphabet at most.
-    alike = filed.groupBy("digest", "at").agg(F.collect_list("id").alias("ids"))
+    alike = filed.where("at > 0").groupBy("digest", "at").agg(F.collect_list("id").alias("ids"))
     members = F.array_compact(F.array_append("ids", F.col("shorter")))
     links = alike.join(whole, "digest", "left").select(
-        F.array_min("ids").alias("first"), F.explode(members).alias("other")
+        "at", F.array_min("ids").alias("first"), F.explode(members).alias("other")
     )
-    return links.where("first != other")
+    links = links.where("first != other").groupBy("first", "other").agg(F.min("at").alias("at"))
+    for end in ("first", "other"):
+        links = links.join(spellings.selectExpr(f"id AS {end}", f"libelle AS {end}_text"), end)
+    first_rest, other_rest = (
+        F.overlay(text, F.lit(""), "at", 1) for text in ("first_text", "other_text")
+    )
+    return links.where(first_rest.isin(other_rest, F.col("other_text"))).select("first", "other")
 
 
 def spelling_families(named: DataFrame) -> DataFrame:

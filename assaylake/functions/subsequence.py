@@ -1,13 +1,15 @@
-"""Similarity by longest common subsequence, for which Spark has no built-in function.
+"""Functions on the subsequences of texts that Spark lacks, computed for whole batches in NumPy.
 
-The length is found with the bit-vector recurrence of Crochemore, Iliopoulos, Pinzon and Reid
-(2001), in one integer step per character of the longer text.
+The longest common subsequence is found with the bit-vector recurrence of Crochemore, Iliopoulos,
+Pinzon and Reid (2001). Each of its steps advances all pairs of a batch by one character.
 """
 
 import sys
-from collections.abc import Iterator
+from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,47 +17,121 @@ from pyspark.sql import functions as F
 # The helpers travel with the query, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-
-def _stretches(short: str, long: str) -> Iterator[str]:
-    """The parts of `long` that `short` covers as it slides in, along and out.
-
-    A part that opens (or, sliding in, closes) on a foreign character cannot beat its neighbour.
-    """
-    yield from (long[:end] for end in range(1, len(short)) if long[end - 1] in short)
-    yield from (long[at : at + len(short)] for at, first in enumerate(long) if first in short)
-
-
-def _best_ratio(short: str, long: str, sliding: bool) -> float:
-    places: dict[str, int] = {}
-    for position, character in enumerate(short):
-        places[character] = places.get(character, 0) | 1 << position
-    everything = (1 << len(short)) - 1
-    best = 0.0
-    for stretch in _stretches(short, long) if sliding else [long]:
-        unmatched = everything
-        for character in stretch:
-            if hits := unmatched & places.get(character, 0):
-                unmatched = ((unmatched + hits) | (unmatched - hits)) & everything
-        if common := len(short) - unmatched.bit_count():
-            best = max(best, 200 * common / (len(short) + len(stretch)))
+_WORD_BITS = 64
+_HASH_BASE = 0x9E3779B97F4A7C15
+
+
+class _Spans(NamedTuple):
+    """Stretches of an array."""
+
+    starts: np.ndarray
+    lengths: np.ndarray
+
+    @classmethod
+    def end_to_end(cls, lengths: np.ndarray) -> "_Spans":
+        return cls(np.cumsum(lengths) - lengths, lengths)
+
+    def chosen(self, which: np.ndarray) -> "_Spans":
+        return _Spans(self.starts[which], self.lengths[which])
+
+    def cells(self) -> tuple[np.ndarray, np.ndarray]:
+        """For every element of every stretch: the stretch, and the place within it."""
+        owners = np.repeat(np.arange(len(self.lengths)), self.lengths)
+        return owners, np.arange(len(owners)) - _Spans.end_to_end(self.lengths).starts[owners]
+
+
+def _code_points(texts: pa.Array) -> tuple[np.ndarray, _Spans]:
+    joined = pc.binary_join(
+        pa.ListArray.from_arrays([0, len(texts)], texts), pa.scalar("", texts.type)
+    )
+    points = np.frombuffer(joined[0].as_py().encode("utf-32-le"), "<u4")
+    return points, _Spans.end_to_end(pc.utf8_length(texts).to_numpy().astype(np.int64))
+
+
+def _still_running(lengths: np.ndarray) -> enumerate:
+    """For each step, how many of the descending lengths exceed it."""
+    return enumerate(np.searchsorted(-lengths, -np.arange(lengths.max(initial=0))).tolist())
+
+
+def _best_ratios(
+    points: np.ndarray, short: _Spans, long: _Spans, sliding: bool, bits: type
+) -> np.ndarray:
+    """The ratios of pairs that come in descending length of their `short` text."""
+    pairs, places = long.cells()
+    characters, patterns = points[long.starts[pairs] + places], short.chosen(pairs)
+    masks = np.zeros(len(pairs), bits)
+    for step, count in _still_running(patterns.lengths):
+        masks[:count][points[patterns.starts[:count] + step] == characters[:count]] |= 1 << step
+
+    owners, parts = np.arange(len(long.lengths)), _Spans.end_to_end(long.lengths)
+    if sliding:
+        # A part that opens (or, sliding in, closes) on a foreign character is never the best.
+        opens = np.flatnonzero(masks)
+        closes = opens[places[opens] + 1 < patterns.lengths[opens]]
+        covered = np.minimum(patterns.lengths, long.lengths[pairs] - places)[opens]
+        owners = pairs[np.append(opens, closes)]
+        parts = _Spans(
+            np.append(opens, closes - places[closes]), np.append(covered, places[closes] + 1)
+        )
+
+    order = np.argsort(-parts.lengths)
+    owners, parts = owners[order], parts.chosen(order)
+    unmatched = ~np.zeros(len(order), bits)
+    for step, count in _still_running(parts.lengths):
+        running = unmatched[:count]
+        hits = running & masks[parts.starts[:count] + step]
+        running[:] = (running + hits) | (running - hits)
+
+    common = np.bitwise_count(~unmatched).astype(np.int64)
+    best = np.zeros(len(long.lengths))
+    np.maximum.at(best, owners, 200 * common / np.maximum(short.lengths[owners] + parts.lengths, 1))
     return best
 
 
-def _ratio(left: str | None, right: str | None, sliding: bool) -> float | None:
-    if left is None or right is None:
-        return None
-    orders = ((left, right), (right, left))
-    return max(_best_ratio(a, b, sliding) for a, b in orders if len(a) <= len(b))
+def _ratios(lefts: pa.Array, rights: pa.Array, sliding: bool) -> pa.Array:
+    given = pc.and_(lefts.is_valid(), rights.is_valid()).to_numpy(zero_copy_only=False)
+    points, texts = _code_points(pa.concat_arrays([lefts.filter(given), rights.filter(given)]))
+    rows = np.tile(np.flatnonzero(given), 2)
+    others = texts.chosen(np.roll(np.arange(len(rows)), len(rows) // 2))
+    shorter = np.flatnonzero(texts.lengths <= others.lengths)
+    shorter = shorter[np.argsort(-texts.lengths[shorter])]
+    wide = texts.lengths[shorter] > _WORD_BITS
+
+    best = np.zeros(len(given))
+    for which, bits in ((shorter[~wide], np.uint64), (shorter[wide], object)):
+        found = _best_ratios(points, texts.chosen(which), others.chosen(which), sliding, bits)
+        np.maximum.at(best, rows[which], found)
+    return pa.array(best, mask=~given)
 
 
 def subsequence_ratio(left: Column, right: Column, sliding: bool = False) -> Column:
     """200 x longest common subsequence / summed lengths; null if either text is.
 
-    With `sliding`, the best such ratio between the shorter text and a part of the longer one.
+    With `sliding`, the best such ratio between the shorter text and a part of the longer one that
+    it covers as it slides in, along and out.
     """
 
     def ratios(lefts: pa.Array, rights: pa.Array) -> pa.Array:
-        pairs = zip(lefts.to_pylist(), rights.to_pylist(), strict=True)
-        return pa.array([_ratio(a, b, sliding) for a, b in pairs], pa.float64())
+        return _ratios(lefts, rights, sliding)
 
     return F.arrow_udf(ratios, "double")(left, right)
+
+
+def deletion_hashes(text: Column) -> Column:
+    """The hash of a text, then its hashes without its first, second, ... character.
+
+    Each is put together from the polynomial hashes of a prefix and a suffix, in constant time.
+    """
+
+    def hashes(texts: pa.Array) -> pa.Array:
+        points, spans = _code_points(texts.fill_null(""))
+        owners, places = spans.cells()
+        terms = (points + np.uint64(1)) * np.uint64(_HASH_BASE) ** places.astype(np.uint64)
+        sums = np.cumulative_sum(terms, include_initial=True)
+        first, last = sums[spans.starts], sums[spans.starts + spans.lengths]
+        moved_up = (last[owners] - sums[1:]) * np.uint64(pow(_HASH_BASE, -1, 2**_WORD_BITS))
+        listed = np.insert(sums[:-1] - first[owners] + moved_up, spans.starts, last - first)
+        offsets = np.cumulative_sum(spans.lengths + 1, dtype=np.int32, include_initial=True)
+        return pa.ListArray.from_arrays(offsets, listed.view(np.int64))
+
+    return F.arrow_udf(hashes, "array<long>")(text)

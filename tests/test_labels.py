@@ -83,3 +83,18 @@ def test_families_follow_chains_but_not_swaps_or_short_labels(spark):
     found = spelling_families(column(spark, "nom_test", labels)).collect()
     assert_same_rows(found, brute_force.spelling_families(labels))
     assert Counter(row.nb_graphies for row in found) == {13: 13, 1: 5, 2: 2}
+
+
+def test_a_catalogue_may_have_any_number_of_names(spark, either_size):
+    catalogue = spark.range(10_001).selectExpr("id AS rang", "'Test' || id AS nom_test")
+    resolved = resolve_labels(column(spark, "nom_test", ["Test10000", "Tesu9876"]), catalogue)
+    assert_same_rows(resolved.select("nom_test"), [("Test10000",), ("Test9876",)])
+
+
+def test_very_long_labels_are_compared_whole(spark):
+    long = "".join(random.Random(4).choices("abcé", k=40_000))
+    labels = [long, long[:-1] + "z", long[:20_000] + long[20_001:], "zz" + long[2:]]
+    found = spelling_families(column(spark, "nom_test", labels)).collect()
+    assert {row.libelle: row.nb_graphies for row in found} == dict(
+        zip(labels, [3, 3, 3, 1], strict=True)
+    )
