@@ -1,12 +1,10 @@
 """Assigning written labels to catalogue tests the way technicians have."""
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assaylake.functions.text import folded, words
+from assaylake.models.naive_bayes import NaiveBayes, hashed_clue
 from assaylake.operators.distributions import tally
 from assaylake.operators.joins import lookup
 from assaylake.operators.sizing import pin
@@ -20,15 +18,15 @@ def _with_spelling(rows: DataFrame) -> DataFrame:
     return rows.withColumn("spelling", F.array_join(words(folded("libelle")), " "))
 
 
-def _with_features(spellings: DataFrame) -> DataFrame:
+def _with_clues(spellings: DataFrame) -> DataFrame:
     """Hashed character grams, which a typing error mostly leaves intact, and the length."""
     grams = [
         F.regexp_extract_all(F.expr("'^' || spelling || '$'"), F.lit(f"(?=(.{{{length}}}))"), 1)
         for length in _GRAM_LENGTHS
     ]
     size = F.array(F.expr("'length ' || length(spelling) DIV 2"))
-    hashing = HashingTF(inputCol="grams", outputCol="features", numFeatures=_FEATURES, binary=True)
-    return hashing.transform(spellings.withColumn("grams", F.concat(*grams, size)))
+    clues = F.transform(F.concat(*grams, size), lambda gram: hashed_clue(gram, _FEATURES))
+    return spellings.withColumn("clues", F.array_distinct(clues))
 
 
 def match_labels(judged: DataFrame, labels: DataFrame) -> DataFrame:
@@ -38,18 +36,9 @@ def match_labels(judged: DataFrame, labels: DataFrame) -> DataFrame:
     verdict was given. `confiance` is its posterior, which ranks doubtful cases but runs high.
     Without training rows both columns are null.
     """
-    examples = pin(tally(_with_spelling(judged), "spelling", "verdict"))
-    if not examples.rows:
-        return labels.selectExpr("*", "string(NULL) AS prediction", "double(NULL) AS confiance")
-
-    classes = StringIndexer(inputCol="verdict", outputCol="label").fit(examples.frame)
-    learner = NaiveBayes(weightCol="n", predictionCol="class", smoothing=_SMOOTHING)
-    model = learner.fit(_with_features(classes.transform(examples.frame)))
-
+    verdicts = tally(_with_spelling(judged), "spelling", F.col("verdict").alias("label"))
+    model = NaiveBayes(pin(_with_clues(verdicts)).frame, _FEATURES, _SMOOTHING)
     unseen = _with_spelling(labels)
-    scored = model.transform(_with_features(unseen.select("spelling").distinct()))
-    naming = IndexToString(inputCol="class", outputCol="prediction", labels=classes.labels)
-    confidence = F.array_max(vector_to_array("probability")).alias("confiance")
-    predictions = naming.transform(scored).select("spelling", "prediction", confidence)
-    matched = lookup(unseen, predictions, "spelling")
+    predictions = model.predict(_with_clues(unseen.select("spelling").distinct()), ["spelling"])
+    matched = lookup(unseen, predictions.toDF("spelling", "prediction", "confiance"), "spelling")
     return matched.select(*labels.columns, "prediction", "confiance")

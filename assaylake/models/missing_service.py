@@ -1,19 +1,15 @@
 """Suggesting the requesting service of a sample.
 
 Two kinds of evidence are multiplied, as in naive Bayes: the tests ordered with the patient's age
-band, and the services that the same patient came through before. The first is a model of fixed
-size; the second grows with the patients and stays a distributed table.
+band, and the services that the same patient came through before. Both stay distributed tables.
 """
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assaylake.cleaning.services import NO_SERVICE
 from assaylake.functions.clinical import age_band
-from assaylake.operators.distributions import tally
+from assaylake.models.naive_bayes import NaiveBayes, hashed_clue
 from assaylake.operators.joins import lookup
 from assaylake.operators.sizing import pin
 
@@ -31,44 +27,25 @@ def has_service() -> Column:
 def _samples(results: DataFrame) -> DataFrame:
     """One row per sample. Clues are hashed before they are collected, which bounds their number."""
     tests, bands = (
-        F.collect_set(F.pmod(F.xxhash64(clue), F.lit(_FEATURES)))
-        for clue in ("nom_test", age_band())
+        F.collect_set(hashed_clue(clue, _FEATURES)) for clue in ("nom_test", age_band())
     )
     return results.groupBy(*SAMPLE_KEY).agg(
         F.count("*").alias("nb_analyses"), F.concat(tests, bands).alias("clues")
     )
 
 
-def _habits(examples: DataFrame, log_priors: list[float]) -> DataFrame:
-    """Per patient, how much more likely than usual their past makes each service seen in it."""
-    prior = F.exp(F.get(F.lit(log_priors), "class"))
-    visits = tally(examples, "id_patient", F.col("label").cast("int").alias("class"))
-    habit = F.struct("class", F.log1p(F.col("n") / prior).alias("lift"))
-    return visits.groupBy("id_patient").agg(F.collect_list(habit).alias("habits"))
-
-
 def suggest_services(known: DataFrame, results: DataFrame) -> DataFrame:
     """One row per sample of `results` with `service_predit`, learned from the `known` results.
 
     The `service` of `results` only tells samples apart; the suggestion never draws on it.
     """
-    samples, examples = _samples(results), pin(_samples(known))
+    samples = _samples(results)
+    examples = pin(_samples(known).selectExpr("id_patient", "service AS label", "clues", "1 AS n"))
     if not examples.rows:
         return samples.selectExpr(*SAMPLE_KEY, "nb_analyses", "string(NULL) AS service_predit")
 
-    hashing = HashingTF(inputCol="clues", outputCol="features", numFeatures=_FEATURES)
-    classes = StringIndexer(inputCol="service", outputCol="label").fit(examples.frame)
-    labelled = classes.transform(examples.frame)
-    model = NaiveBayes(smoothing=_SMOOTHING).fit(hashing.transform(labelled))
-
-    habits = _habits(labelled, model.pi.toArray().tolist())
+    model = NaiveBayes(examples.frame, _FEATURES, _SMOOTHING)
+    habits = model.votes("id_patient", lift=F.log1p(F.col("n") / F.exp("prior")))
     informed = lookup(samples, habits, "id_patient", scatter=SAMPLE_KEY, census=results)
-    scored = model.transform(hashing.transform(informed))
-    # Habits only raise scores, so the winner is the model's own choice or a service among them.
-    best = """greatest(
-        struct(array_max(evidence) AS score, int(prediction) AS class),
-        array_max(transform(habits, h -> struct(evidence[h.class] + h.lift AS score, h.class))))"""
-    chosen = scored.withColumn("evidence", vector_to_array("rawPrediction"))
-    chosen = chosen.withColumn("class", F.expr(best)["class"])
-    naming = IndexToString(inputCol="class", outputCol="service_predit", labels=classes.labels)
-    return naming.transform(chosen).select(*SAMPLE_KEY, "nb_analyses", "service_predit")
+    predicted = model.predict(informed, [*SAMPLE_KEY, "nb_analyses"])
+    return predicted.withColumnRenamed("label", "service_predit").drop("posterior")

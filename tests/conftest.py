@@ -14,6 +14,7 @@ def spark():
         "spark.sql.session.timeZone": "Europe/Paris",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.checkpoint.compress": "false",
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     }
@@ -36,14 +37,25 @@ def either_size(request, spark):
         yield
 
 
+def _sample(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder of sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _sample("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _sample("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_dir():
+    return _sample("sf0.1")
 
 
 @pytest.fixture(scope="session")

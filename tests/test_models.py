@@ -10,7 +10,7 @@ from assaylake.models.missing_service import suggest_services
 from assaylake.models.volume_forecast import forecast_volumes
 from assaylake.queries import learning
 from assaylake.sources.tables import read_history
-from tests.support import assert_same_rows, read_rows
+from tests.support import assert_same_rows, read_rows, run_sql, tuples
 
 UNKNOWN = ("NON RENSEIGNE", "")
 
@@ -66,18 +66,19 @@ def test_suggestions_ignore_the_true_service_and_need_little_training(spark, awk
         assert {row.service_predit for row in rows} == {answer}
 
 
-def test_forecast_beats_the_daily_mean(spark, medium_dir):
+def test_forecast_beats_the_daily_mean(spark, large_dir):
     start = date(2024, 12, 1)
-    history = read_rows(medium_dir, "lab_history")
-    daily = Counter((row["service"], row["date_prelevement"].date()) for row in history)
+    counted = "SELECT service, date_prelevement::DATE, count(*) FROM lab_history GROUP BY ALL"
+    daily = Counter({row[:2]: row[2] for row in tuples(run_sql(large_dir, counted))})
     past = Counter(service for service, day in daily.elements() if day < start)
     days = (start - min(day for _, day in daily)).days
 
-    rows = learning.learned_volume_forecast(spark, medium_dir).collect()
+    rows = learning.learned_volume_forecast(spark, large_dir).collect()
     assert len(rows) == len({row[:2] for row in rows}) == 28 * len(past)
     assert all(row.volume_reel == daily[row[:2]] and row.volume_prevu >= 0 for row in rows)
     error = sum((row.volume_prevu - row.volume_reel) ** 2 for row in rows)
-    assert error < sum((past[row.service] / days - row.volume_reel) ** 2 for row in rows)
+    assert past.total() >= 300_000
+    assert error < 0.85 * sum((past[row.service] / days - row.volume_reel) ** 2 for row in rows)
 
 
 def test_forecast_ignores_the_future_and_needs_one_day_of_past(spark, awkward_dir):
