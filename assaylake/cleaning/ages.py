@@ -13,10 +13,11 @@ from assaylake.operators.sizing import Sized, pin
 
 @dataclass(frozen=True)
 class AgeMedians:
-    """The median age of each sex, and the one for rows that these do not cover."""
+    """The median age of each sex, and the one for the `uncovered` rows whose sex has none."""
 
     by_sex: Sized
     overall: float | None
+    uncovered: int
 
 
 def age_medians(named: DataFrame) -> AgeMedians:
@@ -24,16 +25,25 @@ def age_medians(named: DataFrame) -> AgeMedians:
 
     The overall median is that of the rows with a sex, once their own gaps are filled.
     """
-    written = tally(named.where("sexe IS NOT NULL"), "sexe", "age")
-    counts = pin(written.withColumn("age", parse_number("age")))
-    by_sex = pin(medians(counts, ["sexe"], "age"))
-    filled = lookup(counts.frame, by_sex, "sexe").selectExpr("coalesce(age, mediane) AS age", "n")
-    return AgeMedians(by_sex, medians(filled, [], "age").first().mediane)
+    counts = pin(tally(named, "sexe", "age").withColumn("age", parse_number("age")))
+    sexes = counts.frame.groupBy("sexe").agg(
+        F.expr("sum(n) AS count"), F.expr("sum(if(age IS NULL, n, 0)) AS gaps")
+    )
+    by_sex = pin(sexes.join(medians(counts, ["sexe"], "age"), "sexe", "left"))
+    filled = _with_median(counts.frame.where("sexe IS NOT NULL"), by_sex)
+    overall = medians(filled.selectExpr("coalesce(age, mediane) AS age", "n"), [], "age")
+    uncovered = by_sex.frame.where("mediane IS NULL").agg(F.sum("gaps")).scalar()
+    return AgeMedians(by_sex, *overall.select("mediane", F.zeroifnull(uncovered)).first())
 
 
-def impute_ages(rows: DataFrame, ages: AgeMedians, census: DataFrame | None = None) -> DataFrame:
+def _with_median(rows: DataFrame, by_sex: Sized) -> DataFrame:
+    joined = lookup(rows, by_sex, "sexe", scatter=["ligne_id"], counts=by_sex.frame)
+    return joined.drop("count", "gaps")
+
+
+def impute_ages(rows: DataFrame, ages: AgeMedians) -> DataFrame:
     """Fill the numeric `age`, and say in `origine` where it comes from. Known ages are kept."""
     age = F.coalesce("age", "mediane", F.lit(ages.overall).cast("double"))
     origin = F.when(F.isnotnull("age"), "connu").when(F.isnotnull("mediane"), "sexe")
-    joined = lookup(rows, ages.by_sex, "sexe", scatter=["ligne_id"], census=census)
+    joined = _with_median(rows, ages.by_sex)
     return joined.withColumns({"age": age, "origine": origin.otherwise("global")}).drop("mediane")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from assaylake.cleaning.similarity import similarity_scores
 from assaylake.functions.text import stripped, title_case
 from assaylake.operators.distributions import tally
-from assaylake.operators.joins import lookup
+from assaylake.operators.joins import lookup_frequent_first
 from assaylake.operators.sizing import Sized, pin
 
 # The similarity from which a label is taken for a catalogue test, and the name of a blank one.
@@ -48,10 +48,13 @@ def resolve_labels(
 def label_dictionary(named: DataFrame, catalogue: DataFrame) -> Sized:
     """The resolved labels in the form that `rename_tests` takes."""
     resolved = resolve_labels(named, catalogue)
-    return pin(resolved.selectExpr("libelle", "nom_test", "modifie"))
+    return pin(resolved.selectExpr("libelle", "nom_test", "modifie", "nb_lignes AS count"))
 
 
-def rename_tests(rows: DataFrame, dictionary: Sized, census: DataFrame) -> DataFrame:
-    """Give rows their final `nom_test`; the written one moves to `libelle`."""
-    rows, census = (frame.withColumnRenamed("nom_test", "libelle") for frame in (rows, census))
-    return lookup(rows, dictionary, "libelle", scatter=["ligne_id"], census=census)
+def rename_tests(rows: DataFrame, dictionary: Sized) -> DataFrame:
+    """Give rows their final `nom_test`; the written one moves to `libelle`.
+
+    Misspellings are many but rare, so the rows of the usual labels are never shuffled for this.
+    """
+    written = rows.withColumnRenamed("nom_test", "libelle")
+    return lookup_frequent_first(written, dictionary, "libelle")

@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assaylake.errors import PseudonymCollisionError
+from assaylake.errors import AssayLakeError, PseudonymCollisionError
 from assaylake.operators.distributions import tally
 from assaylake.operators.ordering import number_rows
-from assaylake.operators.sizing import pin
+from assaylake.operators.sizing import pin, temporary_pins
 from assaylake.session import concurrently
 from assaylake.sources import files
 from assaylake.sources.stores import BatchedTable
@@ -39,13 +39,19 @@ def check_one_to_one(entries: DataFrame) -> None:
 
 
 def read_earlier_map(spark: SparkSession, path: str) -> DataFrame:
-    """A map to start from: Parquet, or a `.json` file with an object from number to pseudonym."""
+    """A map to start from: Parquet, or a `.json` file with an object from number to pseudonym.
+
+    The JSON file is read line by line, in splits, so no pair may be spread over several lines.
+    """
     files.require(spark, path, "the earlier pseudonym map")
     if not path.endswith(".json"):
         return spark.read.schema(SCHEMAS["patient_map"]).parquet(path)
-    pairs = F.from_json("value", "map<string, string>", {"mode": "FAILFAST"})
-    document = spark.read.text(path, wholetext=True)
-    return document.select(F.explode(pairs).alias("id_source", "id_patient"))
+    lines = spark.read.text(path)
+    if lines.where(F.col("value").rlike(r"\}\s*$")).count() != 1:
+        raise AssayLakeError(f"The pseudonym map at {path} is not one complete JSON object.")
+    members = F.format_string("{%s}", F.btrim("value", F.lit("{}, \t")))
+    pairs = F.from_json(members, "map<string, string>", {"mode": "FAILFAST"})
+    return lines.select(F.explode(pairs).alias("id_source", "id_patient"))
 
 
 class PseudonymMap:
@@ -58,6 +64,7 @@ class PseudonymMap:
     def __init__(self, spark: SparkSession, folder: str, earlier: DataFrame | None = None):
         """Open the map. If it is still empty, it starts from the `earlier` entries."""
         self._spark = spark
+        self._checked = False
         self._table = BatchedTable(spark, folder, SCHEMAS["patient_map"])
         if earlier is not None and not self._table.batches():
             self._table.write(0, earlier.select("id_source", "id_patient"))
@@ -70,23 +77,31 @@ class PseudonymMap:
         """Give the next free pseudonyms to the unknown ones among distinct `id_source` values.
 
         They are numbered in the order of their SHA-256, which reveals nothing about the export's
-        order and does not depend on it. Returns how many were new.
+        order and does not depend on it. Returns how many were new. The whole map is checked for
+        collisions on the first call, and only the additions after that.
         """
-        known = self.entries()
-        unknown = patients.select("id_source").join(known, "id_source", "left_anti")
-        newcomers, last = concurrently(
-            self._spark,
-            lambda: pin(unknown.withColumn("digest", F.sha2("id_source", 256))),
-            lambda: last_serial(known),
-        )
-        numbered = number_rows(newcomers, ["digest"], "serial", after=last)
-        pseudonym = F.format_string(_FORMAT, "serial").alias("id_patient")
-        added = pin(numbered.select("id_source", pseudonym)).frame
-        check_one_to_one(known.union(added))
-        if newcomers.rows:
-            self._table.write(last + 1, added)
+        unknown = patients.select("id_source").join(self.entries(), "id_source", "left_anti")
+        with temporary_pins(self._spark):
+            newcomers, last = concurrently(
+                self._spark,
+                lambda: pin(unknown.withColumn("digest", F.sha2("id_source", 256))),
+                self._checked_last_serial,
+            )
+            if newcomers.rows:
+                numbered = number_rows(newcomers, ["digest"], "serial", after=last)
+                pseudonym = F.format_string(_FORMAT, "serial").alias("id_patient")
+                added = numbered.select("id_source", pseudonym)
+                check_one_to_one(added)
+                self._table.write(last + 1, added)
         return newcomers.rows
 
+    def _checked_last_serial(self) -> int:
+        if not self._checked:
+            check_one_to_one(self.entries())
+            self._checked = True
+        newest = sorted(self._table.batches(), key=int)[-1:]
+        return last_serial(self._table.read(newest))
+
 
 def audit_map(entries: DataFrame, results: DataFrame) -> DataFrame:
     """One row on a map's collisions and gaps, and on how it matches the warehouse's patients."""

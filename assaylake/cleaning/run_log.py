@@ -57,7 +57,8 @@ STEPS = (
         "03_imputation_age",
         "Un âge inconnu reçoit la médiane de son sexe, à défaut celle de tous",
         "age_impute_par_mediane",
-        "{age_impute_par_mediane} âges étaient inconnus",
+        "{age_impute_par_mediane} âges étaient inconnus, "
+        "dont {by_global_median} remplis par la médiane globale",
     ),
     Step(
         "04_suppression_invalides",
@@ -100,7 +101,7 @@ STEPS = (
 )
 
 
-def step_lineage(counters: RunCounters, started: datetime) -> list[dict]:
+def step_lineage(counters: RunCounters, by_global_median: int, started: datetime) -> list[dict]:
     """One record per step; each step receives the rows that the one before left."""
     figures, rows, records = asdict(counters), counters.lignes_entree, []
     for step in STEPS:
@@ -113,7 +114,7 @@ def step_lineage(counters: RunCounters, started: datetime) -> list[dict]:
                 "lignes_entree": received,
                 "lignes_sortie": rows,
                 "lignes_impactees": touched,
-                "details": step.details.format(**figures),
+                "details": step.details.format(**figures, by_global_median=by_global_median),
                 "timestamp": started.isoformat(timespec="microseconds"),
             }
         )
@@ -128,10 +129,15 @@ def _free_run_id(spark: SparkSession, folder: str, moment: datetime) -> str:
 
 
 def write_run_logs(
-    spark: SparkSession, folder: str, counters: RunCounters, started: datetime
+    spark: SparkSession,
+    folder: str,
+    counters: RunCounters,
+    by_global_median: int,
+    started: datetime,
 ) -> str:
     """Add the run's report and lineage to the log folder and return its run id."""
-    run_id, steps = _free_run_id(spark, folder, started), step_lineage(counters, started)
+    run_id = _free_run_id(spark, folder, started)
+    steps = step_lineage(counters, by_global_median, started)
     actions = asdict(counters)
     report = {
         "timestamp": started.isoformat(timespec="microseconds"),

@@ -1,8 +1,10 @@
 """The cleaning job: raw export rows in, pseudonymised results and the run's logs out.
 
 Three narrow passes, side by side, learn what depends on the whole export: the median ages, the
-test behind each label, and the patients. One full pass with a single shuffle then cleans and
-writes the rows. Counters are taken in the last stage of a job, where a repeated task counts once.
+test behind each label, and the patients, each with its number of rows. One full pass then cleans
+and writes the rows. It shuffles them to find duplicates, and once more if the export's patients are
+too many to broadcast. Counters are taken in the last stage of a job, where a repeated task counts
+once.
 """
 
 from dataclasses import dataclass
@@ -11,7 +13,7 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from assaylake.cleaning.ages import age_medians, impute_ages
+from assaylake.cleaning.ages import AgeMedians, age_medians, impute_ages
 from assaylake.cleaning.duplicates import keep_first
 from assaylake.cleaning.fields import invalid_rows, is_textual, is_valid, name_fields, type_fields
 from assaylake.cleaning.labels import label_dictionary, rename_tests
@@ -21,7 +23,7 @@ from assaylake.cleaning.scoring import score_rows
 from assaylake.cleaning.services import NO_SERVICE, service_name
 from assaylake.functions.calendar import local_time
 from assaylake.operators.joins import lookup
-from assaylake.operators.sizing import Sized, measure, pin
+from assaylake.operators.sizing import Sized, pin, temporary_pins
 from assaylake.session import concurrently
 from assaylake.sources.csv_exports import write_csv
 from assaylake.sources.stores import BatchedTable, read_complete, replacing
@@ -80,7 +82,7 @@ def _total(column: Column | str, name: str) -> Column:
 
 
 def _admit_patients(typed: DataFrame, pseudonyms: PseudonymMap) -> tuple[Sized, dict[str, int]]:
-    """Extend the map by the patients of valid rows; returns it with the counters of the intake."""
+    """Extend the map; returns the entries of the valid rows' patients and the intake's counters."""
     counters = {
         "lignes_entree": F.count("*"),
         "valeurs_textuelles_tracees": F.count_if(is_textual()),
@@ -95,9 +97,9 @@ def _admit_patients(typed: DataFrame, pseudonyms: PseudonymMap) -> tuple[Sized,
     watched = per_patient.observe(
         intake, *totals, F.count("id_source").alias("patients_pseudonymises")
     )
-    patients = pin(watched.select("id_source").dropna()).frame
+    patients = pin(watched.selectExpr("id_source", "lignes_entree AS count").dropna()).frame
     admitted = {"nouveaux_patients_ce_run": pseudonyms.admit(patients)}
-    return measure(pseudonyms.entries()), intake.get | admitted
+    return pin(patients.join(pseudonyms.entries(), "id_source")), intake.get | admitted
 
 
 def _outcome_counters() -> list[Column]:
@@ -113,6 +115,19 @@ def _outcome_counters() -> list[Column]:
     ]
 
 
+def _cleaned(
+    typed: DataFrame, ages: AgeMedians, labels: Sized, patients: Sized, as_of: date
+) -> DataFrame:
+    scored = score_rows(impute_ages(typed.where(is_valid()), ages), as_of)
+    carried = [name for name in CLEANED_TYPES if name != "id_patient"]
+    unique = keep_first(
+        scored.select(*carried, "id_source", "date_future"),
+        F.sum("score_qualite").alias("score_of_copies"),
+    )
+    normalised = rename_tests(unique, labels).withColumn("service", service_name())
+    return lookup(normalised, patients, "id_source", scatter=["ligne_id"], counts=patients.frame)
+
+
 def clean_results(
     raw: DataFrame,
     catalogue: DataFrame,
@@ -128,27 +143,21 @@ def clean_results(
     """
     spark, started = raw.sparkSession, datetime.now()
     named, typed = name_fields(raw), type_fields(raw)
-    (patient_map, intake), ages, labels = concurrently(
-        spark,
-        lambda: _admit_patients(typed, pseudonyms),
-        lambda: age_medians(named),
-        lambda: label_dictionary(named, catalogue),
-    )
-
-    scored = score_rows(impute_ages(typed.where(is_valid()), ages, census=named), as_of)
-    carried = [name for name in CLEANED_TYPES if name != "id_patient"]
-    unique = keep_first(
-        scored.select(*carried, "id_source", "date_future"),
-        F.sum("score_qualite").alias("score_of_copies"),
-    )
-    normalised = rename_tests(unique, labels, census=named).withColumn("service", service_name())
-    cleaned = lookup(normalised, patient_map, "id_source", scatter=["ligne_id"], census=named)
-
-    outcome = Observation()
-    published = cleaned.observe(outcome, *_outcome_counters()).select(*CLEANED_TYPES)
-    replacing(published, f"{out_dir}/results").save()
+    with temporary_pins(spark):
+        (patients, intake), ages, labels = concurrently(
+            spark,
+            lambda: _admit_patients(typed, pseudonyms),
+            lambda: age_medians(named),
+            lambda: label_dictionary(named, catalogue),
+        )
+        outcome = Observation()
+        cleaned = _cleaned(typed, ages, labels, patients, as_of)
+        published = cleaned.observe(outcome, *_outcome_counters()).select(*CLEANED_TYPES)
+        replacing(published, f"{out_dir}/results").save()
     if with_csv:
         write_csv(read_cleaned(spark, out_dir), f"{out_dir}/results_csv")
 
     counters = RunCounters(**intake, **outcome.get)
-    return CleaningRun(write_run_logs(spark, log_folder(out_dir), counters, started), counters)
+    by_global_median = 0 if ages.overall is None else ages.uncovered
+    run_id = write_run_logs(spark, log_folder(out_dir), counters, by_global_median, started)
+    return CleaningRun(run_id, counters)

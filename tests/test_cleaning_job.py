@@ -1,22 +1,26 @@
 import hashlib
 import json
+from contextlib import suppress
 from dataclasses import asdict
-from datetime import date
+from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from assaylake.cleaning.pseudonyms import PseudonymMap, read_earlier_map
-from assaylake.errors import MissingInputError, PseudonymCollisionError
+from assaylake.errors import AssayLakeError, MissingInputError, PseudonymCollisionError
 from assaylake.plans.clean import clean_results, read_cleaned
-from assaylake.queries import runs, star
+from assaylake.queries import intake, runs, star, streams
 from assaylake.reports.operations import audit_lineage, run_history
+from assaylake.session import shared_folder
 from assaylake.sources.csv_exports import read_csv
 from assaylake.sources.run_logs import read_log_folder
 from assaylake.sources.tables import SCHEMAS, read_table
 from tests import brute_force
-from tests.support import assert_same_rows, read_rows, run_sql
+from tests.awkward import HEADER
+from tests.support import assert_same_rows, read_rows, run_sql, write_rows
 
 INPUTS = ("lab_raw", "test_catalogue", "patient_map")
 
@@ -148,3 +152,45 @@ def test_numbering_continues_from_a_json_map(spark, tmp_path):
     pseudonyms = PseudonymMap(spark, f"{tmp_path}/map", earlier)
     pseudonyms.admit(patients(spark, "007", "7"))
     assert_same_rows(pseudonyms.entries(), [("007", "PAT_99999"), ("7", "PAT_100000")])
+
+
+@pytest.mark.parametrize("indent", [None, 2])
+def test_a_json_map_keeps_odd_numbers_and_must_be_complete(spark, tmp_path, indent):
+    pairs = {' {a", ': "PAT_00001", "é}\n": "PAT_00002"}
+    document = json.dumps(pairs, indent=indent)
+    (tmp_path / "map.json").write_text(document)
+    assert_same_rows(read_earlier_map(spark, f"{tmp_path}/map.json"), pairs.items())
+    (tmp_path / "cut.json").write_text(document[:-1])
+    with pytest.raises(AssayLakeError, match="complete"):
+        read_earlier_map(spark, f"{tmp_path}/cut.json")
+
+
+def test_the_lineage_counts_ages_filled_by_the_global_median(spark, awkward_dir, tmp_path):
+    clean(read_table(spark, awkward_dir, "lab_raw"), awkward_dir, tmp_path)
+    origins = run_sql(awkward_dir, intake.IMPUTE_MISSING_AGES_SQL)["origine"].to_pylist()
+    steps = json.loads(next(tmp_path.glob("out/logs/lineage_*")).read_bytes())["etapes"]
+    assert f"dont {origins.count('global')} remplis par la médiane globale" in steps[2]["details"]
+
+
+def test_no_source_number_stays_in_the_shared_folder(spark, awkward_dir, as_if_large, tmp_path):
+    # A patient number made up for the test, long enough to be recognised in any file.
+    record = ["Q7xZ-K9wV-J4pM", "F", "30", "Glucose", "1", "urgence", "04/03/2025"]
+    arrival, content = datetime(2025, 3, 5), f"{HEADER}\n{','.join(record)}".encode()
+    write_rows(tmp_path / "lab_raw.parquet", "lab_raw", [(1, *record, arrival)])
+    write_rows(tmp_path / "lab_files.parquet", "lab_files", [(1, "a.csv", arrival, content)])
+    for name in ("test_catalogue", "patient_map"):
+        write_rows(tmp_path / f"{name}.parquet", name, read_rows(awkward_dir, name))
+    shared = Path(shared_folder(spark).removeprefix("file:"))
+    earlier = set(shared.rglob("*"))
+    for job in (
+        intake.ingest_export_files,
+        runs.etl_clean_results,
+        streams.stream_file_ingest,
+        streams.stream_clean_results,
+        streams.stream_pseudonym_map,
+    ):
+        assert not job(spark, str(tmp_path), f"{tmp_path}/{job.__name__}").isEmpty()
+    assert not list(shared.glob("scratch-*"))
+    for path in set(shared.rglob("part-*")) - earlier:
+        with suppress(FileNotFoundError):
+            assert record[0].encode() not in path.read_bytes()
