@@ -3,71 +3,79 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from assaylake.operators.joins import lookup
-from assaylake.warehouse.thresholds import exact_thresholds
+from assaylake.functions.text import stripped
+from assaylake.sources.catalogue import ARBITRARY_UNIT
+from assaylake.warehouse.thresholds import exact_thresholds, grade
 from assaylake.warehouse.views import with_catalogue
 
 # Metric prefixes with their powers of ten. Micro has three spellings.
 PREFIXES = {"k": 3, "": 0, "d": -1, "c": -2, "m": -3, "µ": -6, "μ": -6, "u": -6, "n": -9, "p": -12}
 
-_PREFIX = f"([{''.join(PREFIXES)}]?)"
-_CONCENTRATION = rf"\A\s*{_PREFIX}(g|mol|U)/{_PREFIX}[Ll]\s*\z"
+# What is written when the unit is not known.
+UNKNOWN_UNITS = ("", "?")
 
-# A slip of unit is only recognised in a test with this many results, and only if its 95th
-# percentile is at most this many times its 5th, so that neighbouring units lie far apart.
-MIN_RESULTS = 100
+# A slip of unit is only suspected in a test whose 95th percentile is at most this many times its
+# 5th, so that neighbouring units lie far apart.
 MAX_USUAL_SPAN = 30
 
+_PREFIX = f"([{''.join(PREFIXES)}]?)"
+_CONCENTRATION = rf"\A{_PREFIX}(g|mol|U)/{_PREFIX}[Ll]\z"
+
 
-def _quantity(unit: str) -> Column:
+def _quantity(unit: Column) -> Column:
     return F.nullif(F.regexp_extract(unit, _CONCENTRATION, 2), F.lit(""))
 
 
-def _power_of_ten(unit: str) -> Column:
+def _power_of_ten(unit: Column) -> Column:
     powers = F.map_from_arrays(F.lit(list(PREFIXES)), F.lit(list(PREFIXES.values())))
     amount, volume = (powers[F.regexp_extract(unit, _CONCENTRATION, group)] for group in (1, 3))
     return amount - volume
 
 
-def _apply(rows: DataFrame, factor: Column, origin: str) -> DataFrame:
-    """Multiply `valeur` by a factor where there is one, and record it."""
-    converted = {
-        "valeur": F.expr("valeur * coalesce(found, 1)"),
-        "facteur": F.coalesce("found", "facteur"),
-        "origine": F.when(F.isnotnull("found"), origin).otherwise(F.col("origine")),
-    }
-    return rows.withColumn("found", factor).withColumns(converted).drop("found")
+def _converted(rows: DataFrame) -> DataFrame:
+    stated, official, value = stripped("unite_saisie"), stripped("unite"), F.col("valeur")
+    same_quantity = _quantity(stated) == _quantity(official)
+    difference = _power_of_ten(stated) - _power_of_ten(official)
+    shift = F.col("shift")
+    origin = (
+        F.when(stated.isNull() | stated.isin(*UNKNOWN_UNITS), "non_declaree")
+        .when(shift == 0, "inchangee")
+        .when(shift.isNotNull(), "declaree")
+        .when(official == ARBITRARY_UNIT, "sans_reference")
+        .otherwise("incompatible")
+    )
+    # Dividing by 1000 gives the nearest double; multiplying by 0.001 need not.
+    scale = F.pow(10.0, F.abs(shift))
+    scaled = F.when(shift < 0, value / scale).when(shift > 0, value * scale).otherwise(value)
+    shifted = rows.withColumn(
+        "shift", F.when(stated == official, 0).when(same_quantity, difference)
+    )
+    return shifted.withColumns(
+        {"valeur": scaled, "facteur": F.pow(10.0, F.zeroifnull(shift)), "origine": origin}
+    )
+
+
+def _suspected_factor() -> Column:
+    """The power of a thousand, the step between usual units, that would make a value ordinary."""
+    narrow = _quantity(stripped("unite")).isNotNull() & F.expr(f"p95 <= {MAX_USUAL_SPAN} * p5")
+    unusual = F.expr("origine = 'non_declaree' AND valeur > 0 AND valeur NOT BETWEEN p5 AND p95")
+    step = F.expr("pow(1000, rint(log(1000, try_divide(mediane, valeur))))")
+    fits = step.between(1e-6, 1e6) & (step * F.col("valeur")).between(F.col("p5"), F.col("p95"))
+    return F.when(narrow & unusual & fits, step)
 
 
 def convert_units(results: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """Express `valeur` in the catalogue's `unite`; `facteur` and `origine` say what was done.
+    """Convert `valeur` from the stated `unite_saisie` to the catalogue's `unite`, by `facteur`.
 
-    - 'declaree': the row states a unit in the optional column `unite_saisie`, and it was converted.
-    - 'incompatible': the stated unit measures something else (moles for grams), so nothing changed.
-    - 'deduite': no unit is stated, but a factor of a thousand or a million, the step between the
-      units in use, brings the value into its test's usual range. Such a conversion is a guess.
-    - 'inchangee': any other row, including all of tests whose unit is no concentration.
+    A value changes only where `origine` is 'declaree'. Otherwise it says why not:
+
+    - 'inchangee': the stated unit is the catalogue's.
+    - 'incompatible': it measures something else, such as moles for grams.
+    - 'sans_reference': the catalogue gives the test no unit.
+    - 'non_declaree': no unit is stated. If a factor of a thousand or a million would bring such a
+      value into its test's usual range, `facteur_suspecte` gives it, for someone to look into.
     """
-    columns = results.columns
-    if "unite_saisie" not in columns:
-        results = results.withColumn("unite_saisie", F.lit(None).cast("string"))
-    origin = F.when(F.expr("unite_saisie != unite"), "incompatible").otherwise("inchangee")
-    rows = with_catalogue(results, catalogue, scatter=["valeur"])
-    rows = rows.withColumns({"facteur": F.lit(1.0), "origine": origin})
-
-    stated = F.pow(10.0, _power_of_ten("unite_saisie") - _power_of_ten("unite"))
-    rows = _apply(rows, F.when(_quantity("unite_saisie") == _quantity("unite"), stated), "declaree")
-
-    metric = catalogue.where(_quantity("unite").isNotNull())
-    ranges = (
-        exact_thresholds(rows.where("origine != 'incompatible'"))
-        .where(f"nb_mesures >= {MIN_RESULTS} AND p5 > 0 AND p95 <= {MAX_USUAL_SPAN} * p5")
-        .join(metric, "nom_test", "left_semi")
-        .select("nom_test", "p5", "mediane", "p95")
-    )
-    unusual = F.expr("unite_saisie IS NULL AND valeur > 0 AND valeur NOT BETWEEN p5 AND p95")
-    step = F.expr("pow(1000, rint(log(1000, mediane / valeur)))")
-    fits = step.between(1e-6, 1e6) & (step * F.col("valeur")).between(F.col("p5"), F.col("p95"))
-    ranged = lookup(rows, ranges, "nom_test", scatter=["valeur"], census=results)
-    converted = _apply(ranged, F.when(unusual, F.when(fits, step)), "deduite")
-    return converted.select(*columns, "unite", "facteur", "origine")
+    rows = _converted(with_catalogue(results, catalogue))
+    ranges = exact_thresholds(rows.where("origine != 'incompatible'"))
+    suspected = _suspected_factor().alias("facteur_suspecte")
+    return grade(rows, ranges).select(*results.columns, "unite", "facteur", "origine", suspected)

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from assaylake.operators.joins import lookup
 from assaylake.operators.ordering import with_running_totals
-from assaylake.operators.sizing import Sized, pin
+from assaylake.operators.sizing import Sized, measure, temporary_pins
 from assaylake.session import concurrently
-from assaylake.sources.export_format import RECORD_SCHEMA, Deliveries, is_accepted
+from assaylake.sources.deliveries import Deliveries
+from assaylake.sources.export_format import RECORD_SCHEMA, is_accepted
 from assaylake.sources.stores import read_complete, replacing
 
 log = logging.getLogger(__name__)
@@ -23,21 +24,25 @@ def _as_one_export(records: DataFrame, accepted: Sized) -> DataFrame:
     return placed.selectExpr("earlier + rang AS ligne_id", *records.columns)
 
 
+def _quarantine(audit: Sized, out_dir: str) -> None:
+    rejected = audit.frame.where(~is_accepted())
+    replacing(rejected, f"{out_dir}/quarantined_files").save()
+    if count := rejected.count():
+        log.warning("%d of %d delivered files were quarantined.", count, audit.rows)
+
+
 def ingest(deliveries: Deliveries, out_dir: str) -> None:
     """Replace the raw table by the accepted records, and list rejected files with their reason."""
-    audit = pin(deliveries.audit)
-
-    def store_records() -> None:
+    spark = deliveries.whole.sparkSession
+    with temporary_pins(spark):
+        checked = deliveries.pinned()
+        audit = measure(checked.audit)
         accepted = audit.derive(lambda files: files.where(is_accepted()))
-        replacing(_as_one_export(deliveries.records, accepted), f"{out_dir}/records").save()
 
-    def quarantine_files() -> None:
-        rejected = audit.frame.where(~is_accepted())
-        replacing(rejected, f"{out_dir}/quarantined_files").save()
-        if count := rejected.count():
-            log.warning("%d of %d delivered files were quarantined.", count, audit.rows)
+        def store_records() -> None:
+            replacing(_as_one_export(checked.records, accepted), f"{out_dir}/records").save()
 
-    concurrently(audit.frame.sparkSession, store_records, quarantine_files)
+        concurrently(spark, store_records, lambda: _quarantine(audit, out_dir))
 
 
 def read_records(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -20,11 +20,10 @@ from assaylake.plans.clean import quarantine
 from assaylake.plans.ingest import ingest, read_records
 from assaylake.queries.sql_parts import PARSED
 from assaylake.session import new_workspace
-from assaylake.sources.deliveries import parse_deliveries
+from assaylake.sources.deliveries import Deliveries, deliveries_in
 from assaylake.sources.delivery_folder import read_delivery_folder
-from assaylake.sources.export_format import Deliveries
 from assaylake.sources.stores import read_complete
-from assaylake.sources.tables import read_history, read_table
+from assaylake.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
@@ -43,7 +42,7 @@ def _typed(spark: SparkSession, data_dir: str) -> DataFrame:
 def _deliveries(spark: SparkSession, data_dir: str, csv_dir: str) -> Deliveries:
     if csv_dir:
         return read_delivery_folder(spark, csv_dir)
-    return parse_deliveries(read_table(spark, data_dir, "lab_files"))
+    return deliveries_in(read_table(spark, data_dir, "lab_files"))
 
 
 def ingest_export_files(
@@ -60,7 +59,7 @@ def ingest_export_files(
 
 def export_file_audit(spark: SparkSession, data_dir: str, csv_dir: str = "") -> DataFrame:
     """Each delivered file's encoding, whether it can be loaded, and its number of records."""
-    return _deliveries(spark, data_dir, csv_dir).audit.drop("nom_fichier", "recu_le")
+    return _deliveries(spark, data_dir, csv_dir).checked().audit.drop("nom_fichier", "recu_le")
 
 
 def parse_raw_fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,7 +119,7 @@ FROM checked WHERE NOT is_valid"""
 def score_row_quality(spark: SparkSession, data_dir: str, as_of: date = EXPORT_DAY) -> DataFrame:
     """Each valid row's score for completeness, less a penalty if it was sampled after `as_of`."""
     named, valid = _named(spark, data_dir), _typed(spark, data_dir).where(fields.is_valid())
-    scored = score_rows(impute_ages(valid, age_medians(named), census=named), as_of)
+    scored = score_rows(impute_ages(valid, age_medians(named)), as_of)
     return scored.select("ligne_id", "nb_champs", "date_future", "score_qualite")
 
 
@@ -188,6 +187,15 @@ FROM checked WHERE valeur_textuelle GROUP BY valeur_originale"""
 
 
 def convert_result_units(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every stored result in its test's catalogue unit, with the factor that was applied."""
-    catalogue = read_table(spark, data_dir, "test_catalogue")
-    return convert_units(read_history(spark, data_dir), catalogue)
+    """Every stored result in its test's catalogue unit, where the history states another.
+
+    The unit is in the optional column `unite_saisie`. Without one, a value is at most flagged.
+    """
+    results = read_table(spark, data_dir, "lab_history", "unite_saisie string")
+    return convert_units(results, read_table(spark, data_dir, "test_catalogue"))
+
+
+def convert_archive_units(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every result of the older store, which mixes units, in its test's catalogue unit."""
+    results = read_table(spark, data_dir, "lab_archive")
+    return convert_units(results, read_table(spark, data_dir, "test_catalogue"))

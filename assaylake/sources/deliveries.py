@@ -1,45 +1,138 @@
-"""Delivered files that lie whole in a binary column, as in `lab_files`."""
+"""Checking delivered files and reading their records, by one rule whatever their size or source.
 
-from pyspark.sql import DataFrame
+The unit of work is a run: consecutive whole records of one file. A small file is a single run and
+is checked within its own row. Only the runs of larger files are shuffled.
+"""
+
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from assaylake.operators.sizing import computed_once, spread
+from assaylake.operators.sizing import computed_once, pin, spread
 from assaylake.sources import export_format
-from assaylake.sources.export_format import Deliveries
 
-_RECORDS_PER_RUN = 5_000
+WHOLE_FILE_BYTES = 8 * 1024 * 1024
+LINES_PER_RUN = 20_000
 
+RUN_COLUMNS = ("fichier_id", "nom_fichier", "recu_le", "is_utf8", "run", "text")
 
-def parse_deliveries(deliveries: DataFrame) -> Deliveries:
-    """Parse the `contenu` of each `fichier_id`.
+# Turns an aggregate and a column into that aggregate over the runs of the row's file.
+_OverFile = Callable[[Callable[[Column], Column], Column], Column]
 
-    A file is cut into records and checked within its own row. The records are then dealt out in
-    runs, so that the fields of one long file are not all parsed and written by the same task.
-    """
-    content, lines = F.col("contenu"), F.col("lines")
-    text = export_format.decoded(content, F.col("is_utf8"))
-    files = (
-        spread(deliveries, "fichier_id")
-        .withColumn("is_utf8", F.is_valid_utf8(content.cast("string")))
-        .withColumn("lines", export_format.split_records(text))
-        .withColumn("header", export_format.split_fields(F.get(lines, 0)))
-        .withColumn("body", F.slice(lines, 2, F.size(lines)))
-        .withColumn("widths", F.transform("body", export_format.count_fields))
-        .selectExpr(
-            "* EXCEPT (contenu, lines, widths)",
-            "size(body) AS nb_enregistrements",
-            "size(filter(widths, width -> width < size(header))) AS nb_courts",
-            "array_max(widths) AS widest",
+
+@dataclass(frozen=True)
+class CheckedDeliveries:
+    """Runs of `lines`, each with its file's verdict and the number of lines `earlier` in it."""
+
+    runs: DataFrame
+
+    @property
+    def audit(self) -> DataFrame:
+        """A row for every file."""
+        return self.runs.where("run = 0").selectExpr(
+            "fichier_id",
+            "nom_fichier",
+            "recu_le",
+            "if(is_utf8, 'utf-8', 'latin-1') AS encodage",
+            "statut",
+            "bigint(nb_enregistrements) AS nb_enregistrements",
+            "bigint(nb_courts) AS nb_courts",
+        )
+
+    @property
+    def records(self) -> DataFrame:
+        """A row for every record of an accepted file."""
+        accepted = computed_once(self.runs, "statut").where(export_format.is_accepted())
+        # A plain explode would get a filter for empty runs, which cuts every file once more.
+        lines = F.posexplode_outer("lines").alias("index", "record")
+        return (
+            accepted.select("fichier_id", "positions", "earlier", lines)
+            .withColumn("rang", F.col("earlier") + F.col("index"))
+            .where("rang > 0")
+            .withColumn("fields", export_format.split_fields(F.col("record")))
+            .select("fichier_id", "rang", *export_format.named_fields())
         )
-        .transform(export_format.with_verdict)
+
+
+@dataclass(frozen=True)
+class Deliveries:
+    """Decoded files in the `RUN_COLUMNS`: those left `whole`, and those `cut` into runs."""
+
+    whole: DataFrame
+    cut: DataFrame
+
+    def checked(self) -> CheckedDeliveries:
+        """The files with their verdicts, for a single use."""
+        return CheckedDeliveries(_judge_whole(self.whole).unionByName(_judge_cut(_split(self.cut))))
+
+    def pinned(self) -> CheckedDeliveries:
+        """The same for several uses, with each file read and split once."""
+        whole, cut = pin(_judge_whole(self.whole)).frame, pin(_split(self.cut))
+        return CheckedDeliveries(whole.unionByName(_judge_cut(cut.frame)) if cut.rows else whole)
+
+
+def deliveries_in(
+    files: DataFrame, whole_file_bytes: int = WHOLE_FILE_BYTES, lines_per_run: int = LINES_PER_RUN
+) -> Deliveries:
+    """The files that lie in the binary column `contenu`, as in `lab_files`."""
+    is_large = F.zeroifnull(F.length("contenu")) > whole_file_bytes
+    runs = F.posexplode_outer(export_format.split_runs(F.col("text"), lines_per_run))
+    cut = as_single_runs(files.where(is_large)).select(*RUN_COLUMNS[:-2], runs.alias("run", "text"))
+    whole = as_single_runs(spread(files.where(~is_large), "fichier_id"))
+    return Deliveries(whole, cut.repartition("fichier_id", "run"))
+
+
+def as_single_runs(files: DataFrame) -> DataFrame:
+    """Decode each file's `contenu` as its one run."""
+    content = F.col("contenu")
+    encoded = files.withColumn("is_utf8", F.is_valid_utf8(content.cast("string")))
+    text = export_format.decoded(content, F.col("is_utf8"))
+    return encoded.withColumns({"run": F.lit(0), "text": text}).select(*RUN_COLUMNS)
+
+
+def _split(runs: DataFrame) -> DataFrame:
+    """Cut runs into their `n` `lines`; `shapes` counts those by their number of fields."""
+    unmarked = export_format.without_byte_order_mark(F.col("text"))
+    text = F.when(F.col("run") == 0, unmarked).otherwise(F.col("text"))
+    split = runs.withColumn("lines", export_format.split_records(text)).drop("text")
+    shape = "named_struct('width', width, 'n', size(widths) - size(array_remove(widths, width)))"
+    return split.withColumn("widths", F.transform("lines", export_format.count_fields)).selectExpr(
+        "* EXCEPT (widths)",
+        "get(lines, 0) AS first_line",
+        "size(lines) AS n",
+        f"transform(array_distinct(widths), width -> {shape}) AS shapes",
+    )
+
+
+def _judge(runs: DataFrame, over_file: _OverFile, earlier: Column) -> DataFrame:
+    opening = F.when(F.isnotnull("first_line"), F.struct("run", "first_line"))
+    headed = runs.withColumn("first_line", over_file(F.min, opening)["first_line"])
+    headed = headed.withColumn("header", export_format.split_fields(F.col("first_line")))
+    short = F.expr(
+        "aggregate(shapes, 0, (sum, shape) -> sum + if(shape.width < size(header), shape.n, 0))"
     )
-    records = (
-        computed_once(files, "statut")
-        .where(export_format.is_accepted())
-        # A plain explode would get a filter for empty bodies, which cuts every file once more.
-        .select("fichier_id", "positions", F.posexplode_outer("body").alias("index", "record"))
-        .where("record IS NOT NULL")
-        .withColumn("rang", F.col("index").cast("bigint") + 1)
-        .repartition("fichier_id", F.expr(f"rang DIV {_RECORDS_PER_RUN}"))
+    measured = headed.withColumns({
+        "earlier": earlier.cast("bigint"),
+        "nb_enregistrements": F.greatest(over_file(F.sum, F.col("n")) - 1, F.lit(0)),
+        "nb_courts": over_file(F.sum, short),
+        "widest": over_file(F.max, F.array_max("shapes.width")),
+    })
+    return export_format.with_verdict(measured).drop(
+        "first_line", "header", "n", "shapes", "widest"
+    )
+
+
+def _judge_whole(files: DataFrame) -> DataFrame:
+    return _judge(_split(files), lambda aggregate, value: value, earlier=F.lit(0))
+
+
+def _judge_cut(runs: DataFrame) -> DataFrame:
+    """Only a summary of each run meets those of the file's other runs."""
+    file = Window.partitionBy("fichier_id")
+    earlier = F.sum("n").over(file.orderBy("run")) - F.col("n")
+    verdicts = _judge(
+        runs.drop("lines"), lambda aggregate, value: aggregate(value).over(file), earlier
     )
-    return export_format.as_deliveries(files, records)
+    return verdicts.join(runs.select("fichier_id", "run", "lines"), ["fichier_id", "run"])

@@ -1,111 +1,110 @@
 """Delivered files in a folder, where a single one may be too large for any task."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import io
+import sys
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
+from pyarrow import fs
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from assaylake.operators.joins import lookup
-from assaylake.operators.ordering import number_rows, with_sliced_totals
-from assaylake.operators.sizing import pin
+from assaylake.operators.sizing import measure, pin
 from assaylake.sources import export_format, files
-from assaylake.sources.deliveries import parse_deliveries
-from assaylake.sources.export_format import Deliveries
+from assaylake.sources.deliveries import RUN_COLUMNS, WHOLE_FILE_BYTES, Deliveries, as_single_runs
+from assaylake.sources.tables import literal_table
 
-WHOLE_FILE_BYTES = 8 * 1024 * 1024
+# The helpers travel with the query, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_SCAN_OPTIONS = {"recursiveFileLookup": True, "pathGlobFilter": "*.[cC][sS][vV]", "lineSep": "\n"}
+_SCAN_OPTIONS = {"recursiveFileLookup": True, "pathGlobFilter": "*.[cC][sS][vV]"}
+_LISTING_SCHEMA = "fichier_id long, path string, uri string, size long, millis long"
 
 
 def read_delivery_folder(
     spark: SparkSession, folder: str, whole_file_bytes: int = WHOLE_FILE_BYTES
 ) -> Deliveries:
-    """Parse the CSV files under a folder, or a single file, numbered in the order of their paths.
+    """Every CSV file under a folder, or a single file, numbered in the order of their paths.
 
-    Files up to `whole_file_bytes` are read whole. Larger ones are read in splits, like any text
-    file. Spark's file sources pass over files of zero bytes, so these get no row in the audit.
+    Spark's file source reads the files up to `whole_file_bytes`. Larger ones, and those that it
+    would hide for a leading '_' or '.', are read by the tasks themselves in ranges of that size.
     """
-    files.require(spark, folder, "the delivered exports")
-
-    def scan(source: str) -> DataFrame:
-        return spark.read.format(source).load(folder, **_SCAN_OPTIONS).select("*", "_metadata.*")
-
-    binary, is_small = scan("binaryFile"), F.col("file_size") <= whole_file_bytes
-    found = binary.selectExpr(
-        "file_path",
-        "file_size",
+    found = sorted(files.walk(spark, files.require(spark, folder, "the delivered exports")))
+    exports = [file for file in found if file[0].lower().endswith(".csv")]
+    numbered = [(number, *file) for number, file in enumerate(exports, start=1)]
+    listing = literal_table(spark, _LISTING_SCHEMA, numbered).selectExpr(
+        "* EXCEPT (millis)",
         "substring_index(path, '/', -1) AS nom_fichier",
-        "cast(modificationTime AS timestamp_ntz) AS recu_le",
+        "cast(timestamp_millis(millis) AS timestamp_ntz) AS recu_le",
     )
-    listing = pin(number_rows(found, ["file_path"], "fichier_id"))
-    contents = binary.where(is_small).selectExpr("file_path", "content AS contenu")
-    small = parse_deliveries(lookup(contents, listing, "file_path", scatter=["file_path"]))
-    large_files = listing.derive(lambda listed: listed.where(~is_small))
-    if large_files.frame.isEmpty():
-        return small
-
-    lines = scan("text").where(~is_small)
-    lines = lines.selectExpr(
-        "file_path", "file_block_start AS split", "monotonically_increasing_id() AS line", "value"
-    )
-    records = pin(_assemble_records(lookup(lines, large_files, "file_path", scatter=["split"])))
-    large = _parse_records(records.frame, large_files.frame)
-    return Deliveries(small.audit.union(large.audit), small.records.union(large.records))
-
-
-def _bytewise(content: Column) -> Column:
-    """One character per byte, enough to find quotes and commas before the encoding is known."""
-    return F.decode(content.cast("binary"), "ISO-8859-1")
-
-
-def _assemble_records(lines: DataFrame) -> DataFrame:
-    """Join lines into records, numbered within their file; the header is number 0.
+    empty = listing.where("size = 0").withColumn("contenu", F.lit(b""))
+    by_ranges = (F.col("size") > whole_file_bytes) | F.col("path").rlike("/[._]")
 
-    A line continues a record exactly if an odd number of quotes precedes it in its file.
-    """
-
-    def accumulate(rows: DataFrame, weight: str) -> DataFrame:
-        return with_sliced_totals(rows, ["fichier_id"], "split", ["line"], [weight])
-
-    quotes = F.regexp_count(_bytewise(F.col("value")), F.lit('"'))
-    opening = (
-        accumulate(lines.withColumn("quotes", quotes), "quotes")
-        .withColumn("opens", F.expr("1 - (quotes_running - quotes) % 2"))
-        .where(r"opens = 0 OR value NOT IN ('', '\r')")
+    scan = spark.read.format("binaryFile").load(folder, **_SCAN_OPTIONS)
+    contents = scan.where(F.col("length").between(1, whole_file_bytes)).selectExpr(
+        "path", "content AS contenu"
     )
-    joined = r"array_join(array_sort(collect_list(struct(split, line, value))).value, '\n')"
-    return (
-        accumulate(opening, "opens")
-        .groupBy("fichier_id", (F.col("opens_running") - 1).alias("rang"))
-        .agg(F.expr(joined).cast("binary").alias("content"))
+    scanned = lookup(contents, measure(listing.where(~by_ranges)), "path", "inner", census=listing)
+    whole = as_single_runs(scanned.unionByName(empty))
+    return Deliveries(
+        whole, _in_runs(listing.where(by_ranges & (F.col("size") > 0)), whole_file_bytes)
     )
 
 
-def _file_shapes(records: DataFrame) -> DataFrame:
-    """Per file: its encoding, and how many records have each number of fields."""
-    width = export_format.count_fields(_bytewise(F.col("content"))).alias("width")
-    by_width = records.groupBy("fichier_id", width).agg(
-        F.expr("count_if(rang > 0) AS n"),
-        F.expr("bool_and(is_valid_utf8(string(content))) AS is_utf8"),
-    )
-    return by_width.groupBy("fichier_id").agg(
-        F.bool_and("is_utf8").alias("is_utf8"),
-        F.max("width").alias("widest"),
-        F.sum("n").alias("nb_enregistrements"),
-        F.collect_list(F.struct("width", "n")).alias("widths"),
-    )
-
+def _in_runs(listing: DataFrame, range_bytes: int) -> DataFrame:
+    """Cut files into runs without a shuffle of their bytes.
 
-def _parse_records(records: DataFrame, listing: DataFrame) -> Deliveries:
-    text = F.regexp_replace(export_format.decoded(F.col("content"), F.col("is_utf8")), r"\r\z", "")
-    short = "aggregate(widths, 0L, (n, shape) -> n + if(shape.width < size(header), shape.n, 0))"
-    checked = pin(
-        listing.join(_file_shapes(records), "fichier_id", "left")
-        .join(records.where("rang = 0"), "fichier_id", "left")
-        .withColumn("header", export_format.split_fields(text))
-        .withColumn("nb_courts", F.expr(short))
-        .fillna({"is_utf8": True, "nb_enregistrements": 0, "nb_courts": 0})
-        .transform(export_format.with_verdict)
-    ).frame
-    accepted = checked.where(export_format.is_accepted())
-    layouts = accepted.select("fichier_id", "is_utf8", "positions")
-    body = lookup(records.where("rang > 0"), layouts, "fichier_id", "inner", scatter=["rang"])
-    return export_format.as_deliveries(checked, body.withColumn("record", text))
+    A first pass counts the quotes in each range. A range starts within a quoted field exactly if an
+    odd number precedes it, which tells the second pass where its first record begins.
+    """
+    starts = F.posexplode(F.sequence(F.lit(0), F.col("size") - 1, F.lit(range_bytes)))
+    ranges = listing.select("*", starts.alias("run", "start"))
+    ranges = measure(ranges.withColumn("end", F.col("start") + range_bytes))
+
+    def with_content(described: DataFrame) -> DataFrame:
+        fields = described.withColumn("content", F.lit(b"")).schema.toNullable()
+        return described.repartition(max(ranges.rows, 1)).mapInArrow(_read_ranges, fields)
+
+    file, content = Window.partitionBy("fichier_id"), F.col("content")
+    text = content.cast("string")
+    quotes = F.regexp_count(F.decode(content, "ISO-8859-1"), F.lit('"'))
+    lines = with_content(ranges.frame.withColumn("quoted", F.lit(None).cast("boolean")))
+    surveyed = lines.withColumns({"quotes": quotes, "is_utf8": F.is_valid_utf8(text)})
+    located = surveyed.drop("content").withColumns({
+        "quoted": (F.sum("quotes").over(file.orderBy("run")) - F.col("quotes")) % 2 == 1,
+        "is_utf8": F.bool_and("is_utf8").over(file),
+    })
+    runs = with_content(pin(located).frame if ranges.rows else located)
+    decoded = export_format.decoded(content, F.col("is_utf8"))
+    return runs.withColumn("text", decoded).select(*RUN_COLUMNS)
+
+
+def _read_ranges(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for index, row in enumerate(batch.to_pylist()):
+            system, path = fs.FileSystem.from_uri(row["uri"].replace("s3a://", "s3://", 1))
+            with io.BufferedReader(system.open_input_file(path)) as stream:
+                content = _beginning_in(stream, row["start"], row["end"], row["quoted"])
+            yield batch.slice(index, 1).append_column("content", pa.array([content], pa.binary()))
+
+
+def _beginning_in(stream: io.BufferedReader, start: int, end: int, quoted: bool | None) -> bytes:
+    """The records that begin in a range, or just the lines if `quoted` is not known yet."""
+
+    def rest_of_record(is_open: bool) -> bytes:
+        lines = []
+        while is_open and (line := stream.readline()):
+            lines.append(line)
+            is_open = line.count(b'"') % 2 == 0
+        return b"".join(lines)
+
+    if start:
+        stream.seek(start - 1)
+        stream.readline()
+    rest_of_record(bool(quoted))
+    if stream.tell() >= end:
+        return b""
+    content = stream.read(end - 1 - stream.tell()) + stream.readline()
+    return content + rest_of_record(quoted is not None and content.count(b'"') % 2 == 1)

@@ -5,8 +5,6 @@ whole, so records and fields are cut with expressions. A quote may only stand ar
 doubled inside a quoted one.
 """
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,27 +29,30 @@ AUDIT_SCHEMA = (
 )
 ACCEPTED = "accepte"
 
+_LINE = r'(?:[^"\n]+|"[^"]*"?)*+\n?'
 _RECORD = r'(?:[^"\r\n]+|"[^"]*"?|\r(?!\n|\z))++'
 _FIELD = r'((?:[^",]+|"[^"]*")*+),'
 _QUOTED = r'"[^"]*"'
 
 
-@dataclass(frozen=True)
-class Deliveries:
-    """`audit` has a row for every file, `records` one for every record of an accepted file."""
-
-    audit: DataFrame
-    records: DataFrame
-
-
 def decoded(content: Column, is_utf8: Column) -> Column:
     """Bytes as text. A file that is not UTF-8 throughout is taken to be Latin-1 throughout."""
     return F.when(is_utf8, content.cast("string")).otherwise(F.decode(content, "ISO-8859-1"))
 
 
+def without_byte_order_mark(text: Column) -> Column:
+    """The start of a file without its mark. In Latin-1, that is three letters, which stay."""
+    return F.when(text.startswith("\ufeff"), F.substr(text, F.lit(2))).otherwise(text)
+
+
+def split_runs(text: Column, lines: int) -> Column:
+    """A file in consecutive parts of so many lines; a quoted line break ends no line."""
+    return F.regexp_extract_all(text, F.lit(rf"(?!\z)(?:{_LINE}){{1,{lines}}}+"), 0)
+
+
 def split_records(text: Column) -> Column:
-    """The records of a file, without its byte-order mark, line ends and empty lines."""
-    return F.regexp_extract_all(F.regexp_replace(text, r"\A\x{FEFF}", ""), F.lit(_RECORD), 0)
+    """The records of a text, without line ends and empty lines."""
+    return F.regexp_extract_all(text, F.lit(_RECORD), 0)
 
 
 def split_fields(record: Column) -> Column:
@@ -90,20 +91,9 @@ def is_accepted() -> Column:
     return F.col("statut") == ACCEPTED
 
 
-def as_deliveries(files: DataFrame, records: DataFrame) -> Deliveries:
-    """Finish parsing: `files` come from `with_verdict`, and each `record` has its `positions`."""
-    audit = files.selectExpr(
-        "fichier_id",
-        "nom_fichier",
-        "recu_le",
-        "if(is_utf8, 'utf-8', 'latin-1') AS encodage",
-        "statut",
-        "bigint(nb_enregistrements) AS nb_enregistrements",
-        "bigint(nb_courts) AS nb_courts",
-    )
-    picked = [
+def named_fields() -> list[Column]:
+    """The seven columns, picked from a record's `fields` by the `positions` of its file."""
+    return [
         null_if_missing(F.expr(f"try_element_at(fields, int(positions[{index}]))")).alias(name)
         for index, name in enumerate(EXPORT_COLUMNS.values())
     ]
-    split = records.withColumn("fields", split_fields(F.col("record")))
-    return Deliveries(audit, split.select("fichier_id", "rang", *picked))

@@ -50,9 +50,11 @@ FILES = [
     f'"Date",extra,sexo,{HEADER}\n06/03/2025,"x,y",M,{RECORD}\n'.encode(),
     "\n".join([HEADER, *TWO_LINE_RECORDS]).encode(),
     f"{HEADER}\n12,F,30,Ã©,1,,04/03/2025\n13,F,30,é,1,,04/03/2025\n".encode("latin-1"),
+    b"\xef\xbb\xbf" + f"{HEADER}\n{RECORD}\n".encode("latin-1"),
+    b"\xef\xbb\xbf" + f"extra,{HEADER}\nx,{RECORD}\n".encode("latin-1"),
 ]
 REPLIES = [
-    '{"requete_finale": "SELECT DISTINCT sexe FROM V_DASHBOARD"}',
+    '{"interpretation": "Les sexes", "requete_finale": "SELECT DISTINCT sexe FROM V_DASHBOARD"}',
     ' ```json\n{"requete_finale": "SELECT count(*), count(*) FROM v_dashboard;"}\n``` Voilà.',
     '```{"requete_finale": "SELECT mois FROM V_DASHBOARD WHERE annee = 1"}',
     '{"requete_finale": "SELECT mois FROM V_DASHBOARD"} et voilà',

@@ -3,9 +3,11 @@ import pytest
 from assaylake.errors import MissingInputError
 from assaylake.plans.ingest import ingest, read_records
 from assaylake.queries import intake
+from assaylake.sources.deliveries import deliveries_in
 from assaylake.sources.delivery_folder import read_delivery_folder
+from assaylake.sources.tables import read_table
 from tests import awkward, brute_force
-from tests.support import assert_same_rows, read_rows, settings
+from tests.support import assert_same_rows, read_rows
 
 
 def expected_audit(files):
@@ -30,26 +32,40 @@ def test_accepted_records_are_stored_and_rejected_files_quarantined(spark, data_
     assert_same_rows(read_records(spark, str(tmp_path)), numbered)
 
 
-@pytest.mark.parametrize("whole_file_bytes", [0, 120, 10_000])
-def test_a_folder_reads_the_same_whole_or_in_splits(spark, tmp_path, whole_file_bytes):
-    contents = [content for content in awkward.FILES if content]
-    files = [{"fichier_id": n, "contenu": content} for n, content in enumerate(contents, start=1)]
-    for file in files:
-        (tmp_path / f"export {file['fichier_id']:02d}.csv").write_bytes(file["contenu"])
+def assert_parsed_like_plain_csv(deliveries, files):
+    assert_same_rows(deliveries.audit.drop("nom_fichier", "recu_le"), expected_audit(files))
+    assert_same_rows(deliveries.records, brute_force.records_of(files))
+
+
+@pytest.mark.parametrize("whole_file_bytes", [61, 120, 10_000])
+def test_a_folder_reads_the_same_whole_or_in_ranges(spark, tmp_path, whole_file_bytes):
+    hidden = [".a.csv", "_b.csv", "_late/c.CSV"]
+    names = [*hidden, *[f"export é {n:02d}.csv" for n in range(len(hidden), len(awkward.FILES))]]
+    (tmp_path / "_late").mkdir()
+    for name, content in zip(names, awkward.FILES, strict=True):
+        (tmp_path / name).write_bytes(content)
     (tmp_path / "notes.txt").write_text("no export")
 
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": 97}):
-        deliveries = read_delivery_folder(spark, str(tmp_path), whole_file_bytes)
-        assert_same_rows(deliveries.audit.drop("nom_fichier", "recu_le"), expected_audit(files))
-        assert_same_rows(deliveries.records, brute_force.records_of(files))
-        assert deliveries.audit.orderBy("fichier_id").first().nom_fichier == "export 01.csv"
+    deliveries = read_delivery_folder(spark, str(tmp_path), whole_file_bytes).pinned()
+    files = [{"fichier_id": n, "contenu": content} for n, content in enumerate(awkward.FILES, 1)]
+    assert_parsed_like_plain_csv(deliveries, files)
+    audited = [row.nom_fichier for row in deliveries.audit.orderBy("fichier_id").collect()]
+    assert audited == [name.rpartition("/")[2] for name in names]
+
+
+@pytest.mark.parametrize("lines_per_run", [1, 7])
+def test_files_in_a_table_read_the_same_in_runs(spark, awkward_dir, lines_per_run):
+    deliveries = deliveries_in(read_table(spark, awkward_dir, "lab_files"), 0, lines_per_run)
+    assert deliveries.cut.count() > len(awkward.FILES)
+    assert_parsed_like_plain_csv(deliveries.checked(), read_rows(awkward_dir, "lab_files"))
 
 
-def test_a_field_with_many_quotes_and_lines_stays_whole(spark, tmp_path):
+@pytest.mark.parametrize("whole_file_bytes", [50_000, 10**6])
+def test_a_field_with_many_quotes_and_lines_stays_whole(spark, tmp_path, whole_file_bytes):
     remark = 'un "mot",\r\n' * 20_000
     quoted = remark.replace('"', '""')
     (tmp_path / "long.csv").write_bytes(f'{awkward.HEADER}\n1,F,2,x,"{quoted}",s,d'.encode())
-    ingest(read_delivery_folder(spark, f"{tmp_path}/long.csv"), f"{tmp_path}/raw")
+    ingest(read_delivery_folder(spark, f"{tmp_path}/long.csv", whole_file_bytes), f"{tmp_path}/raw")
     assert read_records(spark, f"{tmp_path}/raw").first().valeur == remark
 
 

@@ -1,40 +1,55 @@
-import pytest
 from pyspark.sql import functions as F
 
 from assaylake.cleaning.units import convert_units
 from assaylake.queries import intake
 from assaylake.sources.tables import read_history, read_table
-from tests.support import assert_same_rows
+from tests.awkward import CATALOGUE
+from tests.support import assert_same_rows, write_rows
 
 
-def test_stated_units_are_converted(spark, awkward_dir):
+def test_stated_units_are_converted(spark, tmp_path):
     cases = [
         ("Glucose", 90.0, "mg/dL", 0.9, "declaree"),
-        ("Glucose", 1.1, "g/L", 1.1, "declaree"),
+        ("Glucose", 1.1, "g/L", 1.1, "inchangee"),
+        ("Glucose", 1.2, " g/l\xa0", 1.2, "inchangee"),
         ("Kelium Sérique", 4200.0, "µmol/l", 4.2, "declaree"),
+        ("Okat", 0.5, " U/mL ", 500.0, "declaree"),
         ("Glucose", 5.0, "mmol/L", 5.0, "incompatible"),
+        ("Glucose", 6.0, "mg/24h", 6.0, "incompatible"),
         ("% Vlx", 40.0, "%", 40.0, "inchangee"),
-        ("Glucose", 900.0, None, 900.0, "inchangee"),
+        ("Autre", 7.0, "mg/L", 7.0, "sans_reference"),
+        ("Glucose", 800.0, "?", 800.0, "non_declaree"),
+        ("Glucose", 900.0, None, 900.0, "non_declaree"),
     ]
-    results = spark.createDataFrame([c[:3] for c in cases], ["nom_test", "valeur", "unite_saisie"])
-    converted = convert_units(results, read_table(spark, awkward_dir, "test_catalogue"))
+    rows = [dict(zip(("nom_test", "valeur", "unite_saisie"), case, strict=False)) for case in cases]
+    write_rows(tmp_path / "lab_history.parquet", "lab_archive", rows)
+    write_rows(tmp_path / "test_catalogue.parquet", "test_catalogue", CATALOGUE)
+    converted = intake.convert_result_units(spark, str(tmp_path))
     assert_same_rows(converted.select("valeur", "origine"), [case[3:] for case in cases])
 
 
-def test_unstated_slips_of_a_thousand_are_undone(spark, medium_dir):
+def test_unstated_slips_of_a_thousand_are_flagged_and_left_alone(spark, medium_dir):
     # One glucose result in fifty is deliberately rewritten in mg/L for the test.
     slipped = F.expr("nom_test = 'Glucose' AND pmod(hash(id_patient, valeur), 50) = 0")
-    damaged = read_history(spark, medium_dir).withColumns(
-        {"truth": F.col("valeur"), "valeur": F.col("valeur") * F.when(slipped, 1000).otherwise(1)}
+    written = F.col("valeur") * F.when(slipped, 1000).otherwise(1)
+    damaged = read_table(spark, medium_dir, "lab_history", "unite_saisie string").withColumns(
+        {"slipped": slipped, "written": written, "valeur": written}
     )
-    damaged = damaged.withColumn("slipped", F.expr("valeur != truth"))
     converted = convert_units(damaged, read_table(spark, medium_dir, "test_catalogue"))
     slips = converted.where("slipped").collect()
-    assert sum(row.valeur == pytest.approx(row.truth) for row in slips) > 0.8 * len(slips)
-    assert converted.where("NOT slipped AND facteur != 1").count() < damaged.count() / 2000
+    assert sum(row.facteur_suspecte == 0.001 for row in slips) > 0.8 * len(slips)
+    assert converted.where("NOT slipped AND facteur_suspecte > 0").count() < damaged.count() / 2000
+    assert converted.where("valeur != written").isEmpty()
 
 
-def test_every_result_stays_and_its_factor_explains_it(spark, data_dir):
-    converted = intake.convert_result_units(spark, data_dir)
-    restored = converted.withColumn("valeur", F.expr("valeur / facteur"))
-    assert_same_rows(restored.drop("unite", "facteur", "origine"), read_history(spark, data_dir))
+def test_without_stated_units_every_result_stays_as_it_is(spark, data_dir):
+    history = read_history(spark, data_dir)
+    assert_same_rows(intake.convert_result_units(spark, data_dir).select(history.columns), history)
+
+
+def test_converted_results_of_the_archive_lie_among_the_others(spark, medium_dir):
+    converted = intake.convert_archive_units(spark, medium_dir)
+    assert converted.count() == read_table(spark, medium_dir, "lab_archive").count()
+    medians = converted.groupBy("nom_test").pivot("origine", ["declaree", "inchangee"])
+    tests = medians.agg(F.median("valeur")).dropna().collect()
+    assert len(tests) > 10 and all(0.5 < row.declaree / row.inchangee < 2 for row in tests)
