@@ -7,25 +7,38 @@ from pyspark.sql import DataFrame
 from assaylake.operators.distributions import tally
 from assaylake.operators.joins import lookup
 from assaylake.session import concurrently
-from assaylake.warehouse.store import FACTS, Warehouse
+from assaylake.warehouse import views
+from assaylake.warehouse.store import DASHBOARD, FACTS, Draft, Warehouse
 from assaylake.warehouse.thresholds import thresholds_from_counts
 
 log = logging.getLogger(__name__)
 
+CATALOGUE = "catalogue_tests"
+THRESHOLDS = "seuils_statistiques"
 
-def build_dashboard(warehouse: Warehouse, catalogue: DataFrame) -> DataFrame:
-    """Replace the catalogue and threshold tables, and publish and return V_DASHBOARD."""
-    by_id = tally(warehouse.read(FACTS), "id_test", "valeur")
-    if not warehouse.spark.catalog.tableExists("V_DASHBOARD_BASE"):
-        log.warning("V_DASHBOARD_BASE is not published in this session; using the stored tables.")
 
-    def store_thresholds() -> None:
-        counts = lookup(by_id, warehouse.read("dim_test"), "id_test")
-        warehouse.replace("seuils_statistiques", thresholds_from_counts(counts))
+def store_dashboard(draft: Draft, catalogue: DataFrame) -> None:
+    """Replace the catalogue, the thresholds and V_DASHBOARD.
 
+    The view is joined once, here, so that no statement on it ever has to shuffle the facts.
+    """
+    counts = lookup(
+        tally(draft.read(FACTS), "id_test", "valeur"), draft.sized("dim_test"), "id_test"
+    )
     concurrently(
-        warehouse.spark, store_thresholds, lambda: warehouse.replace("catalogue_tests", catalogue)
+        draft.spark,
+        lambda: draft.replace(THRESHOLDS, thresholds_from_counts(counts)),
+        lambda: draft.replace(CATALOGUE, catalogue),
     )
-    dashboard = warehouse.dashboard_view()
-    dashboard.createOrReplaceTempView("V_DASHBOARD")
-    return dashboard
+    tests = views.describe_tests(draft.read(CATALOGUE), draft.read(THRESHOLDS))
+    draft.replace(DASHBOARD, views.enrich(draft.base_view(), tests))
+
+
+def build_dashboard(warehouse: Warehouse, catalogue: DataFrame) -> DataFrame:
+    """Grade all stored facts by new thresholds, and publish and return V_DASHBOARD."""
+    if not warehouse.spark.catalog.tableExists("V_DASHBOARD_BASE"):
+        log.warning("V_DASHBOARD_BASE is not published in this session; using the stored tables.")
+    with warehouse.revision() as draft:
+        store_dashboard(draft, catalogue)
+    warehouse.publish(DASHBOARD)
+    return warehouse.dashboard_view()

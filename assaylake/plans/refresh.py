@@ -14,7 +14,7 @@ from assaylake.plans.ingest import ingest, read_records
 from assaylake.plans.star import build_star, load_lineage
 from assaylake.session import concurrently
 from assaylake.sources import files
-from assaylake.sources.export_format import Deliveries
+from assaylake.sources.deliveries import Deliveries
 from assaylake.sources.run_logs import read_log_folder
 from assaylake.warehouse.store import Warehouse
 
@@ -64,11 +64,13 @@ class Refresh:
     def _warehouse(self) -> None:
         results = read_cleaned(self.spark, f"{self.folder}/cleaned")
         logs = read_log_folder(self.spark, log_folder(f"{self.folder}/cleaned"))
-        concurrently(
-            self.spark,
-            lambda: build_star(self.warehouse, results, appearance="ligne_id"),
-            lambda: load_lineage(self.warehouse, logs),
-        )
+        with self.warehouse.revision() as draft:
+            concurrently(
+                self.spark,
+                lambda: build_star(draft, results, appearance="ligne_id"),
+                lambda: load_lineage(draft, logs),
+            )
+        self.warehouse.publish("v_dashboard_base", "v_data_quality", "v_lineage")
 
     def _catalogue(self) -> None:
         build_dashboard(self.warehouse, self.catalogue)

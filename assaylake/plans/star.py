@@ -1,7 +1,8 @@
 """Loading cleaned results into the star schema, all at once or load by load."""
 
 import logging
-from dataclasses import dataclass
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -9,77 +10,58 @@ from pyspark.sql import functions as F
 from assaylake.errors import EmptyWarehouseError
 from assaylake.functions.calendar import sampling_day
 from assaylake.operators.joins import lookup
-from assaylake.operators.sizing import Sized, measure
+from assaylake.operators.sizing import Sized
+from assaylake.plans.patients import PATIENT_COUNTS, revise_patients
 from assaylake.session import concurrently
 from assaylake.sources.run_logs import latest_lineage
+from assaylake.sources.tables import RESULT_SCATTER
 from assaylake.warehouse.dimensions import date_members, label_members
 from assaylake.warehouse.patients import report_conflicts
-from assaylake.warehouse.store import FACTS, MIN_COVERAGE_PCT, LoadReport, Warehouse
+from assaylake.warehouse.store import (
+    FACTS,
+    MIN_COVERAGE_PCT,
+    PATIENTS,
+    Draft,
+    LoadReport,
+    Warehouse,
+)
 
 log = logging.getLogger(__name__)
 
 FULL_LOAD = "initial"
+STATUS_CHANGES = "changements_statut"
+
+_LOADED_TABLES = (
+    FACTS, "dim_test", "dim_service", "dim_date", PATIENTS, PATIENT_COUNTS, STATUS_CHANGES
+)
 _NATURAL_KEYS = ("id_patient", "nom_test", "service", "date_prelevement")
 _FACT_KEYS = ("id_patient", "id_test", "id_service", "id_date")
 
 
-@dataclass(frozen=True)
-class _Load:
-    """Writes one load on top of the `earlier` ones; with none, it replaces every table."""
-
-    warehouse: Warehouse
-    name: str
-    results: DataFrame
-    appearance: str
-    earlier: dict[str, LoadReport]
-
-    def run(self) -> LoadReport:
-        report, _ = concurrently(self.warehouse.spark, self._store_facts, self._store_patients)
-        self.warehouse.record_loads(self.earlier | {self.name: report})
-        if report.coverage_pct < MIN_COVERAGE_PCT:
-            log.warning("Only %.1f%% of load %s became facts.", report.coverage_pct, self.name)
-        return report
-
-    def _known(self, table: str) -> DataFrame | None:
-        return self.warehouse.star_table(table).read(self.earlier) if self.earlier else None
-
-    def _store(self, table: str, rows: DataFrame) -> None:
-        stored = self.warehouse.star_table(table)
-        (stored.write if self.earlier else stored.restart)(self.name, rows)
-
-    def _extend(self, table: str, members: DataFrame) -> Sized:
-        self._store(table, members)
-        return measure(self.warehouse.star_table(table).read([*self.earlier, self.name]))
-
-    def _extend_labels(self, table: str, name: str, id_name: str) -> Sized:
-        members = label_members(self.results, name, id_name, self.appearance, self._known(table))
-        return self._extend(table, members)
-
-    def _store_patients(self) -> None:
-        if self.earlier:
-            self.warehouse.patients.revise(self.name, self.results, self.earlier)
-        else:
-            self.warehouse.patients.rebuild(self.name, self.results)
-
-    def _store_facts(self) -> LoadReport:
-        dimensions = concurrently(
-            self.warehouse.spark,
-            lambda: self._extend_labels("dim_test", "nom_test", "id_test"),
-            lambda: self._extend_labels("dim_service", "service", "id_service"),
-            lambda: self._extend("dim_date", date_members(self.results, self._known("dim_date"))),
-        )
-        keyed = dated = self.results.withColumn("date_full", sampling_day().cast("string"))
-        for dimension, key in zip(dimensions, ("nom_test", "service", "date_full"), strict=True):
-            keyed = lookup(keyed, dimension, key, scatter=["id_patient", "valeur"], census=dated)
-
-        counts = Observation()
-        orphan = F.expr(" OR ".join(f"{key} IS NULL" for key in _FACT_KEYS))
-        counted = keyed.observe(
-            counts, F.count("*").alias("results"), F.count_if(orphan).alias("orphans")
-        )
-        facts = counted.where(~orphan).select(*_FACT_KEYS, "valeur", "score_qualite", "annee")
-        self._store(FACTS, facts)
-        return LoadReport(**counts.get)
+def _store_facts(draft: Draft, results: DataFrame, appearance: str) -> LoadReport:
+    def extend(table: str, members: Callable[..., DataFrame], *options: str) -> Sized:
+        known = draft.read(table) if draft.has(table) else None
+        draft.append(table, members(results, *options, known))
+        return draft.sized(table)
+
+    dimensions = concurrently(
+        draft.spark,
+        partial(extend, "dim_test", label_members, "nom_test", "id_test", appearance),
+        partial(extend, "dim_service", label_members, "service", "id_service", appearance),
+        partial(extend, "dim_date", date_members),
+    )
+    keyed = dated = results.withColumn("date_full", sampling_day().cast("string"))
+    for dimension, key in zip(dimensions, ("nom_test", "service", "date_full"), strict=True):
+        keyed = lookup(keyed, dimension, key, scatter=RESULT_SCATTER, census=dated)
+
+    counts = Observation()
+    orphan = F.expr(" OR ".join(f"{key} IS NULL" for key in _FACT_KEYS))
+    counted = keyed.observe(
+        counts, F.count("*").alias("results"), F.count_if(orphan).alias("orphans")
+    )
+    facts = counted.where(~orphan).select(*_FACT_KEYS, "valeur", "score_qualite", "annee")
+    draft.append(FACTS, facts)
+    return LoadReport(**counts.get)
 
 
 def build_star(
@@ -87,17 +69,19 @@ def build_star(
 ) -> LoadReport:
     """Replace the four dimensions and the facts, and publish V_DASHBOARD_BASE and V_DATA_QUALITY.
 
-    Tests and services are numbered by their smallest `appearance`. Results that would leave the
-    fact table empty stop the job before it touches anything.
+    Tests and services are numbered by their smallest `appearance`. Until the job has finished, the
+    earlier tables stay as they are; results that would leave the fact table empty stop it.
     """
     if results.dropna(subset=_NATURAL_KEYS).isEmpty():
         raise EmptyWarehouseError("No result has a patient, a test, a service and a date.")
-    warehouse.record_loads({})
-    report = _Load(warehouse, FULL_LOAD, results, appearance, earlier={}).run()
-    patients = warehouse.read("dim_patient")
-    base, _ = concurrently(warehouse.spark, warehouse.base_view, lambda: report_conflicts(patients))
-    base.createOrReplaceTempView("V_DASHBOARD_BASE")
-    warehouse.quality_view().createOrReplaceTempView("V_DATA_QUALITY")
+    with warehouse.revision() as draft:
+        draft.start_over(*_LOADED_TABLES)
+        report = merge_load(draft, FULL_LOAD, results, appearance)
+    concurrently(
+        warehouse.spark,
+        lambda: warehouse.publish("v_dashboard_base", "v_data_quality"),
+        lambda: report_conflicts(warehouse.read(PATIENTS)),
+    )
     log.info("Warehouse built from %d results, less %d orphans.", report.results, report.orphans)
     return report
 
@@ -109,15 +93,23 @@ def merge_load(
 
     A finished load is skipped. A stopped one is invisible until it is given again and finishes.
     """
-    earlier = warehouse.loads()
-    if name in earlier:
-        return earlier[name]
-    return _Load(warehouse, name, results, appearance, earlier).run()
+    if earlier := warehouse.loads().get(name):
+        return earlier
+    with warehouse.revision() as draft:
+        report, _ = concurrently(
+            warehouse.spark,
+            lambda: _store_facts(draft, results, appearance),
+            lambda: revise_patients(draft, results),
+        )
+        draft.record_load(name, report)
+    if report.coverage_pct < MIN_COVERAGE_PCT:
+        log.warning("Only %.1f%% of load %s became facts.", report.coverage_pct, name)
+    return report
 
 
 def load_lineage(warehouse: Warehouse, logs: DataFrame) -> DataFrame:
     """Replace the lineage table by the newest run in `logs`, and publish and return V_LINEAGE."""
-    warehouse.replace("etl_lineage", latest_lineage(logs))
-    view = warehouse.lineage_view()
-    view.createOrReplaceTempView("V_LINEAGE")
-    return view
+    with warehouse.revision() as draft:
+        draft.replace("etl_lineage", latest_lineage(logs))
+    warehouse.publish("v_lineage")
+    return warehouse.lineage_view()

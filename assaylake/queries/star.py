@@ -8,16 +8,17 @@ from pyspark.sql import functions as F
 from assaylake.cleaning.pseudonyms import PseudonymMap
 from assaylake.functions.calendar import in_year
 from assaylake.operators.sizing import pin
-from assaylake.plans.catalogue import build_dashboard
+from assaylake.plans.catalogue import build_dashboard, store_dashboard
 from assaylake.plans.export import export_views
 from assaylake.plans.refresh import Refresh
+from assaylake.plans.restatement import restate
 from assaylake.plans.star import build_star, load_lineage, merge_load
 from assaylake.queries.intake import EXPORT_DAY
-from assaylake.queries.runs import LINEAGE_FILES_SQL
+from assaylake.queries.runs import LINEAGE_FILES_SQL, etl_clean_results
 from assaylake.queries.sql_parts import DESCRIBED, PATIENTS, RESULTS, mean_score, rounded
 from assaylake.reports import operations
 from assaylake.session import concurrently, new_workspace
-from assaylake.sources.deliveries import parse_deliveries
+from assaylake.sources.deliveries import deliveries_in
 from assaylake.sources.run_logs import latest_lineage
 from assaylake.sources.tables import read_history, read_table
 from assaylake.warehouse import thresholds, views
@@ -91,10 +92,12 @@ SELECT id_patient, id_test, id_service,
 FROM facts"""
 
 
-def warehouse_build_report(spark: SparkSession, data_dir: str, out_dir: str = "") -> DataFrame:
+def warehouse_build_report(
+    spark: SparkSession, data_dir: str, out_dir: str = "", table: str = "lab_history"
+) -> DataFrame:
     """Build the warehouse and return its sizes, dropped orphans and conflicts, to sign it off."""
     warehouse = _warehouse(spark, out_dir)
-    build_star(warehouse, read_history(spark, data_dir))
+    build_star(warehouse, read_table(spark, data_dir, table))
     return operations.warehouse_summary(warehouse)
 
 
@@ -233,10 +236,39 @@ def files_to_dashboard_refresh(
     refresh = Refresh(
         spark,
         out_dir,
-        deliveries=lambda: parse_deliveries(read_table(spark, data_dir, "lab_files")),
+        deliveries=lambda: deliveries_in(read_table(spark, data_dir, "lab_files")),
         catalogue=read_table(spark, data_dir, "test_catalogue"),
         pseudonyms=PseudonymMap(spark, f"{out_dir}/restricted/patient_map"),
         as_of=as_of,
     )
     refresh.run()
     return refresh.warehouse.dashboard_view()
+
+
+def new_export_restatement(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str = "",
+    load: str = "export",
+    as_of: date = EXPORT_DAY,
+) -> DataFrame:
+    """Add the raw export to the live warehouse, and count the published statuses that it changed.
+
+    A warehouse that does not exist yet starts from the history. Each export needs a `load` name of
+    its own: one that was used before only gives its report again.
+    """
+    out_dir = out_dir or new_workspace(spark, "restatement")
+    warehouse = Warehouse(spark, f"{out_dir}/warehouse")
+    catalogue = read_table(spark, data_dir, "test_catalogue")
+
+    def open_warehouse() -> None:
+        if not warehouse.has(FACTS):
+            with warehouse.revision() as draft:
+                build_star(draft, read_history(spark, data_dir))
+                store_dashboard(draft, catalogue)
+
+    if load not in warehouse.loads():
+        concurrently(
+            spark, open_warehouse, lambda: etl_clean_results(spark, data_dir, out_dir, as_of)
+        )
+    return restate(warehouse, load, out_dir, catalogue)

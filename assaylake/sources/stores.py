@@ -63,11 +63,6 @@ class BatchedTable:
             raise ValueError(f"A batch name takes letters, digits, '_' and '-', not {batch!r}.")
         replacing(rows, f"{self.path}/lot={batch}").partitionBy(*self.partition_by).save()
 
-    def restart(self, batch: str, rows: DataFrame) -> None:
-        """Replace the whole table by one batch, to be read by its name."""
-        labelled = rows.withColumn("lot", F.lit(batch))
-        replacing(labelled, self.path).partitionBy("lot", *self.partition_by).save()
-
     def batches(self) -> set[str]:
         """The names of the batches that `write` completed."""
         markers = files.matching(self.spark, self.path, "lot=*/_SUCCESS")
@@ -78,8 +73,8 @@ class BatchedTable:
         batches = self.batches() if batches is None else batches
         if not batches:
             return literal_table(self.spark, self.schema)
-        stored = self.spark.read.schema(f"{self.schema}, lot string").parquet(self.path)
-        return stored.where(F.col("lot").isin(*batches)).drop("lot")
+        reader = self.spark.read.schema(f"{self.schema}, lot string").option("basePath", self.path)
+        return reader.parquet(*[f"{self.path}/lot={batch}" for batch in batches]).drop("lot")
 
 
 @dataclass(frozen=True)
@@ -94,10 +89,11 @@ class RevisedTable:
     path: str
     schema: str
     row_id: str
+    partition_by: Sequence[str] = ()
 
     @property
     def _rows(self) -> BatchedTable:
-        return BatchedTable(self.spark, f"{self.path}/rows", self.schema)
+        return BatchedTable(self.spark, f"{self.path}/rows", self.schema, self.partition_by)
 
     @property
     def _retired(self) -> BatchedTable:
@@ -134,18 +130,12 @@ class UpsertedTable:
             return literal_table(self.spark, self.schema)
         return self._scan(self.path).drop("part")
 
-    def replace(self, rows: DataFrame) -> None:
-        """Replace the whole table."""
-        if self._interrupted():
-            self._mark(pending=False)
-        self._publish(self._placed(rows), "static")
-
     def upsert(self, rows: DataFrame) -> None:
         """Add the rows, replacing stored ones with the same keys."""
         if self._interrupted():
             self._publish_pending()
         if not files.exists(self.spark, self.path):
-            self._publish(self._placed(rows), "dynamic")
+            self._publish(self._placed(rows))
             return
         changes = pin(self._placed(rows)).frame
         touched = changes.agg(F.collect_set("part")).first()[0]
@@ -161,12 +151,12 @@ class UpsertedTable:
     def _scan(self, path: str) -> DataFrame:
         return self.spark.read.schema(f"{self.schema}, part int").parquet(path)
 
-    def _publish(self, placed: DataFrame, partitions: str) -> None:
+    def _publish(self, placed: DataFrame) -> None:
         balanced = placed.hint("rebalance", "part")
-        replacing(balanced, self.path, partitions).partitionBy("part").save()
+        replacing(balanced, self.path, "dynamic").partitionBy("part").save()
 
     def _publish_pending(self) -> None:
-        self._publish(self._scan(f"{self.path}_pending/rows"), "dynamic")
+        self._publish(self._scan(f"{self.path}_pending/rows"))
         self._mark(pending=False)
 
     def _interrupted(self) -> bool:

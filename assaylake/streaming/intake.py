@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 from assaylake.cleaning import fields
 from assaylake.cleaning.duplicates import MEASUREMENT_KEY, keep_first
-from assaylake.cleaning.labels import label_dictionary, rename_tests
+from assaylake.cleaning.labels import rename_tests, resolve_labels
 from assaylake.cleaning.pseudonyms import PseudonymMap, last_serial, serial_number
 from assaylake.cleaning.services import service_name
 from assaylake.operators.distributions import tally
 from assaylake.operators.joins import lookup
-from assaylake.operators.sizing import pin
+from assaylake.operators.sizing import Sized, pin, temporary_pins
 from assaylake.session import concurrently
-from assaylake.sources.deliveries import parse_deliveries
+from assaylake.sources.deliveries import deliveries_in
 from assaylake.sources.export_format import AUDIT_SCHEMA, RECORD_SCHEMA, is_accepted
 from assaylake.sources.stores import BatchedTable, RevisedTable
 from assaylake.streaming.job import StreamJob
@@ -39,9 +39,10 @@ def ingest_files(deliveries: DataFrame, out_dir: str) -> StreamJob:
     accepted = BatchedTable(spark, f"{out_dir}/accepted_files", AUDIT_SCHEMA)
     quarantined = BatchedTable(spark, f"{out_dir}/quarantined_files", AUDIT_SCHEMA)
 
+    @temporary_pins(spark)
     def store(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_deliveries(batch)
-        audit = pin(parsed.audit).frame
+        parsed = deliveries_in(batch).pinned()
+        audit = parsed.audit
         concurrently(
             spark,
             lambda: accepted.write(batch_id, audit.where(is_accepted())),
@@ -67,35 +68,46 @@ def ingest_files(deliveries: DataFrame, out_dir: str) -> StreamJob:
 def stage_results(raw: DataFrame, catalogue: DataFrame, out_dir: str) -> StreamJob:
     """Keep one normalised row per measurement, the one with the smallest `ligne_id` seen so far.
 
-    Invalid rows go to `quarantine`. Stored rows are grouped by sampling month, so that a batch is
-    compared only with the months that it has results for.
+    Invalid rows go to `quarantine`. Stored rows are partitioned by sampling month, so that a batch
+    is compared only with the months that it has results for. A label is scored when it first
+    arrives, and keeps the name that it got then.
     """
-    spark = raw.sparkSession
-    staging = RevisedTable(spark, f"{out_dir}/staging", _STAGING_SCHEMA, row_id="ligne_id")
+    spark, by_month = raw.sparkSession, ["mois_prelevement"]
+    staging = RevisedTable(spark, f"{out_dir}/staging", _STAGING_SCHEMA, "ligne_id", by_month)
     quarantine = BatchedTable(spark, f"{out_dir}/quarantine", fields.QUARANTINE_SCHEMA)
+    names = BatchedTable(spark, f"{out_dir}/labels", "libelle string, nom_test string")
     key = ["libelle" if name == "nom_test" else name for name in MEASUREMENT_KEY]
     month = "100 * year(date_prelevement) + month(date_prelevement) AS mois_prelevement"
 
+    def dictionary_of(batch: DataFrame, batch_id: int) -> Sized:
+        written = fields.name_fields(batch).groupBy(F.col("nom_test").alias("libelle")).count()
+        labels = pin(written).frame
+        unseen = labels.join(names.read(names.batches() - {str(batch_id)}), "libelle", "left_anti")
+        resolved = resolve_labels(unseen.selectExpr("libelle AS nom_test"), catalogue)
+        names.write(batch_id, resolved.select("libelle", "nom_test"))
+        return pin(labels.join(names.read(), "libelle"))
+
+    @temporary_pins(spark)
     def store(batch: DataFrame, batch_id: int) -> None:
         typed = fields.type_fields(batch)
         valid = typed.where(fields.is_valid()).select("ligne_id", "service", *MEASUREMENT_KEY)
         firsts, labels, _ = concurrently(
             spark,
             lambda: pin(keep_first(valid).selectExpr(*valid.columns, month)).frame,
-            lambda: label_dictionary(fields.name_fields(batch), catalogue),
+            lambda: dictionary_of(batch, batch_id),
             lambda: quarantine.write(batch_id, fields.invalid_rows(typed)),
         )
         months = firsts.agg(F.collect_set("mois_prelevement")).first()[0]
         stored = staging.read(without=batch_id).where(F.col("mois_prelevement").isin(months))
-        winners = (
-            rename_tests(firsts, labels, census=firsts)
+        winners = pin(
+            rename_tests(firsts, labels)
             .join(stored.selectExpr(*key, "ligne_id AS stored_id"), key, "left")
             .where("stored_id IS NULL OR ligne_id < stored_id")
-        )
-        added = winners.withColumn("service", service_name()).drop("stored_id", "modifie")
+        ).frame
+        added = winners.withColumn("service", service_name()).drop("stored_id")
         staging.write(
             batch_id,
-            added=added.hint("rebalance", "mois_prelevement"),
+            added=added.hint("rebalance", *by_month),
             retired=winners.selectExpr("stored_id AS ligne_id").dropna(),
         )
 

@@ -5,9 +5,12 @@ from pyspark.sql import functions as F
 
 from assaylake.functions.clinical import SEVERE_LOW, has_status, is_severe
 from assaylake.operators.sizing import measure
+from assaylake.plans.patients import revise_patients
 from assaylake.sources.stores import is_complete, read_complete, replacing
+from assaylake.sources.tables import literal_table
 from assaylake.streaming.job import StreamJob
-from assaylake.warehouse.patients import PatientStore
+from assaylake.warehouse.patients import patient_members
+from assaylake.warehouse.store import PATIENTS, LoadReport, Warehouse
 from assaylake.warehouse.thresholds import THRESHOLD_SCHEMA, exact_thresholds, grade
 
 
@@ -21,7 +24,7 @@ def severe_alerts(arriving: DataFrame, history: DataFrame, out_dir: str) -> Stre
     if not is_complete(spark, learned):
         replacing(exact_thresholds(history), learned).save()
     thresholds = read_complete(spark, learned, THRESHOLD_SCHEMA, "the alert thresholds")
-    graded = grade(arriving, measure(thresholds), census=history)
+    graded = grade(arriving, measure(thresholds))
     crossed = F.when(has_status(SEVERE_LOW), F.col("p5")).otherwise(F.col("p95")).alias("seuil")
     shown = "id_patient", "nom_test", "service", "date_prelevement", "valeur", "statut_clinique"
     alerts = graded.where(is_severe()).select(*shown, crossed)
@@ -35,6 +38,17 @@ def severe_alerts(arriving: DataFrame, history: DataFrame, out_dir: str) -> Stre
 
 def patient_dimension(arriving: DataFrame, out_dir: str) -> StreamJob:
     """Revise the stored sex, age and activity of every patient that a batch has results for."""
-    patients = PatientStore(arriving.sparkSession, out_dir)
-    writer = arriving.writeStream.foreachBatch(lambda rows, batch: patients.revise(batch, rows))
-    return StreamJob(writer, out_dir, patients.read)
+    warehouse = Warehouse(arriving.sparkSession, out_dir)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        if str(batch_id) not in warehouse.loads():
+            with warehouse.revision() as draft:
+                revise_patients(draft, batch)
+                draft.record_load(str(batch_id), LoadReport(batch.count(), orphans=0))
+
+    def table() -> DataFrame:
+        if warehouse.has(PATIENTS):
+            return warehouse.read(PATIENTS)
+        return patient_members(literal_table(warehouse.spark, arriving.schema.toDDL()))
+
+    return StreamJob(arriving.writeStream.foreachBatch(store), out_dir, table)

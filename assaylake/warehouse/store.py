@@ -1,47 +1,35 @@
-"""The warehouse on storage: Parquet tables in one folder, and the views over them."""
+"""The warehouse on storage: Parquet tables in one folder, and the views over them.
 
-from collections.abc import Mapping
+A job never touches published data. It writes new folders and then replaces one small ledger, which
+lists the folders of every table. So all tables change at once, or after a stop not at all.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from assaylake.errors import MissingInputError
 from assaylake.operators.joins import lookup
-from assaylake.operators.sizing import measure
-from assaylake.session import concurrently
+from assaylake.operators.sizing import Sized, size_metrics
 from assaylake.sources import files
 from assaylake.sources.run_logs import STEP_SCHEMA
-from assaylake.sources.stores import BatchedTable, is_complete, read_complete, replacing
-from assaylake.sources.tables import SCHEMAS, literal_table
+from assaylake.sources.stores import BatchedTable
+from assaylake.sources.tables import RESULT_SCATTER, literal_table
 from assaylake.warehouse import views
-from assaylake.warehouse.patients import PatientStore
-from assaylake.warehouse.thresholds import THRESHOLD_SCHEMA
 
 FACTS = "fact_labo"
+PATIENTS = "dim_patient"
+DASHBOARD = "v_dashboard"
 
 # Below this share of results that find all their dimensions, a load warns.
 MIN_COVERAGE_PCT = 95
 
-# Tables to which every load adds a folder.
-STAR_SCHEMAS = {
-    "dim_test": "id_test int, nom_test string",
-    "dim_service": "id_service int, service string",
-    "dim_date": (
-        "id_date int, date_full string, annee int, mois int, nom_mois string, trimestre int, "
-        "semaine int, jour int"
-    ),
-    FACTS: (
-        "id_patient string, id_test int, id_service int, id_date int, valeur double, "
-        "score_qualite double, annee int"
-    ),
-}
-
-# Tables that are always replaced as a whole.
-DERIVED_SCHEMAS = {
-    "catalogue_tests": SCHEMAS["test_catalogue"],
-    "seuils_statistiques": THRESHOLD_SCHEMA,
-    "etl_lineage": f"run_id string, {STEP_SCHEMA}",
-}
+_PARTITIONS = {FACTS: ("annee",), DASHBOARD: ("annee", "mois")}
 
 
 @dataclass(frozen=True)
@@ -58,71 +46,69 @@ class LoadReport:
 
 
 class Warehouse:
-    """A stored star schema. A load shows in its tables once the ledger lists it as finished."""
+    """A stored star schema, as its last finished job left it. It takes one writer at a time."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
-        self.patients = PatientStore(spark, folder)
 
     def loads(self) -> dict[str, LoadReport]:
         """The finished loads, oldest first, each with its report."""
-        ledger = files.read_json(self.spark, f"{self.folder}/loads.json", {})
-        return {name: LoadReport(**report) for name, report in ledger.items()}
-
-    def record_loads(self, loads: Mapping[str, LoadReport]) -> None:
-        """Replace the ledger of finished loads."""
-        ledger = {name: asdict(report) for name, report in loads.items()}
-        files.write_json(self.spark, f"{self.folder}/loads.json", ledger)
-
-    def star_table(self, name: str) -> BatchedTable:
-        """The storage of a table of the star. Facts are partitioned by their sampling year."""
-        partitions = ["annee"] if name == FACTS else []
-        return BatchedTable(self.spark, f"{self.folder}/{name}", STAR_SCHEMAS[name], partitions)
+        return {name: LoadReport(**report) for name, report in self._ledger()["loads"].items()}
 
     def has(self, name: str) -> bool:
         """Whether a table was built."""
-        if name in DERIVED_SCHEMAS:
-            return is_complete(self.spark, f"{self.folder}/{name}")
-        return bool(self.loads()) and files.exists(self.spark, f"{self.folder}/{name}")
+        return name in self._ledger()["tables"]
 
-    def read(self, name: str) -> DataFrame:
-        """A table by name; stops with a clear message if it was not built yet."""
-        if name in DERIVED_SCHEMAS:
-            path = f"{self.folder}/{name}"
-            return read_complete(self.spark, path, DERIVED_SCHEMAS[name], f"the table {name}")
-        if not self.has(name):
+    def sized(self, name: str) -> Sized:
+        """A table with the size that it had when written; stops if it was not built yet."""
+        entry = self._ledger()["tables"].get(name)
+        if entry is None:
             raise MissingInputError(f"No table {name} in {self.folder}: build the warehouse first.")
-        if name == "dim_patient":
-            return self.patients.read()
-        return self.star_table(name).read(self.loads())
+        batches = entry["batches"]
+        rows = self._storage(name, entry["columns"]).read(batches).select(*entry["columns"])
+        if name == PATIENTS and len(batches) > 1:
+            # A revised patient has another row, with more analyses than the earlier ones.
+            newest = F.max_by(F.struct(*rows.columns), "nb_analyses").alias("newest")
+            rows = rows.groupBy("id_patient").agg(newest).select("newest.*")
+        return Sized(
+            rows, *[sum(size[unit] for size in batches.values()) for unit in ("rows", "bytes")]
+        )
 
-    def replace(self, name: str, rows: DataFrame) -> None:
-        """Replace the catalogue, the thresholds or the lineage."""
-        replacing(rows, f"{self.folder}/{name}").save()
+    def read(self, name: str) -> DataFrame:
+        """A table by name; stops with a clear message if it was not built yet."""
+        return self.sized(name).frame
+
+    def superseded_folders(self) -> list[str]:
+        """The folders that no table uses any more. They may go once no job or reader is running."""
+        used = {
+            (name, f"lot={batch}")
+            for name, entry in self._ledger()["tables"].items()
+            for batch in entry["batches"]
+        }
+        stored = files.matching(self.spark, self.folder, "*/lot=*")
+        return [path for path in stored if tuple(path.split("/")[-2:]) not in used]
+
+    @contextmanager
+    def revision(self) -> Iterator[Draft]:
+        """A draft to write to, which becomes the warehouse if the block ends without an error."""
+        ledger = self._ledger()
+        ledger["revision"] += 1
+        yield Draft(self, ledger)
+        self._commit(ledger)
 
     def base_view(self) -> DataFrame:
         """V_DASHBOARD_BASE. Its `annee` is the facts' own, so a filter on it skips partitions."""
         facts = self.read(FACTS)
-        patients, *dimensions = concurrently(
-            self.spark,
-            lambda: measure(self.read("dim_patient").select("id_patient", "sexe", "age")),
-            lambda: measure(self.read("dim_test")),
-            lambda: measure(self.read("dim_service")),
-            lambda: measure(self.read("dim_date").drop("annee")),
-        )
-        joined = views.with_patient(facts, patients)
-        for dimension, key in zip(dimensions, ("id_test", "id_service", "id_date"), strict=True):
-            joined = lookup(joined, dimension, key, scatter=["valeur"], census=facts)
+        joined = views.with_patient(facts, self.sized(PATIENTS))
+        for table in ("test", "service", "date"):
+            dimension = self.sized(f"dim_{table}").derive(lambda rows: rows.drop("annee"))
+            joined = lookup(joined, dimension, f"id_{table}", scatter=RESULT_SCATTER, census=facts)
         return joined.select(*views.BASE_COLUMNS)
 
     def dashboard_view(self) -> DataFrame:
-        """V_DASHBOARD, graded against the stored thresholds."""
-        catalogue, thresholds = self.read("catalogue_tests"), self.read("seuils_statistiques")
-        base, tests = concurrently(
-            self.spark, self.base_view, lambda: views.describe_tests(catalogue, thresholds)
-        )
-        return views.enrich(base, tests, self.read(FACTS).join(self.read("dim_test"), "id_test"))
+        """V_DASHBOARD as the last catalogue job stored it: one flat table, by year and month."""
+        return self.read(DASHBOARD)
 
     def quality_view(self) -> DataFrame:
         """V_DATA_QUALITY."""
@@ -131,15 +117,71 @@ class Warehouse:
     def lineage_view(self) -> DataFrame:
         """V_LINEAGE; without rows until a lineage was loaded."""
         if not self.has("etl_lineage"):
-            return literal_table(self.spark, DERIVED_SCHEMAS["etl_lineage"])
+            return literal_table(self.spark, f"run_id string, {STEP_SCHEMA}")
         return self.read("etl_lineage").orderBy("etape")
 
-    def publish(self) -> None:
-        """Register all built tables and views in the session, for use from SQL."""
-        self.base_view().createOrReplaceTempView("V_DASHBOARD_BASE")
-        self.quality_view().createOrReplaceTempView("V_DATA_QUALITY")
-        self.lineage_view().createOrReplaceTempView("V_LINEAGE")
-        if self.has("seuils_statistiques"):
-            self.dashboard_view().createOrReplaceTempView("V_DASHBOARD")
-        for name in filter(self.has, [*STAR_SCHEMAS, "dim_patient", *DERIVED_SCHEMAS]):
-            self.read(name).createOrReplaceTempView(name.upper())
+    def publish(self, *names: str) -> None:
+        """Register tables and views in the session, for use from SQL; by default all there are."""
+        built = {
+            "v_dashboard_base": self.base_view,
+            "v_data_quality": self.quality_view,
+            "v_lineage": self.lineage_view,
+        }
+        for name in names or [*built, *self._ledger()["tables"]]:
+            rows = built[name]() if name in built else self.read(name)
+            rows.createOrReplaceTempView(name.upper())
+
+    def _storage(self, name: str, columns: dict[str, str]) -> BatchedTable:
+        schema = ", ".join(f"`{column}` {kind}" for column, kind in columns.items())
+        return BatchedTable(self.spark, f"{self.folder}/{name}", schema, _PARTITIONS.get(name, ()))
+
+    def _ledger(self) -> dict:
+        empty = {"revision": 0, "loads": {}, "tables": {}}
+        return files.read_json(self.spark, f"{self.folder}/ledger.json", empty)
+
+    def _commit(self, ledger: dict) -> None:
+        files.write_json(self.spark, f"{self.folder}/ledger.json", ledger)
+
+
+class Draft(Warehouse):
+    """A warehouse with changes that nobody else sees yet. Each table takes one write."""
+
+    def __init__(self, warehouse: Warehouse, ledger: dict):
+        super().__init__(warehouse.spark, warehouse.folder)
+        self._changed = ledger
+
+    def replace(self, name: str, rows: DataFrame) -> None:
+        """Make these rows the whole table."""
+        self._write(name, rows, kept={})
+
+    def append(self, name: str, rows: DataFrame) -> None:
+        """Add rows to a table."""
+        self._write(name, rows, kept=self._changed["tables"].get(name, {}).get("batches", {}))
+
+    def record_load(self, name: str, report: LoadReport) -> None:
+        """Note a load as finished."""
+        self._changed["loads"][name] = asdict(report)
+
+    def start_over(self, *tables: str) -> None:
+        """Forget all loads and these tables."""
+        self._changed["loads"].clear()
+        for name in tables:
+            self._changed["tables"].pop(name, None)
+
+    @contextmanager
+    def revision(self) -> Iterator[Draft]:
+        """Jobs that are given a draft become part of it."""
+        yield self
+
+    def publish(self, *names: str) -> None:
+        """Nothing of a draft is registered; whoever opened it publishes once it is finished."""
+
+    def _ledger(self) -> dict:
+        return self._changed
+
+    def _write(self, name: str, rows: DataFrame, kept: dict) -> None:
+        batch, columns, size = str(self._changed["revision"]), dict(rows.dtypes), Observation()
+        if batch in kept:
+            raise ValueError(f"The table {name} was already written in this revision.")
+        self._storage(name, columns).write(batch, rows.observe(size, *size_metrics(rows)))
+        self._changed["tables"][name] = {"columns": columns, "batches": kept | {batch: size.get}}

@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from assaylake.cleaning.pseudonyms import PseudonymMap
 from assaylake.queries import intake, streams
 from assaylake.sources.stores import RevisedTable, UpsertedTable
+from assaylake.warehouse.store import Draft, Warehouse
 from tests import brute_force
 from tests.awkward import HEADER, RECORD
 from tests.support import assert_same_rows, failing_once, read_rows, run_sql, write_rows
@@ -102,15 +103,16 @@ def test_pseudonyms_are_given_once_and_never_change(awkward_dir, feed):
 
 
 @pytest.mark.parametrize(
-    ("name", "table"),
+    ("name", "table", "interrupt"),
     [
-        ("stream_daily_service_activity", "lab_raw"),
-        ("stream_intake_quality", "lab_raw"),
-        ("stream_patient_dimension_upsert", "lab_history"),
+        ("stream_daily_service_activity", "lab_raw", (UpsertedTable, "_publish")),
+        ("stream_intake_quality", "lab_raw", (UpsertedTable, "_publish")),
+        ("stream_patient_dimension_upsert", "lab_history", (Draft, "record_load")),
+        ("stream_patient_dimension_upsert", "lab_history", (Warehouse, "_commit")),
     ],
 )
-def test_upserted_tables_do_not_depend_on_the_batches(awkward_dir, feed, name, table):
-    states = feed(getattr(streams, name), table, (UpsertedTable, "_publish"))
+def test_upserted_tables_do_not_depend_on_the_batches(awkward_dir, feed, name, table, interrupt):
+    states = feed(getattr(streams, name), table, interrupt)
     assert_same_rows(states[-1], run_sql(awkward_dir, getattr(streams, f"{name.upper()}_SQL")))
 
 

@@ -1,24 +1,28 @@
 import csv
 import logging
 import re
+from collections import Counter
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from assaylake.cleaning.pseudonyms import PseudonymMap
 from assaylake.errors import EmptyWarehouseError, ExportMismatchError, MissingInputError
-from assaylake.plans import export
+from assaylake.plans import export, patients
 from assaylake.plans.catalogue import build_dashboard
 from assaylake.plans.refresh import Refresh
 from assaylake.plans.star import build_star, load_lineage, merge_load
 from assaylake.queries import star
+from assaylake.queries.sql_parts import RESULTS
 from assaylake.sources.csv_exports import write_csv
-from assaylake.sources.deliveries import parse_deliveries
+from assaylake.sources.deliveries import deliveries_in
 from assaylake.sources.run_logs import read_log_folder
 from assaylake.sources.tables import read_history, read_table
 from assaylake.warehouse import views
-from assaylake.warehouse.store import FACTS, LoadReport, Warehouse
+from assaylake.warehouse.patients import patient_members
+from assaylake.warehouse.store import FACTS, PATIENTS, Draft, Warehouse
 from tests import brute_force
 from tests.support import (
     Interrupted,
@@ -27,6 +31,7 @@ from tests.support import (
     plan_of,
     read_rows,
     run_sql,
+    tuples,
     write_rows,
 )
 
@@ -56,8 +61,8 @@ def test_a_rebuild_replaces_everything_and_publishes_views(spark, awkward_dir, w
 
     warehouse.publish()
     assert_same_rows(spark.table("DIM_DATE"), run_sql(awkward_dir, star.DATE_DIMENSION_SQL))
-    patients = spark.table("DIM_PATIENT").select("id_patient", "sexe", "age", "conflit_sexe")
-    assert_same_rows(patients, run_sql(awkward_dir, star.PATIENT_DIMENSION_SQL))
+    members = spark.table("DIM_PATIENT").select("id_patient", "sexe", "age", "conflit_sexe")
+    assert_same_rows(members, run_sql(awkward_dir, star.PATIENT_DIMENSION_SQL))
 
 
 def test_orphans_are_dropped_counted_and_reported(warehouse, results, caplog):
@@ -75,7 +80,7 @@ def test_conflicting_sexes_are_reported(spark, awkward_dir, caplog):
 
 
 def test_results_without_facts_leave_the_warehouse_as_it_was(warehouse, results):
-    warehouse.record_loads({"earlier": LoadReport(results=1, orphans=0)})
+    merge_load(warehouse, "earlier", results)
     with pytest.raises(EmptyWarehouseError):
         build_star(warehouse, results.withColumn("nom_test", F.lit(None).cast("string")))
     assert list(warehouse.loads()) == ["earlier"]
@@ -86,20 +91,105 @@ def test_the_catalogue_job_needs_the_facts(warehouse, catalogue):
         build_dashboard(warehouse, catalogue)
 
 
-def test_loads_count_once_through_stops_and_repeats(awkward_dir, warehouse, results):
+def contents(warehouse):
+    """Every table and view, and the finished loads."""
+    tables = filter(warehouse.has, (path.name for path in Path(warehouse.folder).iterdir()))
+    frames = {name: warehouse.read(name) for name in tables}
+    frames |= {"base": warehouse.base_view(), "quality": warehouse.quality_view()}
+    return warehouse.loads(), {name: Counter(tuples(rows)) for name, rows in frames.items()}
+
+
+def test_stopped_jobs_change_nothing_and_loads_count_once(
+    awkward_dir, warehouse, results, catalogue
+):
     early, late = results.where("charge_le < '2024'"), results.where("charge_le >= '2024'")
     build_star(warehouse, early)
-    tests_before = set(warehouse.read("dim_test").collect())
-
-    with failing_once(Warehouse, "record_loads"), pytest.raises(Interrupted):
-        merge_load(warehouse, "late", late)
-    assert warehouse.read(FACTS).count() == early.count()
+    build_dashboard(warehouse, catalogue)
+    before = contents(warehouse)
+    for job in (
+        lambda: build_star(warehouse, late),
+        lambda: build_dashboard(warehouse, catalogue.limit(1)),
+        lambda: merge_load(warehouse, "late", late),
+    ):
+        with failing_once(Warehouse, "_commit"), pytest.raises(Interrupted):
+            job()
+        assert contents(warehouse) == before
 
     assert merge_load(warehouse, "late", late) == merge_load(warehouse, "late", late)
-    assert tests_before <= set(warehouse.read("dim_test").collect())
+    assert set(before[1]["dim_test"]) <= set(tuples(warehouse.read("dim_test")))
     assert_same_rows(warehouse.base_view(), run_sql(awkward_dir, star.DASHBOARD_BASE_VIEW_SQL))
 
 
+def test_a_small_load_writes_only_its_patients_until_compaction(
+    spark, warehouse, results, monkeypatch
+):
+    monkeypatch.setattr(patients, "COMPACT_EVERY", 2)
+    small = results.where("id_patient = 'PAT_00002' AND sexe = 'M'")
+    for name, rows in {"all": results, "small": small}.items():
+        merge_load(warehouse, name, rows)
+    assert spark.read.parquet(f"{warehouse.folder}/{PATIENTS}/lot=2").count() == 1
+    assert_same_rows(warehouse.read(PATIENTS), patient_members(results.union(small)))
+    assert warehouse.superseded_folders() == []
+
+    merge_load(warehouse, "again", small)
+    assert_same_rows(warehouse.read(PATIENTS), patient_members(results.union(small).union(small)))
+    assert len(warehouse.superseded_folders()) == 4
+
+
+def test_the_stored_dashboard_needs_no_join(
+    spark, warehouse, results, catalogue, as_if_large, caplog
+):
+    merge_load(warehouse, "all", results)
+    spark.catalog.dropTempView("V_DASHBOARD_BASE")
+    build_dashboard(warehouse, catalogue)
+    assert "V_DASHBOARD_BASE is not published" in caplog.text
+    plan = plan_of(spark.sql("SELECT mois, count(*) FROM V_DASHBOARD WHERE mois < 4 GROUP BY mois"))
+    assert "Join" not in plan and re.search(r"PartitionFilters:.*mois#\d+ < 4", plan)
+
+
+def test_the_archive_has_orphans_to_drop(spark, sample_dir):
+    keys = "id_patient", "nom_test", "service", "date_prelevement"
+    rows = read_rows(sample_dir, "lab_archive")
+    orphans = sum(any(row[key] is None for key in keys) for row in rows)
+    report = star.warehouse_build_report(spark, sample_dir, table="lab_archive").first()
+    assert (report.nb_faits, report.nb_orphelins) == (len(rows) - orphans, orphans) and orphans
+
+
+def test_a_new_export_restates_the_warehouse_once_or_not_at_all(spark, awkward_dir, tmp_path):
+    old, tests = read_rows(awkward_dir, "lab_history"), read_rows(awkward_dir, "test_catalogue")
+    added, _ = brute_force.clean(
+        read_rows(awkward_dir, "lab_raw"), tests, read_rows(awkward_dir, "patient_map")
+    )
+    write_rows(tmp_path / "lab_history.parquet", "lab_history", old + added)
+    write_rows(tmp_path / "test_catalogue.parquet", "test_catalogue", tests)
+    statuses = f"WITH {RESULTS} SELECT nom_test, valeur, statut_clinique FROM results"
+    before, after = (
+        {row[:2]: row[2] for row in tuples(run_sql(folder, statuses))}
+        for folder in (awkward_dir, tmp_path)
+    )
+    moves = {}
+    for place, row in enumerate(old + added):
+        key = row["nom_test"], row["valeur"]
+        earlier = before[key] if place < len(old) else "Nouveau"
+        moves.setdefault((key[0], earlier, after[key]), []).append(row["id_patient"])
+    expected = [(*move, len(ids), len(set(ids))) for move, ids in moves.items()]
+
+    out_dir = f"{tmp_path}/out"
+    warehouse = Warehouse(spark, f"{out_dir}/warehouse")
+    star.catalogue_dashboard_build(spark, awkward_dir, warehouse.folder)
+    published = contents(warehouse)
+    with failing_once(Warehouse, "_commit"), pytest.raises(Interrupted):
+        star.new_export_restatement(spark, awkward_dir, out_dir)
+    assert contents(warehouse) == published
+
+    for folder in ("", out_dir, out_dir):
+        assert_same_rows(star.new_export_restatement(spark, awkward_dir, folder), expected)
+    assert_same_rows(
+        spark.table("V_DASHBOARD"), run_sql(tmp_path, star.CATALOGUE_DASHBOARD_BUILD_SQL)
+    )
+    assert warehouse.lineage_view().count() == 9
+
+
 def test_no_lineage_is_no_error(spark, warehouse, tmp_path):
     assert warehouse.lineage_view().isEmpty()
     assert load_lineage(warehouse, read_log_folder(spark, f"{tmp_path}/logs")).isEmpty()
@@ -156,7 +246,7 @@ def test_files_become_the_dashboard(spark, sample_dir, tmp_path):
 
 
 def test_a_stopped_refresh_resumes_with_its_next_stage(spark, awkward_dir, catalogue, tmp_path):
-    deliveries = [parse_deliveries(read_table(spark, awkward_dir, "lab_files"))]
+    deliveries = [deliveries_in(read_table(spark, awkward_dir, "lab_files"))]
     pseudonyms = PseudonymMap(spark, f"{tmp_path}/map")
     refresh = Refresh(
         spark, f"{tmp_path}/out", deliveries.pop, catalogue, pseudonyms, date(2025, 12, 31)
@@ -166,7 +256,7 @@ def test_a_stopped_refresh_resumes_with_its_next_stage(spark, awkward_dir, catal
             refresh.run(first=stage)
 
     refresh.run(first="ingest", last="clean")
-    with failing_once(Warehouse, "replace"), pytest.raises(Interrupted):
+    with failing_once(Draft, "replace"), pytest.raises(Interrupted):
         refresh.run()
     refresh.run()
     assert_same_rows(refresh.warehouse.dashboard_view(), expected_dashboard(awkward_dir, tmp_path))
