@@ -1,10 +1,13 @@
 """Storing the figures behind the two written reports, and the reports themselves."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame, SparkSession
 
 from assaylake.reports import narrative
 from assaylake.reports.catalogue import documentation_figures
-from assaylake.reports.overview import executive_figures
+from assaylake.reports.narrative import Section
+from assaylake.reports.overview import executive_figures, steering_figures
 from assaylake.session import concurrently
 from assaylake.sources import files
 from assaylake.sources.tables import literal_table
@@ -17,17 +20,12 @@ def store_figures(figures: DataFrame, path: str) -> DataFrame:
     return spark.read.schema(figures.schema).json(path, multiLine=True)
 
 
-def write_reports(results: DataFrame, catalogue: DataFrame, out_dir: str) -> DataFrame:
-    """Write both reports as Markdown, and return their sections in reading order."""
-    spark = results.sparkSession
-    overview, tests = concurrently(
-        spark,
-        lambda: executive_figures(results).collect(),
-        lambda: documentation_figures(results, catalogue).collect(),
-    )
+def _write_documents(
+    spark: SparkSession, out_dir: str, executive: Iterable[Section], catalogue: Iterable[Section]
+) -> list[tuple]:
     documents = {
-        "rapport_executif": ("Rapport exécutif", narrative.executive_report(overview)),
-        "catalogue": ("Catalogue des tests", narrative.catalogue_documentation(tests)),
+        "rapport_executif": ("Rapport exécutif", executive),
+        "catalogue": ("Catalogue des tests", catalogue),
     }
     rows = []
     for name, (heading, sections) in documents.items():
@@ -35,4 +33,32 @@ def write_reports(results: DataFrame, catalogue: DataFrame, out_dir: str) -> Dat
         body = "".join(f"\n## {title}\n\n{text}\n" for _, _, title, text in numbered)
         files.write_text(spark, f"{out_dir}/{name}.md", f"# {heading}\n{body}")
         rows += numbered
+    return rows
+
+
+def write_reports(results: DataFrame, catalogue: DataFrame, out_dir: str) -> DataFrame:
+    """Write both reports as Markdown, and return their sections in reading order."""
+    spark = results.sparkSession
+    overview, tests, advice = concurrently(
+        spark,
+        lambda: executive_figures(results).collect(),
+        lambda: documentation_figures(results, catalogue).collect(),
+        lambda: narrative.recommendations(steering_figures(results, catalogue).collect()),
+    )
+    rows = _write_documents(
+        spark,
+        out_dir,
+        [*narrative.executive_report(overview), *narrative.executive_advice(advice)],
+        [*narrative.catalogue_documentation(tests), *narrative.catalogue_advice(advice)],
+    )
     return literal_table(spark, "document string, rang int, titre string, texte string", rows)
+
+
+def write_recommendations(results: DataFrame, catalogue: DataFrame, out_dir: str) -> DataFrame:
+    """Write the advice of both reports as Markdown, and return each piece with its figures."""
+    spark, figures = results.sparkSession, steering_figures(results, catalogue).collect()
+    advice = narrative.recommendations(figures)
+    sections = narrative.executive_advice(advice), narrative.catalogue_advice(advice)
+    _write_documents(spark, out_dir, *sections)
+    schema = "sujet string, nom_mois string, volume bigint, pct double, recommandation string"
+    return literal_table(spark, schema, [(*row, advice[row.sujet]) for row in figures])

@@ -9,11 +9,31 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 from pyspark.sql import Row
 
-from assaylake.cleaning.services import NO_SERVICE
 from assaylake.functions import clinical
 
 Section = tuple[str, str]
 
+# The advice on each subject of `overview.steering_figures`.
+_ADVICE = {
+    "hors_catalogue": (
+        "Les tests absents du catalogue comptent {volume} analyses, soit {pct} du total. Nous "
+        "proposons de suivre cette part à chaque chargement et d'examiner d'abord les libellés les "
+        "plus fréquents, car ces résultats n'ont ni catégorie ni unité dans le tableau de bord."
+    ),
+    "service_non_renseigne": (
+        "Le service demandeur manque sur {volume} analyses, soit {pct} du total. Nous proposons "
+        "d'en rendre la saisie obligatoire, afin que toute l'activité puisse être attribuée."
+    ),
+    "mois_plein": (
+        "{nom_mois} est le mois le plus chargé, avec {volume} analyses, soit {pct} du total. Nous "
+        "proposons d'y prévoir les renforts et de commander les réactifs à l'avance."
+    ),
+    "mois_creux": (
+        "{nom_mois} est le mois le plus calme, avec {volume} analyses, soit {pct} du total. Nous "
+        "proposons d'y placer la maintenance et les formations."
+    ),
+}
+
 
 def _number(value: float, decimals: int = 0) -> str:
     return f"{value:,.{decimals}f}".replace(",", " ").replace(".", ",")
@@ -67,13 +87,6 @@ def executive_report(figures: Sequence[Row]) -> Iterator[Section]:
         f"{_number(months[busiest])} analyses, et {quietest.lower()} le plus calme, avec "
         f"{_number(months[quietest])}."
     )
-    advice = f"Prévoir les renforts en {busiest.lower()} et la maintenance en {quietest.lower()}."
-    if NO_SERVICE in services:
-        advice += (
-            " Rendre le service demandeur obligatoire à la saisie : il manque sur "
-            f"{share(services[NO_SERVICE])} des analyses."
-        )
-    yield "Recommandations", advice
 
 
 def catalogue_documentation(tests: Sequence[Row]) -> Iterator[Section]:
@@ -98,3 +111,36 @@ def catalogue_documentation(tests: Sequence[Row]) -> Iterator[Section]:
         "ou au-dessus du 95e, et limite entre les deux. Ces repères viennent des seules données du "
         "laboratoire : ce ne sont pas des normes médicales."
     )
+
+
+def recommendations(figures: Sequence[Row]) -> dict[str, str]:
+    """The advice by subject, from the rows of `overview.steering_figures`."""
+    return {
+        row.sujet: _ADVICE[row.sujet].format(
+            nom_mois=row.nom_mois, volume=_number(row.volume), pct=f"{_number(row.pct, 1)}%"
+        )
+        for row in figures
+    }
+
+
+def executive_advice(advice: Mapping[str, str]) -> Iterator[Section]:
+    """The closing section of the executive report, from its `recommendations`."""
+    if advice:
+        yield "Recommandations", "\n".join(f"- {text}" for text in advice.values())
+
+
+def catalogue_advice(advice: Mapping[str, str]) -> Iterator[Section]:
+    """The closing sections of the catalogue's documentation."""
+    if not advice:
+        return
+    yield "Suivre la part hors catalogue", advice["hors_catalogue"]
+    yield "Admettre un test", (
+        "1. Choisir un test fréquent hors catalogue et réunir ses graphies.\n"
+        "2. Faire fixer son nom, sa catégorie et son unité par le laboratoire.\n"
+        "3. L'inscrire au catalogue, puis recalculer les seuils et le tableau de bord."
+    )
+    yield "Audit trimestriel", (
+        "Chaque trimestre, comparer les centiles de chaque test à ses seuils : une part "
+        "d'anomalies éloignée d'un dixième signale une dérive. Relever les tests apparus depuis "
+        "l'audit précédent. Proposer le retrait de ceux qui ne sont plus mesurés."
+    )

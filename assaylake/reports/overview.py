@@ -7,11 +7,12 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from assaylake.functions.arithmetic import mean_score, round_half_up
-from assaylake.functions.calendar import sampling_periods
+from assaylake.cleaning.services import NO_SERVICE
+from assaylake.functions.arithmetic import mean_score, percent, round_half_up
+from assaylake.functions.calendar import month_name, sampling_periods
 from assaylake.functions.clinical import age_band, is_severe
 from assaylake.operators.sizing import pin
-from assaylake.reports import activity, anomalies, demographics
+from assaylake.reports import anomalies, demographics
 from assaylake.session import concurrently
 from assaylake.warehouse.patients import patient_members, patient_sexes
 from assaylake.warehouse.thresholds import graded_results
@@ -45,7 +46,7 @@ def measure_cube(results: DataFrame, catalogue: DataFrame) -> DataFrame:
     """
     filters = ("annee", "service", "categorie")
     sums = [F.sum(name).alias(name) for name in ("nb_analyses", "nb_anomalies", "scores")]
-    rows = with_catalogue(graded_results(results), catalogue, scatter=["valeur"], census=results)
+    rows = with_catalogue(graded_results(results), catalogue, census=results)
     cells = rows.groupBy("id_patient", *sampling_periods("annee"), "service", "categorie").agg(
         F.count("*").alias("nb_analyses"),
         F.count_if(is_severe()).alias("nb_anomalies"),
@@ -75,27 +76,65 @@ def _section(name: str, report: DataFrame) -> DataFrame:
     )
 
 
+def _volumes(results: DataFrame) -> DataFrame:
+    """Rows and summed scores per test, per service and per month, from one scan."""
+    axes = ("nom_test", "service", "mois")
+    dated = results.select("nom_test", "service", *sampling_periods("mois"), "score_qualite")
+    return dated.groupingSets([[axis] for axis in axes], *axes).agg(
+        F.coalesce(*[F.when(F.grouping(axis) == 0, axis) for axis in axes]).alias("axis"),
+        F.count("*").alias("volume"),
+        F.sum("score_qualite").alias("scores"),
+    )
+
+
 def executive_figures(results: DataFrame) -> DataFrame:
     """The six blocks of the executive report as `section`, `libelle`, `mesure` and `valeur`."""
-    patients, statuses = concurrently(
+    patients, statuses, volumes = concurrently(
         results.sparkSession,
         lambda: pin(patient_members(results).withColumn("tranche_age", age_band())),
         lambda: anomalies.status_shares(results),
+        lambda: pin(_volumes(results)).frame,
     )
-    totals = results.agg(
+    totals = volumes.where("axis = 'nom_test'").agg(
         F.lit("total").alias("libelle"),
         F.lit(patients.rows).alias("nb_patients"),
-        F.count("*").alias("nb_analyses"),
-        mean_score(1).alias("score_qualite_moyen"),
-        F.count_distinct("nom_test").alias("nb_tests_distincts"),
+        F.sum("volume").alias("nb_analyses"),
+        round_half_up(F.sum("scores") / F.sum("volume"), 1).alias("score_qualite_moyen"),
+        F.count("nom_test").alias("nb_tests_distincts"),
     ).where("nb_analyses > 0")
+    services = volumes.where("axis = 'service'").select("service", "volume")
+    months = volumes.where("axis = 'mois'").select(month_name("mois").alias("nom_mois"), "volume")
     bands = demographics.patients_by(patients.frame, "tranche_age")
     sections = {
         "global": totals,
         "statut": statuses.selectExpr("statut_clinique", "nb_cas AS nb", "pct"),
         "sexe": demographics.patients_by(patients.frame, "sexe"),
-        "service": activity.service_volume(results).limit(TOP_SERVICES),
-        "mois": activity.monthly_volume(results).drop("mois"),
+        "service": services.orderBy(F.desc("volume"), "service").limit(TOP_SERVICES),
+        "mois": months,
         "tranche_age": bands.drop("nb_analyses"),
     }
     return reduce(DataFrame.union, [_section(name, report) for name, report in sections.items()])
+
+
+def steering_figures(results: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """The `volume` and `pct` of results behind each `sujet` of advice; none without results."""
+    volumes = pin(_volumes(results)).frame
+    months = volumes.where("axis = 'mois'")
+    concerned = {
+        "hors_catalogue": volumes.where("axis = 'nom_test'").join(catalogue, "nom_test", "anti"),
+        "service_non_renseigne": volumes.where(F.col("service") == NO_SERVICE),
+        "mois_plein": months.orderBy(F.desc("volume"), "mois").limit(1),
+        "mois_creux": months.orderBy("volume", "mois").limit(1),
+    }
+    total = F.lit(months.agg(F.sum("volume")).first()[0] or 0)
+    volume = F.coalesce(F.sum("volume"), F.lit(0))
+    figures = [
+        rows.agg(
+            F.lit(subject).alias("sujet"),
+            month_name(F.min("mois")).alias("nom_mois"),
+            volume.alias("volume"),
+            round_half_up(percent(volume, total), 1).alias("pct"),
+        )
+        for subject, rows in concerned.items()
+    ]
+    return reduce(DataFrame.union, figures).where(total > 0)

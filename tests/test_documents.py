@@ -1,9 +1,10 @@
 import json
+from datetime import datetime
 
-from assaylake.plans.documents import write_reports
+from assaylake.plans.documents import write_recommendations, write_reports
 from assaylake.queries import catalogue, overview
 from assaylake.sources.tables import read_history, read_table
-from tests.support import assert_same_rows, read_rows, run_sql
+from tests.support import assert_same_rows, read_rows, run_sql, write_rows
 
 
 def test_figures_are_one_json_document_without_patients(spark, awkward_dir, tmp_path):
@@ -34,3 +35,34 @@ def test_an_empty_warehouse_is_described_as_such(spark, awkward_dir, tmp_path):
     tests = read_table(spark, awkward_dir, "test_catalogue")
     sections = write_reports(nothing, tests, str(tmp_path)).collect()
     assert ["aucun" in row.texte.lower() for row in sections] == [True, True]
+    assert write_recommendations(nothing, tests, str(tmp_path)).isEmpty()
+
+
+def test_recommendations_quote_their_figures(spark, awkward_dir, tmp_path):
+    volumes = {(8, "Glucose"): 1_200, (3, "Autre"): 1_200, (12, "Glucose"): 400, (5, "Autre"): 400}
+    rows = [
+        {
+            "nom_test": test,
+            "service": "URGENCE",
+            "date_prelevement": datetime(2022 + n % 2, month, 1),
+        }
+        for (month, test), count in volumes.items()
+        for n in range(count)
+    ]
+    write_rows(tmp_path / "lab_history.parquet", "lab_history", rows)
+    write_rows(
+        tmp_path / "test_catalogue.parquet",
+        "test_catalogue",
+        read_rows(awkward_dir, "test_catalogue"),
+    )
+    advice = overview.steering_recommendations(spark, str(tmp_path), f"{tmp_path}/out").collect()
+    assert [row[:4] for row in advice] == [
+        ("hors_catalogue", None, 1_600, 50.0),
+        ("service_non_renseigne", None, 0, 0.0),
+        ("mois_plein", "Mars", 1_200, 37.5),
+        ("mois_creux", "Mai", 400, 12.5),
+    ]
+    assert "Mars est le mois le plus chargé, avec 1 200 analyses, soit 37,5%" in advice[2][4]
+    texts = {path.stem: path.read_text(encoding="utf-8") for path in tmp_path.glob("out/*.md")}
+    assert all(row.recommandation in texts["rapport_executif"] for row in advice)
+    assert all(part in texts["catalogue"] for part in ("50,0%", "\n3. ", "Audit trimestriel"))
