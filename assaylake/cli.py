@@ -18,6 +18,7 @@ from assaylake.plans.clean import archive, clean_results, log_folder, read_clean
 from assaylake.plans.export import export_warehouse
 from assaylake.plans.ingest import ingest, read_records
 from assaylake.plans.refresh import STAGES, Refresh
+from assaylake.plans.restatement import restate
 from assaylake.plans.star import build_star, load_lineage, merge_load
 from assaylake.search.guard import ReadOnlyDashboard
 from assaylake.search.questions import translate_questions
@@ -26,6 +27,7 @@ from assaylake.sources.catalogue import read_catalogue
 from assaylake.sources.csv_exports import write_csv
 from assaylake.sources.delivery_folder import read_delivery_folder
 from assaylake.sources.run_logs import read_log_folder
+from assaylake.sources.tables import SCHEMAS, literal_table
 from assaylake.warehouse.store import Warehouse
 
 _OPTIONS = {
@@ -48,6 +50,7 @@ _OPTIONS = {
     "--csv": {"help": "write all result rows to this folder instead of showing the first"},
     "--show": {"type": int, "default": 20, "help": "number of rows to show"},
     "name": {"help": "name of the query; see the command 'list'"},
+    "load": {"help": "name of the load; a name that was used before adds nothing"},
     "statement": {"help": "one SELECT over V_DASHBOARD"},
     "question": {"help": "a question in French"},
 }
@@ -94,6 +97,13 @@ def _catalogue(spark: SparkSession, args: argparse.Namespace) -> None:
     build_dashboard(warehouse, read_catalogue(spark, args.catalogue))
 
 
+def _restate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add the cleaned results to the live warehouse and show the statuses that they change."""
+    warehouse, catalogue = Warehouse(spark, args.warehouse), read_catalogue(spark, args.catalogue)
+    changes = restate(warehouse, args.load, args.cleaned, catalogue)
+    _present(changes.where("statut_avant != statut_apres"), args)
+
+
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Export the three views as CSV for the BI tool."""
     export_warehouse(Warehouse(spark, args.warehouse), args.out).drop("entete").show()
@@ -130,16 +140,13 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _ask(spark: SparkSession, args: argparse.Namespace) -> None:
     """Answer a French question from the dashboard's view."""
-    warehouse = Warehouse(spark, args.warehouse)
-    question = spark.createDataFrame([(1, args.question)], "question_id bigint, question string")
-    names = map(warehouse.read, ("dim_test", "dim_service", "catalogue_tests"))
-    translation = translate_questions(question, *names).first()
+    dashboard = Warehouse(spark, args.warehouse).dashboard_view()
+    question = literal_table(spark, SCHEMAS["user_questions"], [(1, args.question)])
+    translation = translate_questions(question, dashboard).first()
     if translation.motif:
         raise AssayLakeError(translation.motif)
-    print(translation.requete_finale)
-    if translation.mots_ignores:
-        print(f"Not understood: {translation.mots_ignores}")
-    _run_statement(spark, args, translation.requete_finale)
+    print(translation.interpretation, translation.requete, sep="\n")
+    _run_statement(spark, args, translation.requete)
 
 
 def _parameters(query: Callable, assignments: Sequence[str]) -> dict[str, object]:
@@ -166,6 +173,7 @@ _COMMANDS = {
     "clean": (_clean, "--raw --cleaned --map --earlier-map --catalogue --as-of --with-csv"),
     "warehouse": (_warehouse, "--cleaned --warehouse --load"),
     "catalogue": (_catalogue, "--warehouse --catalogue"),
+    "restate": (_restate, "load --cleaned --warehouse --catalogue --csv --show"),
     "export": (_export, "--warehouse --out"),
     "refresh": (_refresh, "--files --out --map --earlier-map --catalogue --as-of --first --last"),
     "archive": (_archive, "--cleaned --data --loaded-at --catalogue"),

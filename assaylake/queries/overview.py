@@ -4,10 +4,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from assaylake.plans.documents import store_figures, write_reports
+from assaylake.plans.documents import store_figures, write_recommendations, write_reports
 from assaylake.queries.sql_parts import DESCRIBED, RESULTS, mean_score, share_of_all
 from assaylake.reports import overview
-from assaylake.search.answers import answer_questions
+from assaylake.search.answers import answer_questions, read_proposals, stored_dashboard
 from assaylake.search.questions import translate_questions
 from assaylake.session import new_workspace
 from assaylake.sources.tables import read_history, read_table
@@ -74,23 +74,41 @@ def narrative_report_text(spark: SparkSession, data_dir: str, out_dir: str = "")
     return write_reports(read_history(spark, data_dir), catalogue, out_dir)
 
 
+def steering_recommendations(spark: SparkSession, data_dir: str, out_dir: str = "") -> DataFrame:
+    """Write the advice of both reports; one row per subject, with the figure that it rests on."""
+    catalogue = read_table(spark, data_dir, "test_catalogue")
+    out_dir = out_dir or new_workspace(spark, "recommendations")
+    return write_recommendations(read_history(spark, data_dir), catalogue, out_dir)
+
+
+def _dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    catalogue = read_table(spark, data_dir, "test_catalogue")
+    return dashboard_view(read_history(spark, data_dir), catalogue)
+
+
 def guided_search_execute(spark: SparkSession, data_dir: str, out_dir: str = "") -> DataFrame:
     """Vet and run the SQL proposed for each question; one row with the outcome of each."""
-    catalogue = read_table(spark, data_dir, "test_catalogue")
-    answers = answer_questions(
-        read_table(spark, data_dir, "guided_replies"),
-        dashboard_view(read_history(spark, data_dir), catalogue),
-        out_dir or new_workspace(spark, "search"),
+    out_dir = out_dir or new_workspace(spark, "search")
+    dashboard = stored_dashboard(_dashboard(spark, data_dir), f"{out_dir}/dashboard")
+    proposals = read_proposals(read_table(spark, data_dir, "guided_replies"))
+    return answer_questions(proposals, dashboard, out_dir).selectExpr(
+        "question_id", "issue", "zeroifnull(nb_resultats) AS nb_resultats", "motif"
     )
-    return answers.select("question_id", "issue", "nb_resultats", "motif")
 
 
-def question_to_sql(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read-only SQL for each French question, which may name any test or service of the history."""
-    results = read_history(spark, data_dir)
-    return translate_questions(
-        read_table(spark, data_dir, "guided_replies"),
-        tests=results,
-        services=results,
-        catalogue=read_table(spark, data_dir, "test_catalogue"),
-    )
+def question_to_sql(spark: SparkSession, data_dir: str, out_dir: str = "") -> DataFrame:
+    """Translate users' French questions into read-only SQL and answer them, or say why not.
+
+    The questions that were put to the language model are answered and stored too, without its help.
+    """
+    out_dir = out_dir or new_workspace(spark, "questions")
+    dashboard = stored_dashboard(_dashboard(spark, data_dir), f"{out_dir}/dashboard")
+    view = spark.read.parquet(f"{out_dir}/dashboard")
+
+    def answered(table: str) -> DataFrame:
+        proposals = translate_questions(read_table(spark, data_dir, table), view)
+        return answer_questions(proposals, dashboard, f"{out_dir}/{table}")
+
+    answered("guided_replies")
+    outcome = "issue", "interpretation", "requete", "motif", "nb_resultats", "somme_controle"
+    return answered("user_questions").select("question_id", *outcome)

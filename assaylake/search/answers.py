@@ -1,19 +1,21 @@
-"""Answering questions from the SQL that a language model proposed for them."""
+"""Answering questions from the SQL that was proposed for them."""
 
+import re
 from collections import Counter
 from functools import partial
 from itertools import islice
 
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, Row
+from pyspark.errors import AnalysisException, PySparkException
+from pyspark.sql import DataFrame, Observation, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from assaylake.errors import RefusedStatementError
 from assaylake.functions.parsing import is_json, parse_json_object
 from assaylake.functions.text import stripped
 from assaylake.operators.sizing import pin
-from assaylake.search.guard import VIEW, ReadOnlyDashboard
+from assaylake.search.guard import VIEW, ReadOnlyDashboard, cost_warnings
 from assaylake.session import concurrently
 from assaylake.sources.csv_exports import write_csv
 from assaylake.sources.stores import replacing
@@ -26,20 +28,28 @@ SELECT nom_test, count(*) AS volume FROM {VIEW} GROUP BY ALL ORDER BY volume DES
 PREVIEW_ROWS = 5
 
 _LOG_SCHEMA = (
-    "question_id bigint, question string, requete string, issue string, nb_resultats bigint, "
-    "motif string, apercu array<map<string, string>>"
+    "question_id bigint, question string, interpretation string, requete string, issue string, "
+    "motif string, nb_resultats bigint, somme_controle double, avertissements array<string>, "
+    "apercu array<map<string, string>>"
 )
+# The SQLSTATE classes that blame a statement: unsupported, cardinality, data, syntax, too complex.
+_STATEMENT_FAULTS = ("0A", "21", "22", "42", "54")
 _QUESTIONS_AT_ONCE = 1000
 _FENCED = r"(?s)\A```(?:json)?(.*?)(?:```|\z)"
 
 
 def read_proposals(replies: DataFrame) -> DataFrame:
-    """Each question with the `statement` in its reply, and whether that reply was JSON at all."""
+    """Each question with the `interpretation` and `requete` in its reply, or with the fallback."""
     reply = stripped("reponse")
     body = F.when(reply.startswith("```"), F.regexp_extract(reply, _FENCED, 1)).otherwise(reply)
-    statement = parse_json_object(body, "requete_finale string")["requete_finale"]
+    proposed = parse_json_object(body, "interpretation string, requete_finale string")
+    statement = F.when(is_json(body), proposed["requete_finale"]).otherwise(FALLBACK_STATEMENT)
     return replies.select(
-        "question_id", "question", is_json(body).alias("readable"), statement.alias("statement")
+        "question_id",
+        "question",
+        proposed["interpretation"].alias("interpretation"),
+        statement.alias("requete"),
+        F.when(~is_json(body), "fallback").alias("issue"),
     )
 
 
@@ -53,37 +63,55 @@ def _with_plain_names(rows: DataFrame) -> DataFrame:
     return rows.toDF(*names)
 
 
-def _answer(dashboard: ReadOnlyDashboard, proposal: Row, out_dir: str) -> tuple:
+def _is_statements_fault(error: Exception) -> bool:
+    state = re.search(r"SQLSTATE: (\w\w)", str(error))
+    refusals = RefusedStatementError, AnalysisException
+    return isinstance(error, refusals) or bool(state) and state[1] in _STATEMENT_FAULTS
+
+
+def _answer(dashboard: ReadOnlyDashboard, proposal: dict, out_dir: str) -> tuple:
     """Run one proposal, store its rows and return its line of the log."""
-    statement = proposal.statement if proposal.readable else FALLBACK_STATEMENT
-    asked = proposal.question_id, proposal.question, statement
+    asked = [proposal[name] for name in ("question_id", "question", "interpretation", "requete")]
+    if motif := proposal.get("motif"):
+        return *asked, "refused", motif, None, None, [], []
     try:
-        result = pin(_with_plain_names(dashboard.query(statement)))
+        rows = _with_plain_names(dashboard.query(proposal["requete"]))
+        result, warnings = pin(rows), cost_warnings(rows)
     except (RefusedStatementError, PySparkException, Py4JJavaError) as error:
-        return *asked, "refused", 0, str(error).strip().partition("\n")[0], []
-
-    write_csv(result.frame, f"{out_dir}/results/question_id={proposal.question_id}")
+        if not _is_statements_fault(error):
+            raise
+        return *asked, "refused", str(error).strip().partition("\n")[0], None, None, [], []
+
+    last, control = result.frame.schema[-1], Observation()
+    figure = F.col(last.name) if isinstance(last.dataType, NumericType) else F.lit(0)
+    summed = result.frame.observe(control, F.sum(figure.cast("double")).alias("sum"))
+    write_csv(summed, f"{out_dir}/results/question_id={proposal['question_id']}")
     as_text = result.frame.select(*[F.col(name).cast("string") for name in result.frame.columns])
     preview = [row.asDict() for row in as_text.take(PREVIEW_ROWS)]
-    return *asked, "ok" if proposal.readable else "fallback", result.rows, None, preview
+    issue = proposal.get("issue") or "ok"
+    return *asked, issue, None, result.rows, control.get["sum"] or 0.0, warnings, preview
 
 
-def answer_questions(replies: DataFrame, dashboard: DataFrame, out_dir: str) -> DataFrame:
-    """Vet and run the statement of every reply; write the results as CSV and return the JSON log.
+def stored_dashboard(dashboard: DataFrame, path: str) -> ReadOnlyDashboard:
+    """Store the view as a flat table, so that each statement reads its own columns and no more."""
+    replacing(dashboard, path).save()
+    return ReadOnlyDashboard(dashboard.sparkSession, lambda session: session.read.parquet(path))
 
-    A refused or failing statement is logged with its reason and stops nothing. The view is stored
-    once as a flat table, so that each statement reads only its own columns and joins nothing.
-    """
-    spark = replies.sparkSession
-    replacing(dashboard, f"{out_dir}/dashboard").save()
-    guarded = ReadOnlyDashboard(spark, lambda session: session.read.parquet(f"{out_dir}/dashboard"))
 
+def answer_questions(proposals: DataFrame, dashboard: ReadOnlyDashboard, out_dir: str) -> DataFrame:
+    """Vet and run every proposed `requete`; write the results as CSV and return the JSON log.
+
+    Proposals come from `read_proposals` or `translate_questions`. A refused or faulty statement is
+    logged with its reason and stops nothing; a failure of the cluster or of storage stops the job.
+    `somme_controle` sums the last column of an answer.
+    """
+    spark = proposals.sparkSession
     nothing, log_path = literal_table(spark, _LOG_SCHEMA), f"{out_dir}/log"
     replacing(nothing, log_path).save(format="json")
     replacing(nothing, f"{out_dir}/results").partitionBy("question_id").save()
 
-    proposals = read_proposals(replies).toLocalIterator()
-    while page := list(islice(proposals, _QUESTIONS_AT_ONCE)):
-        lines = concurrently(spark, *[partial(_answer, guarded, row, out_dir) for row in page])
+    waiting = map(Row.asDict, proposals.toLocalIterator())
+    while page := list(islice(waiting, _QUESTIONS_AT_ONCE)):
+        lines = concurrently(spark, *[partial(_answer, dashboard, row, out_dir) for row in page])
         literal_table(spark, _LOG_SCHEMA, lines).coalesce(1).write.json(log_path, mode="append")
     return spark.read.schema(_LOG_SCHEMA).json(log_path)

@@ -5,6 +5,7 @@ it names. A statement is therefore only parsed, by Spark's parser, and passed on
 its syntax tree is on a list of harmless ones.
 """
 
+import re
 from collections.abc import Callable, Iterator
 
 from py4j.java_gateway import JavaObject
@@ -27,6 +28,7 @@ _SUBQUERIES = {"ScalarSubquery", "Exists", "ListQuery"}
 _EXPRESSIONS = _SUBQUERIES | {
     "UnresolvedAttribute", "UnresolvedOrdinal", "UnresolvedAlias", "Alias", "Literal", "SortOrder",
     "UnresolvedFunction", "Cast", "CaseWhen", "CreateNamedStruct", "Concat",
+    "Rollup", "Cube", "GroupingSets",
     "Add", "Subtract", "Multiply", "Divide", "IntegralDivide", "Remainder", "UnaryMinus",
     "UnaryPositive", "BitwiseAnd", "BitwiseOr", "BitwiseXor", "BitwiseNot", "And", "Or", "Not",
     "EqualTo", "EqualNullSafe", "LessThan", "LessThanOrEqual", "GreaterThan", "GreaterThanOrEqual",
@@ -48,6 +50,15 @@ _SESSION_SETTINGS = {
     "spark.sql.caseSensitive": "false",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.ansi.doubleQuotedIdentifiers": "true",
+    "spark.sql.execution.topKSortFallbackThreshold": "100000",
+}
+
+# Plan steps that are allowed but do not scale, as they appear in Spark's text of an optimised plan.
+_COSTLY_STEPS = {
+    r"Join (Inner|Cross)$": "It pairs every row of one side with every row of the other.",
+    r"windowspecdefinition\((\S+ (ASC|DESC) |specifiedwindowframe)": (
+        "A window without PARTITION BY takes all its rows in one task."
+    ),
 }
 
 
@@ -67,6 +78,8 @@ def _allowed_kind(node: JavaObject) -> str:
         raise RefusedStatementError("Columns must be named; a star is not allowed.")
     if kind not in _CLAUSES | _EXPRESSIONS or (kind == "UnresolvedWith" and node.allowRecursion()):
         raise RefusedStatementError(f"Only a plain SELECT may run, and this has {kind}.")
+    if kind == "CreateNamedStruct" and node.prettyName() == "struct":
+        raise RefusedStatementError("The function struct is not allowed.")
     if kind in ("UnresolvedFunction", "UnresolvedAttribute"):
         name = _dotted(node.nameParts())
         is_call = kind == "UnresolvedFunction" or name in _BARE_CALLS
@@ -104,6 +117,12 @@ def _tables_read(node: JavaObject, local: frozenset[str], selected: bool = False
         yield from _tables_read(child, local, selected or kind in _SELECT_LISTS)
 
 
+def cost_warnings(rows: DataFrame) -> list[str]:
+    """What may make an admitted statement slow on a large view. Its result is never cut short."""
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    return [text for step, text in _COSTLY_STEPS.items() if re.search(step, plan, re.MULTILINE)]
+
+
 class ReadOnlyDashboard:
     """A session of its own, whose only view holds the rows that `dashboard` reads in it."""
 

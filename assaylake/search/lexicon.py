@@ -1,89 +1,179 @@
-"""The French that guided search understands.
+"""The French that guided search understands: phrases, the SQL they ask for, and their readings.
 
-Each entry is a piece of SQL with the comma-separated phrases that ask for it. Case and accents of
-the phrases do not matter.
+In a phrase, `[...]` is optional, `|` separates alternatives and `(?=...)` must follow. NUMBER
+stands for a number, WORD for part of a name, and NAME for one word or any text in guillemets;
+`%1$s` and `%2$s` take what stood in those places. Case, accents and spacing do not matter. Where
+two phrases fit, the earlier one counts.
 """
 
+import re
+import unicodedata
+from dataclasses import dataclass
+
 from assaylake.functions import clinical
 from assaylake.functions.calendar import MONTH_NAMES
 from assaylake.warehouse.views import UNCATALOGUED
 
-VOLUME = "COUNT(*) AS volume"
-MEASURES = {
-    VOLUME: "volume, activité, combien de résultats, combien d'analyses, nombre d'analyses",
-    "COUNT(DISTINCT id_patient) AS nb_patients": "patients, patients uniques",
-    "ROUND(AVG(valeur), 3) AS valeur_moyenne": "moyenne, valeur moyenne",
-    "MIN(valeur) AS valeur_min, MAX(valeur) AS valeur_max": "bornes, minimum, maximum",
-    "ROUND(AVG(score_qualite), 2) AS score_moyen": (
-        "score, qualité, qualité moyen, qualité moyenne, note moyenne"
-    ),
-    "ROUND(100.0 * COUNT(*) / SUM(COUNT(*)) OVER (), 1) AS pct": "poids, part, taux, répartition",
-    "MAX(age) AS age_max": "âge maximal, âge maximum",
-    "MIN(age) AS age_min": "âge minimal, âge minimum",
+# Numbers that may be written as a word.
+NUMBER_WORDS = {
+    "deux": 2, "trois": 3, "quatre": 4, "cinq": 5, "six": 6, "sept": 7, "huit": 8, "neuf": 9,
+    "dix": 10, "vingt": 20, "cinquante": 50, "cent": 100, "mille": 1000,
 }
 
-# What is shown when a question asks to see results and names no measure and no grouping.
-DETAILS = {"date_full, nom_test, valeur, statut_clinique, z_score": "montre, liste, affiche"}
-
-GROUPINGS = {
-    "service": "service, services, unité, unités, unité de soins, unités de soins, sites",
-    "nom_test": "test, tests",
-    "categorie": "catégorie, catégories, catégorie de test, famille, familles",
-    "unite": "unité de mesure",
-    "sexe": "sexe, hommes et femmes",
-    "tranche_age": "âge, tranche d'âge, tranches d'âge",
-    "statut_clinique": "statut, statuts, statut clinique, statuts cliniques",
-    "couverture_catalogue": "couverture, taux hors catalogue, données hors catalogue",
-    "id_patient": "par patient",
-    "annee": "année, années, annuel, annuelle",
-    "trimestre": "trimestre, trimestres",
-    "mois": "mois, mensuel, mensuelle",
-    "semaine": "semaine, semaines",
-    "date_full": "jour, jours",
-}
+# The columns that tell the time, from the coarsest.
+TIME_AXES = ("annee", "trimestre", "mois", "semaine", "date_full")
 
-FILTERS = {
-    "statut_clinique LIKE 'Anomalie Severe%'": "anomalie, anomalies, sévère, sévères",
-    f"statut_clinique = '{clinical.SEVERE_HIGH}'": "très haut, très hauts, très élevés",
-    f"statut_clinique = '{clinical.SEVERE_LOW}'": "très bas",
-    "statut_clinique LIKE 'Limite%'": "limite, limites",
-    f"statut_clinique = '{clinical.NORMAL}'": "normal, normaux",
-    f"couverture_catalogue = '{UNCATALOGUED}'": "hors catalogue",
-    "z_score NOT BETWEEN -3 AND 3": "z-score, z-score très élevé, extrêmes",
-    "score_qualite < 80": "notes faibles, mauvaises notes",
-    "age < 18": "enfant, enfants",
-    "sexe = 'M'": "homme, hommes",
-    "sexe = 'F'": "femme, femmes",
-    **{f"mois = {number}": f"{name}, mois de {name}" for number, name in enumerate(MONTH_NAMES, 1)},
-    **{f"annee = {year}": str(year) for year in range(1990, 2100)},
+_ACCENTS = {"a": "àâä", "c": "ç", "e": "éèêë", "i": "îï", "o": "ôö", "u": "ùûü"}
+_NOTATION = {
+    "NAME": r"(«.*?»|[^\s«»?]+)",
+    "NUMBER": rf"([0-9]+|{'|'.join(NUMBER_WORDS)})\b",
+    "WORD": r"(\p{L}{4,}?)s?",
+    "(?=": "(?=", "[": "(?:", "]": ")?", "(": "(?:",
+    " ": r"(?:\s+|(?=«))", "'": r"\s*['’]\s*", "-": r"[\s_-]+",
 }
 
-_COUNT_WORDS = ("deux", "trois", "quatre", "cinq", "six", "sept", "huit", "neuf", "dix")
-LIMITS = {
-    str(count): ", ".join(
-        f"top {written}, les {written}" for written in (count, *_COUNT_WORDS[count - 2 : count - 1])
+
+@dataclass(frozen=True)
+class Phrase:
+    """A wording with its `role` in a statement. A figure or a listing may imply a `condition`."""
+
+    role: str
+    wording: str
+    sql: str = ""
+    reading: str = ""
+    condition: str | None = None
+
+    @property
+    def pattern(self) -> str:
+        """The wording as a regular expression that ends where a word does."""
+
+        def symbol(match: re.Match) -> str:
+            letter = unicodedata.normalize("NFD", match[0])[0]
+            if letter in _ACCENTS:
+                return rf"[{letter}{_ACCENTS[letter]}]\p{{M}}*"
+            return _NOTATION.get(match[0], match[0])
+
+        expanded = re.sub(r"[A-Z]+|\(\?=|.", symbol, self.wording)
+        return rf"(?:{expanded})(?:(?<=»)|(?!\w))"
+
+
+_SEVERE = f"statut_clinique IN ('{clinical.SEVERE_LOW}', '{clinical.SEVERE_HIGH}')"
+_VOLUME = "COUNT(*) AS volume"
+_PATIENTS = "COUNT(DISTINCT id_patient)"
+_DETAILS = "date_full, nom_test, service, statut_clinique, z_score, valeur"
+_COUNT_OF = "(nombre|combien|répartition) (de|des)"
+
+# Each axis: its column, the words for one member and for several, and its reading.
+_AXES = (
+    ("unite", "unité de mesure", "unités de mesure", "unité de mesure"),
+    ("service", "service|unité[ de soins]", "services|unités[ de soins]", "service"),
+    ("nom_test", "test", "tests", "test"),
+    ("categorie", "catégorie[ de test]|famille", "catégories|familles", "catégorie"),
+    ("sexe", "sexe", "sexes", "sexe"),
+    ("tranche_age", "[tranche d']âge", "tranches d'âge", "tranche d'âge"),
+    ("statut_clinique", "statut[ clinique]", "statuts[ cliniques]", "statut clinique"),
+    ("couverture_catalogue", "couverture", "couvertures", "couverture du catalogue"),
+    ("annee", "année", "années", "année"),
+    ("trimestre", "trimestre", "trimestres", "trimestre"),
+    ("mois", "mois", "mois", "mois"),
+    ("semaine", "semaine", "semaines", "semaine"),
+    ("date_full", "jour", "jours", "jour"),
+)
+_MEMBERS = "|".join(f"{several}|{one}" for _, one, several, _ in _AXES)
+
+
+def _figure(wording: str, sql: str, reading: str, condition: str | None = None) -> Phrase:
+    return Phrase(
+        "figure", f"[quel est le |quelle est la |par ]({wording})", sql, reading, condition
     )
-    for count in range(2, 101)
-}
 
-# Requests for a change or for identities, which get no statement.
-VETOES = {"": "supprime, efface, modifie, copie, vrais numéros, identité"}
-
-# Words that ask for nothing, so that ignoring them loses nothing.
-FILLERS = """
-    a au aux avec ce chaque chez combien d dans de des du en entre est et l la le les leur moi ont
-    ou par plus pour quel quelle quelles quels selon sont
-    analyses demandes donnees nombre resultats
-""".split()
-
-# After these words comes a grouping; if it is unknown, the question cannot be answered.
-GROUPING_WORDS = ("par", "selon")
-
-BY_ROLE = {
-    "measure": MEASURES,
-    "detail": DETAILS,
-    "group": GROUPINGS,
-    "filter": FILTERS,
-    "limit": LIMITS,
-    "veto": VETOES,
-}
+
+def _grouped_by_name(kind: str, wording: str, column: str) -> Phrase:
+    reading = f"par {kind} dont le nom contient « %1$s »"
+    return Phrase("search", wording, column, reading, f"{column} ILIKE '%%%1$s%%'")
+
+
+PHRASES = (
+    Phrase("listing", "(liste des|montre-moi les) anomalies sévères", _DETAILS,
+           "Liste des anomalies sévères", _SEVERE),
+    Phrase("listing", "analyses avec z-score très élevé", _DETAILS,
+           "Liste des analyses à plus de trois écarts types de la moyenne", "ABS(z_score) > 3"),
+
+    _figure(f"[{_COUNT_OF} ]patients sans anomalie[s][ sévère[s]]",
+            f"{_PATIENTS} - {_PATIENTS} FILTER (WHERE {_SEVERE}) AS nb_patients",
+            "Nombre de patients sans aucune anomalie sévère"),
+    _figure(
+        f"[{_COUNT_OF} ]patient[s][ uniques]", f"{_PATIENTS} AS nb_patients", "Nombre de patients"
+    ),
+    _figure("(nombre|combien) d'anomalies[ sévères]", "COUNT(*) AS nb_anomalies",
+            "Nombre d'anomalies sévères", _SEVERE),
+    _figure("taux d'anomalies[ sévères]", f"AVG(CASE WHEN {_SEVERE} THEN 100 ELSE 0 END) AS taux",
+            "Pourcentage d'anomalies sévères"),
+    _figure("(résultats|analyses) par patient[,] en moyenne",
+            f"CASE WHEN COUNT(*) > 0 THEN COUNT(*) / {_PATIENTS} END AS par_patient",
+            "Nombre moyen d'analyses par patient"),
+    _figure("jours travaillés", "COUNT(DISTINCT date_full) AS nb_jours",
+            "Nombre de jours de prélèvement"),
+    _figure("volume[ d'analyses]|(nombre|combien) (d'analyses|de résultats)|résultat[s]|activité"
+            "|les plus demandé[e]s|que s'est-il passé", _VOLUME, "Nombre d'analyses"),
+    _figure("poids(?= de chaque)", "100e0 * COUNT(*) / SUM(COUNT(*)) OVER () AS pct",
+            "Pourcentage des analyses"),
+    _figure("score [de ]qualité moyen|note moyenne", "AVG(score_qualite) AS score_moyen",
+            "Score de qualité moyen"),
+    _figure("[valeur ]moyenne", "AVG(valeur) AS valeur_moyenne", "Valeur moyenne"),
+    _figure("valeur minimale", "MIN(valeur) AS valeur_min", "Valeur minimale"),
+    _figure("valeur maximale", "MAX(valeur) AS valeur_max", "Valeur maximale"),
+    _figure("bornes", "MIN(valeur) AS valeur_min, MAX(valeur) AS valeur_max", "Valeurs extrêmes"),
+    _figure("âge minimal", "MIN(age) AS age_min", "Âge minimal"),
+    _figure("âge maximal", "MAX(age) AS age_max", "Âge maximal"),
+
+    Phrase(
+        "top", f"(top|les) NUMBER(?= ({_MEMBERS}))", "%1$s", "en ne gardant que les %1$s premiers"
+    ),
+    Phrase("threshold", "à plus de NUMBER", "%1$s", "là où ce nombre dépasse %1$s"),
+    *[
+        Phrase(
+            "axis",
+            f"([et ]par |et |de chaque |selon [le |la |l'])({one})",
+            column,
+            f"par {reading}",
+        )
+        for column, one, _, reading in _AXES
+    ],
+    *[
+        Phrase("members", f"{several}|{one}", column, f"par {reading}")
+        for column, one, several, reading in _AXES
+    ],
+    _grouped_by_name("test", "des tests WORD", "nom_test"),
+    _grouped_by_name("service", "des (services|sites) [d']WORD", "service"),
+    Phrase("except", "sauf NAME", "%1$s", "sauf « %1$s »"),
+
+    Phrase("filter", "entre NUMBER et NUMBER", reading="de %1$s à %2$s",
+           condition="annee BETWEEN %1$s AND %2$s"),
+    Phrase("filter", "en NUMBER", reading="en %1$s", condition="annee = %1$s"),
+    *[
+        Phrase("filter", f"(en |au mois de |au mois d'){month}", reading=f"en {month}",
+               condition=f"mois = {number}")
+        for number, month in enumerate(map(str.lower, MONTH_NAMES), start=1)
+    ],
+    *[
+        Phrase("filter", wording, reading=reading, condition=condition)
+        for wording, reading, condition in (
+            ("(de|pour le test) NAME", "pour le test « %1$s »", "nom_test = '%1$s'"),
+            ("dans le service NAME", "dans le service « %1$s »", "service = '%1$s'"),
+            ("dans la catégorie NAME", "dans la catégorie « %1$s »", "categorie = '%1$s'"),
+            ("hors catalogue", "hors catalogue", f"couverture_catalogue = '{UNCATALOGUED}'"),
+            ("chez (les hommes|l'homme)", "chez les hommes", "sexe = 'M'"),
+            ("chez (les femmes|la femme)", "chez les femmes", "sexe = 'F'"),
+            ("chez (les enfants|l'enfant)", "chez les moins de 18 ans", "age < 18"),
+            ("très haut[s]", "en anomalie haute", f"statut_clinique = '{clinical.SEVERE_HIGH}'"),
+            ("très bas", "en anomalie basse", f"statut_clinique = '{clinical.SEVERE_LOW}'"),
+        )
+    ],
+    Phrase("figure", "[résultats ]limites", _VOLUME, "Nombre de résultats limites",
+           "statut_clinique LIKE 'Limite%%'"),
+    Phrase("figure", "notes faibles", _VOLUME, "Nombre de notes sous 80", "score_qualite < 80"),
+
+    # Any other word means something only if it is exactly a name in the view.
+    Phrase("word", "[du |des |d'|en ]NAME", reading="pour « %1$s »"),
+)

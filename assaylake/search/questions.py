@@ -1,161 +1,175 @@
 """Turning French questions into SQL in bulk, without a language model.
 
-The phrases of a question are joined to a vocabulary: a fixed lexicon and the names of all tests,
-services and categories. Each phrase found adds a measure, a grouping or a filter to one SELECT
-template. Only vocabulary reaches the SQL, never the user's text.
+A question is cut into the phrases of the lexicon, each of which adds a figure, a grouping or a
+condition to one SELECT. Every word must be accounted for: a question with one that is not, or whose
+phrases do not fit together, is refused rather than answered in part. Of the user's text, only
+numbers and quoted names reach the SQL.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from assaylake.functions.calendar import MONTH_NAMES
 from assaylake.functions.text import folded
-from assaylake.operators.sizing import computed_once, pin
-from assaylake.search import lexicon
+from assaylake.operators.sizing import computed_once
 from assaylake.search.guard import VIEW
+from assaylake.search.lexicon import NUMBER_WORDS, PHRASES, TIME_AXES
 from assaylake.sources.tables import literal_table
 
-# A longer phrase hides those inside it. A word out of a name counts only if it means nothing else
-# and closely follows the word for that kind of name, as in "les tests sériques".
-_KEPT_PIECES = """
-    filter(found, piece ->
-        NOT exists(found, other -> other.at <= piece.at AND other.until >= piece.until AND (
-            other.until - other.at > piece.until - piece.at
-            OR piece.part_of IS NOT NULL AND other.part_of IS NULL))
-        AND (piece.part_of IS NULL OR exists(found, other ->
-            other.sql = piece.part_of AND piece.at - other.until IN (0, 1))))
-"""
-
-
-def _tokens(text: str) -> Column:
-    return F.regexp_extract_all(folded(text), F.lit(r"[\p{L}\d]+"), 0)
+_FLAGS = "(?isU)"
+_LEXICON_SCHEMA = (
+    "entry int, role string, pattern string, numeric boolean, sql string, reading string, "
+    "condition string"
+)
+_GROUPING_ROLES = ("axis", "members", "search")
 
+# The orders in which the phrases of a question may come, its filters aside.
+_AXES = "( axis( except)?| search)*"
+_FORMS = f"^(listing|figure{_AXES}|top members( except)? figure|members threshold figure)$"
 
-def _vocabulary(tests: DataFrame, services: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """Each `phrase` with its `role` and `sql`; `part_of` names the column a word was taken from."""
 
-    def names_in(rows: DataFrame, column: str) -> DataFrame:
-        return rows.select(column).distinct().selectExpr(f"'{column}' AS kind", f"{column} AS name")
+def translate_questions(questions: DataFrame, dashboard: DataFrame) -> DataFrame:
+    """Each `question_id` and `question` with its `interpretation` and `requete`, or with a `motif`.
 
-    names = names_in(tests, "nom_test").union(names_in(services, "service"))
-    names = pin(names.union(names_in(catalogue, "categorie"))).frame
-    equal = F.format_string("%s = '%s'", "kind", F.regexp_replace("name", r"['\\]", "$0$0"))
-    whole = names.select("name", F.lit("filter"), equal, F.lit(None))
+    The `dashboard` tells which bare words are names of tests, services or categories.
+    """
+    asked = questions.select("question_id", "question")
+    pieces = _with_known_names(_pieces(asked.select("question").distinct()), dashboard)
+    piece = F.struct("at", "role", "text", "sql", "reading", "condition")
+    gathered = pieces.groupBy("question").agg(F.sort_array(F.collect_list(piece)).alias("pieces"))
+    read = computed_once(
+        asked.join(gathered, "question", "left").withColumn("motif", _objection()), "motif"
+    )
+    understood = F.isnull("motif")
+    return read.select(
+        "question_id",
+        "question",
+        F.when(understood, _interpretation()).alias("interpretation"),
+        F.when(understood, _statement()).alias("requete"),
+        "motif",
+    )
 
-    long_words = F.regexp_extract_all("name", F.lit(r"\p{L}{4,}"), 0)
-    words = names.withColumn("word", F.explode(long_words))
-    singular_and_plural = F.explode(F.array("word", F.concat("word", F.lit("s"))))
-    containing = F.format_string("%s LIKE '%%%s%%'", "kind", "word")
-    parts = words.select(singular_and_plural.alias("form"), F.lit("filter"), containing, "kind")
-    parts = parts.where(~folded("form").isin(lexicon.FILLERS)).distinct()
 
+def _pieces(asked: DataFrame) -> DataFrame:
+    """One row per phrase of each question, with its templates filled in."""
     entries = [
-        (phrase, role, sql, None)
-        for role, pieces in lexicon.BY_ROLE.items()
-        for sql, phrases in pieces.items()
-        for phrase in phrases.split(", ")
+        (entry, p.role, _FLAGS + p.pattern, "NUMBER" in p.wording, p.sql, p.reading, p.condition)
+        for entry, p in enumerate(PHRASES)
     ]
-    schema = "phrase string, role string, sql string, part_of string"
-    vocabulary = literal_table(tests.sparkSession, schema, entries).union(whole).union(parts)
-    return computed_once(vocabulary.withColumn("phrase", _tokens("phrase")), "phrase")
-
-
-def _with_pieces(asked: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Add the `pieces` of SQL that each question asks for, in the order of its words."""
-    tokens = asked.select("question_id", "tokens", F.posexplode("tokens").alias("at", "token"))
-    piece = F.expr("struct(at, at + size(phrase) AS until, role, sql, part_of)")
-    found = (
-        tokens.join(vocabulary, F.expr("token = get(phrase, 0)"))
-        .where("slice(tokens, at + 1, size(phrase)) = phrase")
-        .groupBy("question_id")
-        .agg(F.sort_array(F.collect_list(piece)).alias("found"))
+    any_phrase = _FLAGS + "|".join(phrase.pattern for phrase in PHRASES)
+    # Each piece takes the white space before it along, so that the pieces join up to the question.
+    texts = F.regexp_extract_all("question", F.lit(rf"{_FLAGS}[\s?]*+(?:{any_phrase}|\S)"), 0)
+    cut = asked.withColumn("texts", texts).select("*", F.posexplode("texts").alias("at", "text"))
+    onward = F.array_join(F.slice("texts", F.col("at") + 1, F.size("texts")), "")
+    placed = computed_once(
+        cut.withColumn("rest", F.regexp_replace(onward, rf"{_FLAGS}\A[\s?]+", "")), "rest"
+    )
+    opens = [
+        F.when(F.col("rest").rlike(rf"\A{pattern}"), entry) for entry, _, pattern, *_ in entries
+    ]
+    lexicon = F.broadcast(literal_table(asked.sparkSession, _LEXICON_SCHEMA, entries))
+    known = placed.withColumn("entry", F.coalesce(*opens)).join(lexicon, "entry", "left")
+
+    def slot(number: int) -> Column:
+        written = F.call_function(
+            "regexp_extract", "rest", F.concat("pattern", F.lit("()()")), F.lit(number)
+        )
+        words = F.create_map(*[F.lit(str(cell)) for pair in NUMBER_WORDS.items() for cell in pair])
+        name = F.regexp_replace(written, rf"{_FLAGS}\A«\s?(.*?)\s?»\z", "$1")
+        digits = F.coalesce(words[F.lower(written)], written)
+        return F.when(F.col("numeric"), digits).otherwise(name)
+
+    filled = known.withColumns({"first": slot(1), "second": slot(2)})
+    literals = [F.regexp_replace(name, r"['\\]", "$0$0") for name in ("first", "second")]
+    return filled.select(
+        "question",
+        "at",
+        "role",
+        "first",
+        F.trim("text").alias("text"),
+        literals[0].alias("literal"),
+        F.printf("sql", *literals).alias("sql"),
+        F.printf("condition", *literals).alias("condition"),
+        F.printf("reading", "first", "second").alias("reading"),
     )
-    pieces = F.coalesce(F.expr(_KEPT_PIECES), F.array())
-    return asked.join(found, "question_id", "left").withColumn("pieces", pieces)
 
 
-def _of_role(role: str) -> Column:
-    return F.array_distinct(F.filter("pieces", lambda piece: piece.role == role)["sql"])
+def _with_known_names(pieces: DataFrame, dashboard: DataFrame) -> DataFrame:
+    """Make filters of bare words that name one thing in the view. Other such words get no role."""
+    columns = ["nom_test", "service", "categorie"]
+    names = dashboard.select(*columns).unpivot([], columns, "kind", "name").distinct()
+    stems = F.explode(F.regexp_extract_all(F.lower("name"), F.lit(r"(?U)\b(\p{L}{4,}?)s?\b"), 1))
+    whole = names.groupBy("name").agg(F.expr("if(count(*) = 1, min(kind), NULL) AS named"))
+    parts = names.select("kind", stems.alias("stem")).distinct()
 
+    role, is_word = F.col("role"), F.col("role") == "word"
+    matched = pieces.join(whole, F.expr("first = name"), "left")
+    matched = matched.join(parts, F.expr("sql = kind AND lower(first) = stem"), "left")
+    unknown = is_word & F.isnull("named") | (role == "search") & F.isnull("stem")
+    equality = F.format_string("%s = '%s'", "named", "literal")
+    return matched.withColumns({
+        "condition": F.when(is_word, equality).otherwise(F.col("condition")),
+        "role": F.when(unknown, None).when(is_word, "filter").otherwise(role),
+    })
 
-def _unknown_words(after: tuple[str, ...] = ()) -> Column:
-    """The meaningful words that no piece covers, optionally only those after certain words."""
 
-    def is_unknown(token: Column, at: Column) -> Column:
-        covered = F.exists("pieces", lambda piece: at.between(piece.at, piece.until - 1))
-        placed = F.get("tokens", at - 1).isin(*after) if after else F.lit(True)
-        return placed & ~covered & ~token.isin(lexicon.FILLERS)
+def _of_role(*roles: str) -> Column:
+    return F.filter("pieces", lambda piece: piece["role"].isin(*roles))
 
-    return F.array_join(F.filter("tokens", is_unknown), " ")
 
+def _objection() -> Column:
+    unknown = F.array_join(F.filter("pieces", lambda piece: piece["role"].isNull())["text"], ", ")
+    form = F.array_join(F.array_remove("pieces.role", "filter"), " ")
+    return (
+        F.when(F.isnull("pieces"), "La question est vide.")
+        .when(unknown != "", F.format_string("Ces mots ne sont pas compris : %s.", unknown))
+        .when(~form.rlike(_FORMS), "La question ne demande pas exactement un chiffre ou une liste.")
+    )
 
-def _conditions() -> Column:
-    """Filters on one column are alternatives; those on different columns must all hold."""
-    filters = _of_role("filter")
 
-    def column_of(condition: Column) -> Column:
-        return F.substring_index(condition, " ", 1)
+def _interpretation() -> Column:
+    order = ("listing", "figure"), (*_GROUPING_ROLES, "except"), ("filter",), ("threshold", "top")
+    readings = F.concat(*[_of_role(*roles)["reading"] for roles in order])
+    return F.concat(F.array_join(readings, ", "), F.lit("."))
 
-    def alternatives(column: Column) -> Column:
-        alike = F.filter(filters, lambda condition: column_of(condition) == column)
-        return F.format_string("(%s)", F.array_join(alike, " OR "))
 
-    columns = F.array_distinct(F.transform(filters, column_of))
-    return F.array_join(F.transform(columns, alternatives), " AND ")
+def _conditions() -> Column:
+    """All conditions. An exception leaves out a value of the axis that precedes it."""
+    months = F.transform(F.lit(list(MONTH_NAMES)), lambda name: folded(name))
 
+    def condition(piece: Column, at: Column) -> Column:
+        axis, month = F.get("pieces.sql", at - 1), F.array_position(months, folded(piece["sql"]))
+        value = F.when((axis == "mois") & (month > 0), month.cast("string")).otherwise(piece["sql"])
+        exception = F.format_string("CAST(%s AS STRING) <> '%s'", axis, value)
+        return F.when(piece["role"] == "except", exception).otherwise(piece["condition"])
 
-def _clauses() -> dict[str, Column]:
-    """The parts of the template as text, null where the question gives none."""
-    texts = {
-        "measures": F.array_join(_of_role("measure"), ", "),
-        "details": F.get(_of_role("detail"), 0),
-        "groups": F.array_join(_of_role("group"), ", "),
-        "conditions": _conditions(),
-        "row_limit": F.get(_of_role("limit"), 0),
-    }
-    return {name: F.nullif(text, F.lit("")) for name, text in texts.items()}
+    return F.array_join(F.transform("pieces", condition), " AND ")
 
 
 def _statement() -> Column:
-    """Aggregates come with the greatest first, single results with the most extreme."""
-    lists_results = F.expr("details IS NOT NULL AND coalesce(measures, groups) IS NULL")
-    aggregates = F.concat_ws(", ", "groups", F.coalesce("measures", F.lit(lexicon.VOLUME)))
-    first_measure = F.size(F.split("groups", ",")) + 1
-    order = F.when(lists_results, "ORDER BY ABS(z_score) DESC")
-    return F.concat_ws(
-        " ",
-        F.concat(F.lit("SELECT "), F.when(lists_results, F.col("details")).otherwise(aggregates)),
-        F.lit(f"FROM {VIEW}"),
-        F.concat(F.lit("WHERE "), "conditions"),
-        F.concat(F.lit("GROUP BY "), "groups"),
-        order.when(F.isnotnull("groups"), F.format_string("ORDER BY %d DESC", first_measure)),
-        F.concat(F.lit("LIMIT "), "row_limit"),
-    )
-
-
-def _objection() -> Column:
-    unknown_grouping = _unknown_words(after=lexicon.GROUPING_WORDS)
-    asks_nothing = F.coalesce("measures", "groups", "conditions").isNull()
-    return (
-        F.when(F.size(_of_role("veto")) > 0, "La recherche ne modifie rien et ne nomme personne.")
-        .when(unknown_grouping != "", F.concat(F.lit("Regroupement inconnu : "), unknown_grouping))
-        .when(asks_nothing, "Aucun terme du tableau de bord n'a été reconnu.")
-    )
+    """Results come most extreme first, times in their order, other groups by their figure."""
 
+    def sql_of(*roles: str) -> Column:
+        return F.get(_of_role(*roles)["sql"], 0)
 
-def translate_questions(
-    questions: DataFrame, tests: DataFrame, services: DataFrame, catalogue: DataFrame
-) -> DataFrame:
-    """Each `question_id` and `question` with a `requete_finale`, or with the `motif` for none.
+    def clause(keyword: str, text: Column) -> Column:
+        return F.concat(F.lit(f"{keyword} "), F.nullif(text, F.lit("")))
 
-    A question may name any `nom_test` of `tests`, `service` of `services` and catalogue category.
-    `mots_ignores` lists the words that the statement does not account for.
-    """
-    asked = questions.select("question_id", "question", _tokens("question").alias("tokens"))
-    read = _with_pieces(asked, _vocabulary(tests, services, catalogue)).withColumns(_clauses())
-    return read.withColumn("motif", _objection()).select(
-        "question_id",
-        "question",
-        F.when(F.isnull("motif"), _statement()).alias("requete_finale"),
-        _unknown_words().alias("mots_ignores"),
-        "motif",
+    axes = F.array_distinct(_of_role(*_GROUPING_ROLES)["sql"])
+    times = F.array_intersect(F.lit(list(TIME_AXES)), axes)
+    figure = F.substring_index(sql_of("figure"), " ", -1)
+    order = (
+        F.when(figure.isNull(), "ABS(z_score) DESC")
+        .when(F.size(times) == F.size(axes), F.array_join(times, ", "))
+        .otherwise(F.concat_ws(", ", F.concat(figure, F.lit(" DESC")), axes))
+    )
+    return F.concat_ws(
+        " ",
+        clause("SELECT", F.concat_ws(", ", axes, sql_of("figure", "listing"))),
+        F.lit(f"FROM {VIEW}"),
+        clause("WHERE", _conditions()),
+        clause("GROUP BY", F.array_join(axes, ", ")),
+        clause("HAVING", F.concat(figure, F.lit(" > "), sql_of("threshold"))),
+        clause("ORDER BY", order),
+        clause("LIMIT", sql_of("top").try_cast("int").cast("string")),
     )

@@ -4,13 +4,17 @@ import pytest
 
 from assaylake.errors import RefusedStatementError
 from assaylake.queries import overview, star
+from assaylake.search.answers import answer_questions, read_proposals, stored_dashboard
 from assaylake.search.guard import ReadOnlyDashboard
-from assaylake.search.questions import translate_questions
 from assaylake.sources.csv_exports import write_csv
-from assaylake.sources.tables import read_history, read_table
+from assaylake.sources.tables import read_table
 from tests.support import assert_same_rows, run_sql
 
 ALLOWED = [
+    "SELECT annee, mois, count(*) FROM V_DASHBOARD GROUP BY ROLLUP (annee, mois)",
+    "SELECT sexe, mois, count(*) FROM V_DASHBOARD GROUP BY CUBE (sexe, mois)",
+    "SELECT sexe, mois, count(*) FROM V_DASHBOARD GROUP BY GROUPING SETS ((sexe), (mois), ())",
+    "SELECT count(*) FROM V_DASHBOARD WHERE (annee, mois) IN ((2023, 1), (2024, 2))",
     "SELECT count(*) FROM V_DASHBOARD; -- all of them",
     "select /* any case */ SEXE, Count(Distinct id_patient) from v_dashboard group by 1 order by 2",
     "SELECT mois, round(100 * count(*) / sum(count(*)) OVER (), 3) FROM V_DASHBOARD GROUP BY mois",
@@ -64,6 +68,8 @@ REFUSED = [
     "SELECT reflect('java.lang.Math', 'abs', -1) FROM V_DASHBOARD",
     "SELECT other.abs(mois) FROM V_DASHBOARD",
     "SELECT substring(sexe FROM 1), first(mois) FROM V_DASHBOARD",
+    "SELECT struct(mois) FROM V_DASHBOARD",
+    "SELECT count(*) FROM V_DASHBOARD GROUP BY ROLLUP (upper(sexe))",
     "SELECT current_user FROM V_DASHBOARD",
     "SELECT TRANSFORM(mois) USING 'cat' FROM V_DASHBOARD",
     "SELECT n FROM V_DASHBOARD LATERAL VIEW explode(array(1)) AS n",
@@ -114,58 +120,36 @@ def test_executed_questions_leave_their_rows_and_a_preview(spark, sample_dir, tm
         assert (entry["nb_resultats"], len(entry["apercu"])) == (rows, min(rows, 5))
 
 
-@pytest.fixture
-def translate(spark, awkward_dir):
-    results = read_history(spark, awkward_dir)
-    catalogue = read_table(spark, awkward_dir, "test_catalogue")
-
-    def run(*texts):
-        questions = spark.createDataFrame(enumerate(texts), ["question_id", "question"])
-        return sorted(translate_questions(questions, results, results, catalogue).collect())
-
-    return run
-
-
-def test_questions_may_ask_for_single_results_or_a_top(awkward_dir, dashboard, translate):
-    listing, top = translate("Montre-moi les anomalies sévères de Glucose", "Les trois tests chers")
-    severe = """SELECT date_full, nom_test, valeur, statut_clinique, z_score FROM V_DASHBOARD
-        WHERE lower(nom_test) = 'glucose' AND contains(statut_clinique, 'Severe')"""
-    assert_same_rows(dashboard.query(listing.requete_finale), on_dashboard(awkward_dir, severe))
-    assert top.requete_finale.endswith("GROUP BY nom_test ORDER BY 2 DESC LIMIT 3")
-    assert (listing.mots_ignores, top.mots_ignores) == ("", "chers")
-
-
-def test_questions_become_the_sql_that_they_mean(awkward_dir, dashboard, translate):
-    meanings = {
-        "Volume d'analyses par service en 2024 ?": "service, count(*) FROM v WHERE annee = 2024",
-        "Combien d'anomalies d'OZAT au mois de fevrier": (
-            "count(*) FROM v WHERE nom_test = 'Ozat' AND mois = 2 AND statut_clinique LIKE 'Ano%'"
-        ),
-        "Patients par tranche d'âge en pédiatrie ou urgence": (
-            "tranche_age, count(DISTINCT id_patient) FROM v"
-            " WHERE service IN ('PEDIATRIE', 'URGENCE')"
-        ),
-        "Bornes des enzymes, par test'; DROP VIEW x; --": (
-            "nom_test, min(valeur), max(valeur) FROM v WHERE categorie = 'Enzymes'"
-        ),
-        "Évolution mensuelle de l'activité": "mois, count(*) FROM v",
-        "Âge maximal des services renseignés": "service, max(age) FROM v WHERE service LIKE 'NON%'",
-        "Services dont le sexe est renseigné": "service, sexe, count(*) FROM v",
-        "Volume par prescripteur": None,
-        "Quel temps fera-t-il ?": None,
-        "Supprime les anomalies": None,
+def proposing(spark, *statements):
+    rows = [(number, "Question", "Lecture", text) for number, text in enumerate(statements)]
+    return spark.createDataFrame(rows, ["question_id", "question", "interpretation", "requete"])
+
+
+def test_the_log_keeps_the_interpretation_and_warns_of_costly_statements(
+    spark, dashboard, tmp_path
+):
+    warnings = {
+        "SELECT count(*) FROM V_DASHBOARD a, V_DASHBOARD b": 1,
+        "SELECT count(*) OVER () FROM V_DASHBOARD": 1,
+        "SELECT sum(age) OVER (ORDER BY mois) FROM V_DASHBOARD": 1,
+        "SELECT sum(age) OVER (PARTITION BY sexe ORDER BY mois) FROM V_DASHBOARD": 0,
+        "SELECT count(*) FROM V_DASHBOARD a, V_DASHBOARD b WHERE a.age = b.mois": 0,
     }
-    statements = {row.question: row.requete_finale for row in translate(*meanings)}
-    for question, meaning in meanings.items():
-        if meaning is None:
-            assert statements[question] is None
-            continue
-        expected = f"WITH v AS (FROM V_DASHBOARD) SELECT {meaning} GROUP BY ALL"
-        assert_same_rows(dashboard.query(statements[question]), on_dashboard(awkward_dir, expected))
-
-
-def test_every_translation_passes_the_guard(spark, sample_dir, dashboard):
-    translated = overview.question_to_sql(spark, sample_dir).collect()
-    statements = [row.requete_finale for row in translated if row.requete_finale]
-    assert len(statements) > len(translated) / 3
-    assert all(dashboard.query(statement).columns for statement in statements)
+    log = sorted(answer_questions(proposing(spark, *warnings), dashboard, str(tmp_path)).collect())
+    assert [len(line.avertissements) for line in log] == list(warnings.values())
+    assert {(line.issue, line.interpretation) for line in log} == {("ok", "Lecture")}
+
+
+def test_replies_bring_their_interpretation(spark, awkward_dir):
+    proposals = read_proposals(read_table(spark, awkward_dir, "guided_replies"))
+    assert proposals.first().interpretation == "Les sexes"
+
+
+def test_a_storage_failure_stops_the_job_instead_of_blaming_the_statement(spark, tmp_path):
+    dashboard = stored_dashboard(spark.range(9).toDF("mois"), f"{tmp_path}/view")
+    for part in tmp_path.glob("view/part-*"):
+        part.write_bytes(b"deliberately corrupted for the test")
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        answer_questions(
+            proposing(spark, "SELECT mois FROM V_DASHBOARD"), dashboard, f"{tmp_path}/out"
+        )
