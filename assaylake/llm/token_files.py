@@ -5,9 +5,7 @@ one row per file: its name, its `first` position in the corpus, and its document
 Only files that the manifest lists count, so a lost or repeated task leaves nothing half-visible.
 """
 
-import os
 import uuid
-from array import array
 from collections.abc import Iterable, Iterator
 from pathlib import Path
 
@@ -17,84 +15,25 @@ from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from assaylake.llm import direct_codes, texts
 from assaylake.llm.direct_codes import DirectCodes
 from assaylake.llm.frames import arrow_schema
-from assaylake.llm.texts import Sequences
+from assaylake.llm.tokenizing import WordwiseEncoder
 from assaylake.operators.ordering import with_running_totals
 from assaylake.sources import files
 
-TOKENS_PER_FILE = 4_000_000
+TOKENS_PER_FILE = 2_000_000
 # Tasks are large so that each meets most words again and again.
-TEXT_BYTES_PER_TASK = 80 * 1024 * 1024
+TEXT_BYTES_PER_TASK = 128 * 1024 * 1024
 
-_ENCODED_AT_ONCE = 4 * 1024 * 1024
-_REMEMBERED_WORDS = 600_000
-_REMEMBERED_BYTES = 16 * 1024 * 1024
-_WORDS_PER_CALL = 2_048
-_FILES_PER_TASK = 4
+_ENCODED_AT_ONCE = 2 * 1024 * 1024
+_FILES_PER_TASK = 8
 _FILE_FIELDS = (
     "part int, serial int, name string, tokens long, doc_ids array<long>, lengths array<long>"
 )
 
 
-class WordwiseEncoder:
-    """Encodes whole texts while giving the tokenizer each distinct word only once.
-
-    Texts are cut ahead of white space that ends a word and of punctuation that follows a letter.
-    The usual byte-level and word-level BPE tokenizers split there themselves, so the ids are theirs
-    for the uncut text. For one that does not, `cut=False` passes texts whole.
-    """
-
-    def __init__(self, definition: str, cut: bool = True):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._cut = cut
-        self._known: dict[str, bytes] = {}
-        self._known_bytes = 0
-
-    def encode(self, block: pa.Array) -> Sequences:
-        """The ids of each text."""
-        text = texts.utf8(block)
-        cuts = _word_ends(text) if self._cut else text.offsets
-        buffers = pa.py_buffer(cuts), pa.py_buffer(text.values)
-        words = pa.LargeStringArray.from_buffers(len(cuts) - 1, *buffers).dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        ids = self._ids_of(distinct).take(words.indices.to_numpy())
-        return Sequences(ids.values, ids.offsets[np.searchsorted(cuts, text.offsets)])
-
-    def _ids_of(self, words: list[str]) -> Sequences:
-        if len(self._known) > _REMEMBERED_WORDS or self._known_bytes > _REMEMBERED_BYTES:
-            self._known, self._known_bytes = {}, 0
-        known = self._known
-        new = [word for word in words if word not in known]
-        self._known_bytes += sum(map(len, new))
-        for start in range(0, len(new), _WORDS_PER_CALL):
-            some = new[start : start + _WORDS_PER_CALL]
-            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            for word, encoding in zip(some, encodings, strict=True):
-                known[word] = array("I", encoding.ids).tobytes()
-        packed = [known[word] for word in words]
-        lengths = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
-        return Sequences(np.frombuffer(b"".join(packed), np.uint32), texts.offsets_of(lengths))
-
-
-def _word_ends(text: Sequences) -> np.ndarray:
-    data = text.values
-    visible = (data > 0x20) & (data < 0x7F)
-    # No two-byte character from U+00C0 on is white space.
-    visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
-    punctuation = np.logical_or.reduce([data[1:] == mark for mark in b".,;:!?"])
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = visible[:-1] & texts.is_space(data[1:]) | texts.is_letter(data[:-1]) & punctuation
-    is_cut[text.offsets] = True
-    return np.flatnonzero(is_cut)
-
-
 def write_token_files(
     docs: DataFrame,
     folder: str,

@@ -12,7 +12,8 @@ from tokenizers import Tokenizer
 
 from assaylake.llm import direct_codes, queries
 from assaylake.llm.direct_codes import DirectCodes
-from assaylake.llm.token_files import WordwiseEncoder, read_token_files, token_at, write_token_files
+from assaylake.llm.token_files import read_token_files, token_at, write_token_files
+from assaylake.llm.tokenizing import WordwiseEncoder
 from tests.llm.corpora import ODD_ROWS, documents, prose, with_clashing_columns
 from tests.support import assert_same_rows, read_rows
 
