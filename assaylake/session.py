@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import atexit
 import re
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Mapping
@@ -42,17 +44,23 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def _temporary_folder() -> str:
+    made = tempfile.mkdtemp(prefix="assaylake-")
+    atexit.register(shutil.rmtree, made, ignore_errors=True)
+    return made
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor reaches, made ready for `checkpoint()`.
 
-    Only a local session may leave it unset: a temporary folder would not outlive its machine.
+    Only a local session may leave it unset; it then gets a temporary one for as long as it runs.
     """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER, None) or context.getCheckpointDir()
     if not folder:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise AssayLakeError(f"Set {SHARED_FOLDER} to a folder that all executors share.")
-        folder = tempfile.mkdtemp(prefix="assaylake-")
+        folder = _temporary_folder()
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
