@@ -5,6 +5,8 @@ works on all that the stage before it kept. All stages return the columns that t
 last adds `shard` and `slot`. An empty table passes through as an empty table.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from assaylake.llm.decontamination import drop_contaminated
@@ -13,7 +15,8 @@ from assaylake.llm.near_duplicates import drop_near_duplicates
 from assaylake.llm.queries import SHARDS, SOURCE_WEIGHTS, read_table
 from assaylake.llm.sharding import shard_documents
 from assaylake.llm.toxicity import drop_toxic, train_toxicity_model
-from assaylake.session import new_workspace
+from assaylake.session import build_session, new_workspace
+from assaylake.sources.stores import is_complete, replacing
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,11 +67,29 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply the stages to `documents`, each writing Parquet that the next one reads.
 
-    They write into `out_dir`, by default a new folder under `spark.checkpoint.dir`.
+    They write into `out_dir`, by default a new folder under `spark.checkpoint.dir`. A stage that
+    has finished there is not run again, so a stopped run resumes; other input needs a new folder.
     """
     folder = out_dir or new_workspace(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        path = f"{folder}/{name}"
+        if not is_complete(spark, path):
+            replacing(stage(spark, docs, sf_dir), path).save()
+        docs = spark.read.parquet(path)
     return docs
+
+
+def main() -> None:
+    """Run the stages from the command line and print how many rows each one left."""
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("data", help="folder of the tables documents, labels and benchmark")
+    parser.add_argument("out", help="output folder, with one table for each stage")
+    args, spark = parser.parse_args(), build_session()
+    run(spark, args.data, args.out)
+    for name, _ in STAGES:
+        print(name, spark.read.parquet(f"{args.out}/{name}").count())
+
+
+if __name__ == "__main__":
+    main()

@@ -37,6 +37,10 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
     assert sorted(ids["sharding"]) == sorted(ids["mixing"])
     assert result.select("shard", "slot").distinct().count() == len(ids["mixing"])
 
+    written = set(tmp_path.glob("out/*/part-*"))
+    corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out"))
+    assert set(tmp_path.glob("out/*/part-*")) == written
+
 
 def test_an_empty_corpus_passes_through(spark, tmp_path):
     write_tables(spark, tmp_path, documents(spark, []))
