@@ -43,8 +43,8 @@ def test_checksums_and_context_decide_on_the_other_kinds(spark):
         "pay GB82 WEST 1234 5698 7654 32 now": "pay <iban> now",
         "DE89370400440532013000": "<iban>",
         "pay GB83 WEST 1234 5698 7654 32 now": None,
-        "né 2 55 08 14 168 026 37.": "né <nir>.",
-        "né 2 55 08 14 168 026 38.": None,
+        "né 2 55 08 14 168 041 22.": "né <nir>.",
+        "né 2 55 08 14 168 041 23.": None,
         "SSN: 123-45-6789": "SSN: <ssn>",
         "part 123-45-6789": None,
         "SSN: 666-45-6789": None,
