@@ -18,7 +18,10 @@ from assaylake.llm.ball_tree import BallTree, Leaders
 from assaylake.llm.frames import group_slices, one_row_per_id
 from assaylake.operators.sizing import pin
 
-SHARD_ROWS = 8_192
+# Every query is sent to every shard, so shards are as large as a task comfortably holds.
+SHARD_BYTES = 24 * 1024 * 1024
+
+_FEWEST_ROWS_PER_CORE = 1_024
 
 
 def top_inner_products(
@@ -26,13 +29,13 @@ def top_inner_products(
     vectors: DataFrame,
     k: int = 5,
     skip_own_id: bool = True,
-    shard_rows: int = SHARD_ROWS,
+    shard_bytes: int = SHARD_BYTES,
 ) -> DataFrame:
     """Each query's k best vectors, as `query_id`, `rank` from 1, `vec_id` and `score`.
 
     Both inputs have `vec_id` and an array `embedding`; other columns are ignored. Arrays of
     integers give exact long scores, others doubles. Ties go to the smaller id. A task holds one
-    shard of about `shard_rows` vectors and streams the queries past it.
+    shard of about `shard_bytes` at most and streams the queries past it.
 
     Rows without an id take no part, nor do vectors that are null or hold a null or non-finite
     component. Of rows that share an id, the greatest vector counts. Shorter vectors are padded
@@ -41,7 +44,8 @@ def top_inner_products(
     elements = [side.schema["embedding"].dataType.elementType for side in (queries, vectors)]
     number = "long" if all(isinstance(element, IntegralType) for element in elements) else "double"
     stored = pin(_usable(vectors, number))
-    shards = stored.rows // shard_rows + 1
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
+    shards = max(stored.bytes // shard_bytes + 1, min(stored.rows // _FEWEST_ROWS_PER_CORE, cores))
     home = F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int")
     points = stored.frame.withColumn("shard", home)
     asked = pin(_usable(queries, number)).frame

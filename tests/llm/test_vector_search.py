@@ -28,7 +28,7 @@ def test_many_shards_with_ties_and_a_crowd_of_copies(spark):
     vectors = dict(enumerate(points.tolist()))
     asked = {key: vectors[key] for key in range(0, 1500, 25)} | {-1: [0, 0, 0, 0]}
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 50}):
-        found = top_inner_products(table(spark, asked.items()), table(spark, vectors.items()), 7, shard_rows=400)
+        found = top_inner_products(table(spark, asked.items()), table(spark, vectors.items()), 7, shard_bytes=30_000)
         assert_same_rows(found, brute_force.top_inner_products(asked, vectors, 7))
 
 
@@ -37,7 +37,7 @@ def test_odd_vectors_and_shards_with_fewer_than_k(spark):
     odd = [(1, [0.0]), (2, [4.0]), (None, [1.0]), (5, None), (6, [1.0, None])]
     odd += [(7, [float("nan")]), (8, [-float("inf")])]
     rows = table(spark, [*usable.items(), *odd], "double").selectExpr("*", "'x' AS shard", "0 AS score")
-    found = top_inner_products(rows, rows, shard_rows=1)
+    found = top_inner_products(rows, rows, shard_bytes=50)
     assert_same_rows(found, brute_force.top_inner_products(usable, usable, 5))
 
 
