@@ -7,6 +7,7 @@ that they give for the uncut text.
 
 import os
 from array import array
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -17,51 +18,62 @@ from assaylake.llm import texts
 from assaylake.llm.texts import PrefixHashes, Sequences
 
 _REMEMBERED_BYTES = 80 * 1024 * 1024
-_WORDS_PER_CALL = 32
+_WORDS_PER_CALL = 256
+_PLAIN_WORD = r"^[ \n]\pL+$"
+
+
+def _strings(text: Sequences) -> pa.Array:
+    buffers = pa.py_buffer(text.offsets), pa.py_buffer(text.values)
+    return pa.LargeStringArray.from_buffers(len(text), *buffers)
+
+
+class _GrowingSequences:
+    def __init__(self, type_code: str):
+        self._values, self._offsets = array(type_code), array("q", [0])
+
+    @property
+    def nbytes(self) -> int:
+        return sum(part.itemsize * len(part) for part in (self._values, self._offsets))
+
+    def extend(self, more: Sequences) -> None:
+        self._offsets.frombytes((len(self._values) + more.offsets[1:]).tobytes())
+        self._values.frombytes(more.values.tobytes())
+
+    def take(self, entries: np.ndarray) -> Sequences:
+        return Sequences(np.asarray(self._values), np.asarray(self._offsets)).take(entries)
 
 
 class _KnownWords:
     """Words with their ids, in flat arrays that take a fraction of a dictionary's memory."""
 
     def __init__(self) -> None:
-        self.words = pa.array([], pa.large_string())
-        self.ids = Sequences(np.empty(0, np.uint32), np.zeros(1, np.int64))
+        self._words, self._ids = _GrowingSequences("B"), _GrowingSequences("I")
         self._hashes, self._entries = np.empty(0, np.uint64), np.empty(0, np.int32)
 
     @property
     def nbytes(self) -> int:
-        parts = self.words, self.ids.values, self.ids.offsets, self._hashes, self._entries
-        return sum(part.nbytes for part in parts)
+        return sum(part.nbytes for part in (self._words, self._ids, self._hashes, self._entries))
 
-    def entries(self, words: pa.Array, tokenizer: Tokenizer) -> np.ndarray:
-        """The place of each of some distinct words; those not known yet are encoded and added."""
+    def ids_of(self, words: pa.Array, encode: Callable[[pa.Array], Sequences]) -> Sequences:
+        """The ids of some distinct words; those not known yet are encoded and remembered."""
         text = texts.utf8(words)
         hashes = PrefixHashes(text.values).between(text.offsets[:-1], text.offsets[1:])
         order = np.argsort(hashes)
         found, places = texts.find(self._hashes, hashes[order])
         rows, guesses = order[found], self._entries[places]
-        equal = pc.equal(words.take(rows), self.words.take(guesses)).to_numpy(zero_copy_only=False)
+        equal = np.asarray(pc.equal(words.take(rows), _strings(self._words.take(guesses))))
         entries = np.full(len(words), -1)
         entries[rows[equal]] = guesses[equal]
 
         new = order[entries[order] < 0]
-        entries[new] = len(self.words) + np.arange(len(new))
+        entries[new] = len(self._entries) + np.arange(len(new))
         gaps = np.searchsorted(self._hashes, hashes[new])
         self._hashes = np.insert(self._hashes, gaps, hashes[new])
         self._entries = np.insert(self._entries, gaps, entries[new])
-        self._append(words.take(new), tokenizer)
-        return entries
-
-    def _append(self, words: pa.Array, tokenizer: Tokenizer) -> None:
-        listed, ids, ends = words.to_numpy(zero_copy_only=False).tolist(), array("I"), array("q")
-        for start in range(0, len(listed), _WORDS_PER_CALL):
-            some = listed[start : start + _WORDS_PER_CALL]
-            for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False):
-                ids.fromlist(encoding.ids)
-                ends.append(len(ids))
-        offsets = np.append(self.ids.offsets, len(self.ids.values) + np.asarray(ends))
-        self.ids = Sequences(np.append(self.ids.values, ids), offsets)
-        self.words = pa.concat_arrays([self.words, words])
+        new_words = words.take(new)
+        self._words.extend(texts.utf8(new_words))
+        self._ids.extend(encode(new_words))
+        return self._ids.take(entries)
 
 
 class WordwiseEncoder:
@@ -72,8 +84,13 @@ class WordwiseEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._cut = cut
-        self._known = _KnownWords()
+        self._cut, self._known = cut, _KnownWords()
+
+        vocabulary = self._tokenizer.get_vocab()
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        if cut and suffix:
+            self._ends_word[[n for token, n in vocabulary.items() if token.endswith(suffix)]] = True
 
     def encode(self, block: pa.Array) -> Sequences:
         """The ids of each text."""
@@ -81,12 +98,33 @@ class WordwiseEncoder:
             self._known = _KnownWords()
         text = texts.utf8(block)
         cuts = _word_ends(text) if self._cut else text.offsets
-        buffers = pa.py_buffer(cuts), pa.py_buffer(text.values)
-        words = pa.LargeStringArray.from_buffers(len(cuts) - 1, *buffers).dictionary_encode()
-        entries = self._known.entries(words.dictionary, self._tokenizer)
-        ids = self._known.ids.take(entries).take(words.indices.to_numpy())
+        words = _strings(Sequences(text.values, cuts)).dictionary_encode()
+        ids = self._known.ids_of(words.dictionary, self._encode_each).take(words.indices.to_numpy())
         return Sequences(ids.values, ids.offsets[np.searchsorted(cuts, text.offsets)])
 
+    def _encode_each(self, words: pa.Array) -> Sequences:
+        plain = np.asarray(pc.match_substring_regex(words, _PLAIN_WORD)) & self._ends_word.any()
+        parts = self._encode_together(words.filter(plain)), self._encode_apart(words.filter(~plain))
+        places = np.argsort(np.argsort(~plain, kind="stable"))
+        return Sequences.joined(parts).take(places)
+
+    def _encode_apart(self, words: pa.Array) -> Sequences:
+        ids, ends = array("I"), array("q", [0])
+        for word in words.to_pylist():
+            ids.fromlist(self._tokenizer.encode_batch_fast([word], add_special_tokens=False)[0].ids)
+            ends.append(len(ids))
+        return Sequences(np.asarray(ids), np.asarray(ends))
+
+    def _encode_together(self, words: pa.Array) -> Sequences:
+        """Many words as one text, which costs half as much, cut after each id that ends a word."""
+        text = texts.utf8(words)
+        lines = np.append(text.offsets[:-1:_WORDS_PER_CALL], text.offsets[-1])
+        ids = self._encode_apart(_strings(Sequences(text.values, lines))).values
+        ends = np.flatnonzero(self._ends_word[ids]) + 1
+        if len(ends) != len(words):
+            return self._encode_apart(words)
+        return Sequences(ids, np.append(0, ends))
+
 
 def _word_ends(text: Sequences) -> np.ndarray:
     data = text.values
@@ -95,6 +133,7 @@ def _word_ends(text: Sequences) -> np.ndarray:
     visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
     punctuation = np.logical_or.reduce([data[1:] == mark for mark in b".,;:!?"])
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = visible[:-1] & texts.is_space(data[1:]) | texts.is_letter(data[:-1]) & punctuation
+    is_cut[1:-1] = visible[:-1] & texts.is_space(data[1:])
+    is_cut[1:-1] |= texts.is_letter(data[:-1]) & punctuation
     is_cut[text.offsets] = True
     return np.flatnonzero(is_cut)

@@ -30,7 +30,9 @@ def encoded_whole(texts, name: str = queries.TOKENIZER) -> list[list[int]]:
 def expected_documents(rows) -> list[tuple]:
     rows = sorted(rows, key=lambda row: (row[0] is None, row[0], row[1] or ""))
     ids = [[*tokens, 1] for tokens in encoded_whole(row[1] for row in rows)]
-    return list(zip((row[0] for row in rows), accumulate(map(len, ids), initial=0), ids, strict=False))
+    return list(
+        zip((row[0] for row in rows), accumulate(map(len, ids), initial=0), ids, strict=False)
+    )
 
 
 @pytest.mark.parametrize("distinct, length", [(1, 0), (1, 5), (257, 1024), (90_000, 200_001)])
@@ -60,13 +62,17 @@ def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(name):
     texts = [None, "", *("".join(draw.choices(parts, k=draw.randrange(30))) for _ in range(3_000))]
     for cut in (True, False):
         encoder = WordwiseEncoder(Path(tokenizer_file(name)).read_text(encoding="utf-8"), cut)
-        assert [ids.tolist() for ids in encoder.encode(pa.array(texts))] == encoded_whole(texts, name)
+        for block in (texts[:2], texts[:1_000], texts, texts[5:9], [prose("plain", 900)]):
+            found = [ids.tolist() for ids in encoder.encode(pa.array(block))]
+            assert found == encoded_whole(block, name)
 
 
 def test_odd_rows_round_trip_through_many_files(spark, tmp_path):
     rows = [*((number * 7 % 40, prose(number, 30), "web") for number in range(40)), *ODD_ROWS]
     folder = str(tmp_path / "jetons é 1")
-    write_token_files(with_clashing_columns(documents(spark, rows)), folder, tokenizer_file(), 1, 300)
+    write_token_files(
+        with_clashing_columns(documents(spark, rows)), folder, tokenizer_file(), 1, 300
+    )
     expected = expected_documents(rows)
     assert_same_rows(read_token_files(spark, folder).orderBy("start"), expected, ordered=True)
     assert len(list(Path(folder, "codes").iterdir())) > 10
