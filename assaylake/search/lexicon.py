@@ -62,6 +62,7 @@ _VOLUME = "COUNT(*) AS volume"
 _PATIENTS = "COUNT(DISTINCT id_patient)"
 _DETAILS = "date_full, nom_test, service, statut_clinique, z_score, valeur"
 _COUNT_OF = "(nombre|combien|répartition) (de|des)"
+_BY = "([et ]par |et |de chaque |selon [le |la |l'])"
 
 # Each axis: its column, the words for one member and for several, and its reading.
 _AXES = (
@@ -93,22 +94,30 @@ def _grouped_by_name(kind: str, wording: str, column: str) -> Phrase:
     return Phrase("search", wording, column, reading, f"{column} ILIKE '%%%1$s%%'")
 
 
-PHRASES = (
+def _filter(wording: str, condition: str, reading: str) -> Phrase:
+    return Phrase("filter", wording, reading=reading, condition=condition)
+
+
+_LISTINGS = (
     Phrase("listing", "(liste des|montre-moi les) anomalies sévères", _DETAILS,
            "Liste des anomalies sévères", _SEVERE),
     Phrase("listing", "analyses avec z-score très élevé", _DETAILS,
            "Liste des analyses à plus de trois écarts types de la moyenne", "ABS(z_score) > 3"),
+)
 
+_FIGURES = (
     _figure(f"[{_COUNT_OF} ]patients sans anomalie[s][ sévère[s]]",
             f"{_PATIENTS} - {_PATIENTS} FILTER (WHERE {_SEVERE}) AS nb_patients",
             "Nombre de patients sans aucune anomalie sévère"),
-    _figure(
-        f"[{_COUNT_OF} ]patient[s][ uniques]", f"{_PATIENTS} AS nb_patients", "Nombre de patients"
-    ),
+    _figure(f"[{_COUNT_OF} ]patient[s][ uniques]", f"{_PATIENTS} AS nb_patients",
+            "Nombre de patients"),
     _figure("(nombre|combien) d'anomalies[ sévères]", "COUNT(*) AS nb_anomalies",
             "Nombre d'anomalies sévères", _SEVERE),
     _figure("taux d'anomalies[ sévères]", f"AVG(CASE WHEN {_SEVERE} THEN 100 ELSE 0 END) AS taux",
             "Pourcentage d'anomalies sévères"),
+    _figure("[résultats ]limites", _VOLUME, "Nombre de résultats limites",
+            "statut_clinique LIKE 'Limite%%'"),
+    _figure("notes faibles", _VOLUME, "Nombre de notes sous 80", "score_qualite < 80"),
     _figure("(résultats|analyses) par patient[,] en moyenne",
             f"CASE WHEN COUNT(*) > 0 THEN COUNT(*) / {_PATIENTS} END AS par_patient",
             "Nombre moyen d'analyses par patient"),
@@ -126,18 +135,13 @@ PHRASES = (
     _figure("bornes", "MIN(valeur) AS valeur_min, MAX(valeur) AS valeur_max", "Valeurs extrêmes"),
     _figure("âge minimal", "MIN(age) AS age_min", "Âge minimal"),
     _figure("âge maximal", "MAX(age) AS age_max", "Âge maximal"),
+)
 
-    Phrase(
-        "top", f"(top|les) NUMBER(?= ({_MEMBERS}))", "%1$s", "en ne gardant que les %1$s premiers"
-    ),
+_GROUPINGS = (
+    Phrase("top", f"(top|les) NUMBER(?= ({_MEMBERS}))", "%1$s", "jusqu'au rang %1$s"),
     Phrase("threshold", "à plus de NUMBER", "%1$s", "là où ce nombre dépasse %1$s"),
     *[
-        Phrase(
-            "axis",
-            f"([et ]par |et |de chaque |selon [le |la |l'])({one})",
-            column,
-            f"par {reading}",
-        )
+        Phrase("axis", f"{_BY}({one})", column, f"par {reading}")
         for column, one, _, reading in _AXES
     ],
     *[
@@ -147,33 +151,27 @@ PHRASES = (
     _grouped_by_name("test", "des tests WORD", "nom_test"),
     _grouped_by_name("service", "des (services|sites) [d']WORD", "service"),
     Phrase("except", "sauf NAME", "%1$s", "sauf « %1$s »"),
+)
 
-    Phrase("filter", "entre NUMBER et NUMBER", reading="de %1$s à %2$s",
-           condition="annee BETWEEN %1$s AND %2$s"),
-    Phrase("filter", "en NUMBER", reading="en %1$s", condition="annee = %1$s"),
+_FILTERS = (
+    _filter("entre NUMBER et NUMBER", "annee BETWEEN %1$s AND %2$s", "de %1$s à %2$s"),
+    _filter("en NUMBER", "annee = %1$s", "en %1$s"),
     *[
-        Phrase("filter", f"(en |au mois de |au mois d'){month}", reading=f"en {month}",
-               condition=f"mois = {number}")
+        _filter(f"(en |au mois de |au mois d'){month}", f"mois = {number}", f"en {month}")
         for number, month in enumerate(map(str.lower, MONTH_NAMES), start=1)
     ],
-    *[
-        Phrase("filter", wording, reading=reading, condition=condition)
-        for wording, reading, condition in (
-            ("(de|pour le test) NAME", "pour le test « %1$s »", "nom_test = '%1$s'"),
-            ("dans le service NAME", "dans le service « %1$s »", "service = '%1$s'"),
-            ("dans la catégorie NAME", "dans la catégorie « %1$s »", "categorie = '%1$s'"),
-            ("hors catalogue", "hors catalogue", f"couverture_catalogue = '{UNCATALOGUED}'"),
-            ("chez (les hommes|l'homme)", "chez les hommes", "sexe = 'M'"),
-            ("chez (les femmes|la femme)", "chez les femmes", "sexe = 'F'"),
-            ("chez (les enfants|l'enfant)", "chez les moins de 18 ans", "age < 18"),
-            ("très haut[s]", "en anomalie haute", f"statut_clinique = '{clinical.SEVERE_HIGH}'"),
-            ("très bas", "en anomalie basse", f"statut_clinique = '{clinical.SEVERE_LOW}'"),
-        )
-    ],
-    Phrase("figure", "[résultats ]limites", _VOLUME, "Nombre de résultats limites",
-           "statut_clinique LIKE 'Limite%%'"),
-    Phrase("figure", "notes faibles", _VOLUME, "Nombre de notes sous 80", "score_qualite < 80"),
-
-    # Any other word means something only if it is exactly a name in the view.
-    Phrase("word", "[du |des |d'|en ]NAME", reading="pour « %1$s »"),
+    _filter("(de|pour le test) NAME", "nom_test = '%1$s'", "pour le test « %1$s »"),
+    _filter("dans le service NAME", "service = '%1$s'", "dans le service « %1$s »"),
+    _filter("dans la catégorie NAME", "categorie = '%1$s'", "dans la catégorie « %1$s »"),
+    _filter("hors catalogue", f"couverture_catalogue = '{UNCATALOGUED}'", "hors catalogue"),
+    _filter("chez (les hommes|l'homme)", "sexe = 'M'", "chez les hommes"),
+    _filter("chez (les femmes|la femme)", "sexe = 'F'", "chez les femmes"),
+    _filter("chez (les enfants|l'enfant)", "age < 18", "chez les moins de 18 ans"),
+    _filter("très haut[s]", f"statut_clinique = '{clinical.SEVERE_HIGH}'", "en anomalie haute"),
+    _filter("très bas", f"statut_clinique = '{clinical.SEVERE_LOW}'", "en anomalie basse"),
 )
+
+# Any other word means something only if it is exactly a name in the view.
+_OTHER_WORD = Phrase("word", "[du |des |d'|en ]NAME", reading="pour « %1$s »")
+
+PHRASES = (*_LISTINGS, *_FIGURES, *_GROUPINGS, *_FILTERS, _OTHER_WORD)
