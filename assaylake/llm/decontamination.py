@@ -15,8 +15,8 @@ from assaylake.operators.sizing import pin
 
 EDIT_RATE = 0.2
 RECALL = 0.99
-# The benchmark text that is indexed and sent to the tasks at once; its index is some 20 times larger.
-BENCHMARK_BLOCK_BYTES = 4 * 1024 * 1024
+# The benchmark text that tasks get at once, as an index some 20 times as large.
+BENCHMARK_BLOCK_BYTES = 2 * 1024 * 1024
 
 _SEARCHED_AT_ONCE = 2 * 1024 * 1024
 
@@ -74,4 +74,6 @@ def _search(index: ItemIndex, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.
     for block in texts.text_blocks(batches, _SEARCHED_AT_ONCE):
         matches = list(index.search(texts.plain_words(block["text"])))
         rows, items, edits = np.array(matches, np.int64).reshape(-1, 3).T
-        yield pa.record_batch({"doc_id": block["doc_id"].take(rows), "item_id": items, "edits": edits})
+        yield pa.record_batch(
+            {"doc_id": block["doc_id"].take(rows), "item_id": items, "edits": edits}
+        )

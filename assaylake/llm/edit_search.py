@@ -164,7 +164,9 @@ class _SameSize:
             row = rows[first]
             begin = max(starts[first] - self.size - self.edits, words.offsets[row])
             end = min(starts[last] + 2 * self.size + self.edits, words.offsets[row + 1])
-            distance = least_edits(self.passages[passage].tolist(), words.values[begin:end].tolist())
+            distance = least_edits(
+                self.passages[passage].tolist(), words.values[begin:end].tolist()
+            )
             if distance <= self.edits:
                 yield int(row), int(self.item_ids[passage]), distance
 

@@ -68,7 +68,7 @@ class Similarity:
         return needed
 
     def shingle_sets(self, block: pa.Array) -> Sequences:
-        """Each text's sorted 64-bit shingles, of words between white space with A-Z in lower case."""
+        """Each text's sorted 64-bit shingles. White space parts words, and A-Z count as a-z."""
         return texts.shingles(texts.spaced_words(pc.ascii_lower(block)), self.words).as_sets()
 
     def signatures(self, sets: Sequences) -> np.ndarray:
@@ -105,4 +105,6 @@ class Similarity:
 
 def _binomial(trials: int, successes: int, chance: float) -> float:
     ways = math.log(math.comb(trials, successes))
-    return math.exp(ways + successes * math.log(chance) + (trials - successes) * math.log1p(-chance))
+    return math.exp(
+        ways + successes * math.log(chance) + (trials - successes) * math.log1p(-chance)
+    )

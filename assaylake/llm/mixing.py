@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assaylake.llm.frames import one_row_per_id, slice_of, with_rank
@@ -36,7 +36,8 @@ def plan_mix(
     The result has `doc_id`, `source`, `size` in words, `source_size`, the source's `target`,
     `copies` and `taken` words. It depends on the seed but not on the order of rows. The null source
     is a source of its own and comes last. A null or wordless text gets no copies. Rows without an
-    id take no part, and the greatest text stands for rows that share one. Other columns are ignored.
+    id take no part, and the greatest text stands for rows that share one. Other columns are
+    ignored.
     """
     words = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"[^\x20\x09-\x0D]+"))
     # As a struct, the null source joins like any other.
@@ -47,10 +48,11 @@ def plan_mix(
 
     sources = lengths.groupBy("kind.origin").agg(F.expr("sum(kind.size * count) AS source_size"))
     targets = _with_targets(_with_weights(sources, weights), share, max_repeats)
-    planned = lookup(sized, _quotas(lengths, targets, seed), "kind", "inner", ["doc_id"], counts=lengths)
+    quotas = _quotas(lengths, targets, seed)
+    planned = pin(lookup(sized, quotas, "kind", "inner", ["doc_id"], counts=lengths)).frame
 
     draw = F.xxhash64(F.lit(seed), "doc_id")
-    ranked = with_rank(pin(planned).frame, ["kind"], slice_of(draw, F.col("count")), [draw, "doc_id"])
+    ranked = with_rank(planned, ["kind"], slice_of(draw, F.col("count")), [draw, "doc_id"])
     copies = F.expr("int(quota div count) + int(rank < quota % count)")
     return ranked.select(
         "doc_id", "kind.origin.source", "kind.size", "source_size", "target",
@@ -69,7 +71,7 @@ def mix_documents(
 
 
 def _with_weights(sources: DataFrame, weights: Weights) -> DataFrame:
-    source: Column = F.col("origin.source")
+    source = F.col("origin.source")
     if isinstance(weights, Mapping):
         stated = [F.when(source.eqNullSafe(name), float(value)) for name, value in weights.items()]
         return sources.withColumn("weight", F.coalesce(*stated, F.lit(0.0)))

@@ -53,9 +53,10 @@ def _mod_97(code: Column) -> Column:
 
 
 def _is_card(shortest: int, longest: int) -> Callable[[Column], Column]:
-    return lambda span: _let(
-        _digits(span), lambda digits: F.length(digits).between(shortest, longest) & _passes_luhn(digits)
-    )
+    def is_valid(digits: Column) -> Column:
+        return F.length(digits).between(shortest, longest) & _passes_luhn(digits)
+
+    return lambda span: _let(_digits(span), is_valid)
 
 
 def _is_ip(span: Column) -> Column:
@@ -214,6 +215,7 @@ def _running_totals(numbers: Column) -> Column:
         return F.transform(sums, lambda own, at: own + F.zeroifnull(F.get(sums, at - reach)))
 
     def over_levels(values: Column) -> Column:
-        return F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(values)))), values, add_earlier)
+        levels = F.sequence(F.lit(0), F.floor(F.log2(F.size(values))))
+        return F.aggregate(levels, values, add_earlier)
 
     return _let(numbers, over_levels)

@@ -38,7 +38,8 @@ SOURCE_WEIGHTS = (1, 2, 3)
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the corpus tables."""
-    return spark.read.parquet(files.require(spark, f"{data_dir}/{name}.parquet", f"the table {name}"))
+    path = files.require(spark, f"{data_dir}/{name}.parquet", f"the table {name}")
+    return spark.read.parquet(path)
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +78,7 @@ QUALIFY rank <= 5
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's quality score, from a model that never saw the labels of a held-out fifth."""
+    """Every document's quality score, from a model that saw no label of a held-out fifth."""
     docs, labels = _documents(spark, data_dir), read_table(spark, data_dir, "labels")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % FOLDS == 0
     model = train_quality_model(docs, labels.where(~held_out))
@@ -119,7 +120,7 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's personal data: counts and a digest of the four plain kinds, and all spans."""
+    """Every document's personal data: counts and a digest of the plain kinds, and all spans."""
 
     def of_kind(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
@@ -164,7 +165,9 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document quotes benchmark items, how many, and the fewest edits among them."""
     docs = _documents(spark, data_dir)
     leaks = find_leaks(docs, read_table(spark, data_dir, "benchmark"))
-    quoting = leaks.groupBy("doc_id").agg(F.count("*").alias("items"), F.min("edits").alias("edits"))
+    quoting = leaks.groupBy("doc_id").agg(
+        F.count("*").alias("items"), F.min("edits").alias("edits")
+    )
     return docs.select("doc_id").dropna().distinct().join(quoting, "doc_id", "left").selectExpr(
         "doc_id", "items IS NOT NULL AS contaminated", "zeroifnull(items) AS n_items", "edits"
     )

@@ -4,7 +4,7 @@ A window is a string of the minimum length. Its anchor is the short string in it
 hash, so equal windows have the same anchor at the same offset. Neighbouring windows mostly share
 their anchor and form one piece of text.
 
-1. Anchors are counted over the corpus. Only pieces whose anchor occurs twice are shuffled, by anchor.
+1. Anchors are counted over the corpus. Only pieces whose anchor recurs are shuffled, by anchor.
 2. A task sorts the suffixes that start at the anchors of its pieces, and the reversed prefixes that
    end there. The common extensions in both arrays tell exactly which windows are equal.
 3. The pieces of a very frequent anchor are dealt over several tasks. Each hands on one of every
@@ -45,8 +45,9 @@ def remove_repeated_passages(
     """Cut every byte covered by a string of `min_bytes` that also starts anywhere else.
 
     Texts are taken as UTF-8 bytes. All occurrences go, those within one document and overlapping
-    ones too, and no match crosses documents. The result has `doc_id`, `n_bytes`, the maximal removed
-    `spans` (`start`, exclusive `end`) and the `kept` bytes, which may end within a character.
+    ones too, and no match crosses documents. The result has `doc_id`, `n_bytes`, the maximal
+    removed `spans` (`start`, exclusive `end`) and the `kept` bytes, which may end within a
+    character.
 
     A null text counts as empty. Rows without an id take no part, and the greatest text stands for
     rows that share one. Other columns are ignored, and an empty table gives no rows.
@@ -56,7 +57,7 @@ def remove_repeated_passages(
     content = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
     docs = one_row_per_id(docs.select(F.col("doc_id").cast("long"), content.alias("text")))
     spans = _repeated_spans(docs, _Windows(min_bytes), bucket_pieces)
-    touched = pin(spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans")))
+    touched = pin(spans.groupBy("doc_id").agg(F.expr("collect_list(struct(start, end)) AS spans")))
 
     span_list = "array<struct<start: long, end: long>>"
     cut = among(docs, touched).join(touched.frame, "doc_id").mapInArrow(
@@ -116,10 +117,11 @@ class _Windows:
     def cut_pieces(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The pieces of the `repeated` anchors. Of equal pieces in a block only one is sent on."""
         for block in texts.text_blocks(batches):
-            contents, repeated = block["text"].to_pylist(), block["repeated"].flatten().sort(by="key")
+            contents = block["text"].to_pylist()
+            keys, counts = block["repeated"].flatten().sort(by="key").flatten()
             pieces = pa.record_batch(self.pieces(texts.utf8(block["text"])))
-            wanted, places = texts.find(repeated.field("key").to_numpy(), pieces["key"].to_numpy())
-            pieces = pieces.take(wanted).append_column("count", repeated.field("count").take(places))
+            wanted, places = texts.find(keys.to_numpy(), pieces["key"].to_numpy())
+            pieces = pieces.take(wanted).append_column("count", counts.take(places))
             rows, starts, ends = (pieces[name].to_numpy() for name in ("row", "start", "end"))
             firsts: dict[bytes, int] = {}
             twins = np.zeros(len(rows), bool)
@@ -129,10 +131,11 @@ class _Windows:
             sent = pieces.take(pa.array(firsts.values(), pa.int64()))
             settled = _joined_spans(pieces.filter(twins))
             for part, data in ((sent, list(firsts)), (settled, [None] * settled.num_rows)):
-                columns = {name: part[name] for name in ("start", "end", "anchor")}
                 yield pa.record_batch({
-                    "doc_id": block["doc_id"].take(part["row"]), **columns,
-                    "piece": pa.array(data, pa.binary()), "key": part["key"], "count": part["count"],
+                    "doc_id": block["doc_id"].take(part["row"]),
+                    **{name: part[name] for name in ("start", "end", "anchor")},
+                    "piece": pa.array(data, pa.binary()),
+                    **{name: part[name] for name in ("key", "count")},
                 })
 
     def compare(self, batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -141,7 +144,9 @@ class _Windows:
         results = [batch.filter(batch["piece"].is_null()).select(fields)]
         batch = batch.filter(batch["piece"].is_valid())
         if batch.num_rows:
-            ids, starts, anchors = (batch[name].to_numpy() for name in ("doc_id", "start", "anchor"))
+            ids, starts, anchors = (
+                batch[name].to_numpy() for name in ("doc_id", "start", "anchor")
+            )
             text = texts.utf8(batch["piece"])
             repeats, leads = self._equal_windows(text, anchors - starts, batch["bucket"].to_numpy())
             leads &= batch["divided"].to_numpy(zero_copy_only=False)
@@ -158,7 +163,7 @@ class _Windows:
     def _equal_windows(
         self, pieces: Sequences, before: np.ndarray, buckets: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """By anchor offset and piece: whether that window has a twin, and is the first of its kind."""
+        """By anchor offset and piece: if that window has a twin, and if it leads its kind."""
         data, at, after = pieces.values, pieces.offsets[:-1] + before, pieces.lengths - before
         forward = sort_suffixes(data, at, after, buckets)
         backward = sort_suffixes(data[::-1], len(data) - at, before, buckets)
@@ -225,17 +230,17 @@ def _recurring(rows: DataFrame) -> DataFrame:
 
 
 def _narrowed(pieces: DataFrame, length: int, width: int, salt: Column) -> DataFrame:
-    """Split pieces into bands of `width` anchor offsets, keyed by what all their windows contain."""
-    banded = pieces.selectExpr(
-        "*",
-        f"explode(sequence((anchor - end + {length}) div {width}, (anchor - start) div {width})) band",
-    )
+    """Split pieces into bands of `width` anchor offsets, keyed by what their windows share."""
+    bands = F.expr(f"sequence((anchor - end + {length}) div {width}, (anchor - start) div {width})")
+    banded = pieces.withColumn("band", F.explode(bands))
     latest = F.col("anchor") - F.col("band") * width
     earliest = latest - width + 1
     start, end = F.greatest(earliest, "start"), F.least(latest + length, "end")
 
     def between(low: Column, high: Column) -> Column:
-        return F.substring("piece", (low - F.col("start") + 1).cast("int"), (high - low).cast("int"))
+        return F.substring(
+            "piece", (low - F.col("start") + 1).cast("int"), (high - low).cast("int")
+        )
 
     return banded.select(
         "doc_id", start.alias("start"), end.alias("end"), "anchor",

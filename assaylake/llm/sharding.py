@@ -23,7 +23,7 @@ _COPIES_AT_ONCE = 4_096
 
 
 def shard_manifest(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
-    """Place every row in a `shard` from 0 and a gapless `slot` from 0, keeping equal texts together.
+    """Give every row a `shard` and a gapless `slot`, both from 0, keeping equal texts together.
 
     Shards differ by one row at most; a group too large for the room in a shard is split. Slots
     follow a seeded hash, so a shard is read in shuffled order. Beside `doc_id`, each row has its
@@ -39,7 +39,7 @@ def shard_manifest(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     grouped = lookup(by_text, hubs, "text_sha256", "inner", counts=hubs.frame)
     links = grouped.where("node != hub").select("node", "hub")
 
-    shard_of = balanced_shards(nodes.derive(lambda rows: rows.select("node")), links, shards, seed=seed)
+    shard_of = balanced_shards(nodes, links, shards, seed=seed)
     placed = pin(nodes.frame.join(shard_of, "node")).frame
     draw = F.xxhash64(F.lit(f"slot {seed}"), "node")
     slotted = with_rank(placed, ["shard"], slice_of(draw, nodes.rows // shards), [draw, "node"])
@@ -54,9 +54,9 @@ def shard_documents(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     Rows that agree in id and text come out as copies of one of them.
     """
     key = F.struct("doc_id", _digest().alias("text_sha256"))
-    distinct = docs.select(key.alias("key"), F.struct("*").alias("document")).dropDuplicates(["key"])
-    places = shard_manifest(docs, shards, seed)
-    joined = places.select(F.struct("doc_id", "text_sha256").alias("key"), "shard", "slot").join(distinct, "key")
+    packed = docs.select(key.alias("key"), F.struct("*").alias("document"))
+    places = shard_manifest(docs, shards, seed).withColumn("key", F.struct("doc_id", "text_sha256"))
+    joined = places.join(packed.dropDuplicates(["key"]), "key")
     document = F.col("document").withField("shard", F.col("shard")).withField("slot", F.col("slot"))
     return joined.select(document.alias("document")).select("document.*")
 
@@ -81,7 +81,7 @@ def _nodes(docs: DataFrame) -> DataFrame:
     runs = counted.withColumn("run", F.expr(f"explode(sequence(1, count, {_COPIES_AT_ONCE}))"))
     last = F.least(F.col("run") + _COPIES_AT_ONCE - 1, "count")
     copies = runs.withColumn("copy", F.explode(F.sequence("run", last)))
-    return copies.select(F.struct("doc_id", "copy", "text_sha256").alias("node"), "text_crc32", "size")
+    return copies.selectExpr("struct(doc_id, copy, text_sha256) AS node", "text_crc32", "size")
 
 
 def balanced_shards(
@@ -110,7 +110,8 @@ def balanced_shards(
         draw = F.xxhash64(F.lit(f"pass {seed} {number}"), "node")
         # Nodes with few links go first, which gathers a star at once. Every other pass is left to
         # chance, so that a node which no quota admits does not hold its neighbours up for good.
-        turn = F.struct((F.col("count") * (1 - number % 2)).alias("links"), draw.alias("draw"), "node")
+        links_first = F.lit(0) if number % 2 else F.col("count")
+        turn = F.struct(links_first.alias("links"), draw.alias("draw"), "node")
         wishes = pin(graph.wishes(labels).withColumn("turn", turn))
         if not wishes.rows:
             break
@@ -142,7 +143,8 @@ def _both_ways(links: DataFrame, nodes: DataFrame) -> DataFrame:
     ends = links.toDF("node", "neighbour").where("node != neighbour")
     for end in ends.columns:
         ends = ends.join(nodes.select(F.col("node").alias(end)), end, "left_semi")
-    return ends.selectExpr("stack(2, node, neighbour, neighbour, node) AS (node, neighbour)").distinct()
+    edges = ends.selectExpr("stack(2, node, neighbour, neighbour, node) AS (node, neighbour)")
+    return edges.distinct()
 
 
 def _dealt(nodes: Sized, amounts: Sequence[int], seed: int) -> DataFrame:

@@ -27,7 +27,7 @@ class SuffixArray:
     common: np.ndarray
 
     def classes(self, length: int) -> np.ndarray:
-        """A number for each suffix, the same just for those of a group that share `length` bytes."""
+        """A number per suffix, equal just for those of a group that share `length` bytes."""
         numbers = np.empty_like(self.order)
         numbers[self.order] = np.cumsum(self.common < length)
         return numbers
@@ -46,8 +46,8 @@ class _Suffixes:
         one, other, common = self.starts[left], self.starts[right], np.zeros_like(most)
         for bit in reversed(range(int(most.max(initial=0)).bit_length())):
             trial = np.minimum(common + 2**bit, most)
-            equal = self.hashes.between(one, one + trial) == self.hashes.between(other, other + trial)
-            common = np.where(equal, trial, common)
+            ours, theirs = (self.hashes.between(start, start + trial) for start in (one, other))
+            common = np.where(ours == theirs, trial, common)
         return common
 
     def common_by_bytes(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:

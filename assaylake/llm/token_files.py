@@ -65,16 +65,21 @@ def write_token_files(
             with system.open_output_stream(f"{path}/{name}") as stream:
                 stream.write(direct_codes.encode(ids))
             lists = content["doc_id"].to_pylist(), content["ids"].value_lengths().to_pylist()
-            yield pa.record_batch([[cell] for cell in (part, serial, name, len(ids), *lists)], schema)
+            entry = part, serial, name, len(ids), *lists
+            yield pa.record_batch([[cell] for cell in entry], schema)
 
     rows = docs.select(F.col("doc_id").cast("long"), "text")
     text_bytes = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     tasks = max(text_bytes // TEXT_BYTES_PER_TASK + 1, spark.sparkContext.defaultParallelism)
     by_id = F.asc_nulls_last("doc_id")
     ordered = rows.repartitionByRange(tasks, by_id).sortWithinPartitions(by_id, "text")
-    written = ordered.withColumn("text", F.make_valid_utf8("text")).mapInArrow(write_part, _FILE_FIELDS)
+    written = ordered.withColumn("text", F.make_valid_utf8("text")).mapInArrow(
+        write_part, _FILE_FIELDS
+    )
     placed = with_running_totals(written, ["part", "serial"], ["tokens"])
-    manifest = placed.selectExpr("name", "tokens_running - tokens AS first", "tokens", "doc_ids", "lengths")
+    manifest = placed.selectExpr(
+        "name", "tokens_running - tokens AS first", "tokens", "doc_ids", "lengths"
+    )
     manifest.write.parquet(f"{folder}/manifest")
 
 

@@ -50,7 +50,9 @@ def least_edits(pattern, text) -> int:
     for word in text:
         before, column = column, [0]
         for place, wanted in enumerate(pattern):
-            column.append(min(before[place] + (word != wanted), before[place + 1] + 1, column[-1] + 1))
+            column.append(
+                min(before[place] + (word != wanted), before[place + 1] + 1, column[-1] + 1)
+            )
         least = min(least, column[-1])
     return least
 
@@ -60,18 +62,27 @@ def passes_luhn(digits: str) -> bool:
     return sum(map(int, doubled)) % 10 == 0
 
 
+def is_valid(kind: str, span: str) -> bool:
+    digits = re.sub("[^0-9]", "", span)
+    if kind == "ip":
+        return max(map(float, span.split("."))) <= 255
+    if kind == "card":
+        return 14 <= len(digits) <= 19 and passes_luhn(digits)
+    return kind == "email" or 10 <= len(digits) <= 15
+
+
 def plain_personal_data(text) -> list[tuple]:
     kinds = {
-        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda span, digits: True),
-        "ip": (r"[0-9]+(\.[0-9]+){3}", lambda span, digits: max(map(float, span.split("."))) <= 255),
-        "card": (r"[0-9]([ -]?[0-9])+", lambda span, digits: 14 <= len(digits) <= 19 and passes_luhn(digits)),
-        "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda span, digits: 10 <= len(digits) <= 15),
+        "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
+        "ip": r"[0-9]+(\.[0-9]+){3}",
+        "card": r"[0-9]([ -]?[0-9])+",
+        "phone": r"\+[0-9][ ().0-9-]+[0-9]",
     }
     spans = [
         (kind, *match.span())
-        for kind, (pattern, is_valid) in kinds.items()
+        for kind, pattern in kinds.items()
         for match in re.finditer(pattern, text or "")
-        if is_valid(match[0], re.sub("[^0-9]", "", match[0]))
+        if is_valid(kind, match[0])
     ]
     return sorted(spans, key=lambda span: span[1])
 

@@ -15,8 +15,8 @@ CLASHING_NAMES = (
 
 def prose(seed, words: int) -> str:
     """Random words; those of different seeds share no phrase."""
-    draw = random.Random(seed)
-    return " ".join("".join(draw.choices("abcdeéfghijklmnñop", k=draw.randint(2, 7))) for _ in range(words))
+    draw, letters = random.Random(seed), "abcdeéfghijklmnñop"
+    return " ".join("".join(draw.choices(letters, k=draw.randint(2, 7))) for _ in range(words))
 
 
 def reworded(text: str, changes: int, seed) -> str:

@@ -28,7 +28,9 @@ def graded_text(number: int) -> str:
 
 def test_the_sample_keeps_to_its_bounds_and_settles_odd_labels(spark):
     docs = documents(spark, [*(prose(number, 10) for number in range(50)), *ODD_ROWS])
-    odd = labels_of(spark, [(1005, 0), (1005, 1), (-5, 0), (1003, None), (None, 1), (77, 1), (2**62, 1)])
+    odd = labels_of(
+        spark, [(1005, 0), (1005, 1), (-5, 0), (1003, None), (None, 1), (77, 1), (2**62, 1)]
+    )
     texts, marks = labelled_sample(docs, odd, "mark", 10, 10_000, seed=0)
     assert (texts.to_pylist(), marks.tolist()) == (["", prose("twice", 120)], [0, 1])
 
@@ -38,14 +40,18 @@ def test_the_sample_keeps_to_its_bounds_and_settles_odd_labels(spark):
     assert 200 < len("".join(texts.to_pylist()).encode()) <= 300
 
 
-def test_quality_is_predicted_for_held_out_documents_whose_labels_play_no_part(spark, medium_dir, tmp_path):
+def test_quality_is_predicted_for_held_out_documents_whose_labels_play_no_part(
+    spark, medium_dir, tmp_path
+):
     scored = {row[0]: row for row in tuples(queries.quality_scores(spark, medium_dir))}
     labels = read_rows(medium_dir, "labels")
     held_out = [row for row in labels if zlib.crc32(str(row["doc_id"]).encode()) % 5 == 0]
     assert all(scored[row["doc_id"]][1] for row in held_out)
     assert all(predicted == (score >= 0.3) for _, _, score, predicted in scored.values())
     for quality in (0, 1):
-        right = [scored[row["doc_id"]][3] == quality for row in held_out if row["quality"] == quality]
+        right = [
+            scored[row["doc_id"]][3] == quality for row in held_out if row["quality"] == quality
+        ]
         assert np.mean(right) >= 0.85
 
     for row in held_out:
@@ -81,7 +87,9 @@ def test_four_severity_grades_share_one_set_of_weights(spark):
 def test_abuse_at_the_end_of_a_long_text_goes_and_odd_rows_stay(spark):
     labels = labels_of(spark, [(number, int(number % 4 > 0)) for number in range(400)])
     model = train_toxicity_model(documents(spark, map(graded_text, range(400))), labels, "mark")
-    docs = with_clashing_columns(documents(spark, [prose("padding", 100_000) + " kraal, vexmaw", *ODD_ROWS]))
+    docs = with_clashing_columns(
+        documents(spark, [prose("padding", 100_000) + " kraal, vexmaw", *ODD_ROWS])
+    )
     assert drop_toxic(docs, model).collect() == docs.collect()[1:]
 
 

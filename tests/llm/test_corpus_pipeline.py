@@ -20,7 +20,9 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
     toxic = {*range(0, 60, 4), 70}
     # "grunk" is a made-up insult.
     texts = [prose(doc, 100) + " grunk grunk" * (doc in toxic) for doc in range(80)]
-    texts += [texts[1], reworded(texts[2], 1, 0), f"{prose(82, 50)} {reworded(prose('item', 30), 2, 0)}"]
+    texts += [
+        texts[1], reworded(texts[2], 1, 0), f"{prose(82, 50)} {reworded(prose('item', 30), 2, 0)}"
+    ]
     rows = [*enumerate(texts), *ODD_ROWS]
     docs = with_clashing_columns(documents(spark, rows))
     write_tables(spark, tmp_path, docs, toxic)

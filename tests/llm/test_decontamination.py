@@ -33,7 +33,9 @@ def test_the_query_flags_the_documents_that_quote_an_item(spark, medium_dir):
     texts = {row["doc_id"]: plain(row) for row in read_rows(medium_dir, "documents")}
     expected = [(doc, any(item in text for item in items)) for doc, text in texts.items()]
     assert any(quotes for _, quotes in expected)
-    assert_same_rows(queries.benchmark_leaks(spark, medium_dir).select("doc_id", "contaminated"), expected)
+    assert_same_rows(
+        queries.benchmark_leaks(spark, medium_dir).select("doc_id", "contaminated"), expected
+    )
 
 
 def test_edited_quotations_reach_the_recall_and_none_beyond_the_limit_is_reported(spark):
@@ -57,7 +59,9 @@ def test_odd_rows_long_items_and_a_benchmark_in_several_blocks(spark):
     texts = [f"«{item.upper().replace(' ', ',\n')}…»", *halves, reworded(essay, 50, 0)]
     ending = " ".join(prose("long", 110_000).split()[-15:])
     items = [(1, item), (1, item), (2, None), (3, " ?! "), (4, essay), (None, ending)]
-    items += [(5, prose("twice", 12)), (5, prose("lesser", 12)), (6, prose("nameless", 12)), (7, "Z")]
+    items += [
+        (5, prose("twice", 12)), (5, prose("lesser", 12)), (6, prose("nameless", 12)), (7, "Z")
+    ]
     docs = with_clashing_columns(documents(spark, [*texts, *ODD_ROWS]))
     found = find_leaks(docs, with_clashing_columns(benchmark(spark, items)), block_bytes=2_000)
     assert_same_rows(found.drop("edits"), [(0, 1), (3, 4), (1005, 5), (1006, 7), (2**62, -1)])

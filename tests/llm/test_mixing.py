@@ -19,13 +19,17 @@ def assert_follows_the_weights(plan, rows) -> None:
     weights = dict(zip(sources, cycle([1, 2, 3])))
     for source, target in brute_force.targets(sizes, weights, sum(sizes.values()), 3).items():
         own = [row for row in plan if row.source == source]
-        assert all((row.source_size, row.target) == (sizes[source], pytest.approx(target)) for row in own)
+        assert all(
+            (row.source_size, row.target) == (sizes[source], pytest.approx(target)) for row in own
+        )
         assert all(row.taken == row.copies * row.size <= 3 * row.size for row in own)
         assert abs(sum(row.taken for row in own) - target) <= max(row.size for row in own) / 2 + 1
 
 
 def test_the_query_meets_every_target_to_the_word(spark, medium_dir):
-    rows = [(row["doc_id"], row["text"], row["source"]) for row in read_rows(medium_dir, "documents")]
+    rows = [
+        (row["doc_id"], row["text"], row["source"]) for row in read_rows(medium_dir, "documents")
+    ]
     plan = queries.source_mix(spark, medium_dir).collect()
     assert_follows_the_weights(plan, rows)
     for source, target in {(row.source, row.target) for row in plan}:

@@ -16,8 +16,13 @@ from tests.support import assert_same_rows, read_rows
 
 
 def assert_agrees_with_brute_force(spark, rows, length: int, **options) -> None:
-    found = remove_repeated_passages(with_clashing_columns(documents(spark, rows)), length, **options)
-    results = [(doc, size, list(map(tuple, spans)), bytes(kept)) for doc, size, spans, kept in found.collect()]
+    found = remove_repeated_passages(
+        with_clashing_columns(documents(spark, rows)), length, **options
+    )
+    results = [
+        (doc, size, list(map(tuple, spans)), bytes(kept))
+        for doc, size, spans, kept in found.collect()
+    ]
     texts = {doc: row[1] for doc, row in by_id(rows).items()}
     assert sorted(results) == sorted(brute_force.without_repeats(texts, length))
 
@@ -32,7 +37,9 @@ def test_the_query_agrees_with_counting_every_window(spark, sample_dir):
 
 
 def test_lengths_at_the_limit_periodic_texts_and_odd_rows(spark):
-    exact, short, halves = (prose(seed, 200).encode("ascii", "ignore").decode()[:400] for seed in "abc")
+    exact, short, halves = (
+        prose(seed, 200).encode("ascii", "ignore").decode()[:400] for seed in "abc"
+    )
     texts = [f"<{exact}>", f"({exact})", f"<{short[1:]}>", f"({short[1:]})"]
     texts += [halves[:200], halves[200:], halves, "a" * 400, "b" * 401, "é" * 30_000, "c" * 50_000]
     texts += [f"start {prose('line', 20) * 9} end", prose("long", 110_000)[-900:-100]]
@@ -41,7 +48,9 @@ def test_lengths_at_the_limit_periodic_texts_and_odd_rows(spark):
 
 def test_a_frequent_passage_is_dealt_over_tasks_without_losing_a_match(spark, as_if_large):
     line, passage = prose("line", 45), prose("passage", 100)
-    texts = [f"{prose(seed % 50, 20)} {line} {prose(-seed % 100, 20)} {seed}" for seed in range(130)]
+    texts = [
+        f"{prose(seed % 50, 20)} {line} {prose(-seed % 100, 20)} {seed}" for seed in range(130)
+    ]
     texts += [f"{prose(seed, 70)} {passage} {prose(seed + 1000, 70)}" for seed in range(200, 290)]
     assert_agrees_with_brute_force(spark, list(enumerate(texts)), 400, bucket_pieces=12)
 

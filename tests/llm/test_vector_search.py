@@ -28,7 +28,8 @@ def test_many_shards_with_ties_and_a_crowd_of_copies(spark):
     vectors = dict(enumerate(points.tolist()))
     asked = {key: vectors[key] for key in range(0, 1500, 25)} | {-1: [0, 0, 0, 0]}
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 50}):
-        found = top_inner_products(table(spark, asked.items()), table(spark, vectors.items()), 7, shard_bytes=30_000)
+        frames = table(spark, asked.items()), table(spark, vectors.items())
+        found = top_inner_products(*frames, 7, shard_bytes=30_000)
         assert_same_rows(found, brute_force.top_inner_products(asked, vectors, 7))
 
 
@@ -36,7 +37,9 @@ def test_odd_vectors_and_shards_with_fewer_than_k(spark):
     usable = {1: [1.5, -2.0], 2: [4.0], 3: [], 4: [-1.0, 0.5, 9.0]}
     odd = [(1, [0.0]), (2, [4.0]), (None, [1.0]), (5, None), (6, [1.0, None])]
     odd += [(7, [float("nan")]), (8, [-float("inf")])]
-    rows = table(spark, [*usable.items(), *odd], "double").selectExpr("*", "'x' AS shard", "0 AS score")
+    rows = table(spark, [*usable.items(), *odd], "double").selectExpr(
+        "*", "'x' AS shard", "0 AS score"
+    )
     found = top_inner_products(rows, rows, shard_bytes=50)
     assert_same_rows(found, brute_force.top_inner_products(usable, usable, 5))
 
@@ -44,7 +47,9 @@ def test_odd_vectors_and_shards_with_fewer_than_k(spark):
 def test_integer_scores_are_exact_beyond_doubles(spark):
     vectors = {0: [2**31, 1], 1: [2**31, 2], 2: [2**31, 3]}
     rows = table(spark, vectors.items())
-    assert_same_rows(top_inner_products(rows, rows), brute_force.top_inner_products(vectors, vectors, 5))
+    assert_same_rows(
+        top_inner_products(rows, rows), brute_force.top_inner_products(vectors, vectors, 5)
+    )
 
 
 def test_an_empty_table_has_no_answers(spark):
@@ -53,7 +58,8 @@ def test_an_empty_table_has_no_answers(spark):
 
 def test_bounds_skip_most_of_a_clustered_shard_and_a_shared_floor_skips_all():
     random = np.random.default_rng(2)
-    points = np.repeat(random.normal(size=(16, 8)), 256, axis=0) + random.normal(size=(4096, 8)) / 50
+    points = np.repeat(random.normal(size=(16, 8)), 256, axis=0)
+    points += random.normal(size=(4096, 8)) / 50
     tree, asked = BallTree(np.arange(4096), points), points[::128]
 
     def scores_computed(floor: float) -> int:
