@@ -6,6 +6,7 @@ checking every candidate pair would give, but a crowd of copies costs only linea
 1. Documents with the same set of shingles are linked outright, and one goes on for all.
 2. Every document of a bucket is checked against the bucket's first one.
 3. The rest of each bucket is checked only where two documents are still in different groups.
+   Where these are many, as with a common passage, those with too much text of their own go first.
 
 Checks run in tiles, each of which sets two bounded blocks of a bucket against each other. A tile
 gets signatures first, and whole texts only for documents in a pair that the signatures leave.
@@ -27,7 +28,8 @@ from assaylake.llm.minhash import BAND_HASHES, HASH_BYTES, Similarity
 from assaylake.llm.texts import Sequences
 from assaylake.operators.components import connected_components
 from assaylake.operators.joins import lookup
-from assaylake.operators.sizing import pin
+from assaylake.operators.sizing import Sized, pin
+from assaylake.session import shuffle_partitions
 
 # Documents in a block. A long one counts once for every so many shingles.
 BLOCK_DOCUMENTS = 400
@@ -35,6 +37,7 @@ _SHINGLES_PER_DOCUMENT = 1_000
 
 _SIGNATURES_AT_ONCE = 4_096
 _TEXTS_AT_ONCE = 128
+_SHINGLES_PER_PART = 500_000
 
 
 def near_duplicate_groups(
@@ -57,10 +60,12 @@ def near_duplicate_groups(
     checker = _Checker(docs, sketches, similarity, block_documents)
 
     around_first = members.selectExpr(
-        "first AS bucket", "0 AS band", "doc_id", "weight", "doc_id AS root", "doc_id = first AS loose"
+        "first AS bucket", "0 AS band", "doc_id", "weight", "doc_id AS root",
+        "doc_id = first AS loose",
     )
     early = pin(connected_components(checker.links(around_first.distinct())))
-    late = checker.links(_unsettled(members.where("doc_id != first"), early.frame))
+    unsettled = _unsettled(members.where("doc_id != first"), early.frame)
+    late = checker.links(checker.without_loners(unsettled))
 
     roots = connected_components(copies.frame.union(early.frame).union(late)).toDF("doc_id", "root")
     return sketches.join(roots, "doc_id", "left").selectExpr(
@@ -126,7 +131,7 @@ class _Checker:
     similarity: Similarity
     block_documents: int
 
-    def links(self, members: DataFrame) -> DataFrame:
+    def links(self, members: DataFrame | Sized) -> DataFrame:
         """Links between the `root`s of similar members of a bucket, of which one is `loose`."""
         tiles = self._tiles(pin(members).frame)
         signed = tiles.join(self.sketches.select("doc_id", "signature"), "doc_id")
@@ -137,6 +142,29 @@ class _Checker:
         confirm = partial(_confirm, self.similarity)
         return map_groups(with_texts, "tile", confirm, "one long, other long", _TEXTS_AT_ONCE)
 
+    def without_loners(self, members: DataFrame) -> Sized:
+        """Take out of crowded buckets the documents that can be similar to nobody in them.
+
+        A shingle that one document alone holds is in no intersection, and finding those is linear.
+        """
+        members = pin(members)
+        loose = members.frame.where("loose").groupBy("bucket").count()
+        crowded = pin(loose.where(F.col("count") > self.block_documents))
+        if not crowded.rows:
+            return members
+        crowds = among(members.frame, crowded, "bucket")
+        sizes = pin(self.sketches.select("doc_id", "n_shingles").join(crowds, "doc_id", "semi"))
+        shingles = sizes.frame.agg(F.sum("n_shingles")).first()[0]
+        parts = max(shingles // _SHINGLES_PER_PART, shuffle_partitions(self.docs.sparkSession))
+        dealt = among(self.docs, sizes).mapInArrow(
+            partial(_deal_shingles, self.similarity, parts),
+            "part long, shingles array<long>, holders array<long>",
+        )
+        counted = map_groups(dealt, "part", _count_own, "doc_id long, own long", rows_at_once=1)
+        own = counted.groupBy("doc_id").agg(F.sum("own").alias("own")).join(sizes.frame, "doc_id")
+        loners = pin(own.where(f"100 * own > {100 - self.similarity.percent} * n_shingles"))
+        return pin(without(members.frame, crowded, "bucket").union(without(crowds, loners)))
+
     def _tiles(self, members: DataFrame) -> DataFrame:
         """Copy each member to the tiles of its block. Loose members have the first blocks, and the
         other blocks do not meet each other. `side` is 0 where a block meets itself.
@@ -150,8 +178,9 @@ class _Checker:
             F.expr(f"{blocks('loose')} AS loose_blocks"),
             F.expr(f"{blocks('NOT loose')} AS other_blocks"),
             F.expr("count(*) AS count"),
-        ))
-        dealt = lookup(members, sizes, "bucket", "inner", ["doc_id"], counts=sizes.frame).selectExpr(
+        ).where("loose_blocks > 0"))
+        sized = lookup(members, sizes, "bucket", "inner", ["doc_id"], counts=sizes.frame)
+        dealt = sized.selectExpr(
             "*",
             "if(loose, 0, loose_blocks)"
             " + pmod(xxhash64(doc_id), if(loose, loose_blocks, other_blocks)) AS block",
@@ -163,6 +192,31 @@ class _Checker:
         )
 
 
+def _deal_shingles(
+    similarity: Similarity, parts: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Shingles with up to two holders each, in one row per part of the range of hashes."""
+    for block in texts.text_blocks(batches, 8 * texts.BLOCK_BYTES):
+        sets = similarity.shingle_sets(block["text"])
+        order = np.argsort(sets.values)
+        order = np.delete(order, np.flatnonzero(sets.values[order[2:]] == sets.values[order[:-2]]))
+        shingles, holders = sets.values[order], block["doc_id"].take(sets.owners(order))
+        numbers, starts = np.unique((shingles >> 32) * parts >> 32, return_index=True)
+        offsets = np.append(starts, len(order)).astype(np.int32)
+        yield pa.record_batch({
+            "part": numbers.view(np.int64),
+            "shingles": pa.ListArray.from_arrays(offsets, shingles.view(np.int64)),
+            "holders": pa.ListArray.from_arrays(offsets, holders),
+        })
+
+
+def _count_own(part: pa.RecordBatch) -> pa.RecordBatch:
+    shingles = part["shingles"].flatten()
+    _, firsts, holders = np.unique(shingles, return_index=True, return_counts=True)
+    ids, own = np.unique(part["holders"].flatten().take(firsts[holders == 1]), return_counts=True)
+    return pa.record_batch({"doc_id": ids, "own": own})
+
+
 def _screen(similarity: Similarity, batch: pa.RecordBatch) -> pa.RecordBatch:
     """The documents in a plausible pair of their tile; one of each pair lists the other."""
     tiles, sides, bands, ids, roots = (
@@ -187,7 +241,8 @@ def _screen(similarity: Similarity, batch: pa.RecordBatch) -> pa.RecordBatch:
         partners.append(ids[others])
     offsets = texts.offsets_of(partner_counts).astype(np.int32)
     lists = pa.ListArray.from_arrays(offsets, np.concatenate(partners))
-    return batch.select(["tile", "doc_id", "root"]).append_column("partners", lists).filter(involved)
+    listed = batch.select(["tile", "doc_id", "root"]).append_column("partners", lists)
+    return listed.filter(involved)
 
 
 def _confirm(similarity: Similarity, batch: pa.RecordBatch) -> pa.RecordBatch:

@@ -1,9 +1,11 @@
+from unittest import mock
+
 import numpy as np
 import pyarrow as pa
 
 from assaylake.llm import queries
 from assaylake.llm.minhash import Similarity
-from assaylake.llm.near_duplicates import near_duplicate_groups
+from assaylake.llm.near_duplicates import _Checker, near_duplicate_groups
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_ROWS, by_id, documents, prose, reworded, with_clashing_columns
 from tests.support import assert_same_rows, read_rows
@@ -28,6 +30,16 @@ def test_crowds_around_the_threshold_chains_and_odd_rows(spark, as_if_large):
     assert_same_rows(found, brute_force.near_duplicate_groups(texts, 5, 80))
 
 
+def test_a_common_passage_brings_only_true_suspects_to_the_pairwise_check(spark):
+    texts = [f"{prose('passage', 70)} {prose(seed, 30)}" for seed in range(300)]
+    texts += [f"{text} {prose(text, 12)}" for text in texts[100:120]]
+    with mock.patch.object(_Checker, "links", autospec=True, side_effect=_Checker.links) as links:
+        found = near_duplicate_groups(documents(spark, texts), block_documents=4)
+    assert_same_rows(found, brute_force.near_duplicate_groups(dict(enumerate(texts)), 5, 80))
+    last_checked = links.call_args.args[1].frame.groupBy("bucket").count()
+    assert max(row["count"] for row in last_checked.collect()) <= 40
+
+
 def test_the_threshold_itself_links(spark):
     def numbers(first: int, count: int) -> str:
         return " ".join(map(str, range(first, first + count)))
