@@ -7,7 +7,7 @@ not divided by the length, so padding a text with harmless words cannot hide abu
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -34,11 +34,12 @@ class _Features:
     shape: tuple[int, int]
 
     @classmethod
-    def of(cls, words: Sequences, vocabulary: np.ndarray) -> _Features:
-        positions, terms = texts.find(vocabulary, words.values)
+    def of(cls, blocks: Sequence[Sequences], vocabulary: np.ndarray) -> _Features:
+        terms = Sequences.joined([_terms(words, vocabulary) for words in blocks])
         width = max(len(vocabulary), 1)
-        cells, counts = np.unique(words.owners(positions) * width + terms, return_counts=True)
-        return cls(*np.divmod(cells, width), np.log2(1 + counts), (len(words), len(vocabulary)))
+        rows = np.repeat(np.arange(len(terms)), terms.lengths)
+        cells, counts = np.unique(rows * width + terms.values, return_counts=True)
+        return cls(*np.divmod(cells, width), np.log2(1 + counts), (len(terms), len(vocabulary)))
 
     def per_text(self, weights: np.ndarray) -> np.ndarray:
         return np.bincount(self.rows, self.values * weights[self.terms], self.shape[0])
@@ -66,7 +67,7 @@ class ToxicityModel:
         return texts.per_text(self._assess, "severity double, grade int, probability double", text)
 
     def _assess(self, block: pa.Array) -> pa.Array:
-        evidence = _Features.of(texts.plain_words(block), self.vocabulary).per_text(self.weights)
+        evidence = _Features.of([texts.plain_words(block)], self.vocabulary).per_text(self.weights)
         above = _sigmoid(evidence[:, None] - self.thresholds)
         chances = -np.diff(above, prepend=1.0, append=0.0)
         median = self.grades[(above >= 0.5).sum(axis=1)].astype(np.int32)
@@ -100,29 +101,33 @@ def train_toxicity_model(
     grades, levels = np.unique(marks if len(marks) else [0], return_inverse=True)
     if len(grades) == 1:
         return ToxicityModel(np.empty(0, np.uint64), np.empty(0), grades, np.empty(0))
-    blocks = list(_word_blocks(sample))
-    lengths = np.concatenate([block.lengths for block in blocks])
-    words = Sequences(np.concatenate([block.values for block in blocks]), texts.offsets_of(lengths))
+    blocks = texts.text_blocks([pa.record_batch({"text": sample})])
+    words = [texts.plain_words(block["text"]) for block in blocks]
     vocabulary = _telling_words(words, levels > 0, max_terms)
     weights, thresholds = _fit(_Features.of(words, vocabulary), levels, lasso, ridge)
     return ToxicityModel(vocabulary[weights > 0], weights[weights > 0], grades, thresholds)
 
 
-def _word_blocks(sample: pa.Array) -> Iterator[Sequences]:
-    for block in texts.text_blocks([pa.record_batch({"text": sample})]):
-        yield texts.plain_words(block["text"])
+def _terms(words: Sequences, vocabulary: np.ndarray) -> Sequences:
+    """The places in a sorted vocabulary of those words of each text that it holds."""
+    positions, places = texts.find(vocabulary, words.values)
+    return Sequences(places, np.searchsorted(positions, words.offsets))
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(x / 2)
 
 
-def _telling_words(words: Sequences, flagged: np.ndarray, max_terms: int) -> np.ndarray:
+def _telling_words(blocks: Sequence[Sequences], flagged: np.ndarray, max_terms: int) -> np.ndarray:
     """The words that flagged texts hold significantly more often than the others do."""
-    present = words.as_sets()
-    terms, hits = np.unique(present.take(np.flatnonzero(flagged)).values, return_counts=True)
-    everywhere, counts = np.unique(present.values, return_counts=True)
-    holders = counts[np.searchsorted(everywhere, terms)]
+    flags = np.split(flagged, np.cumsum([len(words) for words in blocks[:-1]]))
+    of_flagged = [
+        words.take(np.flatnonzero(some)) for words, some in zip(blocks, flags, strict=True)
+    ]
+    terms, hits = np.unique(Sequences.joined(of_flagged).as_sets().values, return_counts=True)
+    holders = sum(
+        np.bincount(_terms(words.as_sets(), terms).values, minlength=len(terms)) for words in blocks
+    )
 
     def likelihood(some: np.ndarray, of: np.ndarray) -> np.ndarray:
         return sum(n * np.log(np.maximum(n, 1) / np.maximum(of, 1)) for n in (some, of - some))
