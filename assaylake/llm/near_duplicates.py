@@ -140,7 +140,9 @@ class _Checker:
         suspects = pin(map_groups(signed, "tile", screen, fields, _SIGNATURES_AT_ONCE))
         with_texts = suspects.frame.join(among(self.docs, suspects), "doc_id")
         confirm = partial(_confirm, self.similarity)
-        return map_groups(with_texts, "tile", confirm, "one long, other long", _TEXTS_AT_ONCE)
+        links = map_groups(with_texts, "tile", confirm, "one long, other long", _TEXTS_AT_ONCE)
+        # Unpinned, the next Python step would join this stage and double each executor's workers.
+        return pin(links).frame
 
     def without_loners(self, members: DataFrame) -> Sized:
         """Take out of crowded buckets the documents that can be similar to nobody in them.
