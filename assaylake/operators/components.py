@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from assaylake.operators.joins import lookup
 from assaylake.operators.sizing import pin
+from assaylake.sources.files import scratch_folder
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -18,9 +19,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     The result has the columns `node` and `root`. Roots themselves are left out.
     """
     edges = pin(_local_stars(links)).frame
-    while not _only_stars(edges):
-        edges = pin(_local_stars(_small_stars(_large_stars(edges)))).frame
-    return edges
+    if _only_stars(edges):
+        return edges
+    with scratch_folder(links.sparkSession) as folder:
+        while True:
+            edges = pin(_local_stars(_small_stars(_large_stars(edges))), folder).frame
+            if _only_stars(edges):
+                return pin(edges).frame
 
 
 def _local_stars(links: DataFrame) -> DataFrame:

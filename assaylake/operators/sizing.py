@@ -80,16 +80,19 @@ def size_metrics(frame: DataFrame) -> list[Column]:
     ]
 
 
-def pin(frame: DataFrame | Sized) -> Sized:
+def pin(frame: DataFrame | Sized, folder: str | None = None) -> Sized:
     """Compute a frame once into the shared checkpoint folder, measuring it on the way.
 
     The copy outlives lost executors and cuts the lineage. A measured frame is returned as it is.
+
+    With a `folder`, the copy is a table in it. Loops need this: a checkpoint keeps Spark's estimate
+    of its size, and an estimate that joins multiply in every pass soon takes minutes to compute.
     """
     if isinstance(frame, Sized):
         return frame
     spark, size = frame.sparkSession, Observation()
     observed = frame.observe(size, *size_metrics(frame))
-    if folder := _scratch.get():
+    if folder := folder or _scratch.get():
         path = f"{folder}/{uuid.uuid4().hex}"
         observed.write.parquet(path)
         return Sized(spark.read.schema(frame.schema).parquet(path), **size.get)

@@ -143,3 +143,10 @@ def test_components_join_long_chains_stars_and_cycles(spark):
     expected = [(node, min(family)) for node, family in families.items() if node != min(family)]
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 5}):
         assert_same_rows(connected_components(spark.createDataFrame(links, ["a", "b"])), expected)
+
+
+def test_a_pin_in_a_folder_forgets_the_estimates_of_its_joins(spark, tmp_path):
+    rows = spark.range(10)
+    for _ in range(6):
+        rows = pin(rows.join(rows.select("id"), "id"), str(tmp_path)).frame
+    assert rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 100_000
