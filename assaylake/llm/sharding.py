@@ -6,6 +6,8 @@ neighbours, and quotas admit as many as can trade places or fit into free room.
 fill every shard up. All of it is joins, aggregates and windows; no Python runs on executors.
 """
 
+from __future__ import annotations
+
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import accumulate
@@ -16,8 +18,9 @@ from pyspark.sql import functions as F
 from assaylake.llm.frames import slice_of, with_rank
 from assaylake.operators.joins import lookup
 from assaylake.operators.sizing import Sized, pin
+from assaylake.sources.files import scratch_folder
 
-MAX_PASSES = 12
+MAX_PASSES = 20
 
 _COPIES_AT_ONCE = 4_096
 
@@ -105,8 +108,17 @@ def balanced_shards(
     graph = _Graph(edges, degrees.frame)
 
     labels = pin(_dealt(degrees, _even_split(degrees.rows, shards), seed))
-    room = _room(labels, capacity)
-    for number in range(max_passes):
+    with scratch_folder(links.sparkSession) as folder:
+        labels = pin(_propagated(graph, labels, capacity, max_passes, seed, folder))
+
+    unlinked = pin(nodes.frame.select("node").join(degrees.frame, "node", "left_anti"))
+    return labels.frame.drop("count").unionByName(_dealt(unlinked, _room(labels, capacity), seed))
+
+
+def _propagated(
+    graph: _Graph, labels: Sized, capacity: Sequence[int], passes: int, seed: int, folder: str
+) -> DataFrame:
+    for number in range(passes):
         draw = F.xxhash64(F.lit(f"pass {seed} {number}"), "node")
         # Nodes with few links go first, which gathers a star at once. Every other pass is left to
         # chance, so that a node which no quota admits does not hold its neighbours up for good.
@@ -115,15 +127,13 @@ def balanced_shards(
         wishes = pin(graph.wishes(labels).withColumn("turn", turn))
         if not wishes.rows:
             break
-        moves = pin(_admitted(pin(graph.unopposed(wishes)), room))
-        if not moves.rows and number % 2:
+        moves = pin(_admitted(pin(graph.unopposed(wishes)), _room(labels, capacity)))
+        if moves.rows:
+            moved = labels.frame.join(moves.frame, "node", "left")
+            labels = pin(moved.selectExpr("node", "count", "ifnull(target, shard) shard"), folder)
+        elif number % 2:
             break
-        moved = labels.frame.join(moves.frame, "node", "left")
-        labels = pin(moved.select("node", "count", F.coalesce("target", "shard").alias("shard")))
-        room = _room(labels, capacity)
-
-    unlinked = pin(nodes.frame.select("node").join(degrees.frame, "node", "left_anti"))
-    return labels.frame.drop("count").unionByName(_dealt(unlinked, room, seed))
+    return labels.frame
 
 
 def _even_split(total: int, shards: int) -> list[int]:
@@ -168,11 +178,11 @@ class _Graph:
     edges: DataFrame
     degrees: DataFrame
 
-    def _told(self, news: Sized, column: str) -> DataFrame:
-        """For each `node`, that column of each of its neighbours in `news`."""
-        facts = news.derive(lambda rows: rows.select("node", column))
+    def _told(self, news: Sized, *columns: str) -> DataFrame:
+        """For each `node`, these columns of each of its neighbours in `news`."""
+        facts = news.derive(lambda rows: rows.select("node", *columns))
         joined = lookup(self.edges, facts, "node", "inner", counts=self.degrees)
-        return joined.select(F.col("neighbour").alias("node"), column)
+        return joined.select(F.col("neighbour").alias("node"), *columns)
 
     def wishes(self, labels: Sized) -> DataFrame:
         """The nodes that would `gain` neighbours by leaving their `shard` for a `target`."""
@@ -185,10 +195,16 @@ class _Graph:
         return best.where("gain > 0")
 
     def unopposed(self, wishes: Sized) -> DataFrame:
-        """The wishes whose `turn` precedes their neighbours'; neighbours never move together."""
-        rivals = self._told(wishes, "turn").groupBy("node").agg(F.min("turn").alias("rival"))
-        contested = wishes.frame.join(rivals, "node", "left")
-        return contested.where("rival IS NULL OR turn < rival").drop("rival")
+        """Where a node would follow a neighbour that is leaving, keep only the earlier `turn`.
+
+        The gains of the remaining wishes then hold whichever of them are granted.
+        """
+        plans = self._told(wishes, "shard", "target", "turn").groupBy("node", "shard", "target")
+        rivals = plans.agg(F.min("turn")).toDF("node", "leaves", "enters", "rival")
+        beaten = wishes.frame.join(rivals, "node").where(
+            "(target = leaves OR shard = enters) AND rival < turn"
+        )
+        return wishes.frame.join(beaten.select("node"), "node", "left_anti")
 
 
 def _admitted(wishes: Sized, room: Sequence[int]) -> DataFrame:
