@@ -9,6 +9,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,6 +18,8 @@ from pyspark.sql import functions as F
 BLOCK_BYTES = 512 * 1024
 
 _BASE = 0x9E3779B97F4A7C15
+# Modulo 2**64, some very long patterns collide under every base, so long words get another hash.
+_LONG_WORD_BYTES = 128
 
 
 @dataclass(frozen=True)
@@ -154,8 +157,10 @@ def _hashed_runs(text: Sequences, inside: np.ndarray) -> Sequences:
     joined[text.offsets] = False
     starts = np.flatnonzero(inside & ~joined[:-1])
     ends = np.flatnonzero(inside & ~joined[1:]) + 1
-    hashes = scrambled(PrefixHashes(text.values).between(starts, ends))
-    return Sequences(hashes, np.searchsorted(starts, text.offsets))
+    hashes = PrefixHashes(text.values).between(starts, ends)
+    for word in np.flatnonzero(ends - starts > _LONG_WORD_BYTES):
+        hashes[word] = xxhash.xxh3_64_intdigest(text.values[starts[word] : ends[word]])
+    return Sequences(scrambled(hashes), np.searchsorted(starts, text.offsets))
 
 
 def spaced_words(texts: pa.Array) -> Sequences:

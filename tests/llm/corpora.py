@@ -26,6 +26,12 @@ def reworded(text: str, changes: int, seed) -> str:
     return " ".join(words)
 
 
+def colliding_pair() -> tuple[str, str]:
+    """The Thue-Morse word and its complement, which polynomial hashes modulo 2**64 confuse."""
+    bits = [number.bit_count() % 2 for number in range(2_048)]
+    return "".join("ab"[bit] for bit in bits), "".join("ba"[bit] for bit in bits)
+
+
 def documents(spark, rows):
     """A frame of `(doc_id, text[, source])` rows, or of texts numbered from 0."""
     rows = [row if isinstance(row, tuple) else (number, row) for number, row in enumerate(rows)]

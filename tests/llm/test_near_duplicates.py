@@ -7,7 +7,15 @@ from assaylake.llm import queries
 from assaylake.llm.minhash import Similarity
 from assaylake.llm.near_duplicates import _Checker, near_duplicate_groups
 from tests.llm import brute_force
-from tests.llm.corpora import ODD_ROWS, by_id, documents, prose, reworded, with_clashing_columns
+from tests.llm.corpora import (
+    ODD_ROWS,
+    by_id,
+    colliding_pair,
+    documents,
+    prose,
+    reworded,
+    with_clashing_columns,
+)
 from tests.support import assert_same_rows, read_rows
 
 
@@ -49,6 +57,12 @@ def test_the_threshold_itself_links(spark):
     assert_same_rows(found, [(0, 100, 0), (1, 85, 0), (2, 100, 2), (3, 84, 3)])
 
 
+def test_long_words_built_to_collide_stay_apart(spark):
+    assert_same_rows(
+        near_duplicate_groups(documents(spark, colliding_pair())), [(0, 1, 0), (1, 1, 1)]
+    )
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
 

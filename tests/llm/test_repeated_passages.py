@@ -11,7 +11,14 @@ from assaylake.llm.repeated_passages import remove_repeated_passages
 from assaylake.llm.suffix_sort import sort_suffixes
 from assaylake.llm.texts import PrefixHashes
 from tests.llm import brute_force
-from tests.llm.corpora import ODD_ROWS, by_id, documents, prose, with_clashing_columns
+from tests.llm.corpora import (
+    ODD_ROWS,
+    by_id,
+    colliding_pair,
+    documents,
+    prose,
+    with_clashing_columns,
+)
 from tests.support import assert_same_rows, read_rows
 
 
@@ -62,6 +69,10 @@ def test_texts_of_two_letters(spark, length):
     assert_agrees_with_brute_force(spark, list(enumerate(texts)), length, bucket_pieces=40)
 
 
+def test_texts_built_to_collide_are_told_apart(spark):
+    assert_agrees_with_brute_force(spark, list(enumerate(colliding_pair() * 2))[:3], 2_048)
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []
 
