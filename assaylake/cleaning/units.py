@@ -41,7 +41,7 @@ def _converted(rows: DataFrame) -> DataFrame:
         F.when(stated.isNull() | stated.isin(*UNKNOWN_UNITS), "non_declaree")
         .when(shift == 0, "inchangee")
         .when(shift.isNotNull(), "declaree")
-        .when(official == ARBITRARY_UNIT, "sans_reference")
+        .when(official == ARBITRARY_UNIT, "sans_cible")
         .otherwise("incompatible")
     )
     # Dividing by 1000 gives the nearest double; multiplying by 0.001 need not.
@@ -71,7 +71,7 @@ def convert_units(results: DataFrame, catalogue: DataFrame) -> DataFrame:
 
     - 'inchangee': the stated unit is the catalogue's.
     - 'incompatible': it measures something else, such as moles for grams.
-    - 'sans_reference': the catalogue gives the test no unit.
+    - 'sans_cible': the catalogue gives the test no unit.
     - 'non_declaree': no unit is stated. If a factor of a thousand or a million would bring such a
       value into its test's usual range, `facteur_suspecte` gives it, for someone to look into.
     """

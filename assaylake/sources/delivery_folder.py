@@ -71,8 +71,8 @@ def _in_runs(listing: DataFrame, range_bytes: int) -> DataFrame:
     text = content.cast("string")
     quotes = F.regexp_count(F.decode(content, "ISO-8859-1"), F.lit('"'))
     lines = with_content(ranges.frame.withColumn("quoted", F.lit(None).cast("boolean")))
-    surveyed = lines.withColumns({"quotes": quotes, "is_utf8": F.is_valid_utf8(text)})
-    located = surveyed.drop("content").withColumns({
+    counted = lines.withColumns({"quotes": quotes, "is_utf8": F.is_valid_utf8(text)})
+    located = counted.drop("content").withColumns({
         "quoted": (F.sum("quotes").over(file.orderBy("run")) - F.col("quotes")) % 2 == 1,
         "is_utf8": F.bool_and("is_utf8").over(file),
     })

@@ -17,7 +17,7 @@ def test_stated_units_are_converted(spark, tmp_path):
         ("Glucose", 5.0, "mmol/L", 5.0, "incompatible"),
         ("Glucose", 6.0, "mg/24h", 6.0, "incompatible"),
         ("% Vlx", 40.0, "%", 40.0, "inchangee"),
-        ("Autre", 7.0, "mg/L", 7.0, "sans_reference"),
+        ("Autre", 7.0, "mg/L", 7.0, "sans_cible"),
         ("Glucose", 800.0, "?", 800.0, "non_declaree"),
         ("Glucose", 900.0, None, 900.0, "non_declaree"),
     ]
