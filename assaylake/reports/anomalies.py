@@ -60,7 +60,7 @@ def rates_by_category(results: DataFrame, catalogue: DataFrame) -> DataFrame:
 def quality_by_category(results: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Volume, mean quality score and severe results of every category, best score first."""
     return (
-        with_catalogue(graded_results(results), catalogue, scatter=RESULT_SCATTER, census=results)
+        with_catalogue(graded_results(results), catalogue, census=results)
         .groupBy("categorie")
         .agg(
             F.count("*").alias("nb_analyses"),
