@@ -1,11 +1,12 @@
 """DataFrame steps that the corpus operators share: ids, seeded ranks and streamed groups."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -17,6 +18,9 @@ from assaylake.session import BROADCAST_LIMIT, broadcast_limit, shuffle_partitio
 # Two million ids. Broadcasting them spares a shuffle of whole texts, hence the generous limit.
 ID_LIST_BYTES = 32 * 1024 * 1024
 
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+_TEXT_BATCH = "8m"
+
 _ROWS_PER_SLICE = 64
 _MOST_SLICES = 65_536
 
@@ -78,6 +82,22 @@ def with_rank(
     return counted.select(*rows.columns, (F.col("_one_running") - 1).alias("rank"))
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Pass texts to Python in small batches during a block, unless the session sets their size.
+
+    Tasks work on a few megabytes at a time; larger batches only fill buffers on both sides.
+    """
+    if spark.conf.get(_BATCH_LIMIT, None):
+        yield
+        return
+    spark.conf.set(_BATCH_LIMIT, _TEXT_BATCH)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_BATCH_LIMIT)
+
+
 def arrow_schema(fields: str) -> pa.Schema:
     """The Arrow form of a schema written in Spark's notation."""
     return to_arrow_schema(StructType.fromDDL(fields))

@@ -5,9 +5,7 @@ quality, toxic), `benchmark` (item_id, text) and `embeddings` (vec_id, embedding
 """
 
 import os
-import zlib
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +17,6 @@ from assaylake.llm.personal_data import PLAIN_DETECTORS, find_personal_data
 from assaylake.llm.quality import train_quality_model
 from assaylake.llm.repeated_passages import remove_repeated_passages
 from assaylake.llm.sharding import shard_manifest
-from assaylake.llm.texts import Sequences
 from assaylake.llm.token_files import read_token_files, write_token_files
 from assaylake.llm.toxicity import train_toxicity_model
 from assaylake.llm.vector_search import top_inner_products
@@ -98,18 +95,11 @@ def token_file_digests(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     The tokenizer is taken from the folder that the environment variable TOKENIZER_DIR names.
     """
-
-    @F.arrow_udf("long")
-    def checksum(ids: pa.Array) -> pa.Array:
-        documents = Sequences(ids.values.to_numpy().astype("<u4"), ids.offsets.to_numpy())
-        return pa.array(map(zlib.crc32, documents), pa.int64())
-
     folder = out_dir or new_workspace(spark, "tokens")
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
     write_token_files(read_table(spark, data_dir, "documents"), folder, tokenizer, END_OF_DOCUMENT)
-    return read_token_files(spark, folder).select(
-        "doc_id", "start", F.size("ids").cast("long").alias("n_tokens"),
-        checksum("ids").alias("ids_crc32"),
+    return read_token_files(spark, folder, packed=True).selectExpr(
+        "doc_id", "start", "length(ids) div 4 AS n_tokens", "crc32(ids) AS ids_crc32"
     )
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from assaylake.llm import direct_codes, texts
 from assaylake.llm.direct_codes import DirectCodes
-from assaylake.llm.frames import arrow_schema
+from assaylake.llm.frames import arrow_schema, small_batches
 from assaylake.llm.tokenizing import WordwiseEncoder
 from assaylake.operators.ordering import with_running_totals
 from assaylake.sources import files
@@ -64,6 +64,7 @@ def write_token_files(
             system.create_dir(path)
             with system.open_output_stream(f"{path}/{name}") as stream:
                 stream.write(direct_codes.encode(ids))
+            pa.default_memory_pool().release_unused()
             lists = content["doc_id"].to_pylist(), content["ids"].value_lengths().to_pylist()
             entry = part, serial, name, len(ids), *lists
             yield pa.record_batch([[cell] for cell in entry], schema)
@@ -76,31 +77,36 @@ def write_token_files(
     written = ordered.withColumn("text", F.make_valid_utf8("text")).mapInArrow(
         write_part, _FILE_FIELDS
     )
-    placed = with_running_totals(written, ["part", "serial"], ["tokens"])
+    with small_batches(spark):
+        placed = with_running_totals(written, ["part", "serial"], ["tokens"])
     manifest = placed.selectExpr(
         "name", "tokens_running - tokens AS first", "tokens", "doc_ids", "lengths"
     )
     manifest.write.parquet(f"{folder}/manifest")
 
 
-def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's `doc_id`, its `start` among the ids of the corpus, and its `ids`."""
+def read_token_files(spark: SparkSession, folder: str, packed: bool = False) -> DataFrame:
+    """Each document's `doc_id`, its `start` among the ids of the corpus, and its `ids`.
+
+    These are an array or, if `packed`, the bytes of little-endian unsigned 32-bit integers.
+    """
     codes = files.qualified(spark, f"{folder}/codes")
 
     def read_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for entry in (row for batch in batches for row in batch.to_pylist()):
             with _opened(codes, entry["name"]) as file:
-                ids = DirectCodes(file).decode().view(np.int32)
+                ids = DirectCodes(file).decode()
             offsets = texts.offsets_of(entry["lengths"])
             yield pa.record_batch({
                 "doc_id": pa.array(entry["doc_ids"], pa.int64()),
                 "start": entry["first"] + offsets[:-1],
-                "ids": pa.ListArray.from_arrays(offsets.astype(np.int32), ids),
+                "ids": _per_document(ids, offsets.astype(np.int32), packed),
             })
 
     manifest = spark.read.parquet(f"{folder}/manifest")
     dealt = manifest.repartition(manifest.count() // _FILES_PER_TASK + 1)
-    return dealt.mapInArrow(read_files, "doc_id long, start long, ids array<int>")
+    ids_type = "binary" if packed else "array<int>"
+    return dealt.mapInArrow(read_files, f"doc_id long, start long, ids {ids_type}")
 
 
 def token_at(spark: SparkSession, folder: str, position: int) -> int:
@@ -114,6 +120,13 @@ def token_at(spark: SparkSession, folder: str, position: int) -> int:
         return DirectCodes(file)[position - entry["first"]]
 
 
+def _per_document(ids: np.ndarray, offsets: np.ndarray, packed: bool) -> pa.Array:
+    if not packed:
+        return pa.ListArray.from_arrays(offsets, ids.astype(np.int32))
+    buffers = [None, pa.py_buffer(offsets * ids.itemsize), pa.py_buffer(ids)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
 def _located(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
 
