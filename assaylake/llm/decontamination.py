@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from assaylake.llm import texts
 from assaylake.llm.edit_search import ItemIndex
-from assaylake.llm.frames import one_row_per_id, without
+from assaylake.llm.frames import one_row_per_id, small_batches, without
 from assaylake.operators.sizing import pin
 
 EDIT_RATE = 0.2
@@ -18,7 +18,7 @@ RECALL = 0.99
 # The benchmark text that tasks get at once, as an index some 20 times as large.
 BENCHMARK_BLOCK_BYTES = 2 * 1024 * 1024
 
-_SEARCHED_AT_ONCE = 2 * 1024 * 1024
+_SEARCHED_AT_ONCE = 1024 * 1024
 
 
 def find_leaks(
@@ -56,7 +56,8 @@ def find_leaks(
         words = texts.plain_words(table["text"].combine_chunks())
         index = ItemIndex(table["item_id"].to_pylist(), words, edit_rate, recall, seed)
         matches = docs.mapInArrow(partial(_search, index), "doc_id long, item_id long, edits long")
-        found.append(pin(matches).frame)
+        with small_batches(docs.sparkSession):
+            found.append(pin(matches).frame)
     matches = reduce(DataFrame.union, found)
     return matches.groupBy("doc_id", "item_id").agg(F.min("edits").alias("edits"))
 

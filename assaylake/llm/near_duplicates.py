@@ -23,7 +23,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assaylake.llm import texts
-from assaylake.llm.frames import among, group_slices, map_groups, one_row_per_id, without
+from assaylake.llm.frames import (
+    among,
+    group_slices,
+    map_groups,
+    one_row_per_id,
+    small_batches,
+    without,
+)
 from assaylake.llm.minhash import BAND_HASHES, HASH_BYTES, Similarity
 from assaylake.llm.texts import Sequences
 from assaylake.operators.components import connected_components
@@ -51,7 +58,8 @@ def near_duplicate_groups(
     """
     docs = one_row_per_id(docs.select(F.col("doc_id").cast("long"), "text"))
     fields = "doc_id long, n_shingles long, fingerprint binary, signature binary"
-    sketches = pin(docs.mapInArrow(partial(_sketch, similarity), fields)).frame
+    with small_batches(docs.sparkSession):
+        sketches = pin(docs.mapInArrow(partial(_sketch, similarity), fields)).frame
     worded = sketches.where("n_shingles > 0")
 
     equal = _with_first(worded.select("doc_id", "fingerprint"), "fingerprint")
