@@ -10,6 +10,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from assaylake.errors import AssayLakeError
 from assaylake.operators.joins import lookup
 from assaylake.operators.sizing import measure, pin
 from assaylake.sources import export_format, files
@@ -46,7 +47,10 @@ def read_delivery_folder(
     contents = scan.where(F.col("length").between(1, whole_file_bytes)).selectExpr(
         "path", "content AS contenu"
     )
-    scanned = lookup(contents, measure(listing.where(~by_ranges)), "path", "inner", census=listing)
+    small = measure(listing.where(~by_ranges & (F.col("size") > 0)))
+    scanned = lookup(contents, small, "path", "inner", ["path"], census=listing)
+    if scanned.count() != small.rows:
+        raise AssayLakeError(f"The files in {folder} changed while they were being listed.")
     whole = as_single_runs(scanned.unionByName(empty))
     return Deliveries(
         whole, _in_runs(listing.where(by_ranges & (F.col("size") > 0)), whole_file_bytes)
