@@ -34,6 +34,7 @@ def test_the_jobs_chain_from_a_csv_file_to_answers(run, tmp_path):
     assert "|URGENCE|3|" in run(f"ask 'Patients par service' {warehouse}")
 
     for _ in range(2):
+        assert "|UréeSanguin|Nouveau|Normal|5|3|" in run(f"restate avril {cleaned} {warehouse}")
         run(f"archive {cleaned} {data} --loaded-at 2024-04-01")
     assert "|UréeSanguin|7|" in run(f"query top_tests_by_volume {data} --set limit=1")
     assert "|F|40|3|" in run(f"query stream_patient_dimension_upsert {data}")
