@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assaylake.llm import texts
-from assaylake.llm.frames import among, map_groups, one_row_per_id, without
+from assaylake.llm.frames import among, map_groups, one_row_per_id, small_batches, without
 from assaylake.llm.suffix_sort import sort_suffixes
 from assaylake.llm.texts import PrefixHashes, Sequences
 from assaylake.operators.joins import lookup
@@ -56,7 +56,8 @@ def remove_repeated_passages(
         raise ValueError("Expected min_bytes >= 1 and bucket_pieces >= 2.")
     content = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
     docs = one_row_per_id(docs.select(F.col("doc_id").cast("long"), content.alias("text")))
-    spans = _repeated_spans(docs, _Windows(min_bytes), bucket_pieces)
+    with small_batches(docs.sparkSession):
+        spans = _repeated_spans(docs, _Windows(min_bytes), bucket_pieces)
     touched = pin(spans.groupBy("doc_id").agg(F.expr("collect_list(struct(start, end)) AS spans")))
 
     span_list = "array<struct<start: long, end: long>>"
