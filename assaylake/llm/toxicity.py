@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 
 from assaylake.llm import texts
 from assaylake.llm.texts import Sequences
-from assaylake.llm.training import SAMPLE_BYTES, SAMPLE_ROWS, labelled_sample
+from assaylake.llm.training import SAMPLE_BYTES, SAMPLE_ROWS, balanced_sample
 
 # The likelihood-ratio statistic that a word exceeds by chance once in a thousand times.
 _SIGNIFICANT = 10.83
@@ -94,17 +94,20 @@ def train_toxicity_model(
     """Learn the integer grades in `label`, where 0 is harmless; a 0/1 flag is two grades.
 
     The model is fitted on a seeded sample of at most `max_rows` labelled documents and `max_bytes`
-    of text, and keeps at most `max_terms` words. Null labels are ignored, and the highest of
-    several counts. If the labels show one grade, every text gets it; if none, grade 0.
+    of text, and keeps at most `max_terms` words. As abuse is rare, up to half of the sample is
+    abusive, and the likelihood is weighted back to the true proportions.
+
+    Null labels are ignored, and the highest of several counts. If the labels show one grade, every
+    text gets it; if none, grade 0.
     """
-    sample, marks = labelled_sample(docs, labels, label, max_rows, max_bytes, seed)
+    sample, marks, stands_for = balanced_sample(docs, labels, label, max_rows, max_bytes, seed)
     grades, levels = np.unique(marks if len(marks) else [0], return_inverse=True)
     if len(grades) == 1:
         return ToxicityModel(np.empty(0, np.uint64), np.empty(0), grades, np.empty(0))
     blocks = texts.text_blocks([pa.record_batch({"text": sample})])
     words = [texts.plain_words(block["text"]) for block in blocks]
     vocabulary = _telling_words(words, levels > 0, max_terms)
-    weights, thresholds = _fit(_Features.of(words, vocabulary), levels, lasso, ridge)
+    weights, thresholds = _fit(_Features.of(words, vocabulary), levels, stands_for, lasso, ridge)
     return ToxicityModel(vocabulary[weights > 0], weights[weights > 0], grades, thresholds)
 
 
@@ -140,13 +143,13 @@ def _telling_words(blocks: Sequence[Sequences], flagged: np.ndarray, max_terms:
 
 
 def _fit(
-    features: _Features, levels: np.ndarray, lasso: float, ridge: float
+    features: _Features, levels: np.ndarray, stands_for: np.ndarray, lasso: float, ridge: float
 ) -> tuple[np.ndarray, np.ndarray]:
     """Maximise the penalised likelihood by projected gradient steps with Nesterov's momentum."""
-    size, terms = features.shape
-    counts = np.bincount(levels)
+    size, terms = stands_for.sum(), features.shape[1]
+    counts = np.bincount(levels, stands_for)
     at_most = np.cumsum(counts)[:-1] / size
-    curvature = 0.5 * features.per_term(features.per_text(np.ones(terms)) + 1) + ridge
+    curvature = features.per_term(stands_for * (features.per_text(np.ones(terms)) + 1)) / 2 + ridge
 
     def in_order(thresholds: np.ndarray) -> np.ndarray:
         spacing = _SMALLEST_GAP * np.arange(len(thresholds))
@@ -155,8 +158,8 @@ def _fit(
     def improved(weights: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
         evidence = features.per_text(weights)
         bounds = np.concatenate([[-np.inf], thresholds, [np.inf]])
-        too_high = _sigmoid(evidence - bounds[levels + 1])
-        too_low = _sigmoid(bounds[levels] - evidence)
+        too_high = stands_for * _sigmoid(evidence - bounds[levels + 1])
+        too_low = stands_for * _sigmoid(bounds[levels] - evidence)
         gaps = np.diff(thresholds)
         widening = np.concatenate([[0], counts[1:-1] / np.expm1(gaps), [0]])
         weight_slope = features.per_term(too_high - too_low) + lasso + ridge * weights

@@ -1,8 +1,8 @@
-"""The bounded sample of labelled texts on which the classifiers are fitted."""
+"""The bounded samples of labelled texts on which the classifiers are fitted."""
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from assaylake.llm.frames import one_row_per_id
@@ -21,15 +21,42 @@ def labelled_sample(
     the highest. A null text counts as empty.
     """
     draw = F.xxhash64(F.lit(seed), "doc_id")
+    return _first_texts(docs, _known_labels(docs, labels, label), draw, max_rows, max_bytes)
+
+
+def balanced_sample(
+    docs: DataFrame, labels: DataFrame, label: str, max_rows: int, max_bytes: int, seed: int
+) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """Like `labelled_sample`, but with about as many positive labels as others while both last.
+
+    The third array says how many times each text must count to restore the true proportions. Where
+    all labelled documents fit within the bounds, each counts once.
+    """
+    known = pin(_known_labels(docs, labels, label))
+    positives = known.frame.where("label > 0").count()
+    others = known.rows - positives
+    uniform = F.xxhash64(F.lit(seed), "doc_id") / 2.0**64 + 0.5
+    place_in_class = uniform * F.when(F.col("label") > 0, positives).otherwise(others)
+    texts, marks = _first_texts(docs, known.frame, place_in_class, max_rows, max_bytes)
+    classes = (marks > 0).astype(int)
+    stands_for = np.array([others, positives])[classes] / np.bincount(classes)[classes]
+    return texts, marks, stands_for / stands_for.min(initial=np.inf)
+
+
+def _known_labels(docs: DataFrame, labels: DataFrame, label: str) -> DataFrame:
     marks = labels.select("doc_id", F.col(label).cast("long").alias("label")).dropna()
-    known = marks.groupBy("doc_id").agg(F.max("label").alias("label"))
-    present = known.join(docs.select("doc_id").distinct(), "doc_id")
-    drawn = pin(present.orderBy(draw, "doc_id").limit(max_rows)).frame
+    highest = marks.groupBy("doc_id").agg(F.max("label").alias("label"))
+    return highest.join(docs.select("doc_id").distinct(), "doc_id")
 
+
+def _first_texts(
+    docs: DataFrame, known: DataFrame, order: Column, max_rows: int, max_bytes: int
+) -> tuple[pa.Array, np.ndarray]:
+    drawn = pin(known.orderBy(order, "doc_id").limit(max_rows)).frame
     texts = docs.select("doc_id", F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text"))
     sample = one_row_per_id(pin(texts.join(F.broadcast(drawn), "doc_id")).frame)
-    sizes = sample.select("doc_id", F.octet_length("text").alias("size"))
-    so_far = F.sum("size").over(Window.orderBy(draw, "doc_id"))
+    sizes = sample.select("doc_id", "label", F.octet_length("text").alias("size"))
+    so_far = F.sum("size").over(Window.orderBy(order, "doc_id"))
     fitting = sizes.where(F.col("size") <= max_bytes).withColumn("so_far", so_far)
     chosen = F.broadcast(fitting.where(F.col("so_far") <= max_bytes))
     table = sample.join(chosen, "doc_id", "left_semi").toArrow().sort_by("doc_id")

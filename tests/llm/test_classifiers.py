@@ -4,11 +4,12 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from assaylake.llm import queries
 from assaylake.llm.quality import train_quality_model
 from assaylake.llm.toxicity import drop_toxic, train_toxicity_model
-from assaylake.llm.training import labelled_sample
+from assaylake.llm.training import balanced_sample, labelled_sample
 from assaylake.sources.tables import literal_table
 from tests.llm.corpora import ODD_ROWS, documents, prose, with_clashing_columns
 from tests.support import read_rows, tuples
@@ -40,6 +41,22 @@ def test_the_sample_keeps_to_its_bounds_and_settles_odd_labels(spark):
     assert 200 < len("".join(texts.to_pylist()).encode()) <= 300
 
 
+def test_a_balanced_sample_favours_the_rare_class_and_says_what_each_text_stands_for(spark):
+    docs = documents(spark, map(str, range(1_000)))
+    labels = labels_of(spark, [(number, int(number < 20)) for number in range(1_000)])
+    _, marks, stands_for = balanced_sample(docs, labels, "mark", 100, 10_000, seed=0)
+    assert (len(marks), marks.sum()) == (100, 20)
+    assert np.bincount(marks, stands_for).tolist() == pytest.approx([980, 20])
+    assert set(balanced_sample(docs, labels, "mark", 1_000, 10_000, seed=0)[2]) == {1}
+
+
+def test_a_balanced_sample_does_not_make_abuse_look_common(spark):
+    docs = documents(spark, ["the same words"] * 1_000)
+    labels = labels_of(spark, [(number, int(number < 50)) for number in range(1_000)])
+    model = train_toxicity_model(docs, labels, "mark", max_rows=60)
+    assert docs.select(model.assess()["probability"]).first()[0] == pytest.approx(0.05)
+
+
 def test_quality_is_predicted_for_held_out_documents_whose_labels_play_no_part(
     spark, medium_dir, tmp_path
 ):
