@@ -20,7 +20,7 @@ from assaylake.llm.sharding import shard_manifest
 from assaylake.llm.token_files import read_token_files, write_token_files
 from assaylake.llm.toxicity import train_toxicity_model
 from assaylake.llm.vector_search import top_inner_products
-from assaylake.operators.sizing import computed_once, spread
+from assaylake.operators.sizing import computed_once
 from assaylake.session import new_workspace
 from assaylake.sources import files
 
@@ -40,7 +40,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "documents"), "doc_id")
+    """The documents, dealt over the cores if they are stored in too few row groups to use them."""
+    docs, cores = read_table(spark, data_dir, "documents"), spark.sparkContext.defaultParallelism
+    if 2 * len(docs.inputFiles()) > cores:
+        return docs
+    splits_with_rows = docs.select(F.spark_partition_id()).distinct().count()
+    return docs if 2 * splits_with_rows > cores else docs.repartition(cores, "doc_id")
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,13 +1,15 @@
 import hashlib
 import random
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from assaylake.llm import queries
 from assaylake.llm.personal_data import PLAIN_DETECTORS, find_personal_data, redacted
 from tests.llm import brute_force
-from tests.llm.corpora import ODD_ROWS, documents, with_clashing_columns
-from tests.support import assert_same_rows, plan_of, read_rows, tuples
+from tests.llm.corpora import ODD_ROWS, documents, prose, with_clashing_columns
+from tests.support import assert_same_rows, plan_of, read_rows, settings, tuples
 
 # Every address and number below is made up or a published test value.
 
@@ -76,3 +78,12 @@ def test_the_search_needs_neither_python_nor_a_shuffle(spark, sample_dir):
     plan = plan_of(find_personal_data(queries.read_table(spark, sample_dir, "documents")))
     assert not any(word in plan for word in ("Python", "Arrow", "Exchange"))
     assert find_personal_data(documents(spark, [])).collect() == []
+
+
+def test_a_large_file_of_one_row_group_is_searched_by_every_core(spark, tmp_path):
+    table = pa.table({"doc_id": range(200), "text": [prose(number, 100) for number in range(200)]})
+    pq.write_table(table, tmp_path / "documents.parquet")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+        found = queries.personal_data_spans(spark, str(tmp_path))
+        tasks = set(tuples(found.select(F.spark_partition_id())))
+    assert len(tasks) == spark.sparkContext.defaultParallelism
