@@ -6,11 +6,14 @@ import pytest
 from pyspark import TaskContext
 
 from assaylake.llm import queries
+from assaylake.llm.decontamination import find_leaks
 from assaylake.llm.mixing import plan_mix
 from assaylake.llm.near_duplicates import near_duplicate_groups
 from assaylake.llm.repeated_passages import remove_repeated_passages
 from assaylake.llm.sharding import shard_manifest
 from assaylake.llm.token_files import read_token_files, write_token_files
+from assaylake.llm.toxicity import train_toxicity_model
+from assaylake.llm.vector_search import top_inner_products
 from assaylake.session import new_workspace
 from tests.llm.corpora import documents, prose, reworded
 
@@ -22,7 +25,26 @@ def token_round_trip(docs):
     return read_token_files(docs.sparkSession, folder)
 
 
+def quoted_openings(docs):
+    items = documents(docs.sparkSession, [prose(number, 20) for number in range(20)])
+    return find_leaks(docs, items.withColumnRenamed("doc_id", "item_id"))
+
+
+def graded_from_a_sample(docs):
+    labels = docs.selectExpr("doc_id", "int(doc_id % 4 = 0) AS toxic")
+    return docs.select("doc_id", train_toxicity_model(docs, labels, max_rows=16).assess())
+
+
+def nearest_by_letter_counts(docs):
+    counts = "transform(array('a', 'b', 'c'), letter -> regexp_count(text, letter))"
+    vectors = docs.selectExpr("doc_id AS vec_id", f"{counts} AS embedding")
+    return top_inner_products(vectors, vectors, k=1).withColumnRenamed("query_id", "doc_id")
+
+
 OPERATORS = {
+    "decontamination": quoted_openings,
+    "toxicity": graded_from_a_sample,
+    "vector_search": nearest_by_letter_counts,
     "near_duplicates": near_duplicate_groups,
     "repeated_passages": remove_repeated_passages,
     "mixing": lambda docs: plan_mix(docs, [1], share=0.5),
