@@ -1,7 +1,8 @@
 """Multinomial naive Bayes whose counts stay a table, however many classes there are.
 
 Examples and cases carry `clues`, an array of integers below the number of features. A clue votes
-for the classes it was seen with most often, and only classes with a vote are scored.
+for every class it was seen with. Each case is scored against all classes, as
+`prior + length * unseen` plus the lift of each vote that the class has.
 """
 
 from collections.abc import Sequence
@@ -12,10 +13,13 @@ from pyspark.sql import functions as F
 from assaylake.operators.joins import lookup
 from assaylake.operators.sizing import pin
 
-VOTES_PER_CLUE = 64
+# Bounds the size of a row. A value with more votes has more rows.
+VOTES_PER_BLOCK = 64
 
-# A clue of every example and case. It adds nothing, but lets the largest classes always compete.
+# A clue of every example and case. It adds nothing, but lets every class compete.
 _ALWAYS = -1
+# A clue of no example, whose row carries the votes that a case brings itself.
+_OWN = -2
 
 
 def hashed_clue(value: Column | str, features: int) -> Column:
@@ -34,30 +38,41 @@ class NaiveBayes:
         self._classes = pin(examples.groupBy("label").agg(prior, unseen.alias("unseen")))
 
     def votes(self, key: str, lift: Column, rows: DataFrame | None = None) -> DataFrame:
-        """The `votes` of each value of a column; `lift` may use the count `n` and log `prior`."""
+        """All `votes` of each value of a column, in rows that `block` numbers from 0.
+
+        `lift` may use the count `n` and the log `prior`.
+        """
         counts = (rows or self._examples).groupBy(key, "label").agg(F.sum("n").alias("n"))
-        place = F.row_number().over(Window.partitionBy(key).orderBy(F.desc("n"), "label"))
-        leading = counts.withColumn("place", place).where(F.col("place") <= VOTES_PER_CLUE)
+        place = F.row_number().over(Window.partitionBy(key).orderBy("label")) - 1
         vote = F.struct("label", "prior", "unseen", lift.alias("lift"))
-        described = lookup(leading, self._classes, "label", "inner")
-        return described.groupBy(key).agg(F.collect_list(vote).alias("votes"))
+        described = lookup(counts, self._classes, "label", "inner")
+        blocked = described.withColumn("block", F.floor(place / VOTES_PER_BLOCK))
+        return blocked.groupBy(key, "block").agg(F.collect_list(vote).alias("votes"))
 
     def predict(self, cases: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The likeliest `label` for each case, with its `posterior`.
 
-        Cases are unique in their `keys`, and may bring `votes` of their own beside their clues.
+        Cases are told apart by their `keys` and have one row each. Those that bring `votes` of
+        their own beside their clues have one row for each `block` of them.
         """
-        clues = F.posexplode(F.array_prepend("clues", _ALWAYS)).alias("at", "clue")
+        clues = F.array_prepend("clues", _ALWAYS)
         lift = F.when(F.col("clue") == _ALWAYS, 0.0).otherwise(
             F.log1p(F.col("n") / self._smoothing)
         )
-        table = self.votes("clue", lift, self._examples.select("label", "n", clues))
+        seen = self._examples.select("label", "n", F.explode(clues).alias("clue"))
+        table = self.votes("clue", lift, seen).drop("block")
 
-        own = F.col("votes") if "votes" in cases.columns else F.array()
-        dealt = cases.repartition(*keys)
-        asked = dealt.select(*keys, F.size("clues").alias("length"), own.alias("own"), clues)
-        votes = F.concat("votes", F.coalesce(F.when(F.col("at") == 0, F.col("own")), F.array()))
-        cast = lookup(asked, table, "clue", "inner", keys).select(*keys, "length", F.inline(votes))
+        if "votes" not in cases.columns:
+            cases = cases.withColumns({"block": F.lit(0), "votes": F.array()})
+        # Only the first row of a case asks for its clues, so that each counts once.
+        once = F.when(F.col("block") > 0, F.array()).otherwise(clues)
+        each = F.explode(F.array_prepend(once, _OWN))
+        own = F.when(F.col("clue") == _OWN, F.col("votes"))
+        dealt = cases.repartition(*keys).withColumn("clue", each)
+        asked = dealt.select(*keys, F.size("clues").alias("length"), own.alias("own"), "clue")
+        # Whole blocks are much cheaper to shuffle than the single votes in them.
+        answered = lookup(asked, table, "clue", "left", keys).repartition(*keys)
+        cast = answered.select(*keys, "length", F.inline(F.coalesce("votes", "own")))
         # Decimal sums do not depend on the order of the rows, so neither do ties.
         scores = cast.groupBy(*keys, "label").agg(
             F.expr("min(prior + length * unseen) + sum(cast(lift AS decimal(8, 5))) AS score")

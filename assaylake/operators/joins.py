@@ -24,6 +24,9 @@ def lookup(
 ) -> DataFrame:
     """Join `rows` to `table`, whose `key` is unique. `how` is left, inner, left_semi or left_anti.
 
+    A left or inner join may also take a table that splits a key's entry over several rows; each of
+    them is matched.
+
     The table is measured first. Within the `broadcast_limit` it is broadcast and the rows stay
     where they are. Beyond it both sides are shuffled, and each frequent key is dealt out over a
     number of tasks in proportion to its rows.

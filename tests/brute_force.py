@@ -232,3 +232,16 @@ def clipped(values):
         if inside == kept:
             return len(values), len(kept), passes, mean, spread, min(kept), max(kept)
         kept, passes = inside, passes + 1
+
+
+def naive_bayes(examples, clues, features, smoothing, history=()):
+    """The likeliest label and its posterior. `history` holds the case's own earlier labels."""
+    scores = {}
+    for label in sorted({label for label, _ in examples}):
+        own = [seen for name, seen in examples if name == label]
+        counts = Counter(clue for seen in own for clue in seen)
+        total = counts.total() + smoothing * features
+        likelihood = math.fsum(math.log((counts[clue] + smoothing) / total) for clue in clues)
+        scores[label] = math.log(len(own) / len(examples) + history.count(label)) + likelihood
+    best = max(scores, key=scores.get)
+    return best, 1 / sum(math.exp(score - scores[best]) for score in scores.values())

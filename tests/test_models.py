@@ -3,18 +3,58 @@
 from collections import Counter
 from datetime import date, datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from assaylake.models.label_matcher import match_labels
 from assaylake.models.missing_service import suggest_services
+from assaylake.models.naive_bayes import NaiveBayes
 from assaylake.models.volume_forecast import forecast_volumes
 from assaylake.queries import learning
 from assaylake.sources.tables import read_history
+from tests import brute_force
 from tests.support import assert_same_rows, read_rows, run_sql, tuples
 
 UNKNOWN = ("NON RENSEIGNE", "")
 
 
+def test_naive_bayes_scores_every_one_of_many_classes(spark, either_size):
+    examples = [(f"class {n:03}", [0, 1 + n % 2, 10 + n]) for n in range(200)] * 2
+    examples += [("small", [0, 1]), ("without clues", [])]
+    cases = [[], [0], [0, 1], [0, 2, 209], [0, 1, 208, 209], list(range(300, 320))]
+    stated = spark.createDataFrame(examples, "label string, clues array<int>")
+    model = NaiveBayes(stated.withColumn("n", F.lit(1)), 400, 0.01)
+    asked = spark.createDataFrame(list(enumerate(cases)), "id int, clues array<int>")
+    rows = sorted(model.predict(asked, ["id"]).collect())
+    for row, clues in zip(rows, cases, strict=True):
+        label, posterior = brute_force.naive_bayes(examples, clues, 400, 0.01)
+        assert (row.label, row.posterior) == (label, pytest.approx(posterior, rel=1e-4))
+    assert rows[-1].label == "without clues"
+
+
+def test_suggestions_use_all_of_a_history_of_many_services(spark, either_size):
+    # Patients and services are made up for the test.
+    visits = [("wanderer", f"S{n:03}", f"test {n}") for n in range(150)]
+    visits += [("regular", "BUSY", test) for test in ("test 0", "test 70", "test 149")]
+    visits += [("regular", "BUSY", "special")] * 3
+    tests = ("test 0", "test 70", "test 148", "test 149", "special")
+    cases = [(patient, "", test) for patient in ("wanderer", "new") for test in tests]
+
+    def results(rows):
+        dated = [(*row, datetime(2024, 1, 1, *divmod(n, 60)), 40.0) for n, row in enumerate(rows)]
+        texts = "id_patient string, service string, nom_test string"
+        return spark.createDataFrame(dated, f"{texts}, date_prelevement timestamp_ntz, age double")
+
+    rows = suggest_services(results(visits), results(cases)).collect()
+    rows.sort(key=lambda row: row.date_prelevement)
+    examples = [(service, [test, "age band"]) for _, service, test in visits]
+    for row, (patient, _, test) in zip(rows, cases, strict=True):
+        history = [service for name, service, _ in visits if name == patient]
+        label, _ = brute_force.naive_bayes(examples, [test, "age band"], 4096, 0.05, history)
+        assert row.service_predit == label
+    assert [row.service_predit for row in rows[:5]] == ["S000", "S070", "S148", "S149", "BUSY"]
+
+
 def test_label_matcher_agrees_with_later_verdicts(spark, medium_dir):
     rows = learning.learned_label_matcher(spark, medium_dir).collect()
     verdicts = read_rows(medium_dir, "label_reviews")
