@@ -5,7 +5,9 @@ are counted by exact length, a bounded knapsack decides how many of each length
 seeded hash picks that many. Only these counts ever meet in one task.
 """
 
+from bisect import bisect_right
 from collections.abc import Mapping, Sequence
+from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +20,8 @@ from assaylake.operators.ordering import number_rows, with_running_totals
 from assaylake.operators.sizing import pin
 
 # The words of a source's budget that are left to the knapsack. What lies above is spread over the
-# lengths in proportion, which keeps the source's blend of short and long documents.
+# lengths in proportion, which keeps the source's blend of short and long documents. If the budget
+# is missed that way, `_exchange` reopens all of these choices.
 KNAPSACK_WORDS = 65_536
 
 Weights = Mapping[str | None, float] | Sequence[float]
@@ -119,7 +122,7 @@ def fit_budget(
 ) -> np.ndarray:
     """How many documents of each ascending size to take so that their words come near `budget`.
 
-    Up to `KNAPSACK_WORDS` no selection comes nearer. Above, the miss is at most half a document.
+    No selection comes nearer, however large the budget is.
     """
     taken = np.zeros_like(counts)
     fraction = max(budget - KNAPSACK_WORDS, 0) / max(int(sizes @ counts), 1)
@@ -128,7 +131,61 @@ def fit_budget(
         owed += fraction * sizes[index] * counts[index]
         taken[index] = min(owed // sizes[index], counts[index])
         owed -= taken[index] * sizes[index]
-    return taken + _nearest_sum(sizes, counts - taken, budget - int(sizes @ taken), random)
+    taken += _nearest_sum(sizes, counts - taken, budget - int(sizes @ taken), random)
+    return _exchange(sizes, counts, taken, budget)
+
+
+def _exchange(sizes: np.ndarray, counts: np.ndarray, taken: np.ndarray, budget: int) -> np.ndarray:
+    """The selection nearest to `budget`, found by moving documents into and out of `taken`.
+
+    This is Pisinger's balanced subset sum. The best selection can be reached by adding only while
+    under the budget and removing only while over it, so no miss exceeds one document, whatever the
+    budget. Taken documents stand in a line and are removed in its order; of the ways to one miss,
+    that which has passed the fewest of them can do all that the others can.
+    """
+    start, step = int(sizes @ taken) - budget, int(np.gcd.reduce(sizes)) or 1
+    # All sums are multiples of `step`, so no miss is smaller than this.
+    least = min(budget % step, -budget % step)
+    lengths, ends = sizes.tolist(), np.cumsum(taken).tolist()
+    line, passed, moves = int(taken.sum()), {}, {}
+
+    def settle(offers: list[tuple]) -> set[int]:
+        """Keep the better ways, remove from those that are over, and give the new misses under."""
+        under, over, tried_from = set(), [], {}
+        while offers or over:
+            if offers:
+                miss, at, way = offers.pop()
+                if at >= passed.get(miss, line + 1):
+                    continue
+                if miss < 0:
+                    under.add(miss)
+                elif miss > 0 and miss not in tried_from:
+                    tried_from[miss] = passed.get(miss, line)
+                    heappush(over, -miss)
+                passed[miss], moves[miss] = at, way
+            else:
+                miss = -heappop(over)
+                at = passed[miss]
+                while at < tried_from[miss]:
+                    index = bisect_right(ends, at)
+                    offers.append((miss - lengths[index], at + 1, (index, -1, moves[miss])))
+                    at = ends[index]
+        return under
+
+    settle([(start, 0, None)])
+    for index in np.flatnonzero(sizes):
+        if least in passed or -least in passed:
+            break
+        under, left = {miss for miss in passed if miss < 0}, counts[index] - taken[index]
+        while under and left:
+            added = [(m + lengths[index], passed[m], (index, 1, moves[m])) for m in sorted(under)]
+            under, left = settle(added), left - 1
+
+    best, way = taken.copy(), moves[min(moves, key=lambda miss: (abs(miss), miss))]
+    while way:
+        index, change, way = way
+        best[index] += change
+    return best
 
 
 def _nearest_sum(

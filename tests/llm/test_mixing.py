@@ -67,6 +67,26 @@ def test_no_selection_comes_nearer_than_the_knapsack():
         assert ((taken >= 0) & (taken <= counts)).all() and abs(sizes @ taken - budget) == nearest
 
 
+def test_no_selection_comes_nearer_to_a_large_budget():
+    random = np.random.default_rng(5)
+    for _ in range(200):
+        sizes, counts = np.sort(random.choice(20_000, 4, replace=False)), random.integers(1, 14, 4)
+        budget = int(random.integers(sizes @ counts + 1))
+        taken = fit_budget(sizes, counts, budget, random)
+        nearest = np.abs(sizes @ np.indices(counts + 1).reshape(4, -1) - budget).min()
+        assert ((taken >= 0) & (taken <= counts)).all() and abs(sizes @ taken - budget) == nearest
+
+
+@pytest.mark.parametrize(
+    ("sizes", "counts", "miss"),
+    [([19_999, 20_000], [10**8, 10**8], 0), ([0, 1, 1_000, 20_000], [5, 1, 10**9, 10**8], 344)],
+)
+def test_a_huge_budget_of_few_lengths_gets_the_nearest_sum(sizes, counts, miss):
+    sizes, counts, budget = np.array(sizes), np.array(counts), 10**12 + 12_345
+    taken = fit_budget(sizes, counts, budget, np.random.default_rng(0))
+    assert ((taken >= 0) & (taken <= counts)).all() and abs(sizes @ taken - budget) == miss
+
+
 def test_a_huge_budget_is_met_exactly_and_keeps_the_blend_of_lengths():
     sizes, counts = np.arange(1, 3_000), np.full(2_999, 10**7)
     budget = int(sizes @ counts) * 3 // 10 + 17
