@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from assaylake.cleaning.services import NO_SERVICE
 from assaylake.functions.clinical import age_band
 from assaylake.models.naive_bayes import NaiveBayes, hashed_clue
-from assaylake.operators.joins import lookup
 from assaylake.operators.sizing import pin
 
 SAMPLE_KEY = ("id_patient", "date_prelevement", "service")
@@ -46,6 +45,5 @@ def suggest_services(known: DataFrame, results: DataFrame) -> DataFrame:
 
     model = NaiveBayes(examples.frame, _FEATURES, _SMOOTHING)
     habits = model.votes("id_patient", lift=F.log1p(F.col("n") / F.exp("prior")))
-    informed = lookup(samples, habits, "id_patient", scatter=SAMPLE_KEY, census=results)
-    predicted = model.predict(informed, [*SAMPLE_KEY, "nb_analyses"])
+    predicted = model.predict(samples, [*SAMPLE_KEY, "nb_analyses"], habits)
     return predicted.withColumnRenamed("label", "service_predit").drop("posterior")

@@ -3,23 +3,30 @@
 Examples and cases carry `clues`, an array of integers below the number of features. A clue votes
 for every class it was seen with. Each case is scored against all classes, as
 `prior + length * unseen` plus the lift of each vote that the class has.
+
+Tiles of cases meet blocks of classes, both of bounded size. Votes are added up where the two meet,
+so what is shuffled follows the cases, and not their clues times the classes.
 """
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from assaylake.operators.joins import lookup
+from assaylake.operators.ordering import number_rows
 from assaylake.operators.sizing import pin
 
-# Bounds the size of a row. A value with more votes has more rows.
-VOTES_PER_BLOCK = 64
+# Together they bound a task's table of scores. More classes or cases make more blocks or tiles.
+CLASSES_PER_BLOCK = 128
+CASES_PER_TILE = 25_000
 
-# A clue of every example and case. It adds nothing, but lets every class compete.
-_ALWAYS = -1
-# A clue of no example, whose row carries the votes that a case brings itself.
-_OWN = -2
+# Lifts are whole multiples of 1 / _SCALE. Their sums do not depend on order, so neither do ties.
+_SCALE = 100_000
 
 
 def hashed_clue(value: Column | str, features: int) -> Column:
@@ -27,59 +34,115 @@ def hashed_clue(value: Column | str, features: int) -> Column:
     return F.pmod(F.xxhash64(value), F.lit(features)).cast("int")
 
 
+def _block() -> Column:
+    return F.expr(f"int(number DIV {CLASSES_PER_BLOCK}) AS block")
+
+
+def _each_below(end: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(max(end, 1) - 1)))
+
+
+def _best_of_blocks(
+    cases: DataFrame, classes: DataFrame, keys: Sequence[str], features: int
+) -> DataFrame:
+    """Per case and block the best `label`, its `score`, and the block's summed `odds` beside it."""
+
+    def flat(lists: pa.ChunkedArray) -> np.ndarray:
+        return pc.list_flatten(lists).to_numpy()
+
+    def owners(lists: pa.ChunkedArray) -> np.ndarray:
+        return pc.list_parent_indices(lists.combine_chunks()).to_numpy()
+
+    def score(tile: pa.Table, block: pa.Table) -> pa.Table:
+        if not (len(tile) and len(block)):
+            none = pa.array([], pa.float64())
+            return pa.table([*tile.select(keys)[:0].columns, block["label"][:0], none, none], names)
+        block = block.sort_by("number")
+        lifts = np.zeros((features, len(block)), np.int32)
+        lifts[flat(block["clues"]), owners(block["clues"])] = flat(block["lifts"])
+
+        sums = np.zeros((len(tile), len(block)), np.int64)
+        if "numbers" in tile.column_names:
+            places = flat(tile["numbers"]) - block["number"][0].as_py()
+            sums[owners(tile["numbers"]), places] = flat(tile["lifts"])
+        clues, lengths = flat(tile["clues"]), pc.list_value_length(tile["clues"]).to_numpy()
+        starts, rows = np.cumsum(lengths) - lengths, np.arange(len(tile))
+        for place in range(lengths.max()):
+            rows = rows[lengths[rows] > place]
+            sums[rows] += lifts[clues[starts[rows] + place]]
+
+        scores = block["prior"].to_numpy() + np.outer(lengths, block["unseen"].to_numpy())
+        scores += sums / _SCALE
+        labels, best = block["label"].take(scores.argmax(axis=1)), scores.max(axis=1)
+        odds = np.exp(scores - best[:, None]).sum(axis=1)
+        return pa.table([*tile.select(keys).columns, labels, best, odds], names)
+
+    schema = StructType([*cases.select(*keys).schema, classes.schema["label"]]).toNullable()
+    names = schema.add("score", "double").add("odds", "double").names
+    pairs = cases.groupBy("tile", "block").cogroup(classes.groupBy("tile", "block"))
+    return pairs.applyInArrow(score, schema)
+
+
 class NaiveBayes:
     """A model of pinned `examples`, each with a `label`, its `clues` and its weight `n`."""
 
     def __init__(self, examples: DataFrame, features: int, smoothing: float):
-        self._examples, self._smoothing = examples, smoothing
+        self._examples, self._features, self._smoothing = examples, features, smoothing
         total = examples.agg(F.sum("n")).first()[0] or 1
         prior = F.log(F.sum("n") / total).alias("prior")
         unseen = F.log(smoothing / (F.expr("sum(n * size(clues))") + smoothing * features))
-        self._classes = pin(examples.groupBy("label").agg(prior, unseen.alias("unseen")))
+        classes = examples.groupBy("label").agg(prior, unseen.alias("unseen")).dropna()
+        self._classes = pin(number_rows(classes, ["label"], "number", after=-1))
 
-    def votes(self, key: str, lift: Column, rows: DataFrame | None = None) -> DataFrame:
-        """All `votes` of each value of a column, in rows that `block` numbers from 0.
+    def _lifts(self, rows: DataFrame, key: str, lift: Column) -> DataFrame:
+        counts = rows.where(F.isnotnull(key)).groupBy(key, "label").agg(F.sum("n").alias("n"))
+        scaled = (lift.cast("decimal(8, 5)") * _SCALE).cast("int").alias("lift")
+        return lookup(counts, self._classes, "label", "inner").select(key, "number", scaled)
+
+    def votes(self, key: str, lift: Column) -> DataFrame:
+        """The class `numbers` and `lifts` of each `voter`: a value of a column with a block.
 
         `lift` may use the count `n` and the log `prior`.
         """
-        counts = (rows or self._examples).groupBy(key, "label").agg(F.sum("n").alias("n"))
-        place = F.row_number().over(Window.partitionBy(key).orderBy("label")) - 1
-        vote = F.struct("label", "prior", "unseen", lift.alias("lift"))
-        described = lookup(counts, self._classes, "label", "inner")
-        blocked = described.withColumn("block", F.floor(place / VOTES_PER_BLOCK))
-        return blocked.groupBy(key, "block").agg(F.collect_list(vote).alias("votes"))
-
-    def predict(self, cases: DataFrame, keys: Sequence[str]) -> DataFrame:
+        voters = self._lifts(self._examples, key, lift).groupBy(key, _block())
+        listed = voters.agg(F.collect_list(F.struct("number", "lift")).alias("votes"))
+        return listed.select(F.struct(key, "block"), "votes.number", "votes.lift").toDF(
+            "voter", "numbers", "lifts"
+        )
+
+    def _classes_with_clues(self) -> DataFrame:
+        """One row per class, with the `clues` that vote for it and their `lifts`."""
+        seen = self._examples.select("label", "n", F.explode("clues").alias("clue"))
+        lifts = self._lifts(seen, "clue", F.log1p(F.col("n") / self._smoothing))
+        votes = F.collect_list(F.struct("clue", "lift")).alias("votes")
+        listed = lifts.groupBy("number").agg(votes)
+        packed = listed.selectExpr("number", "votes.clue AS clues", "votes.lift AS lifts")
+        return self._classes.frame.join(packed.hint("merge"), "number", "left")
+
+    def predict(
+        self, cases: DataFrame, keys: Sequence[str], votes: DataFrame | None = None
+    ) -> DataFrame:
         """The likeliest `label` for each case, with its `posterior`.
 
-        Cases are told apart by their `keys` and have one row each. Those that bring `votes` of
-        their own beside their clues have one row for each `block` of them.
+        Cases are told apart by their `keys` and have one row each. Beside those of its clues, a
+        case gets the given `votes` of its value in the column that they were counted for.
         """
-        clues = F.array_prepend("clues", _ALWAYS)
-        lift = F.when(F.col("clue") == _ALWAYS, 0.0).otherwise(
-            F.log1p(F.col("n") / self._smoothing)
-        )
-        seen = self._examples.select("label", "n", F.explode(clues).alias("clue"))
-        table = self.votes("clue", lift, seen).drop("block")
-
-        if "votes" not in cases.columns:
-            cases = cases.withColumns({"block": F.lit(0), "votes": F.array()})
-        # Only the first row of a case asks for its clues, so that each counts once.
-        once = F.when(F.col("block") > 0, F.array()).otherwise(clues)
-        each = F.explode(F.array_prepend(once, _OWN))
-        own = F.when(F.col("clue") == _OWN, F.col("votes"))
-        dealt = cases.repartition(*keys).withColumn("clue", each)
-        asked = dealt.select(*keys, F.size("clues").alias("length"), own.alias("own"), "clue")
-        # Whole blocks are much cheaper to shuffle than the single votes in them.
-        answered = lookup(asked, table, "clue", "left", keys).repartition(*keys)
-        cast = answered.select(*keys, "length", F.inline(F.coalesce("votes", "own")))
-        # Decimal sums do not depend on the order of the rows, so neither do ties.
-        scores = cast.groupBy(*keys, "label").agg(
-            F.expr("min(prior + length * unseen) + sum(cast(lift AS decimal(8, 5))) AS score")
+        known = pin(cases.where("clues IS NOT NULL"))
+        tiles = known.rows // CASES_PER_TILE + 1
+        blocks = (self._classes.rows - 1) // CLASSES_PER_BLOCK + 1
+        asked, own = known.frame.withColumn("block", _each_below(blocks)), []
+        if votes is not None:
+            voters = asked.withColumn("voter", F.struct(*votes.schema["voter"].dataType.names))
+            asked, own = lookup(voters, votes, "voter", scatter=keys), ["numbers", "lifts"]
+        tile = F.pmod(F.xxhash64(*keys), F.lit(tiles)).cast("int").alias("tile")
+        scores = _best_of_blocks(
+            asked.select(*keys, "clues", *own, "block", tile),
+            self._classes_with_clues().select("*", _block(), _each_below(tiles).alias("tile")),
+            keys,
+            self._features,
         )
-        odds = F.exp(F.col("score") - F.max("score").over(Window.partitionBy(*keys)))
-        return scores.withColumn("odds", odds).groupBy(*keys).agg(
-            F.expr("min_by(label, struct(-score, label)) AS label"), F.expr(
-                "1 / sum(odds) AS posterior"
-            )
+        behind = F.exp(F.col("score") - F.max("score").over(Window.partitionBy(*keys)))
+        return scores.withColumn("odds", F.col("odds") * behind).groupBy(*keys).agg(
+            F.expr("min_by(label, struct(-score, label)) AS label"),
+            F.expr("1 / sum(odds) AS posterior"),
         )

@@ -81,6 +81,29 @@ def plan_of(frame: DataFrame) -> str:
     return printed.getvalue()
 
 
+def executed_steps(frame: DataFrame) -> list[tuple[str, list[str], dict[str, int]]]:
+    """Run a frame as first planned, and give the name, columns and metrics of each of its steps."""
+
+    def each(sequence):
+        return [sequence.apply(place) for place in range(sequence.size())]
+
+    def steps(node):
+        metrics = {pair._1(): pair._2().value() for pair in each(node.metrics().toSeq())}
+        yield node.nodeName(), list(node.schema().fieldNames()), metrics
+        for child in each(node.children()):
+            yield from steps(child)
+
+    with settings(frame.sparkSession, {"spark.sql.adaptive.enabled": False}):
+        plan = frame.select("*")._jdf.queryExecution().executedPlan()
+        plan.execute().count()
+    return list(steps(plan))
+
+
+def shuffled(frame: DataFrame, metric: str = "shuffleRecordsWritten") -> int:
+    """The rows that running a frame shuffles, or their `dataSize`."""
+    return sum(metrics[metric] for name, _, metrics in executed_steps(frame) if name == "Exchange")
+
+
 @contextmanager
 def settings(spark, values: dict):
     """Change session settings for the length of a block."""

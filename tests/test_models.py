@@ -11,9 +11,10 @@ from assaylake.models.missing_service import suggest_services
 from assaylake.models.naive_bayes import NaiveBayes
 from assaylake.models.volume_forecast import forecast_volumes
 from assaylake.queries import learning
+from assaylake.session import AUTO_BROADCAST_LIMIT, BROADCAST_LIMIT
 from assaylake.sources.tables import read_history
 from tests import brute_force
-from tests.support import assert_same_rows, read_rows, run_sql, tuples
+from tests.support import assert_same_rows, read_rows, run_sql, settings, shuffled, tuples
 
 UNKNOWN = ("NON RENSEIGNE", "")
 
@@ -32,6 +33,24 @@ def test_naive_bayes_scores_every_one_of_many_classes(spark, either_size):
     assert rows[-1].label == "without clues"
 
 
+def test_votes_are_not_shuffled_with_every_clue_of_every_case(spark):
+    clues = "array_append(sequence(0, 9), int(10 + id % 60)) AS clues"
+    examples = spark.range(60).selectExpr("'class ' || id AS label", clues, "1 AS n")
+    cases = spark.range(2_000).selectExpr("id", clues)
+    with settings(spark, {AUTO_BROADCAST_LIMIT: -1, BROADCAST_LIMIT: -1}):
+        predicted = NaiveBayes(examples, 100, 0.1).predict(cases, ["id"]).drop("posterior")
+        assert shuffled(predicted, "dataSize") < 2_000 * 400
+        assert_same_rows(predicted, [(n, f"class {n % 60}") for n in range(2_000)])
+
+
+def test_every_tile_of_cases_meets_every_block_of_classes(spark):
+    clues = "array(int(id % 300)) AS clues"
+    examples = spark.range(300).selectExpr("id AS label", clues, "1 AS n")
+    cases = spark.range(60_000).selectExpr("id", clues)
+    predicted = NaiveBayes(examples, 300, 0.1).predict(cases, ["id"]).drop("posterior")
+    assert sorted(tuples(predicted)) == [(n, n % 300) for n in range(60_000)]
+
+
 def test_suggestions_use_all_of_a_history_of_many_services(spark, either_size):
     # Patients and services are made up for the test.
     visits = [("wanderer", f"S{n:03}", f"test {n}") for n in range(150)]
