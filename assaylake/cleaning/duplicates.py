@@ -15,7 +15,9 @@ def keep_first(valid: DataFrame, *over_copies: Column) -> DataFrame:
     """
     others = [name for name in valid.columns if name not in MEASUREMENT_KEY]
     # Spark sorts for this aggregation; a leading hash settles most comparisons on one integer.
-    groups = valid.groupBy(F.xxhash64(*MEASUREMENT_KEY).alias("digest"), *MEASUREMENT_KEY).agg(
+    # As that of the sample, it keeps alike rows together, which compress well from there on.
+    sample = F.xxhash64("id_source", "date_prelevement").alias("digest")
+    groups = valid.groupBy(sample, *MEASUREMENT_KEY).agg(
         F.min_by(F.struct(*others), "ligne_id").alias("first"),
         (F.count("*") - 1).alias("nb_doublons"),
         *over_copies,

@@ -2,9 +2,8 @@
 
 Three narrow passes, side by side, learn what depends on the whole export: the median ages, the
 test behind each label, and the patients, each with its number of rows. One full pass then cleans
-and writes the rows. It shuffles them to find duplicates, and once more if the export's patients are
-too many to broadcast. Counters are taken in the last stage of a job, where a repeated task counts
-once.
+and writes the rows. It shuffles them once, by patient, both to find duplicates and to give the
+pseudonyms. Counters are taken in the last stage of a job, where a repeated task counts once.
 """
 
 from dataclasses import dataclass
@@ -22,7 +21,7 @@ from assaylake.cleaning.run_log import RunCounters, write_run_logs
 from assaylake.cleaning.scoring import score_rows
 from assaylake.cleaning.services import NO_SERVICE, service_name
 from assaylake.functions.calendar import local_time
-from assaylake.operators.joins import lookup
+from assaylake.operators.joins import lookup_gathered
 from assaylake.operators.sizing import Sized, pin, temporary_pins
 from assaylake.session import concurrently
 from assaylake.sources.csv_exports import write_csv
@@ -42,6 +41,12 @@ CLEANED_TYPES = {
     "score_qualite": "double",
 }
 
+# What the rows of one sample share stands together, so that a shuffle compresses it as one run.
+_SAMPLE_FIELDS = (
+    "id_source", "sexe", "age", "service", "date_prelevement", "date_future", "score_qualite"
+)
+_RESULT_FIELDS = ("ligne_id", "valeur", "valeur_originale", "nom_test")
+
 
 @dataclass(frozen=True)
 class CleaningRun:
@@ -119,13 +124,14 @@ def _cleaned(
     typed: DataFrame, ages: AgeMedians, labels: Sized, patients: Sized, as_of: date
 ) -> DataFrame:
     scored = score_rows(impute_ages(typed.where(is_valid()), ages), as_of)
-    carried = [name for name in CLEANED_TYPES if name != "id_patient"]
-    unique = keep_first(
-        scored.select(*carried, "id_source", "date_future"),
-        F.sum("score_qualite").alias("score_of_copies"),
+    unique = lookup_gathered(
+        scored.select(*_SAMPLE_FIELDS, *_RESULT_FIELDS),
+        patients,
+        "id_source",
+        lambda rows: keep_first(rows, F.sum("score_qualite").alias("score_of_copies")),
+        scatter=["ligne_id"],
     )
-    normalised = rename_tests(unique, labels).withColumn("service", service_name())
-    return lookup(normalised, patients, "id_source", scatter=["ligne_id"], counts=patients.frame)
+    return rename_tests(unique, labels).withColumn("service", service_name())
 
 
 def clean_results(

@@ -8,17 +8,18 @@ from pyspark.sql import functions as F
 
 from assaylake.operators.components import connected_components
 from assaylake.operators.distributions import describe, tally
-from assaylake.operators.joins import lookup, lookup_frequent_first
+from assaylake.operators.joins import lookup, lookup_frequent_first, lookup_gathered
 from assaylake.operators.ordering import number_rows, with_running_totals, with_sliced_totals
 from assaylake.operators.sizing import measure, pin
 from assaylake.session import (
     AUTO_BROADCAST_LIMIT,
     BROADCAST_LIMIT,
+    ROWS_PER_TASK,
     TINY_TABLE_BYTES,
     broadcast_limit,
 )
 from tests import brute_force
-from tests.support import assert_same_rows, plan_of, settings
+from tests.support import assert_same_rows, plan_of, settings, shuffled
 
 
 def test_pin_and_measure_agree(spark):
@@ -79,6 +80,22 @@ def test_only_the_rows_of_rare_keys_are_shuffled(spark):
         assert joined.where(F.spark_partition_id() == 0).count() > 900
 
 
+def test_a_gathered_lookup_is_an_aggregation_and_a_left_join(spark, either_size):
+    keys = ["hot"] * 50 + ["a", "b", "absent", None] * 3
+    rows = spark.createDataFrame([(key, n % 8) for n, key in enumerate(keys)], ["key", "kind"])
+    entries = [("hot", 1, 50), ("a", None, 3), ("b", 2, 3), ("unused", 3, 0), (None, 4, 3)]
+    table = spark.createDataFrame(entries, ["key", "v", "count"])
+    found = lookup_gathered(rows, table, "key", lambda part: tally(part, "key", "kind"))
+    assert_same_rows(found, tally(rows, "key", "kind").join(table.drop("count"), "key", "left"))
+
+
+def test_the_copies_of_a_large_key_merge_before_they_are_shuffled(spark):
+    rows = spark.range(10_000).selectExpr("if(id < 100, id, -1) AS key")
+    with settings(spark, {ROWS_PER_TASK: 1_000}):
+        counts = rows.groupBy("key").count()
+        assert shuffled(lookup_gathered(rows, counts, "key", lambda part: tally(part, "key"))) < 300
+
+
 def test_running_totals_follow_the_order(spark, either_size):
     weights = random.Random(0).sample(range(100), 40)
     found = with_running_totals(spark.createDataFrame([(w,) for w in weights], ["w"]), ["w"], ["w"])
