@@ -5,8 +5,9 @@ import logging
 from pyspark.sql import DataFrame
 
 from assaylake.operators.distributions import tally
-from assaylake.operators.joins import lookup
-from assaylake.session import concurrently
+from assaylake.operators.joins import lookup, most_frequent
+from assaylake.operators.sizing import Sized, pin
+from assaylake.session import broadcast_limit, concurrently
 from assaylake.warehouse import views
 from assaylake.warehouse.store import DASHBOARD, FACTS, Draft, Warehouse
 from assaylake.warehouse.thresholds import thresholds_from_counts
@@ -17,6 +18,22 @@ CATALOGUE = "catalogue_tests"
 THRESHOLDS = "seuils_statistiques"
 
 
+def _dashboard_parts(draft: Draft, tests: Sized) -> list[DataFrame]:
+    """V_DASHBOARD. If the tests are too many to broadcast, the rare ones' facts are a second part.
+
+    Misspelt tests are many but have few results, and only these are then shuffled as wide rows.
+    """
+    facts, members, rest = draft.read(FACTS), draft.sized("dim_test"), []
+    if tests.bytes > broadcast_limit(draft.spark) > 0:
+        usual = most_frequent(tests.frame, "nom_test", "nb_mesures")
+        members = pin(lookup(members.frame, usual, "nom_test", "left_semi"))
+        rare = lookup(facts, members, "id_test", "left_anti")
+        rest.append(views.enrich(draft.base_view(rare), tests).hint("rebalance", "annee", "mois"))
+        facts = lookup(facts, members, "id_test", "left_semi")
+        tests = pin(lookup(tests.frame, usual, "nom_test", "left_semi"))
+    return [views.enrich(draft.base_view_by_month(facts, members), tests), *rest]
+
+
 def store_dashboard(draft: Draft, catalogue: DataFrame) -> None:
     """Replace the catalogue, the thresholds and V_DASHBOARD.
 
@@ -31,7 +48,7 @@ def store_dashboard(draft: Draft, catalogue: DataFrame) -> None:
         lambda: draft.replace(CATALOGUE, catalogue),
     )
     tests = views.describe_tests(draft.read(CATALOGUE), draft.read(THRESHOLDS))
-    draft.replace(DASHBOARD, views.enrich(draft.base_view(), tests))
+    draft.replace(DASHBOARD, *_dashboard_parts(draft, tests))
 
 
 def build_dashboard(warehouse: Warehouse, catalogue: DataFrame) -> DataFrame:

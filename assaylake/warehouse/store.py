@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from assaylake.errors import MissingInputError
-from assaylake.operators.joins import lookup
+from assaylake.functions.clinical import age_band
+from assaylake.operators.joins import lookup, lookup_gathered
+from assaylake.operators.ordering import sorted_ahead_of_joins
 from assaylake.operators.sizing import Sized, size_metrics
 from assaylake.sources import files
 from assaylake.sources.run_logs import STEP_SCHEMA
@@ -31,6 +33,9 @@ MIN_COVERAGE_PCT = 95
 
 _PARTITIONS = {FACTS: ("annee",), DASHBOARD: ("annee", "mois")}
 
+# What the facts of one sample share stands together, so that a shuffle compresses it as one run.
+_SAMPLE_FIRST = ("id_patient", "id_service", "id_date", "score_qualite", "valeur", "id_test")
+
 
 @dataclass(frozen=True)
 class LoadReport:
@@ -97,13 +102,36 @@ class Warehouse:
         yield Draft(self, ledger)
         self._commit(ledger)
 
-    def base_view(self) -> DataFrame:
-        """V_DASHBOARD_BASE. Its `annee` is the facts' own, so a filter on it skips partitions."""
-        facts = self.read(FACTS)
+    def base_view(self, facts: DataFrame | None = None) -> DataFrame:
+        """V_DASHBOARD_BASE, of all facts or of the given ones.
+
+        Its `annee` is the facts' own, so a filter on it skips partitions.
+        """
+        facts = self.read(FACTS) if facts is None else facts
         joined = views.with_patient(facts, self.sized(PATIENTS))
-        for table in ("test", "service", "date"):
-            dimension = self.sized(f"dim_{table}").derive(lambda rows: rows.drop("annee"))
-            joined = lookup(joined, dimension, f"id_{table}", scatter=RESULT_SCATTER, census=facts)
+        return self._labelled(joined, facts, self.sized("dim_test"))
+
+    def base_view_by_month(self, facts: DataFrame, tests: Sized) -> DataFrame:
+        """The `base_view` of facts and their members of dim_test, in the order for storing it.
+
+        The facts are sorted before they get their labels: wide rows would spill to disk. Within a
+        month they go by test, so that what is shown of a test takes next to no room in the files.
+        """
+        patients = views.shown_of_patients(self.read(PATIENTS))
+        months = self.sized("dim_date").derive(lambda days: days.select("id_date", "annee", "mois"))
+        joined = lookup_gathered(
+            facts.select(*_SAMPLE_FIRST), patients, "id_patient", scatter=RESULT_SCATTER
+        )
+        dated = lookup(joined, months, "id_date", scatter=RESULT_SCATTER, census=facts)
+        ordered = sorted_ahead_of_joins(dated, [*_PARTITIONS[DASHBOARD], "id_test", "valeur"])
+        return self._labelled(ordered.withColumn("tranche_age", age_band()), facts, tests)
+
+    def _labelled(self, joined: DataFrame, facts: DataFrame, tests: Sized) -> DataFrame:
+        known = [name for name in joined.columns if name != "id_date"]
+        days = self.sized("dim_date").derive(lambda rows: rows.drop(*known))
+        dimensions = {"id_test": tests, "id_service": self.sized("dim_service"), "id_date": days}
+        for key, dimension in dimensions.items():
+            joined = lookup(joined, dimension, key, scatter=RESULT_SCATTER, census=facts)
         return joined.select(*views.BASE_COLUMNS)
 
     def dashboard_view(self) -> DataFrame:
@@ -150,9 +178,11 @@ class Draft(Warehouse):
         super().__init__(warehouse.spark, warehouse.folder)
         self._changed = ledger
 
-    def replace(self, name: str, rows: DataFrame) -> None:
-        """Make these rows the whole table."""
+    def replace(self, name: str, rows: DataFrame, *more: DataFrame) -> None:
+        """Make these rows the whole table. Each frame is written by itself, in its own order."""
         self._write(name, rows, kept={})
+        for number, part in enumerate(more, 1):
+            self._write(name, part, self._changed["tables"][name]["batches"], f"-{number}")
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to a table."""
@@ -179,8 +209,9 @@ class Draft(Warehouse):
     def _ledger(self) -> dict:
         return self._changed
 
-    def _write(self, name: str, rows: DataFrame, kept: dict) -> None:
-        batch, columns, size = str(self._changed["revision"]), dict(rows.dtypes), Observation()
+    def _write(self, name: str, rows: DataFrame, kept: dict, suffix: str = "") -> None:
+        batch = f"{self._changed['revision']}{suffix}"
+        columns, size = dict(rows.dtypes), Observation()
         if batch in kept:
             raise ValueError(f"The table {name} was already written in this revision.")
         self._storage(name, columns).write(batch, rows.observe(size, *size_metrics(rows)))

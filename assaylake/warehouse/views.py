@@ -63,11 +63,14 @@ def with_catalogue(
     return lookup(rows, listed, "nom_test", scatter=RESULT_SCATTER, census=census).fillna(_UNLISTED)
 
 
+def shown_of_patients(patients: DataFrame) -> DataFrame:
+    """What the views take from the patient dimension, with each patient's facts as `count`."""
+    return patients.selectExpr("id_patient", "sexe", "age", "nb_analyses AS count")
+
+
 def with_patient(facts: DataFrame, patients: DataFrame | Sized) -> DataFrame:
     """Add `sexe`, `age` and `tranche_age` from the patient dimension."""
-    shown = pin(patients).derive(
-        lambda rows: rows.selectExpr("id_patient", "sexe", "age", "nb_analyses AS count")
-    )
+    shown = pin(patients).derive(shown_of_patients)
     joined = lookup(facts, shown, "id_patient", scatter=RESULT_SCATTER, counts=shown.frame)
     return joined.drop("count").withColumn("tranche_age", age_band())
 
