@@ -77,7 +77,7 @@ def classify_new_results(
         lambda: etl_clean_results(spark, data_dir, out_dir, as_of),
         lambda: pin(exact_thresholds(read_history(spark, data_dir))),
     )
-    return grade(cleaned, thresholds).select(
+    return grade(cleaned, thresholds, stored=True).select(
         "ligne_id", "id_patient", "nom_test", "valeur", "statut_clinique", "z_score"
     )
 

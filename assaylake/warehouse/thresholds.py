@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from assaylake.functions.arithmetic import round_half_up
 from assaylake.functions.clinical import clinical_status, z_score
 from assaylake.operators.distributions import describe, tally
-from assaylake.operators.joins import lookup
+from assaylake.operators.joins import lookup, lookup_frequent_first
 from assaylake.operators.sizing import Sized, pin
 from assaylake.sources.tables import RESULT_SCATTER
 
@@ -50,11 +50,19 @@ def approximate_thresholds(results: DataFrame, rank_error: float = 0.0005) -> Da
     return per_test.select("nom_test", *estimates, "nb_mesures")
 
 
-def grade(rows: DataFrame, thresholds: DataFrame | Sized) -> DataFrame:
-    """Add the thresholds of each row's test, its `statut_clinique` and its `z_score`."""
+def grade(rows: DataFrame, thresholds: DataFrame | Sized, stored: bool = False) -> DataFrame:
+    """Add the thresholds of each row's test, its `statut_clinique` and its `z_score`.
+
+    `stored` rows may be read twice. Those of the usual tests are then never shuffled, even if the
+    thresholds of all tests are too many to broadcast.
+    """
     thresholds = pin(thresholds)
-    counts = thresholds.frame.selectExpr("nom_test", "nb_mesures AS count").dropna()
-    joined = lookup(rows, thresholds, "nom_test", scatter=RESULT_SCATTER, counts=counts)
+    if stored:
+        counted = thresholds.derive(lambda tests: tests.withColumn("count", F.col("nb_mesures")))
+        joined = lookup_frequent_first(rows, counted, "nom_test")
+    else:
+        counts = thresholds.frame.selectExpr("nom_test", "nb_mesures AS count").dropna()
+        joined = lookup(rows, thresholds, "nom_test", scatter=RESULT_SCATTER, counts=counts)
     return joined.withColumns({"statut_clinique": clinical_status(), "z_score": z_score()})
 
 
