@@ -3,16 +3,37 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from assaylake.operators.distributions import tally
+from assaylake.operators.joins import lookup_gathered
 from assaylake.plans.catalogue import THRESHOLDS, store_dashboard
 from assaylake.plans.clean import log_folder, read_cleaned
 from assaylake.plans.star import STATUS_CHANGES, load_lineage, merge_load
 from assaylake.sources.run_logs import read_log_folder
-from assaylake.warehouse.store import Warehouse
+from assaylake.warehouse.store import PATIENTS, Warehouse
 from assaylake.warehouse.thresholds import grade
 
 # The earlier status of a result that a load has just brought.
 NEW_RESULT = "Nouveau"
 
+_MOVE = ("nom_test", "statut_avant", "statut_apres")
+
+
+def _count_moves(graded: DataFrame, patients: DataFrame) -> DataFrame:
+    """The results and the distinct patients of each move from one status to another.
+
+    Few results of a patient share a move, so counting them ahead of the shuffle would merge little
+    and spill much. They are gathered by patient first.
+    """
+    per_patient = lookup_gathered(
+        graded.withColumnRenamed("statut_clinique", "statut_apres").select("id_patient", *_MOVE),
+        patients.selectExpr("id_patient", "nb_analyses AS count"),
+        "id_patient",
+        lambda rows: tally(rows, "id_patient", *_MOVE),
+    )
+    return per_patient.groupBy(*_MOVE).agg(
+        F.sum("n").alias("nb_analyses"), F.count("id_patient").alias("nb_patients")
+    )
+
 
 def restate(warehouse: Warehouse, name: str, cleaned_dir: str, catalogue: DataFrame) -> DataFrame:
     """Add a cleaning run's results as the load `name`, and return its `status_changes`.
@@ -29,13 +50,8 @@ def restate(warehouse: Warehouse, name: str, cleaned_dir: str, catalogue: DataFr
             merge_load(draft, name, added, appearance="ligne_id")
             load_lineage(draft, read_log_folder(draft.spark, log_folder(cleaned_dir)))
             store_dashboard(draft, catalogue)
-            moves = grade(before, draft.sized(THRESHOLDS)).groupBy(
-                "nom_test", "statut_avant", F.col("statut_clinique").alias("statut_apres")
-            )
-            changes = moves.agg(
-                F.count("*").alias("nb_analyses"),
-                F.count_distinct("id_patient").alias("nb_patients"),
-            )
+            graded = grade(before, draft.sized(THRESHOLDS), stored=True)
+            changes = _count_moves(graded, draft.read(PATIENTS))
             draft.append(STATUS_CHANGES, changes.withColumn("chargement", F.lit(name)))
     warehouse.publish()
     return status_changes(warehouse, name)
