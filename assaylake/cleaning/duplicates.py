@@ -13,13 +13,18 @@ def keep_first(valid: DataFrame, *over_copies: Column) -> DataFrame:
     `nb_doublons` counts the others, and `over_copies` are further aggregates over all of them.
     As an aggregation it merges copies before the shuffle, however many there are of one row.
     """
+    keys = [name for name in MEASUREMENT_KEY if name != "valeur"]
     others = [name for name in valid.columns if name not in MEASUREMENT_KEY]
     # Spark sorts for this aggregation; a leading hash settles most comparisons on one integer.
     # As that of the sample, it keeps alike rows together, which compress well from there on.
     sample = F.xxhash64("id_source", "date_prelevement").alias("digest")
-    groups = valid.groupBy(sample, *MEASUREMENT_KEY).agg(
+    # A key of type double would make Spark sort all rows a second time. The value's code is as
+    # exact, since xxhash64 is one-to-one on a single 64-bit number. Adding 0.0 turns -0.0 into 0.0.
+    value = F.col("valeur") + 0.0
+    groups = valid.groupBy(sample, F.xxhash64(value).alias("code"), *keys).agg(
+        F.min(value).alias("valeur"),
         F.min_by(F.struct(*others), "ligne_id").alias("first"),
         (F.count("*") - 1).alias("nb_doublons"),
         *over_copies,
     )
-    return groups.select("*", "first.*").drop("digest", "first")
+    return groups.select("*", "first.*").drop("digest", "code", "first")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from assaylake.cleaning.similarity import similarity_scores
 from assaylake.functions.text import stripped, title_case
 from assaylake.operators.distributions import tally
-from assaylake.operators.joins import lookup_frequent_first
+from assaylake.operators.joins import RowBuilder, lookup_frequent_first
 from assaylake.operators.sizing import Sized, pin
 
 # The similarity from which a label is taken for a catalogue test, and the name of a blank one.
@@ -51,10 +51,13 @@ def label_dictionary(named: DataFrame, catalogue: DataFrame) -> Sized:
     return pin(resolved.selectExpr("libelle", "nom_test", "modifie", "nb_lignes AS count"))
 
 
-def rename_tests(rows: DataFrame, dictionary: Sized) -> DataFrame:
+def rename_tests(rows: DataFrame | RowBuilder, dictionary: Sized) -> DataFrame:
     """Give rows their final `nom_test`; the written one moves to `libelle`.
 
     Misspellings are many but rare, so the rows of the usual labels are never shuffled for this.
     """
-    written = rows.withColumnRenamed("nom_test", "libelle")
-    return lookup_frequent_first(written, dictionary, "libelle")
+    by_label = dictionary.derive(
+        lambda entries: entries.withColumnsRenamed({"nom_test": "_final", "libelle": "nom_test"})
+    )
+    renamed = lookup_frequent_first(rows, by_label, "nom_test")
+    return renamed.withColumnsRenamed({"nom_test": "libelle", "_final": "nom_test"})

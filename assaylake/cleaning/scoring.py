@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assaylake.functions.calendar import local_time
@@ -12,14 +12,19 @@ SCORED_FIELDS = ("sexe", "age", "valeur", "service", "date_prelevement")
 FUTURE_DATE_PENALTY = 20.0
 
 
+def score_columns(as_of: date) -> dict[str, Column]:
+    """The columns of `score_rows` by name, for use within an aggregate."""
+    filled = F.expr(" + ".join(f"int({name} IS NOT NULL)" for name in SCORED_FIELDS))
+    future = F.col("date_prelevement") > local_time(as_of)
+    penalty = F.when(future, FUTURE_DATE_PENALTY).otherwise(0.0)
+    score = F.greatest(filled * (100 / len(SCORED_FIELDS)) - penalty, F.lit(0.0))
+    return {"nb_champs": filled, "date_future": future, "score_qualite": score}
+
+
 def score_rows(typed: DataFrame, as_of: date) -> DataFrame:
     """Add `nb_champs`, `date_future` and `score_qualite`.
 
     The future starts right after `as_of`, never at the clock's time, so a rerun scores the same.
     Score before services get their default, which would hide that one was missing.
     """
-    filled = F.expr(" + ".join(f"int({name} IS NOT NULL)" for name in SCORED_FIELDS))
-    future = F.col("date_prelevement") > local_time(as_of)
-    penalty = F.when(future, FUTURE_DATE_PENALTY).otherwise(0.0)
-    score = F.greatest(filled * (100 / len(SCORED_FIELDS)) - penalty, F.lit(0.0))
-    return typed.withColumns({"nb_champs": filled, "date_future": future, "score_qualite": score})
+    return typed.withColumns(score_columns(as_of))

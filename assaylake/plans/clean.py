@@ -18,10 +18,10 @@ from assaylake.cleaning.fields import invalid_rows, is_textual, is_valid, name_f
 from assaylake.cleaning.labels import label_dictionary, rename_tests
 from assaylake.cleaning.pseudonyms import PseudonymMap
 from assaylake.cleaning.run_log import RunCounters, write_run_logs
-from assaylake.cleaning.scoring import score_rows
+from assaylake.cleaning.scoring import score_columns, score_rows
 from assaylake.cleaning.services import NO_SERVICE, service_name
 from assaylake.functions.calendar import local_time
-from assaylake.operators.joins import lookup_gathered
+from assaylake.operators.joins import Step, lookup_gathered
 from assaylake.operators.sizing import Sized, pin, temporary_pins
 from assaylake.session import concurrently
 from assaylake.sources.csv_exports import write_csv
@@ -42,9 +42,7 @@ CLEANED_TYPES = {
 }
 
 # What the rows of one sample share stands together, so that a shuffle compresses it as one run.
-_SAMPLE_FIELDS = (
-    "id_source", "sexe", "age", "service", "date_prelevement", "date_future", "score_qualite"
-)
+_SAMPLE_FIELDS = ("id_source", "sexe", "age", "service", "date_prelevement")
 _RESULT_FIELDS = ("ligne_id", "valeur", "valeur_originale", "nom_test")
 
 
@@ -123,15 +121,20 @@ def _outcome_counters() -> list[Column]:
 def _cleaned(
     typed: DataFrame, ages: AgeMedians, labels: Sized, patients: Sized, as_of: date
 ) -> DataFrame:
-    scored = score_rows(impute_ages(typed.where(is_valid()), ages), as_of)
-    unique = lookup_gathered(
-        scored.select(*_SAMPLE_FIELDS, *_RESULT_FIELDS),
-        patients,
-        "id_source",
-        lambda rows: keep_first(rows, F.sum("score_qualite").alias("score_of_copies")),
-        scatter=["ligne_id"],
-    )
-    return rename_tests(unique, labels).withColumn("service", service_name())
+    valid = impute_ages(typed.where(is_valid()), ages).select(*_SAMPLE_FIELDS, *_RESULT_FIELDS)
+    # A score follows from the row's fields, so it is neither shuffled nor sorted with them.
+    score_of_copies = F.sum(score_columns(as_of)["score_qualite"]).alias("score_of_copies")
+
+    def unique(by_label: Step) -> DataFrame:
+        return lookup_gathered(
+            valid,
+            patients,
+            "id_source",
+            lambda rows: keep_first(by_label(rows), score_of_copies),
+            scatter=["ligne_id"],
+        )
+
+    return score_rows(rename_tests(unique, labels), as_of).withColumn("service", service_name())
 
 
 def clean_results(

@@ -1,13 +1,17 @@
 """How many rows the cleaning job moves. Patients and results are made up for the tests."""
 
+import math
 from datetime import date
 
+import pytest
+
+from assaylake.cleaning.duplicates import keep_first
 from assaylake.cleaning.pseudonyms import PseudonymMap
 from assaylake.plans import clean
 from assaylake.session import AUTO_BROADCAST_LIMIT, BROADCAST_LIMIT
 from assaylake.sources.stores import replacing
 from assaylake.sources.tables import SCHEMAS, literal_table
-from tests.support import settings, shuffled
+from tests.support import executed_steps, settings, shuffled, tuples
 
 
 def test_rows_are_shuffled_once_however_many_patients_there_are(spark, tmp_path, monkeypatch):
@@ -31,3 +35,46 @@ def test_rows_are_shuffled_once_however_many_patients_there_are(spark, tmp_path,
         run = clean.clean_results(raw, catalogue, pseudonyms, f"{tmp_path}/out", date(2025, 12, 31))
     assert (run.counters.lignes_sortie, run.counters.doublons_supprimes) == (5_700, 300)
     assert 5_700 <= sum(moved) <= 6_000 + 300
+
+
+@pytest.mark.parametrize("misspelt", [0, 60])
+def test_rows_are_sorted_once_however_many_labels_there_are(spark, tmp_path, monkeypatch, misspelt):
+    raw = spark.range(6_000, numPartitions=4).selectExpr(
+        "id AS ligne_id", "string(id DIV 20) AS numorden", "'F' AS sexo", "'40' AS edad",
+        f"if(id < {misspelt}, concat('Glucose', id DIV 2), 'GLUCOSE') AS nombre",
+        "string(id DIV 2) AS textores", "if(id % 2 = 0, 'URGENCE', NULL) AS nombre2",
+        "'2025-03-01' AS date_texte",
+    )
+    catalogue = literal_table(spark, SCHEMAS["test_catalogue"], [("Glucose", "Sang", "g/L", 1)])
+    sorted_rows = []
+
+    def measuring(rows, path):
+        writer = replacing(rows, path)
+        writer.save()
+        steps = executed_steps(rows)
+        counts = [
+            metrics.get("numOutputRows", metrics.get("shuffleRecordsWritten"))
+            for _, _, metrics in steps
+        ]
+        for place, (name, columns, _) in enumerate(steps):
+            if name == "Sort" and "date_prelevement" in columns:
+                sorted_rows.append(next(count for count in counts[place:] if count is not None))
+        return writer
+
+    monkeypatch.setattr(clean, "replacing", measuring)
+    with settings(spark, {AUTO_BROADCAST_LIMIT: -1, BROADCAST_LIMIT: 500}):
+        pseudonyms = PseudonymMap(spark, f"{tmp_path}/map")
+        run = clean.clean_results(raw, catalogue, pseudonyms, f"{tmp_path}/out", date(2025, 12, 31))
+    assert (run.counters.lignes_sortie, run.counters.libelles_normalises) == (3_000, misspelt // 2)
+    assert run.counters.score_qualite_moyen == 90.0
+    assert 6_000 <= sum(sorted_rows) <= 6_000 + 2 * misspelt
+
+
+def test_only_equal_values_are_copies(spark):
+    values = [-0.0, 0.0, 5e-324, 1.0, math.nextafter(1.0, 2.0), -1.0, 1.0]
+    rows = literal_table(spark, "ligne_id bigint, valeur double", enumerate(values)).selectExpr(
+        "*", "'1' AS id_source", "'GLUCOSE' AS nom_test", "DATE'2025-03-01' AS date_prelevement"
+    )
+    kept = sorted(tuples(keep_first(rows).select("ligne_id", "valeur", "nb_doublons")))
+    assert kept == [(0, 0.0, 1), (2, values[2], 0), (3, 1.0, 1), (4, values[4], 0), (5, -1.0, 0)]
+    assert math.copysign(1.0, kept[0][1]) == 1.0
