@@ -84,13 +84,13 @@ class PseudonymMap:
         with temporary_pins(self._spark):
             newcomers, last = concurrently(
                 self._spark,
-                lambda: pin(unknown.withColumn("digest", F.sha2("id_source", 256))),
+                lambda: pin(unknown.withColumn("digest", F.unhex(F.sha2("id_source", 256)))),
                 self._checked_last_serial,
             )
             if newcomers.rows:
                 numbered = number_rows(newcomers, ["digest"], "serial", after=last)
                 pseudonym = F.format_string(_FORMAT, "serial").alias("id_patient")
-                added = numbered.select("id_source", pseudonym)
+                added = pin(numbered.select("id_source", pseudonym)).frame
                 check_one_to_one(added)
                 self._table.write(last + 1, added)
         return newcomers.rows
